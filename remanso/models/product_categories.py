@@ -1,41 +1,48 @@
 """Suggesting a product's category from its name and description."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_WORD_SLOTS = 2**16
-# The model has a weight per category and word slot and goes to every task, so its size is bounded.
+# The model has a weight per category and known word and goes to every task, so its size is bounded.
 _MOST_WEIGHTS = 2**24
-_SMOOTHING = 0.1
+_MOST_WORDS = 2**17
+_FEWEST_WORDS = 2**8
+# Every product has this word, so that one without any text still has a feature.
+_COMMON_WORD = ""
 
 
 def suggest_categories(products: DataFrame, examples: DataFrame) -> DataFrame:
     """Add `predicted`, the most likely `categoria` of the labelled examples; null if there are none.
 
-    It is a multinomial naive Bayes model over all the words of the name and the description, which
-    tolerates a share of wrong labels. Letter case does not matter.
+    The model looks at which words occur anywhere in the name or description, whatever their case.
+    It is a complement naive Bayes model, which does not favour the large categories and tolerates a
+    share of wrong labels (Rennie, Shih, Teevan and Karger, 2003). A product without any known word
+    gets the commonest category.
     """
     examples = examples.dropna(subset="categoria")
     category_count = examples.select("categoria").distinct().count()
     if not category_count:
         return products.withColumn("predicted", F.lit(None).cast("string"))
-    if category_count > _MOST_WEIGHTS // 2**8:
+    known_words = min(_MOST_WORDS, _MOST_WEIGHTS // category_count)
+    if known_words < _FEWEST_WORDS:
         raise ValueError(f"{category_count} categories are too many for one model")
 
-    slots = min(_MOST_WORD_SLOTS, _MOST_WEIGHTS // category_count)
-    hasher = HashingTF(inputCol="_words", outputCol="features", numFeatures=slots)
-    # A word in the name says more than the same word in the description, so the two are kept apart.
-    words = F.concat(F.transform(_words("nome"), lambda word: F.concat(F.lit("name "), word)), _words("descricao"))
     labels = StringIndexer(inputCol="categoria", outputCol="label").fit(examples)
-    training = labels.transform(hasher.transform(examples.withColumn("_words", words)))
-    model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="").fit(training)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    predicted = names.transform(model.transform(hasher.transform(products.withColumn("_words", words))))
-    return predicted.select(*products.columns, "predicted")
-
-
-def _words(text: str) -> Column:
-    folded = F.lower(F.upper(F.coalesce(text, F.lit(""))))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=known_words, binary=True),
+        NaiveBayes(modelType="complement"),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
+    ]
+    model = Pipeline(stages=stages).fit(_with_words(labels.transform(examples)))
+    has_known_word = F.size(F.unwrap_udt("features")["indices"]) > 1
+    predicted = F.when(has_known_word, F.col("predicted")).otherwise(labels.labels[0])
+    return model.transform(_with_words(products)).select(*products.columns, predicted.alias("predicted"))
+
+
+def _with_words(products: DataFrame) -> DataFrame:
+    text = F.lower(F.upper(F.concat_ws(" ", "nome", "descricao")))
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return products.withColumn("words", F.array_append(words, _COMMON_WORD))

@@ -32,21 +32,18 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     last_day = activity.select(F.max("last_day")).first()[0]
     idle_days = F.datediff(F.lit(last_day).cast("date"), "last_day")
     customers = activity.withColumn("idle_days", idle_days).drop("last_day")
-    if last_day is None:
+    traits = _standardised(customers, [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _TRAITS])
+    if not traits:
         return customers.withColumn("segment", F.lit(0))
 
-    logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _TRAITS]
-    points = customers.withColumn("features", array_to_vector(F.array(*_standardised(customers, logarithms))))
+    points = customers.withColumn("features", array_to_vector(F.array(*traits)))
     clustering = KMeans(k=segments, seed=seed, maxIter=_ITERATIONS, tol=_TOLERANCE, predictionCol="segment")
     return clustering.fit(points).transform(points).drop("features")
 
 
 def _standardised(rows: DataFrame, values: list[Column]) -> list[Column]:
-    """Each value scaled to mean 0 and variance 1; 0 if it is constant."""
+    """The values scaled to mean 0 and variance 1. Constant ones tell no rows apart and are left out."""
     summaries = rows.select(
         *[F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in values]
     ).first()
-    return [
-        (value - mean) / deviation if varies else F.lit(0.0)
-        for value, (mean, deviation, varies) in zip(values, summaries)
-    ]
+    return [(value - mean) / deviation for value, (mean, deviation, varies) in zip(values, summaries) if varies]

@@ -1,16 +1,14 @@
 """Discovering the tables in a tree of mixed folders and registering each in the catalog.
 
-Files form one table if they share a format, a base folder, the same partition folders below it and,
-for CSV, a header. Partition folders are named `column=value`, or just with a date or number.
+Files form one table if they share a format, a base folder, the same kind of partition folders below
+it and, for CSV, a header. Partition folders are named `column=value`, or just by a date or number.
 
-A catalog table reads whole folders. Where a folder also holds files of another table, the table's
-name is a view that keeps only its own files, which it finds in the stored listing.
+A catalog table reads whole folders. Where those also hold files of another table, the table's name
+is a view that keeps only its own files, which it finds in the stored listing.
 """
 
-import re
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,59 +19,45 @@ from remanso.functions.paths import relative_path
 from remanso.functions.text import quoted
 from remanso.operators.csv_files import HEADER_LINE, infer_schemas
 from remanso.operators.joins import lookup
-from remanso.plans.crawling import require_location
 from remanso.session import concurrently
 from remanso.sources.catalog import CatalogTable, sql_string
+from remanso.sources.external_tables import ExternalTable
 from remanso.sources.files import FileStore, escape_glob
-from remanso.sources.lake import NULL_PARTITION
 from remanso.sources.workspace import materialize, store
 
-# The file name extensions of each format, and the options it is read with.
-_EXTENSIONS = {
-    "parquet": ("parquet",),
-    "orc": ("orc",),
-    "json": ("json", "jsonl", "json.gz", "jsonl.gz"),
-    "csv": ("csv", "txt", "csv.gz", "txt.gz"),
-}
-_READ_OPTIONS = {
-    "parquet": {"mergeSchema": "true"},
-    "orc": {"mergeSchema": "true"},
-    "json": {"timeZone": "UTC"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "true",
-        "ignoreTrailingWhiteSpace": "true",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-        "timeZone": "UTC",
-    },
-}
-_CSV_TYPES = {"bigint": "bigint", "decimal": "decimal(38,10)", "timestamp": "timestamp", "string": "string"}
-_PARTITION_TYPES = {"date": r"\d{4}-(0[1-9]|1[0-2])-(0[1-9]|[12]\d|3[01])", "bigint": r"0|-?[1-9]\d{0,17}"}
-
-# A folder path ending in a slash: the base folder, then the partition folders.
-_FOLDER = r"\A((?:[^/]+/)*?)((?:(?:[^/=]+=[^/]+|\d[\d-]*)/)*)\z"
-_PARTITIONS_PER_STATEMENT = 500
-_REGISTERED = "map<string, struct<columns: string, partition_columns: string, row_count: bigint>>"
-
 
 @dataclass(frozen=True)
-class _Dataset:
-    """The files that form one table."""
-
-    table_name: str
-    file_format: str
-    location: str
-    partition_keys: list[str]
-    shares_folders: bool
+class _Format:
+    extensions: tuple[str, ...]
+    read_options: dict[str, str]
 
     @property
-    def partition_columns(self) -> list[str]:
-        return [key or f"partition_{level}" for level, key in enumerate(self.partition_keys)]
+    def name_pattern(self) -> str:
+        return "*.{" + ",".join(self.extensions) + "}"
+
+
+# The formats that are recognised: their file name extensions, and the options they are read with.
+_FORMATS = {
+    "parquet": _Format(("parquet",), {"mergeSchema": "true"}),
+    "orc": _Format(("orc",), {"mergeSchema": "true"}),
+    "json": _Format(("json", "jsonl", "json.gz", "jsonl.gz"), {"timeZone": "UTC"}),
+    "csv": _Format(
+        ("csv", "txt", "csv.gz", "txt.gz"),
+        {
+            "header": "true",
+            "escape": '"',
+            "ignoreLeadingWhiteSpace": "true",
+            "ignoreTrailingWhiteSpace": "true",
+            "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+            "timeZone": "UTC",
+        },
+    ),
+}
+_CSV_TYPES = {"bigint": "bigint", "decimal": "decimal(38,10)", "timestamp": "timestamp", "string": "string"}
 
-    @property
-    def options(self) -> dict[str, str]:
-        return {**_READ_OPTIONS[self.file_format], "pathGlobFilter": _name_pattern(self.file_format)}
+# A folder's path, ending in a slash: the base folder, then the partition folders.
+_FOLDER = r"\A((?:[^/]+/)*?)((?:(?:[^/=]+=[^/]+|\d[\d-]*)/)*)\z"
+_DESCRIPTIONS = "map<string, struct<columns: string, partition_columns: string, row_count: bigint>>"
 
 
 def discover_tables(spark: SparkSession, root: str, database: str, listing_path: str) -> DataFrame:
@@ -84,40 +68,31 @@ def discover_tables(spark: SparkSession, root: str, database: str, listing_path:
     """
     root = FileStore(spark, root).qualified(root)
     listing = store(_assign_tables(_list_files(spark, root)), listing_path)
-    summary = materialize(_summarise(listing))
-    datasets = [
-        _Dataset(row.table_name, row.format, f"{root}/{row.base}".rstrip("/"), row.partition_keys, row.shares_folders)
-        for row in summary.collect()
-    ]
-    csv_columns = infer_schemas(_csv_lines(spark, root, listing), by=["table_name"]).orderBy("ordinal").collect()
-
-    def register(dataset: _Dataset) -> Column:
-        schema = _infer_schema(spark, dataset, [row for row in csv_columns if row.table_name == dataset.table_name])
-        own_files = listing.where(F.col("table_name") == dataset.table_name)
-        folders = [row[0].rstrip("/") for row in own_files.select("partition_path").distinct().collect()]
-        table = CatalogTable(spark, f"{database}.{dataset.table_name}")
-        _register(table, dataset, schema, folders, listing_path)
-        rows = table.read()
-        return F.struct(
-            F.lit(", ".join(f"{name} {kind}" for name, kind in rows.dtypes)).alias("columns"),
-            F.lit(",".join(dataset.partition_columns)).alias("partition_columns"),
-            F.lit(rows.count()).cast("long").alias("row_count"),
-        )
-
-    registered = concurrently(spark, [partial(register, dataset) for dataset in datasets])
-    names = F.lit([dataset.table_name for dataset in datasets])
-    by_name = F.map_from_arrays(names, F.array(*registered)).cast(_REGISTERED)
-    return summary.withColumn("registered", by_name[F.col("table_name")]).select(
-        "table_name", "format", F.col("base").alias("folder"), "registered.*", "partitions", "files", "bytes"
+    tables = materialize(_summarise(listing))
+    csv_columns = infer_schemas(_csv_tables_as_files(spark, root, listing)).collect()
+
+    def register(found: Row) -> Column:
+        own_files = listing.where(F.col("table_name") == found.table_name)
+        folders = [row[0].rstrip("/") for row in own_files.select("partition_path").distinct().collect() if row[0]]
+        header = sorted(column for column in csv_columns if column.arquivo == found.table_name)
+        files = _external_table(spark, f"{root}/{found.base}".rstrip("/"), found, folders, header)
+        table = CatalogTable(spark, f"{database}.{found.table_name}")
+        if found.shares_folders:
+            _register_as_view(table, files, found.table_name, listing_path)
+        else:
+            files.register(table)
+        return _description(table, files)
+
+    found_tables = tables.collect()
+    descriptions = concurrently(spark, [partial(register, found) for found in found_tables])
+    by_name = F.map_from_arrays(F.lit([found.table_name for found in found_tables]), F.array(*descriptions))
+    return tables.withColumn("described", by_name.cast(_DESCRIPTIONS)[F.col("table_name")]).select(
+        "table_name", "format", F.col("base").alias("folder"), "described.*", "partitions", "files", "bytes"
     )
 
 
-def _name_pattern(file_format: str) -> str:
-    return "*.{" + ",".join(_EXTENSIONS[file_format]) + "}"
-
-
 def _csv_text(spark: SparkSession, root: str) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_name_pattern("csv"))
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_FORMATS["csv"].name_pattern)
     return reader.text(root).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -126,7 +101,7 @@ def _csv_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file of a known format, with the first line of those that are CSV."""
+    """Every file, with its format if that is known and its first line if it is CSV."""
     first_lines = (
         _csv_text(spark, root)
         .where(F.col("split") == 0)
@@ -135,9 +110,9 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.min_by("texto", "row").alias("first_line"))
     )
     formats = [
-        F.when(F.col("uri").endswith(f".{extension}"), file_format)
-        for file_format, extensions in _EXTENSIONS.items()
-        for extension in extensions
+        F.when(F.col("uri").endswith(f".{extension}"), name)
+        for name, file_format in _FORMATS.items()
+        for extension in file_format.extensions
     ]
     return (
         spark.read.format("binaryFile")
@@ -145,114 +120,113 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes"))
         .withColumns({"format": F.coalesce(*formats), "path": relative_path(F.col("uri"), F.lit(root))})
-        .dropna(subset="format")
         .join(first_lines, "uri", "left")
     )
 
 
 def _assign_tables(files: DataFrame) -> DataFrame:
-    """Name each file's table after its base folder and a digest of all that sets the table apart."""
+    """Name each file's table after its base folder and a digest of all that sets the table apart.
+
+    Files of unknown formats and CSV files without a well-formed header belong to no table.
+    """
     folder = F.regexp_replace("path", r"[^/]*\z", "")
     partition_folders = F.array_remove(F.split("partition_path", "/"), "")
+    keys = F.transform(partition_folders, lambda name: F.regexp_extract(name, "(.*?)=", 1))
     readable = F.btrim(F.regexp_replace(F.lower(F.concat("base", "format")), "[^a-z0-9]+", "_"), F.lit("_"))
     digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_keys", "header"))), 1, 8)
+    is_readable = (F.col("format") != "csv") | F.isnotnull("header")
     return (
         files.withColumn("base", F.regexp_extract(folder, _FOLDER, 1))
         .withColumn("partition_path", F.regexp_extract(folder, _FOLDER, 2))
-        .withColumn("partition_keys", F.transform(partition_folders, lambda name: F.regexp_extract(name, "(.*?)=", 1)))
-        .withColumn("header", header_names(F.col("first_line")))
-        .withColumn("table_name", F.when((F.col("format") != "csv") | F.isnotnull("header"), F.concat_ws("_", readable, digest)))
+        .withColumns({"partition_keys": keys, "header": header_names(F.col("first_line"))})
+        .withColumn("table_name", F.when(is_readable, F.concat_ws("_", readable, digest)))
     )
 
 
 def _summarise(listing: DataFrame) -> DataFrame:
+    """One row per table, with whether it shares a folder with other files or has others of its format below."""
     table = ["table_name", "format", "base", "partition_keys"]
+    folder = F.concat("base", "partition_path")
+    # In the order of their paths, a folder is followed at once by those below it.
+    by_path = Window.partitionBy("format").orderBy(folder)
+    has_others_below = F.lead(folder).over(by_path).startswith(folder)
+    is_shared = (F.count("*").over(Window.partitionBy(folder)) > 1) | has_others_below
     return (
         listing.groupBy(*table, "partition_path")
         .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
-        .withColumn("tables", F.count("*").over(Window.partitionBy("format", "base", "partition_path")))
+        .withColumn("is_shared", is_shared)
         .dropna(subset="table_name")
         .groupBy(*table)
         .agg(
             F.count_if(F.col("partition_path") != "").alias("partitions"),
             F.sum("files").alias("files"),
             F.sum("bytes").alias("bytes"),
-            (F.max("tables") > 1).alias("shares_folders"),
+            (F.count_if("is_shared") > 0).alias("shares_folders"),
         )
     )
 
 
-def _csv_lines(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
-    """The lines of each CSV table as one file, whose header comes once."""
-    files = listing.where(F.isnotnull("header"))
-    headers = files.groupBy("table_name").agg(F.min("first_line").alias("texto"), F.lit(HEADER_LINE).alias("linha"))
-    data = (
-        lookup(_csv_text(spark, root), files.select("uri", "table_name", "first_line"), "uri", "inner")
+def _csv_tables_as_files(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
+    """The lines of each CSV table as one file that is named after the table and has its header once."""
+    files = listing.where(F.isnotnull("header")).select("uri", F.col("table_name").alias("arquivo"), "first_line")
+    headers = files.groupBy("arquivo").agg(F.min("first_line").alias("texto"), F.lit(HEADER_LINE).alias("linha"))
+    return headers.unionByName(
+        lookup(_csv_text(spark, root), files, "uri", "inner")
         .where(F.col("texto") != F.col("first_line"))
-        .select("table_name", "texto", F.lit(HEADER_LINE + 1).alias("linha"))
+        .select("arquivo", "texto", F.lit(HEADER_LINE + 1).alias("linha"))
     )
-    return headers.unionByName(data).withColumn("arquivo", F.col("table_name"))
-
-
-def _infer_schema(spark: SparkSession, dataset: _Dataset, csv_columns: list[Row]) -> StructType:
-    if dataset.file_format != "csv":
-        folders = "".join(f"/{escape_glob(key)}=*" if key else "/[0-9]*" for key in dataset.partition_keys)
-        pattern = f"{escape_glob(dataset.location)}{folders}/{_name_pattern(dataset.file_format)}"
-        stored = spark.read.format(dataset.file_format).options(**dataset.options).load(pattern)
-        return stored.drop(*dataset.partition_columns).schema
-    taken, columns = {name.lower() for name in dataset.partition_columns}, []
-    for column in csv_columns:
-        name = column.column_name if column.column_name not in {"", *taken} else f"column_{column.ordinal}"
+
+
+def _external_table(
+    spark: SparkSession, location: str, found: Row, folders: list[str], header: list[Row]
+) -> ExternalTable:
+    file_format = _FORMATS[found.format]
+    partition_columns = [key or f"partition_{level}" for level, key in enumerate(found.partition_keys)]
+    if found.format == "csv":
+        schema = _csv_schema(header, taken={name.lower() for name in partition_columns})
+    else:
+        levels = "".join(f"/{escape_glob(key)}=*" if key else "/[0-9]*" for key in found.partition_keys)
+        pattern = f"{escape_glob(location)}{levels}/{file_format.name_pattern}"
+        schema = spark.read.load(pattern, found.format, **file_format.read_options).drop(*partition_columns).schema
+    options = {**file_format.read_options, "pathGlobFilter": file_format.name_pattern}
+    if not partition_columns:
+        # Otherwise Spark takes the folders of other tables below this one for its partitions.
+        options["recursiveFileLookup"] = "true"
+    return ExternalTable(location, found.format, options, schema, partition_columns, folders)
+
+
+def _csv_schema(header: list[Row], taken: set[str]) -> StructType:
+    """A column whose name is empty or taken is named after its place."""
+    columns = []
+    for column in header:
+        is_usable = column.column_name and column.column_name not in taken
+        name = column.column_name if is_usable else f"column_{column.ordinal}"
         taken.add(name)
         columns.append(f"{quoted(name)} {_CSV_TYPES[column.inferred_type]}")
     return StructType.fromDDL(", ".join(columns))
 
 
-def _register(
-    table: CatalogTable, dataset: _Dataset, schema: StructType, folders: list[str], listing_path: str
-) -> None:
-    if not dataset.shares_folders:
-        _define_table(table, dataset, schema, folders)
-        return
-    whole_folders = CatalogTable(table.spark, f"{table.name}_folders")
-    _define_table(whole_folders, dataset, schema, folders)
-    if table.exists() and table.details()["Type"] == "EXTERNAL":
-        require_location(table, dataset.location)
-        table.sql("DROP TABLE IDENTIFIER(:table)")
-    own_files = f"SELECT uri FROM parquet.{quoted(listing_path)} WHERE table_name = {sql_string(dataset.table_name)}"
-    table.sql(
-        f"CREATE OR REPLACE VIEW IDENTIFIER(:table) AS "
-        f"SELECT * FROM {whole_folders.name} WHERE _metadata.file_path IN ({own_files})"
+def _register_as_view(view: CatalogTable, files: ExternalTable, listed_name: str, listing_path: str) -> None:
+    whole_folders = CatalogTable(view.spark, f"{view.name}_folders")
+    if view.exists() and view.details()["Type"] == "EXTERNAL":
+        view.require_location(files.location)
+        view.sql(f"ALTER TABLE IDENTIFIER(:table) RENAME TO {whole_folders.name}")
+    files.register(whole_folders)
+    listing = FileStore(view.spark, listing_path).qualified(listing_path)
+    own_files = f"SELECT uri FROM parquet.{quoted(listing)} WHERE table_name = {sql_string(listed_name)}"
+    # The test on the name keeps files of other formats from being opened at all.
+    names = ", ".join(sql_string(f"%.{extension}") for extension in _FORMATS[files.file_format].extensions)
+    view.sql(
+        f"CREATE OR REPLACE VIEW IDENTIFIER(:table) AS SELECT * FROM {whole_folders.name} "
+        f"WHERE _metadata.file_name LIKE ANY ({names}) AND _metadata.file_path IN ({own_files})"
     )
 
 
-def _define_table(table: CatalogTable, dataset: _Dataset, schema: StructType, folders: list[str]) -> None:
-    keys = [quoted(name) for name in dataset.partition_columns]
-    values = {folder: [unquote(name.split("=", 1)[-1]) for name in folder.split("/")] for folder in folders if folder}
-    if table.exists():
-        require_location(table, dataset.location)
-        table.add_columns(schema)
-    else:
-        typed_keys = [f"{key} {_partition_type(level)}" for key, level in zip(keys, zip(*values.values()))]
-        partitioning = f"PARTITIONED BY ({', '.join(typed_keys)})" if keys else ""
-        options = ", ".join(f"{name} {sql_string(value)}" for name, value in dataset.options.items())
-        table.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING {dataset.file_format} "
-            f"OPTIONS ({options}) {partitioning} LOCATION {sql_string(dataset.location)}"
-        )
-
-    def partition_clause(folder: str) -> str:
-        spec = ", ".join(f"{key} = {sql_string(value)}" for key, value in zip(keys, values[folder]))
-        return f"PARTITION ({spec}) LOCATION {sql_string(f'{dataset.location}/{folder}')}"
-
-    clauses = [partition_clause(folder) for folder in values]
-    for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
-        batch = " ".join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
-        table.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {batch}")
-    table.spark.catalog.refreshTable(table.name)
-
-
-def _partition_type(values: tuple[str, ...]) -> str:
-    present = [value for value in values if value != NULL_PARTITION]
-    fitting = (name for name, form in _PARTITION_TYPES.items() if all(re.fullmatch(form, value) for value in present))
-    return next(fitting, "string")
+def _description(table: CatalogTable, files: ExternalTable) -> Column:
+    """What reading the table by its name gives."""
+    rows = table.read()
+    return F.struct(
+        F.lit(", ".join(f"{name} {kind}" for name, kind in rows.dtypes)).alias("columns"),
+        F.lit(",".join(files.partition_columns)).alias("partition_columns"),
+        F.lit(rows.count()).cast("long").alias("row_count"),
+    )

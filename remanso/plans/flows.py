@@ -39,6 +39,10 @@ class Flow:
     derived: Mapping[str, str] = field(default_factory=dict)
     columns: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if not self.sources:
+            raise ValueError("a flow needs at least one source")
+
     def run(self) -> Lake:
         """Publish the result, replacing only the days it holds, so that a rerun leaves the same rows."""
         result, rejected = self.result(), self.rejected()

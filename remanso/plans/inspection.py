@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remanso.functions.measures import MEASURES, merged_totals, sale_totals
+from remanso.functions.paths import percent_decoded
 from remanso.session import concurrently
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake
 
 
 def file_inventory(lake: Lake) -> DataFrame:
     """The `path`, day, `row_count` and `bytes` of every file that holds rows. No data column is read."""
-    file = [F.col("_metadata.file_path").alias("path"), "dt", F.col("_metadata.file_size").alias("bytes")]
-    return lake.read().groupBy(*file).agg(F.count("*").alias("row_count")).select("path", "dt", "row_count", "bytes")
+    return (
+        lake.read()
+        .groupBy("_metadata.file_path", "_metadata.file_size", "dt")
+        .agg(F.count("*").alias("row_count"))
+        .select(percent_decoded(F.col("file_path")).alias("path"), "dt", "row_count", F.col("file_size").alias("bytes"))
+    )
 
 
 def layout_by_day(inventory: DataFrame) -> DataFrame:

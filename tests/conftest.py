@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from remanso.session import build_session
+from remanso.session import build_session, session_settings
+from tests.odd_tables import odd_tables, write_tables
+from tests.support import NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -27,3 +29,36 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def retail_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["retail_dir", "odd_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def path(tmp_path):
+    """A place for a job's output, with a space in it because paths pass through URIs."""
+    return str(tmp_path / "job output")
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Make every table count as too large to broadcast, so that the plans for scale are the ones tested."""
+    with session_settings(spark, NO_BROADCASTS):
+        yield

@@ -1,20 +1,25 @@
 """Building small inputs and comparing results."""
 
 import datetime
+import itertools
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from remanso.schemas import SALE_EVENT
+from remanso.sources.lake import with_day
 from remanso.sources.retail import INPUT_TABLES
 
 START = datetime.datetime(2025, 3, 10, tzinfo=datetime.UTC)
 DAY = 86_400
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def at(seconds):
@@ -44,6 +49,11 @@ def events(spark, rows):
     return frame(spark, SALE_EVENT, rows)
 
 
+def lake_rows(spark, rows):
+    """Events as the raw lake holds them."""
+    return with_day(events(spark, rows).drop("recebido_em"))
+
+
 def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -76,6 +86,10 @@ def duckdb_over(data_dir):
     return connection
 
 
+def sql_rows(data_dir, sql):
+    return Counter(tuples(in_utc(duckdb_over(data_dir).sql(sql).to_arrow_table())))
+
+
 def assert_matches_sql(result, data_dir, sql):
     """The same columns, types and rows as DuckDB gives, in any order of rows."""
     actual = in_utc(result.toArrow())
@@ -91,3 +105,22 @@ def data_files(folder):
     root = Path(str(folder).removeprefix("file:"))
     files = {path.relative_to(root): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
     return {str(path): time for path, time in files.items() if not path.parts[0].startswith(("_", "."))}
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
+
+
+@contextmanager
+def interrupted(owner, method, after=0):
+    """Stop the job in the block when it calls a method, once `after` calls have gone through."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stop_in_time(*arguments, **named):
+        if next(calls) >= after:
+            raise Stopped
+        return original(*arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, method, stop_in_time)
+        yield
