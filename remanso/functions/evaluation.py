@@ -1,0 +1,13 @@
+"""Keeping expensive expressions from being evaluated twice."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that filters cannot be pushed through.
+
+    Spark moves a filter below the projection that computes its columns by copying their expressions,
+    so a filter on a parsed value would parse the text again for each time it is mentioned.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))

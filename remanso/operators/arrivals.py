@@ -1,14 +1,15 @@
 """Monitoring of arrivals: lateness, outages and the backlog of the queue."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE, period_number, period_start, utc_date
 from remanso.operators.integration import stack
 from remanso.operators.joins import lookup
-from remanso.operators.ordering import balanced_slices, with_preceding
+from remanso.operators.ordering import with_preceding
 from remanso.operators.windows import WINDOW_SECONDS
 from remanso.sources.workspace import materialize
 
@@ -24,33 +25,49 @@ def lateness_report(
     """Per day of sale and allowed delay, the rows and the value that a window job would drop as late.
 
     A row is dropped if the greatest sale time among earlier arrivals, less the delay, has reached
-    the end of the row's window.
+    the end of the row's window. So each window has a closing time for each delay, and the events
+    only need comparing with those; they are never put in order of arrival.
     """
-    sales = events.dropna(subset="data_venda")
-    arrival = F.unix_micros("recebido_em")
-    groups = sales.groupBy("recebido_em", period_start("data_venda", seconds).alias("window_start")).agg(
-        F.count("*").alias("rows"), F.sum("valor_total").alias("value"), F.max("data_venda").alias("latest")
-    )
-    slices = balanced_slices(events, arrival)
-    with_frontier = with_preceding(groups, "frontier", F.max, F.col("latest"), arrival, slices, ties=True)
+    sales = events.where(F.isnotnull("data_venda")).withColumn("window", period_number("data_venda", seconds))
+    closings = materialize(_closing_times(sales, delays, seconds))
 
-    overdue = F.unix_seconds("frontier") - F.unix_seconds("window_start") - seconds
-    losses = [
-        F.struct(
+    def losses(delay: int) -> Column:
+        lost = F.col("recebido_em") > F.col(str(delay))
+        return F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.sum("rows").alias("qtd_eventos"),
-            F.zeroifnull(F.sum(F.when(overdue >= delay, F.col("rows")))).alias("lost_rows"),
-            F.zeroifnull(F.sum(F.when(overdue >= delay, F.col("value")))).alias("lost_value"),
+            F.count("*").alias("qtd_eventos"),
+            F.count_if(lost).alias("lost_rows"),
+            F.zeroifnull(F.sum(F.when(lost, F.col("valor_total")))).alias("lost_value"),
         )
-        for delay in delays
-    ]
+
     return (
-        with_frontier.groupBy(utc_date("window_start").alias("dt"))
-        .agg(F.array(*losses).alias("losses"))
+        lookup(sales, closings, "window")
+        .groupBy(utc_date("data_venda").alias("dt"))
+        .agg(F.array(*map(losses, delays)).alias("losses"))
         .select("dt", F.inline("losses"))
     )
 
 
+def _closing_times(sales: DataFrame, delays: Sequence[int], seconds: int) -> DataFrame:
+    """Per window, in a column named after each delay: the first arrival of a sale made that long after its end."""
+    step = math.gcd(seconds, *delays)
+    first_arrivals = materialize(
+        sales.groupBy("window", (period_number("data_venda", step) * step).alias("second")).agg(
+            F.min("recebido_em").alias("arrival")
+        )
+    )
+    # A probe stands one second before the sale time that it asks about, and sees all that are later.
+    probes = (
+        first_arrivals.select("window", F.explode(F.lit(list(delays))).alias("delay"))
+        .withColumn("second", (F.col("window") + 1) * seconds + F.col("delay") - 1)
+    )
+    backwards = -F.col("second")
+    timeline = stack([first_arrivals, probes])
+    answered = with_preceding(timeline, "closing", F.min, F.col("arrival"), backwards, F.floor(backwards / DAY), ties=True)
+    closings = [F.min(F.when(F.col("delay") == delay, F.col("closing"))).alias(str(delay)) for delay in set(delays)]
+    return answered.groupBy("window").agg(*closings)
+
+
 def silences(events: DataFrame, gap_seconds: int) -> DataFrame:
     """The periods of more than `gap_seconds` between neighbouring arrivals.
 

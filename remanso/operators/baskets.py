@@ -3,66 +3,80 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remanso.operators.integration import stack
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import first_per_group
 from remanso.sources.workspace import materialize
 
 CHECKOUT = ["cliente_id", "data_venda"]
+ITEM = [*CHECKOUT, "produto_id"]
 PAIR = ["product_a", "product_b"]
 
-# Checkouts with more products than this are cut into blocks of about this many.
+# A checkout with more rows than this is huge, and is cut into blocks of about this many products.
 BLOCK_SIZE = 64
 
 
 def bought_together(sales: DataFrame, min_checkouts: int = 2, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs of products that share at least `min_checkouts` checkouts, and their lift over chance.
 
-    The counts are exact for checkouts of any size, but a huge checkout is not expanded into all its
-    pairs. A product in fewer than `min_checkouts` checkouts can be in no pair and is left out. Each
-    other product sets aside its `min_checkouts - 1` largest huge checkouts: any pair that qualifies
-    still meets in one that neither set aside, and those set aside are then only probed for the pairs
-    found (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+    Only checkouts of bounded size are collected and expanded into their pairs. Huge ones count just
+    as exactly, by way of `_count_with_huge_checkouts`.
     """
-    items = materialize(sales.select(*CHECKOUT, "produto_id").dropna().distinct())
-    sizes = materialize(items.groupBy(*CHECKOUT).agg(F.count("*").alias("size")))
-    huge = materialize(sizes.where(F.col("size") > block_size))
-    support = materialize(
-        items.groupBy("produto_id").agg(F.count("*").alias("checkouts")).where(F.col("checkouts") >= min_checkouts)
-    )
-    frequent = lookup(items, support, "produto_id", "semi")
-    if huge.isEmpty():
-        pairs = _count(_pairs_within(_blocks(frequent, CHECKOUT)))
+    items = sales.select(*ITEM).dropna()
+    huge = materialize(items.groupBy(*CHECKOUT).count().where(F.col("count") > block_size))
+    huge_count = huge.count()
+    baskets = materialize(_blocks(lookup(items, huge, CHECKOUT, "anti") if huge_count else items, CHECKOUT))
+    purchases = baskets.select(F.explode("products").alias("produto_id"))
+    if huge_count:
+        in_huge = materialize(lookup(items, huge, CHECKOUT, "semi").distinct())
+        support = _support(purchases.union(in_huge.select("produto_id")), min_checkouts)
+        frequent = materialize(lookup(in_huge, support, "produto_id", "semi"))
+        pairs = _count_with_huge_checkouts(baskets, frequent, min_checkouts, block_size)
     else:
-        pairs = _count_with_huge_checkouts(frequent, huge, min_checkouts, block_size)
+        support = _support(purchases, min_checkouts)
+        pairs = _count(_pairs_within(baskets))
 
     pairs = materialize(pairs.where(F.col("together") >= min_checkouts))
     with_a = lookup(pairs, support.toDF("product_a", "checkouts_a"), "product_a")
     with_both = lookup(with_a, support.toDF("product_b", "checkouts_b"), "product_b", keys_like=pairs)
-    by_chance = F.col("checkouts_a").cast("double") * F.col("checkouts_b")
-    return with_both.withColumn("lift", F.col("together").cast("double") * sizes.count() / by_chance)
+    observed = F.col("together").cast("double") * (baskets.count() + huge_count)
+    return with_both.withColumn("lift", observed / (F.col("checkouts_a").cast("double") * F.col("checkouts_b")))
+
+
+def _support(purchases: DataFrame, min_checkouts: int) -> DataFrame:
+    """The number of checkouts of each product that is in enough of them to be in any pair."""
+    counts = purchases.groupBy("produto_id").agg(F.count("*").alias("checkouts"))
+    return materialize(counts.where(F.col("checkouts") >= min_checkouts))
 
 
-def _count_with_huge_checkouts(items: DataFrame, huge: DataFrame, min_checkouts: int, block_size: int) -> DataFrame:
-    item = [*CHECKOUT, "produto_id"]
-    ordinary = lookup(items, huge, CHECKOUT, "anti")
-    in_huge = materialize(lookup(items, huge, CHECKOUT, "inner"))
-    largest = first_per_group(in_huge, ["produto_id"], [F.desc("size"), *CHECKOUT], min_checkouts - 1)
-    set_aside = materialize(largest.select(*item))
+def _count_with_huge_checkouts(
+    baskets: DataFrame, in_huge: DataFrame, min_checkouts: int, block_size: int
+) -> DataFrame:
+    """Exact counts for all pairs that can qualify, without expanding the largest checkouts.
 
-    blocked = (
-        in_huge.join(set_aside, item, "anti")
+    Each product sets aside its `min_checkouts - 1` largest huge checkouts. A pair that qualifies
+    still meets in a checkout that neither has set aside, so those set aside are only probed for the
+    pairs found in the others (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). What remains of
+    huge checkouts is paired block by block in different tasks.
+    """
+    sized = materialize(lookup(in_huge, in_huge.groupBy(*CHECKOUT).agg(F.count("*").alias("size")), CHECKOUT))
+    largest = first_per_group(sized, ["produto_id"], [F.desc("size"), *CHECKOUT], min_checkouts - 1)
+    set_aside = materialize(largest.select(*ITEM))
+    remaining = (
+        sized.join(set_aside, ITEM, "anti")
         .withColumn("blocks", F.ceil(F.col("size") / block_size))
         .withColumn("block", F.pmod(F.xxhash64("produto_id"), F.col("blocks")))
     )
-    blocks = materialize(_blocks(blocked, [*CHECKOUT, "blocks", "block"]))
-    meetings = _pairs_within(_blocks(ordinary, CHECKOUT)).union(_pairs_within(blocks)).union(_pairs_across(blocks))
-    found = materialize(_count(meetings))
-    probed = _count(_meetings_set_aside(found, set_aside, in_huge.select(*item)))
+    blocks = materialize(_blocks(remaining, [*CHECKOUT, "blocks", "block"]))
+    found = materialize(_count(stack([_pairs_within(baskets), _pairs_within(blocks), _pairs_across(blocks)])))
+    probed = _count(_meetings_set_aside(found, set_aside, in_huge))
     return found.unionByName(probed).groupBy(*PAIR).agg(F.sum("together").alias("together"))
 
 
 def _blocks(items: DataFrame, keys: list[str]) -> DataFrame:
-    return items.groupBy(*keys).agg(F.sort_array(F.collect_list("produto_id")).alias("products"))
+    # Groups are small, so collecting them on both sides of the shuffle would only add a sort.
+    grouped = items.repartition(*keys).groupBy(*keys)
+    return grouped.agg(F.sort_array(F.collect_set("produto_id")).alias("products"))
 
 
 def _count(meetings: DataFrame) -> DataFrame:
@@ -70,10 +84,9 @@ def _count(meetings: DataFrame) -> DataFrame:
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
+    placed = blocks.select("products", F.posexplode("products").alias("place", "product_a"))
     later = F.slice("products", F.col("place") + 2, F.size("products"))
-    return blocks.select("products", F.posexplode("products").alias("place", "product_a")).select(
-        "product_a", F.explode(later).alias("product_b")
-    )
+    return placed.select("product_a", F.explode(later).alias("product_b"))
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
@@ -94,8 +107,6 @@ def _meetings_set_aside(pairs: DataFrame, set_aside: DataFrame, items: DataFrame
     """One row per pair and checkout that one of the two set aside and the other is in."""
     aside = set_aside.groupBy("produto_id").agg(F.collect_list(F.struct(*CHECKOUT)).alias("aside"))
     sides = pairs.select(*PAIR, F.explode(F.array(*PAIR)).alias("produto_id"))
-    partner = F.when(F.col("produto_id") == F.col("product_a"), F.col("product_b")).otherwise(F.col("product_a"))
-    probes = lookup(sides, aside, "produto_id", "inner").select(
-        *PAIR, partner.alias("produto_id"), F.inline("aside")
-    )
-    return lookup(probes, items, items.columns, "semi").select(*PAIR, *CHECKOUT).distinct()
+    partner = F.array_remove(F.array(*PAIR), F.col("produto_id"))[0].alias("produto_id")
+    probes = lookup(sides, aside, "produto_id", "inner").select(*PAIR, partner, F.inline("aside"))
+    return lookup(probes, items, ITEM, "semi").select(*PAIR, *CHECKOUT).distinct()

@@ -2,12 +2,15 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampType
 
 from remanso.functions.conversions import convert_text, parse_local_amount, parse_local_time
+from remanso.functions.evaluation import computed_once
 from remanso.functions.text import names_where, spelling_key, trimmed
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import latest_per_key
@@ -55,36 +58,37 @@ def convert_columns(rows: DataFrame, schema: StructType, local_formats: bool = F
     )
 
 
-def accepted_rows(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The converted rows that were read without fault and have every required value."""
-    intact = rows.where(~_is_malformed(rows)).drop("corrupt_record")
-    converted = convert_columns(intact, rules.schema, rules.local_formats)
-    # The generator keeps the filter from being pushed below the conversions, which would repeat them.
-    return converted.select(F.inline(F.array(F.struct("*")))).dropna(subset=list(rules.required))
+def judge(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
+    """Convert and check each row in one pass. `accepted` and `rejected` take the result apart.
 
-
-def rejected_rows(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The rows that `accepted_rows` leaves out, as they came.
-
-    `reason` says what is wrong, and `missing_columns` and `invalid_columns` name every required
-    column that fails.
+    It has the schema's columns, those in `keep`, and `rejection`, which is null for a good row. For
+    a bad one it holds the row as it came, `missing_columns` and `invalid_columns`, which name every
+    required column that fails, and a `reason`. A row with a `corrupt_record` is always bad.
     """
-    require_columns(rows, rules.schema.names)
-    missing, invalid = {}, {}
-    for name in rules.required:
-        missing[name] = F.isnull(trimmed(name) if _is_text(rows, name) else name)
-        value = _converted(rows, name, rules.schema[name].dataType, rules.local_formats)
-        invalid[name] = ~missing[name] & value.isNull()
-    reason = (
-        F.when(_is_malformed(rows), "malformed_record")
-        .when(F.col("invalid_columns") != "", "invalid_value")
-        .when(F.col("missing_columns") != "", "missing_value")
-    )
-    return (
-        rows.withColumns({"missing_columns": names_where(missing), "invalid_columns": names_where(invalid)})
-        .withColumn("reason", reason)
-        .dropna(subset="reason")
+    converted = convert_columns(rows.withColumn("_raw", F.struct("*")), rules.schema, rules.local_formats)
+    raw = F.col("_raw")
+    missing = {name: F.isnull(trimmed(raw[name]) if _is_text(rows, name) else raw[name]) for name in rules.required}
+    invalid = {name: F.isnull(name) & ~missing[name] for name in rules.required}
+    is_malformed = F.isnotnull("corrupt_record") if "corrupt_record" in rows.columns else F.lit(False)
+    reason = F.when(is_malformed, "malformed_record").when(names_where(invalid) != "", "invalid_value")
+    rejection = F.struct(
+        "_raw.*",
+        names_where(missing).alias("missing_columns"),
+        names_where(invalid).alias("invalid_columns"),
+        reason.otherwise("missing_value").alias("reason"),
     )
+    is_bad = reduce(or_, [F.isnull(name) for name in rules.required], is_malformed)
+    return computed_once(converted).select(*rules.schema.names, *keep, F.when(is_bad, rejection).alias("rejection"))
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The good rows, converted."""
+    return judged.where(F.isnull("rejection")).drop("rejection")
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The bad rows as they came, with what is wrong with them."""
+    return judged.where(F.isnotnull("rejection")).select("rejection.*")
 
 
 def keep_latest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -94,7 +98,7 @@ def keep_latest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """The accepted rows, with the schema's columns only and without superseded versions."""
-    return keep_latest(accepted_rows(rows, rules).select(*rules.schema.names), rules)
+    return keep_latest(accepted(judge(rows, rules)), rules)
 
 
 def repair_local_formats(staged: DataFrame) -> DataFrame:
@@ -146,15 +150,11 @@ def fill_missing_values(sales: DataFrame, products: DataFrame) -> DataFrame:
         "valor_total": F.coalesce("valor_total", (quantity * F.col("preco_lista")).try_cast(MONEY)),
     }
     filled_count = sum((F.isnull(name) & value.isNotNull()).cast("int") for name, value in filled.items())
-    return (
-        lookup(sales, defaults, "produto_id")
-        .withColumns({**filled, "filled_count": filled_count})
-        .select(*sales.columns, "filled_count")
-    )
-
-
-def _is_malformed(rows: DataFrame) -> Column:
-    return F.isnotnull("corrupt_record") if "corrupt_record" in rows.columns else F.lit(False)
+    # Most sales lack nothing, and those go past the join.
+    has_gap = reduce(or_, [F.isnull(name) for name in filled])
+    repaired = lookup(sales.where(has_gap), defaults, "produto_id").withColumns({**filled, "filled_count": filled_count})
+    complete = sales.where(~has_gap).withColumn("filled_count", F.lit(0))
+    return complete.unionByName(repaired.select(*complete.columns))
 
 
 def _is_text(rows: DataFrame, name: str) -> bool:

@@ -28,7 +28,7 @@ def lookup(
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a table that has one row per key. The facts' columns come first.
+    """Join facts to a table that has one row per key, or a few. The facts' columns come first.
 
     A table within the broadcast limit is left to Spark, which then shuffles nothing. With a larger
     one, the facts of hot keys are salted over many tasks and only those keys' table rows are copied.
@@ -51,6 +51,13 @@ def lookup(
     return salted.join(copied, [*keys, "_lane"], how).select(*columns)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys in which null equals null. The keys appear once, with the values of the left side."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str) -> DataFrame:
     """Give each fact the columns of its key's last version at or before its time; nulls if there is none.
 

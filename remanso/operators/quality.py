@@ -9,7 +9,9 @@ from remanso.functions.measures import sale_totals
 from remanso.functions.text import names_where, quoted
 from remanso.functions.times import utc_date
 from remanso.operators.integration import Register, enrich, stack
+from remanso.operators.joins import lookup
 from remanso.schemas import SALE_COLUMNS
+from remanso.sources.workspace import materialize
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -88,8 +90,10 @@ def duplicate_events(events: DataFrame) -> DataFrame:
         for name in SALE_COLUMNS
         if name != "evento_id"
     }
+    repeated = materialize(events.groupBy("evento_id").count().where(F.col("count") > 1).drop("count"))
     return (
-        events.groupBy(*SALE_COLUMNS)
+        lookup(events, repeated, "evento_id", "semi")
+        .groupBy(*SALE_COLUMNS)
         .agg(F.count("*").alias("copies"), *_arrival_span("recebido_em", "recebido_em"))
         .groupBy("evento_id")
         .agg(
@@ -98,7 +102,6 @@ def duplicate_events(events: DataFrame) -> DataFrame:
             *_arrival_span("first_received", "last_received"),
             names_where(differs).alias("differing_columns"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

@@ -17,11 +17,12 @@ from pyspark.sql.types import StructType
 from remanso.functions.csv_records import header_names
 from remanso.functions.paths import relative_path
 from remanso.functions.text import quoted
-from remanso.operators.csv_files import HEADER_LINE, infer_schemas
+from remanso.operators.csv_files import infer_schemas
 from remanso.operators.joins import lookup
+from remanso.schemas import HEADER_LINE
 from remanso.session import concurrently
 from remanso.sources.catalog import CatalogTable, sql_string
-from remanso.sources.external_tables import ExternalTable
+from remanso.sources.external_tables import PARTITION_FOLDER, ExternalTable, partition_columns
 from remanso.sources.files import FileStore, escape_glob
 from remanso.sources.workspace import materialize, store
 
@@ -55,8 +56,8 @@ _FORMATS = {
 }
 _CSV_TYPES = {"bigint": "bigint", "decimal": "decimal(38,10)", "timestamp": "timestamp", "string": "string"}
 
-# A folder's path, ending in a slash: the base folder, then the partition folders.
-_FOLDER = r"\A((?:[^/]+/)*?)((?:(?:[^/=]+=[^/]+|\d[\d-]*)/)*)\z"
+# A folder's path, ending in a slash: the base folder, then all from the first partition folder on.
+_FOLDER = rf"\A((?:[^/]+/)*?)((?:{PARTITION_FOLDER})/.*|)\z"
 _DESCRIPTIONS = "map<string, struct<columns: string, partition_columns: string, row_count: bigint>>"
 
 
@@ -130,22 +131,22 @@ def _assign_tables(files: DataFrame) -> DataFrame:
     Files of unknown formats and CSV files without a well-formed header belong to no table.
     """
     folder = F.regexp_replace("path", r"[^/]*\z", "")
-    partition_folders = F.array_remove(F.split("partition_path", "/"), "")
-    keys = F.transform(partition_folders, lambda name: F.regexp_extract(name, "(.*?)=", 1))
+    named_as_glob = F.regexp_replace("partition_path", "=[^/]+", "=*")
+    partition_glob = F.regexp_replace(named_as_glob, "(?<![^/])[0-9][0-9-]*/", "[0-9]*/")
     readable = F.btrim(F.regexp_replace(F.lower(F.concat("base", "format")), "[^a-z0-9]+", "_"), F.lit("_"))
-    digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_keys", "header"))), 1, 8)
+    digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_glob", "header"))), 1, 8)
     is_readable = (F.col("format") != "csv") | F.isnotnull("header")
     return (
         files.withColumn("base", F.regexp_extract(folder, _FOLDER, 1))
         .withColumn("partition_path", F.regexp_extract(folder, _FOLDER, 2))
-        .withColumns({"partition_keys": keys, "header": header_names(F.col("first_line"))})
+        .withColumns({"partition_glob": partition_glob, "header": header_names(F.col("first_line"))})
         .withColumn("table_name", F.when(is_readable, F.concat_ws("_", readable, digest)))
     )
 
 
 def _summarise(listing: DataFrame) -> DataFrame:
     """One row per table, with whether it shares a folder with other files or has others of its format below."""
-    table = ["table_name", "format", "base", "partition_keys"]
+    table = ["table_name", "format", "base", "partition_glob"]
     folder = F.concat("base", "partition_path")
     # In the order of their paths, a folder is followed at once by those below it.
     by_path = Window.partitionBy("format").orderBy(folder)
@@ -181,18 +182,17 @@ def _external_table(
     spark: SparkSession, location: str, found: Row, folders: list[str], header: list[Row]
 ) -> ExternalTable:
     file_format = _FORMATS[found.format]
-    partition_columns = [key or f"partition_{level}" for level, key in enumerate(found.partition_keys)]
+    keys = partition_columns(folders)
     if found.format == "csv":
-        schema = _csv_schema(header, taken={name.lower() for name in partition_columns})
+        schema = _csv_schema(header, taken={name.lower() for name in keys})
     else:
-        levels = "".join(f"/{escape_glob(key)}=*" if key else "/[0-9]*" for key in found.partition_keys)
-        pattern = f"{escape_glob(location)}{levels}/{file_format.name_pattern}"
-        schema = spark.read.load(pattern, found.format, **file_format.read_options).drop(*partition_columns).schema
+        pattern = f"{escape_glob(location)}/{found.partition_glob}{file_format.name_pattern}"
+        schema = spark.read.load(pattern, found.format, **file_format.read_options).drop(*keys).schema
     options = {**file_format.read_options, "pathGlobFilter": file_format.name_pattern}
-    if not partition_columns:
+    if not keys:
         # Otherwise Spark takes the folders of other tables below this one for its partitions.
         options["recursiveFileLookup"] = "true"
-    return ExternalTable(location, found.format, options, schema, partition_columns, folders)
+    return ExternalTable(location, found.format, options, schema, folders)
 
 
 def _csv_schema(header: list[Row], taken: set[str]) -> StructType:
@@ -227,6 +227,6 @@ def _description(table: CatalogTable, files: ExternalTable) -> Column:
     rows = table.read()
     return F.struct(
         F.lit(", ".join(f"{name} {kind}" for name, kind in rows.dtypes)).alias("columns"),
-        F.lit(",".join(files.partition_columns)).alias("partition_columns"),
+        F.lit(",".join(partition_columns(files.folders))).alias("partition_columns"),
         F.lit(rows.count()).cast("long").alias("row_count"),
     )

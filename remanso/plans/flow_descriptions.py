@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remanso.operators.cleaning import CleaningRules, accepted_rows
+from remanso.operators.cleaning import CleaningRules, clean
 from remanso.operators.csv_files import split_lines
 from remanso.operators.integration import Register
 from remanso.operators.json_messages import OK, parse_messages
@@ -96,7 +96,7 @@ def _register(spark: SparkSession, entry: Description) -> Register:
     _check_keys("a lookup", entry, {"source", "key", "columns"}, {"found"})
     schema = StructType.fromDDL(f"{entry['key']}, {entry['columns']}")
     key, *columns = schema.names
-    table = accepted_rows(read_source(spark, entry["source"], schema), CleaningRules(schema, required=[key]))
+    table = clean(read_source(spark, entry["source"], schema), CleaningRules(schema, required=[key]))
     register = Register(table, key, columns, entry.get("found"))
     register.check_unique()
     return register

@@ -7,18 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remanso.operators.cleaning import (
-    SALE_RULES,
-    CleaningRules,
-    accepted_rows,
-    convert_columns,
-    keep_latest,
-    rejected_rows,
-)
+from remanso.operators.cleaning import SALE_RULES, CleaningRules, accepted, judge, keep_latest, rejected
 from remanso.operators.integration import Register, enrich, stack
+from remanso.schemas import TEXT, record
 from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day
 from remanso.sources.snapshots import Snapshots
+from remanso.sources.workspace import materialize, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -45,34 +40,26 @@ class Flow:
 
     def run(self) -> Lake:
         """Publish the result, replacing only the days it holds, so that a rerun leaves the same rows."""
-        result, rejected = self.result(), self.rejected()
-        spark = result.sparkSession
-        published = Lake(spark, self.output, result.schema)
-        quarantine = Snapshots(spark, self.quarantine)
-        concurrently(spark, [partial(published.replace_partitions, result), partial(quarantine.add, rejected)])
+        with temporary_tables():
+            # Stored, so that the sources are read and parsed once for both outputs.
+            judged = materialize(stack(self._judged(name, rows) for name, rows in self.sources.items()))
+            spark, result = judged.sparkSession, self._prepared(accepted(judged))
+            published, quarantine = Lake(spark, self.output, result.schema), Snapshots(spark, self.quarantine)
+            concurrently(spark, [partial(published.replace_partitions, result), partial(quarantine.add, rejected(judged))])
         return published
 
-    def result(self) -> DataFrame:
-        """The rows that a run publishes."""
-        names = self.rules.schema.names
-        accepted = stack(
-            accepted_rows(rows, self.rules).select(*names, F.lit(source).alias("source"))
-            for source, rows in self.sources.items()
-        )
-        # Hot keys are looked for before cleaning, where only the key columns need to be read.
-        uncleaned = stack(convert_columns(rows, self.rules.schema).select(*names) for rows in self.sources.values())
-        rows = enrich(keep_latest(accepted, self.rules), self.registers, keys_like=uncleaned)
+    def _judged(self, source: str, rows: DataFrame) -> DataFrame:
+        judged = judge(rows.withColumn("source", F.lit(source)), self.rules, keep=["source"])
+        # Sources may give one name different types, so their rejected rows meet as text.
+        as_text = record(**dict.fromkeys(judged.schema["rejection"].dataType.names, TEXT))
+        return judged.withColumn("rejection", F.col("rejection").cast(as_text))
+
+    def _prepared(self, rows: DataFrame) -> DataFrame:
+        rows = enrich(keep_latest(rows, self.rules), self.registers, keys_like=rows)
         for name, expression in self.derived.items():
             rows = rows.withColumn(name, F.expr(expression))
         return with_day(rows, self.day_of).select(*(self.columns or rows.columns), "dt")
 
-    def rejected(self) -> DataFrame:
-        """The rows that a run sets aside, with their source and what is wrong with them."""
-        return stack(
-            _as_text(rejected_rows(rows, self.rules)).withColumn("source", F.lit(source))
-            for source, rows in self.sources.items()
-        )
-
 
 def publish_sales(
     spark: SparkSession, staging: str, customers: str, products: str, output: str, quarantine: str
@@ -92,7 +79,3 @@ def publish_sales(
         quarantine=quarantine,
     )
     return flow.run()
-
-
-def _as_text(rows: DataFrame) -> DataFrame:
-    return rows.select(*[rows[index].cast("string").alias(name) for index, name in enumerate(rows.columns)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from remanso.functions.measures import merged_totals, sale_totals
-from remanso.operators.joins import lookup
+from remanso.operators.joins import join_null_safe, lookup
 from remanso.schemas import TEXT, TOTAL_FIELDS, record
 from remanso.sources.lake import FILE_NUMBER, Lake
 from remanso.sources.workspace import materialize, temporary_tables
@@ -82,9 +82,7 @@ def archive_days(lake: Lake, archive_path: str, cutoff: datetime.date) -> list[s
     archive = Lake(lake.spark, archive_path, ARCHIVE)
     source_file = F.col("_metadata.file_name").alias("source_file")
     totals = lake.read_partitions(days).groupBy("dt", source_file, "categoria").agg(*sale_totals())
-    archived = archive.read_partitions(days)
-    same_total = [totals[name].eqNullSafe(archived[name]) for name in ("dt", "source_file", "categoria")]
-    archive.append(totals.join(archived, same_total, "anti"))
+    archive.append(join_null_safe(totals, archive.read_partitions(days), ["dt", "source_file", "categoria"], "anti"))
     return [f"{lake.path}/{lake.folder(day)}" for day in days]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
 
+from remanso.operators.joins import join_null_safe
 from remanso.operators.ordering import latest_per_key
 from remanso.schemas import DELETE, ID, SALE, SALE_COLUMNS, TIME, record
 from remanso.session import shuffle_width
@@ -25,21 +26,22 @@ def upsert(
 
     The outcome therefore does not depend on the order of the merges, and repeating one changes
     nothing. Only the partitions concerned are rewritten. Set `keys_move` if a key's partition can
-    change, so that its old partition is looked up; keys must then not be null.
+    change, so that its old partition is looked up.
     """
     table.recover()
+    changes = latest_per_key(changes, key, order)
     if not table.folders():
-        table.replace_partitions(latest_per_key(changes, key, order))
+        table.replace_partitions(changes)
         return
     with temporary_tables():
         changes = materialize(changes)
-        concerned = changes.select(table.partition)
+        changed_keys, concerned = changes.select(*key), changes.select(table.partition)
         if keys_move:
-            holders = table.read().join(changes.select(*key).distinct(), list(key), "semi")
-            concerned = concerned.union(holders.select(table.partition))
+            concerned = concerned.union(join_null_safe(table.read(), changed_keys, key, "semi").select(table.partition))
         partitions = table.partitions_of(concerned)
-        candidates = table.read_partitions(partitions).unionByName(changes)
-        table.rewrite(latest_per_key(candidates, key, order), partitions)
+        stored = table.read_partitions(partitions)
+        untouched, contested = (join_null_safe(stored, changed_keys, key, how) for how in ("anti", "semi"))
+        table.rewrite(untouched.unionByName(latest_per_key(contested.unionByName(changes), key, order)), partitions)
 
 
 class KeyedTable:

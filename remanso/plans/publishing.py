@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType
 
 from remanso.functions.times import MICROS_PER_SECOND
+from remanso.operators.joins import join_null_safe
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_end, window_totals
 from remanso.plans.merging import upsert
 from remanso.schemas import TEXT, TIME, TOTAL_FIELDS, record
@@ -82,10 +83,8 @@ class WindowStore:
         self._lake.recover()
         key = ["categoria", "window_start"]
         corrected = self._totals(events).where(F.col("late_rows") > 0)
-        stored = self._lake.read()
-        changes = corrected.join(stored, [corrected[name].eqNullSafe(stored[name]) for name in key], "left").select(
-            corrected["*"], F.coalesce(stored["was_missing"], F.lit(True)).alias("was_missing")
-        )
+        stored = self._lake.read().select(*key, "was_missing")
+        changes = join_null_safe(corrected, stored, key, "left").fillna({"was_missing": True})
         upsert(self._lake, changes, key, order=["qtd_eventos"])
 
     def read(self) -> DataFrame:

@@ -65,7 +65,7 @@ QUALIFY row_number() OVER (PARTITION BY evento_id ORDER BY {_GREATEST_SALE}) = 1
 def etl_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the staging rows that cleaning rejects, naming every missing and invalid required field."""
     quarantine = Snapshots(spark, Workspace(spark, "rejected-rows").path("quarantine"))
-    version = quarantine.add(cleaning.rejected_rows(STAGING.read(spark, data_dir), cleaning.SALE_RULES))
+    version = quarantine.add(cleaning.rejected(cleaning.judge(STAGING.read(spark, data_dir), cleaning.SALE_RULES)))
     return quarantine.read(version).select("origem", *REQUIRED_SALE_COLUMNS, "missing_columns", "invalid_columns")
 
 

@@ -39,6 +39,9 @@ SALE_COLUMNS = tuple(_SALE_FIELDS)
 REQUIRED_SALE_COLUMNS = ("evento_id", "categoria", "quantidade", "valor_total", "data_venda")
 CUSTOMER_ATTRIBUTES = tuple(_CUSTOMER_FIELDS)
 
+# Files are held as numbered lines, of which this one names the columns.
+HEADER_LINE = 1
+
 # The codes that the change logs put in `operacao`.
 INSERT = "I"
 DELETE = "D"

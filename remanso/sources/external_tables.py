@@ -12,6 +12,8 @@ from remanso.functions.text import quoted
 from remanso.sources.catalog import CatalogTable, sql_string
 from remanso.sources.lake import NULL_PARTITION
 
+PARTITION_FOLDER = r"[^/=]+=[^/]+|[0-9][0-9-]*"
+
 _PARTITIONS_PER_STATEMENT = 500
 _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,17}")
 
@@ -20,14 +22,14 @@ _PLAIN_INTEGER = re.compile(r"0|-?[1-9][0-9]{0,17}")
 class ExternalTable:
     """Files of one format and schema in `folders`, the paths of their partitions below `location`.
 
-    A partition's folders are named `column=value` or just by the value.
+    A folder that gives a partition column its value is named `column=value`, or just by a date or
+    number. Other folders may lie between those.
     """
 
     location: str
     file_format: str
     options: Mapping[str, str]
     schema: StructType
-    partition_columns: Sequence[str] = ()
     folders: Sequence[str] = ()
 
     def register(self, table: CatalogTable) -> None:
@@ -43,7 +45,7 @@ class ExternalTable:
         table.spark.catalog.refreshTable(table.name)
 
     def _create(self, table: CatalogTable) -> None:
-        values_by_column = zip(self.partition_columns, zip(*map(_partition_values, self.folders)))
+        values_by_column = zip(partition_columns(self.folders), zip(*map(_partition_values, self.folders)))
         typed = ", ".join(f"{quoted(name)} {_partition_type(values)}" for name, values in values_by_column)
         partitioning = f"PARTITIONED BY ({typed})" if typed else ""
         options = ", ".join(f"{name} {sql_string(value)}" for name, value in self.options.items())
@@ -53,13 +55,23 @@ class ExternalTable:
         )
 
     def _partition_clause(self, folder: str) -> str:
-        values = zip(self.partition_columns, _partition_values(folder), strict=True)
+        values = zip(partition_columns(self.folders), _partition_values(folder), strict=True)
         spec = ", ".join(f"{quoted(name)} = {'NULL' if value is None else sql_string(value)}" for name, value in values)
         return f"PARTITION ({spec}) LOCATION {sql_string(f'{self.location}/{folder}')}"
 
 
+def partition_columns(folders: Sequence[str]) -> list[str]:
+    """The columns that partition folders of one kind define. Unnamed ones are called after their level."""
+    names = _partition_folders(folders[0]) if folders else []
+    return [name.split("=")[0] if "=" in name else f"partition_{level}" for level, name in enumerate(names)]
+
+
+def _partition_folders(folder: str) -> list[str]:
+    return [name for name in folder.split("/") if re.fullmatch(PARTITION_FOLDER, name)]
+
+
 def _partition_values(folder: str) -> list[str | None]:
-    values = [unquote(name.split("=", 1)[-1]) for name in folder.split("/")]
+    values = [unquote(name.split("=", 1)[-1]) for name in _partition_folders(folder)]
     return [None if value == NULL_PARTITION else value for value in values]
 
 

@@ -1,51 +1,79 @@
-"""Matching the stream of sales with the stream of their cancellations."""
+"""Matching the stream of sales with the stream of their cancellations.
+
+Spark's own join of two streams puts every sale in the state store and forgets it after a fixed
+delay. Sales come days late and few are ever cancelled, so both sides are remembered in lakes
+instead. That costs a fraction per row, lets either side be any amount late, and leaves the
+matching to a batch join that can broadcast or salt.
+"""
+
+import datetime
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from remanso.functions.salting import salt
-from remanso.functions.times import DAY, HOUR
-from remanso.schemas import DELETE
+from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, period_number
+from remanso.operators.integration import stack
+from remanso.operators.joins import lookup
+from remanso.schemas import DELETE, ID, MONEY, TEXT, TIME, record
+from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day
-from remanso.streaming.runs import CLOSING_BATCH_SETTING, StreamRun
+from remanso.streaming.runs import StreamRun
 
-LANES = 8
+_SALE = {"evento_id": ID, "cliente_id": ID, "valor_total": MONEY, "data_venda": TIME}
+_CANCELLATION = {"evento_id": ID, "ajuste_id": ID, "ajustado_em": TIME}
 
 
 def stream_quick_cancellations(
-    sales: DataFrame,
-    adjustments: DataFrame,
-    path: str,
-    run: StreamRun,
-    within_seconds: int = HOUR,
-    delay_seconds: int = 7 * DAY,
-    lanes: int = LANES,
+    sales: DataFrame, adjustments: DataFrame, path: str, run: StreamRun, within_seconds: int = HOUR
 ) -> Lake:
-    """Append each sale row with each cancellation made up to `within_seconds` after it.
-
-    Either side may come first, and each is remembered until `delay_seconds` have passed. The rows
-    of one event are spread over `lanes` tasks, and each cancellation is sent to all of them. Keep
-    `lanes` the same for the life of a checkpoint.
-    """
-    delay = f"{delay_seconds} seconds"
-    sold = (
-        sales.where(F.isnotnull("data_venda"))
-        .select("evento_id", "cliente_id", "valor_total", "data_venda", salt(sales, lanes).alias("lane"))
-        .withWatermark("data_venda", delay)
-    )
-    cancelled = (
-        adjustments.where(F.col("operacao") == DELETE)
-        .select(F.col("evento_id").alias("cancelled_id"), "ajuste_id", "ajustado_em")
-        .withWatermark("ajustado_em", delay)
-        .dropDuplicates(["ajuste_id", "ajustado_em"])
-        .withColumn("cancelled_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    """Append each sale row with each cancellation made up to `within_seconds` after it, whichever comes first."""
+    spark = sales.sparkSession
+    matches = Lake(spark, path, record(**(_SALE | _CANCELLATION), dt=DateType()))
+    sold = Lake(spark, f"{run.checkpoint}/sales", record(**_SALE, load=TEXT, dt=DateType()))
+    cancelled = Lake(spark, f"{run.checkpoint}/cancellations", record(**_CANCELLATION, load=TEXT, dt=DateType()))
+    reach = math.ceil(within_seconds / DAY)
+
+    def match(batch: DataFrame, load: str) -> None:
+        batch, is_new = batch.withColumn("load", F.lit(load)), F.col("load") == load
+        days = matches.partitions_of(batch)
+        new_sales = batch.dropna(subset="data_venda").select(*sold.schema.names)
+        new_cancellations = (
+            batch.dropna(subset="ajuste_id")
+            .select(*cancelled.schema.names)
+            .distinct()
+            .join(cancelled.read_partitions(days), "ajuste_id", "anti")
+        )
+        concurrently(
+            spark, [partial(sold.append_once, new_sales, load), partial(cancelled.append_once, new_cancellations, load)]
+        )
+
+        nearby = {day + datetime.timedelta(step) for day in days for step in range(-reach, reach + 1)}
+        near_sales, near_cancellations = sold.read_partitions(nearby), cancelled.read_partitions(nearby)
+        pairs = [
+            _pairs(near_sales.where(is_new), near_cancellations, within_seconds),
+            _pairs(near_sales.where(~is_new), near_cancellations.where(is_new), within_seconds),
+        ]
+        matches.append_once(stack(pairs).select(*matches.schema.names), load)
+
+    both = [
+        with_day(sales.where(F.isnotnull("data_venda")).select(*_SALE)),
+        with_day(adjustments.where(F.col("operacao") == DELETE).select(*_CANCELLATION), "ajustado_em"),
+    ]
+    run.into_function(stack(both), match)
+    return matches
+
+
+def _pairs(sales: DataFrame, cancellations: DataFrame, within_seconds: int) -> DataFrame:
+    """A cancellation is compared only with the sales of its own period of `within_seconds` and the one before."""
+    own_period = period_number("ajustado_em", within_seconds)
+    candidates = lookup(
+        sales.withColumn("period", period_number("data_venda", within_seconds)),
+        cancellations.select(*_CANCELLATION, F.explode(F.array(own_period - 1, own_period)).alias("period")),
+        ["evento_id", "period"],
+        "inner",
     )
-    deadline = F.col("data_venda") + F.expr(f"INTERVAL {within_seconds} SECONDS")
-    matches = sold.join(
-        cancelled,
-        (F.col("evento_id") == F.col("cancelled_id"))
-        & (F.col("lane") == F.col("cancelled_lane"))
-        & F.col("ajustado_em").between(F.col("data_venda"), deadline),
-    ).drop("lane", "cancelled_id", "cancelled_lane")
-    # Pairs are emitted as they are found, so old state can wait for the next batch with input.
-    return run.into_lake(with_day(matches), path, {CLOSING_BATCH_SETTING: "false"})
+    delay = F.unix_micros("ajustado_em") - F.unix_micros("data_venda")
+    return candidates.where(delay.between(0, within_seconds * MICROS_PER_SECOND))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructType
 
 from remanso.functions.times import utc_date
-from remanso.operators.cleaning import SALE_RULES, accepted_rows, rejected_rows
+from remanso.operators.cleaning import SALE_RULES, accepted, judge, rejected
 from remanso.operators.csv_files import split_lines
+from remanso.operators.joins import join_null_safe
 from remanso.operators.json_messages import OK, parse_messages
 from remanso.plans.merging import upsert
 from remanso.schemas import LAKE_SALE, SALE, SALE_COLUMNS, TEXT, record
@@ -78,7 +79,7 @@ def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
             ids = [bound for day in extent for bound in day[1:] if bound is not None]
             in_range = F.col("evento_id").between(min(ids, default=0), max(ids, default=0)) | F.isnull("evento_id")
             landed = lake.read_partitions([day.dt for day in extent]).where(in_range)
-            sales = sales.join(landed, [sales[name].eqNullSafe(landed[name]) for name in SALE_COLUMNS], "anti")
+            sales = join_null_safe(sales, landed, SALE_COLUMNS, "anti")
         lake.append(sales)
 
     run.into_function(with_day(events.select(*SALE_COLUMNS)), land)
@@ -101,10 +102,11 @@ def load_inbox(
     lake, quarantine = Lake(spark, path, _FILED_SALE), Lake(spark, quarantine_path)
 
     def load_files(batch: DataFrame, load: str) -> None:
-        fields = materialize(split_lines(number_lines(batch), SALE_COLUMNS))
-        sales = with_day(accepted_rows(fields, SALE_RULES))
+        fields = split_lines(number_lines(batch), SALE_COLUMNS)
+        judged = materialize(judge(fields, SALE_RULES, keep=["arquivo", "linha"]))
+        sales = with_day(accepted(judged))
         merge = partial(upsert, lake, sales, ["evento_id"], ["data_venda", "arquivo", "linha"], keys_move=True)
-        set_aside = partial(quarantine.append_once, _dated_today(rejected_rows(fields, SALE_RULES)), load)
+        set_aside = partial(quarantine.append_once, _dated_today(rejected(judged)), load)
         concurrently(spark, [merge, set_aside])
 
     run.into_function(stream_lines(spark, inbox, max_files_per_batch), load_files)

@@ -1,6 +1,6 @@
 """Running a stream into files or into a function, from a checkpoint."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from remanso.sources.files import FileStore
 from remanso.sources.lake import DAY_COLUMN, Lake
 from remanso.sources.workspace import temporary_tables
 
-# Used unless the session has its own: state is kept off the heap and checkpointed as changes, and the
-# sessions of a busy customer are merged in each input partition before they are shuffled.
+# Used unless the session has its own: state is kept off the heap and checkpointed as changes, the
+# sessions of a busy customer are merged in each input partition before they are shuffled, and the
+# files of a batch are not each listed by a task of their own.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,9 +21,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
-# Whether a batch without input follows one that moved the watermark, to emit what that has closed.
-CLOSING_BATCH_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+# A batch without input must follow one that moved the watermark, to emit what that has closed.
+_REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,10 @@ class StreamRun:
     checkpoint: str
     every_seconds: int | None = None
 
-    def into_lake(self, rows: DataFrame, path: str, settings: Mapping[str, str] | None = None) -> Lake:
+    def into_lake(self, rows: DataFrame, path: str) -> Lake:
         """Append rows that have a `dt` column to a lake that belongs to this stream."""
         writer = rows.writeStream.format("parquet").partitionBy(DAY_COLUMN).option("path", path)
-        self._run(rows.sparkSession, writer, settings or {})
+        self._run(rows.sparkSession, writer)
         return Lake(rows.sparkSession, path, rows.schema)
 
     def into_function(
@@ -53,15 +55,14 @@ class StreamRun:
             with temporary_tables():
                 handle(batch, f"{stream_id}-{number:010d}")
 
-        self._run(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch), {})
+        self._run(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
-    def _run(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> None:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         defaults = {key: value for key, value in _DEFAULT_SETTINGS.items() if spark.conf.get(key, None) is None}
-        # A stream copies the session's settings when it starts.
-        with session_settings(spark, {**defaults, CLOSING_BATCH_SETTING: "true", **settings}):
+        with session_settings(spark, defaults | _REQUIRED_SETTINGS):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

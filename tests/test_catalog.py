@@ -101,6 +101,7 @@ def test_discovery_groups_files_by_folder_format_and_header(spark, database, pat
             "in box/2025-03-11/empty.csv": "",
             "in box/2025-03-11/log.json": '{"ok": true}\n',
             "lake/loja=c/readme.md": "not data",
+            "web/2025/pages/month=3/hits.jsonl": '{"n": 2}\n',
             "top.json": '{"n": 1}\n',
         },
     )
@@ -109,6 +110,7 @@ def test_discovery_groups_files_by_folder_format_and_header(spark, database, pat
         ("lake/", "id int, loja string"): [(1, "a/b"), (2, "c")],
         ("in box/", "id bigint, preco decimal(38,10), partition_0 date"): prices,
         ("in box/", "ok boolean, partition_0 date"): [(True, day(1))],
+        ("web/", "n bigint, partition_0 bigint, month bigint"): [(2, 2025, 3)],
         ("", "n bigint"): [(1,)],
     }
     assert discover("first") == expected

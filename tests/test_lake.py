@@ -10,6 +10,7 @@ from remanso.plans import inspection
 from remanso.queries.lake import lake_file_inventory
 from remanso.queries.sql_fragments import DATED_SALES
 from remanso.schemas import LAKE_SALE, SALE_COLUMNS
+from remanso.session import session_settings
 from remanso.sources.files import FileStore
 from remanso.sources.lake import Lake, RowCountMismatch, with_day
 from remanso.sources.snapshots import Snapshots
@@ -39,6 +40,14 @@ def test_files_hold_the_sale_columns_and_the_path_holds_the_day(sales, path):
     assert sorted(file.metadata.num_rows for file in files) == [10, 50, 50]
 
 
+def test_a_hot_day_is_written_by_many_tasks_and_a_small_one_by_one(spark, path):
+    days = F.when(F.col("id") % 100 == 0, day(0)).otherwise(day(1))
+    rows = spark.range(200_000, numPartitions=16).select(F.xxhash64("id").alias("noise"), days.alias("dt"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        counts = Lake.create(rows, path).row_counts(Lake(spark, path).files())
+    assert counts[day(0)] == 1 and counts[day(1)] >= 8
+
+
 def test_a_lake_is_only_created_in_an_empty_place(sales, path):
     Lake.create(sales, path)
     with pytest.raises(FileExistsError):
