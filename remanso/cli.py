@@ -19,7 +19,7 @@ from remanso import schemas
 from remanso.operators import quality
 from remanso.operators.changes import change_versions, deleted_customers
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS
-from remanso.plans import crawling, database_transfers, flows, inspection, maintenance
+from remanso.plans import crawling, database_transfers, exports, flows, inspection, maintenance
 from remanso.plans.discovery import discover_tables
 from remanso.plans.flow_descriptions import build_flow
 from remanso.plans.lifecycle import exercise_table
@@ -177,6 +177,12 @@ def archive(spark: SparkSession, lake: str, archive: str, cutoff: datetime.date)
     print(*maintenance.archive_days(Lake(spark, lake, schemas.LAKE_SALE), archive, cutoff), sep="\n")
 
 
+@job
+def export(spark: SparkSession, lake: str, output: str, file_format: str = "csv") -> None:
+    """Copy a lake to CSV, JSON or ORC files and confirm that they read back unchanged."""
+    exports.export(Lake(spark, lake), output, file_format)
+
+
 @job
 def crawl(
     spark: SparkSession,

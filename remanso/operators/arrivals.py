@@ -57,13 +57,11 @@ def _closing_times(sales: DataFrame, delays: Sequence[int], seconds: int) -> Dat
         )
     )
     # A probe stands one second before the sale time that it asks about, and sees all that are later.
-    probes = (
-        first_arrivals.select("window", F.explode(F.lit(list(delays))).alias("delay"))
-        .withColumn("second", (F.col("window") + 1) * seconds + F.col("delay") - 1)
-    )
-    backwards = -F.col("second")
-    timeline = stack([first_arrivals, probes])
-    answered = with_preceding(timeline, "closing", F.min, F.col("arrival"), backwards, F.floor(backwards / DAY), ties=True)
+    asked = first_arrivals.select("window", F.explode(F.lit(list(delays))).alias("delay"))
+    probes = asked.withColumn("second", (F.col("window") + 1) * seconds + F.col("delay") - 1)
+    timeline, backwards = stack([first_arrivals, probes]), -F.col("second")
+    days = F.floor(backwards / DAY)
+    answered = with_preceding(timeline, "closing", F.min, F.col("arrival"), backwards, days, ties=True)
     closings = [F.min(F.when(F.col("delay") == delay, F.col("closing"))).alias(str(delay)) for delay in set(delays)]
     return answered.groupBy("window").agg(*closings)
 

@@ -58,7 +58,7 @@ def convert_columns(rows: DataFrame, schema: StructType, local_formats: bool = F
     )
 
 
-def judge(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
+def validate(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
     """Convert and check each row in one pass. `accepted` and `rejected` take the result apart.
 
     It has the schema's columns, those in `keep`, and `rejection`, which is null for a good row. For
@@ -81,14 +81,14 @@ def judge(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> Da
     return computed_once(converted).select(*rules.schema.names, *keep, F.when(is_bad, rejection).alias("rejection"))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(validated: DataFrame) -> DataFrame:
     """The good rows, converted."""
-    return judged.where(F.isnull("rejection")).drop("rejection")
+    return validated.where(F.isnull("rejection")).drop("rejection")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(validated: DataFrame) -> DataFrame:
     """The bad rows as they came, with what is wrong with them."""
-    return judged.where(F.isnotnull("rejection")).select("rejection.*")
+    return validated.where(F.isnotnull("rejection")).select("rejection.*")
 
 
 def keep_latest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -98,7 +98,7 @@ def keep_latest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def clean(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """The accepted rows, with the schema's columns only and without superseded versions."""
-    return keep_latest(accepted(judge(rows, rules)), rules)
+    return keep_latest(accepted(validate(rows, rules)), rules)
 
 
 def repair_local_formats(staged: DataFrame) -> DataFrame:
@@ -152,7 +152,8 @@ def fill_missing_values(sales: DataFrame, products: DataFrame) -> DataFrame:
     filled_count = sum((F.isnull(name) & value.isNotNull()).cast("int") for name, value in filled.items())
     # Most sales lack nothing, and those go past the join.
     has_gap = reduce(or_, [F.isnull(name) for name in filled])
-    repaired = lookup(sales.where(has_gap), defaults, "produto_id").withColumns({**filled, "filled_count": filled_count})
+    incomplete = lookup(sales.where(has_gap), defaults, "produto_id")
+    repaired = incomplete.withColumns({**filled, "filled_count": filled_count})
     complete = sales.where(~has_gap).withColumn("filled_count", F.lit(0))
     return complete.unionByName(repaired.select(*complete.columns))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remanso.functions.salting import salt
 from remanso.operators.ordering import Cuts
+from remanso.operators.sizing import fits_broadcast
 from remanso.operators.skew import HotKeys
 from remanso.session import shuffle_width
 
@@ -15,12 +16,6 @@ _MOST_LANES = 4_096
 _BEFORE_ALL_TIME = -(2**62)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the estimated size of a table is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     facts: DataFrame,
     table: DataFrame,

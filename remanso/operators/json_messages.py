@@ -1,8 +1,6 @@
 """Reading JSON messages against a schema, and discovering what they hold beyond it."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +9,8 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, Ti
 from remanso.functions import json_objects
 from remanso.functions.conversions import parse_iso_time, parse_value
 from remanso.functions.json_objects import member, scalar_text, string_value, with_members
+from remanso.functions.text import names_where
+from remanso.operators.sizing import spread_for_parsing
 from remanso.schemas import SALE, SALE_COLUMNS
 
 OK = "ok"
@@ -19,15 +19,16 @@ NOT_OBJECT = "not_object"
 
 
 def parse_messages(messages: DataFrame, schema: StructType = SALE, body: str = "corpo") -> DataFrame:
-    """Replace the JSON body of each message by `status`, the schema's fields and `corrupt_record`.
+    """Replace the JSON body of each message by `status`, the schema's fields, `bad_fields` and `corrupt_record`.
 
     A body is `ok` if it is one object in which each field is absent, null or well-formed; numbers
-    may be quoted, and other members are ignored. Any other object is a `bad_field`, and the rest is
-    `not_object`. Those two keep their body in `corrupt_record` and have null fields.
+    may be quoted, and other members are ignored. Any other object is a `bad_field`, with the names
+    of the offenders in `bad_fields`, and the rest is `not_object`. Those two keep their body in
+    `corrupt_record` and have null fields.
     """
     kept = [name for name in messages.columns if name != body]
     members = F.col("_members")
-    raw = with_members(messages, body, "_members").select(
+    raw = with_members(spread_for_parsing(messages), body, "_members").select(
         *messages.columns,
         members.isNotNull().alias("_is_object"),
         *[member(members, field.name).alias(f"_raw_{field.name}") for field in schema],
@@ -35,13 +36,14 @@ def parse_messages(messages: DataFrame, schema: StructType = SALE, body: str = "
     typed = raw.withColumns(
         {field.name: _field_value(F.col(f"_raw_{field.name}"), field.dataType) for field in schema}
     )
-    well_formed = [F.isnull(f"_raw_{name}") | F.isnotnull(name) for name in schema.names]
-    status = F.when(~F.col("_is_object"), NOT_OBJECT).when(reduce(and_, well_formed), OK).otherwise(BAD_FIELD)
+    bad_fields = names_where({name: F.isnotnull(f"_raw_{name}") & F.isnull(name) for name in schema.names})
+    status = F.when(~F.col("_is_object"), NOT_OBJECT).when(bad_fields == "", OK).otherwise(BAD_FIELD)
     is_ok = F.col("status") == OK
     return typed.withColumn("status", status).select(
         *kept,
         "status",
         *[F.when(is_ok, F.col(name)).alias(name) for name in schema.names],
+        bad_fields.alias("bad_fields"),
         F.when(~is_ok, F.col(body)).alias("corrupt_record"),
     )
 
@@ -60,24 +62,26 @@ def string_fields(messages: DataFrame, names: Sequence[str], body: str = "corpo"
     """Replace the body by the named members where they are strings. Bodies that are no object are left out."""
     members = F.col("_members")
     return (
-        with_members(messages, body, "_members")
+        with_members(spread_for_parsing(messages), body, "_members")
         .where(members.isNotNull())
         .withColumns({name: string_value(member(members, name)) for name in names})
         .drop(body, "_members")
     )
 
 
+def sightings() -> list[Column]:
+    """Aggregates that say how many deliveries a group has, and when the first and the last came."""
+    arrival = F.col("recebido_em")
+    return [F.count("*").alias("deliveries"), F.min(arrival).alias("first_seen"), F.max(arrival).alias("last_seen")]
+
+
 def schema_drift(messages: DataFrame, expected: Collection[str] = SALE_COLUMNS) -> DataFrame:
     """Which top-level fields each sender has used, with which JSON types, how often, and from when to when."""
     members, name = F.col("_members"), F.col("field_name")
     return (
-        with_members(messages, "corpo", "_members")
+        with_members(spread_for_parsing(messages), "corpo", "_members")
         .withColumn("field_name", F.explode(json_objects.member_names(members)))
         .groupBy("produtor", name, json_objects.json_type(member(members, name)).alias("json_type"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("recebido_em").alias("first_seen"),
-            F.max("recebido_em").alias("last_seen"),
-        )
+        .agg(*sightings())
         .withColumn("in_schema", name.isin(*expected))
     )

@@ -1,0 +1,29 @@
+"""Decisions that depend on how large a DataFrame is."""
+
+from pyspark.sql import DataFrame
+
+# Inputs are worth spreading between these sizes per core. Larger ones have enough splits of their own.
+_LEAST_BYTES_PER_CORE = 32 * 1024
+_MOST_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for stored rows comes from the sizes of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's size limit for broadcast joins."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_for_parsing(texts: DataFrame) -> DataFrame:
+    """Deal a modest input over all cores, since text compresses into few splits yet is slow to parse.
+
+    A large input is returned as it is, without a shuffle.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if texts.isStreaming or not _LEAST_BYTES_PER_CORE < estimated_bytes(texts) // cores < _MOST_BYTES_PER_CORE:
+        return texts
+    return texts.repartition(cores)

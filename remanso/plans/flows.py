@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remanso.operators.cleaning import SALE_RULES, CleaningRules, accepted, judge, keep_latest, rejected
+from remanso.operators.cleaning import SALE_RULES, CleaningRules, accepted, keep_latest, rejected, validate
 from remanso.operators.integration import Register, enrich, stack
+from remanso.operators.sizing import spread_for_parsing
 from remanso.schemas import TEXT, record
 from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day
@@ -42,17 +43,18 @@ class Flow:
         """Publish the result, replacing only the days it holds, so that a rerun leaves the same rows."""
         with temporary_tables():
             # Stored, so that the sources are read and parsed once for both outputs.
-            judged = materialize(stack(self._judged(name, rows) for name, rows in self.sources.items()))
-            spark, result = judged.sparkSession, self._prepared(accepted(judged))
-            published, quarantine = Lake(spark, self.output, result.schema), Snapshots(spark, self.quarantine)
-            concurrently(spark, [partial(published.replace_partitions, result), partial(quarantine.add, rejected(judged))])
+            validated = materialize(stack(self._validated(name, rows) for name, rows in self.sources.items()))
+            spark, result = validated.sparkSession, self._prepared(accepted(validated))
+            published = Lake(spark, self.output, result.schema)
+            set_aside = partial(Snapshots(spark, self.quarantine).add, rejected(validated))
+            concurrently(spark, [partial(published.replace_partitions, result), set_aside])
         return published
 
-    def _judged(self, source: str, rows: DataFrame) -> DataFrame:
-        judged = judge(rows.withColumn("source", F.lit(source)), self.rules, keep=["source"])
+    def _validated(self, source: str, rows: DataFrame) -> DataFrame:
+        validated = validate(rows.withColumn("source", F.lit(source)), self.rules, keep=["source"])
         # Sources may give one name different types, so their rejected rows meet as text.
-        as_text = record(**dict.fromkeys(judged.schema["rejection"].dataType.names, TEXT))
-        return judged.withColumn("rejection", F.col("rejection").cast(as_text))
+        as_text = record(**dict.fromkeys(validated.schema["rejection"].dataType.names, TEXT))
+        return validated.withColumn("rejection", F.col("rejection").cast(as_text))
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
         rows = enrich(keep_latest(rows, self.rules), self.registers, keys_like=rows)
@@ -70,7 +72,7 @@ def publish_sales(
         Register(spark.read.parquet(products), "produto_id", ["marca"]),
     ]
     flow = Flow(
-        sources={"staging": spark.read.parquet(staging)},
+        sources={"staging": spread_for_parsing(spark.read.parquet(staging))},
         rules=SALE_RULES,
         registers=registers,
         columns=[*SALE_RULES.schema.names, "uf", "segmento", "marca"],

@@ -6,11 +6,10 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from remanso.functions.measures import merged_totals, sale_totals
 from remanso.operators.joins import join_null_safe, lookup
-from remanso.schemas import TEXT, TOTAL_FIELDS, record
+from remanso.schemas import DATE, TEXT, TOTAL_FIELDS, record
 from remanso.sources.lake import FILE_NUMBER, Lake
 from remanso.sources.workspace import materialize, temporary_tables
 
@@ -18,7 +17,7 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-ARCHIVE = record(source_file=TEXT, categoria=TEXT, **TOTAL_FIELDS, dt=DateType())
+ARCHIVE = record(source_file=TEXT, categoria=TEXT, **TOTAL_FIELDS, dt=DATE)
 
 # Compaction keeps runs of this many neighbouring rows together, since neighbours compress well.
 _RUN_LENGTH = 1_024

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from remanso.operators.joins import join_null_safe
 from remanso.operators.ordering import latest_per_key
-from remanso.schemas import DELETE, ID, SALE, SALE_COLUMNS, TIME, record
+from remanso.schemas import DATE, DELETE, ID, SALE, SALE_COLUMNS, TIME, extended
 from remanso.session import shuffle_width
 from remanso.sources.files import FileStore
 from remanso.sources.lake import Lake, with_day
@@ -16,7 +16,7 @@ from remanso.sources.workspace import materialize, temporary_tables
 
 _BUCKET = "bucket"
 _ADJUSTMENT_ORDER = ("ajustado_em", "ajuste_id")
-_CURRENT_SALE = StructType([*SALE, *record(ajuste_id=ID, ajustado_em=TIME, deleted=BooleanType(), dt=DateType())])
+_CURRENT_SALE = extended(SALE, ajuste_id=ID, ajustado_em=TIME, deleted=BooleanType(), dt=DATE)
 
 
 def upsert(
@@ -53,7 +53,7 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int | None = None
     ):
-        self._table = Lake(spark, path, StructType([*schema, *record(bucket=IntegerType())]), _BUCKET)
+        self._table = Lake(spark, path, extended(schema, bucket=IntegerType()), _BUCKET)
         self._key = key
         self._first_buckets = buckets or shuffle_width(spark)
 

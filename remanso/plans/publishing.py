@@ -5,13 +5,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType
+from pyspark.sql.types import BooleanType, LongType
 
 from remanso.functions.times import MICROS_PER_SECOND
 from remanso.operators.joins import join_null_safe
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_end, window_totals
 from remanso.plans.merging import upsert
-from remanso.schemas import TEXT, TIME, TOTAL_FIELDS, record
+from remanso.schemas import DATE, TEXT, TIME, TOTAL_FIELDS, record
 from remanso.sources.lake import Lake, with_day
 from remanso.sources.workspace import materialize, temporary_tables
 
@@ -22,7 +22,7 @@ _STORED_WINDOW = record(
     **TOTAL_FIELDS,
     late_rows=LongType(),
     was_missing=BooleanType(),
-    dt=DateType(),
+    dt=DATE,
 )
 
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remanso.functions.measures import MEASURES, as_report, sale_totals
 from remanso.operators.csv_files import infer_schemas
+from remanso.operators.relationships import likely_foreign_keys
 from remanso.plans.crawling import crawl
 from remanso.plans.discovery import discover_tables
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import RAW_LAKE, SECOND_CUT, dated_sales, new_catalog_database, new_catalog_table
+from remanso.schemas import ID
 from remanso.session import concurrently
 from remanso.sources.inbox import restore_files
 from remanso.sources.lake import Lake, no_rows
-from remanso.sources.retail import FILE_LINES, QUEUE, deliveries
+from remanso.sources.retail import FILE_LINES, INPUT_TABLES, QUEUE, deliveries
 from remanso.sources.workspace import Workspace
 
 
@@ -70,3 +72,24 @@ def catalog_crawl_mixed_folders(spark: SparkSession, data_dir: str) -> DataFrame
     ]
     concurrently(spark, exports)
     return discover_tables(spark, tree, new_catalog_database(spark, workspace), workspace.path("listing"))
+
+
+def catalog_discover_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which id columns of the input tables refer to which key columns, and how completely."""
+    return likely_foreign_keys({table.name: table.read(spark, data_dir) for table in INPUT_TABLES})
+
+
+_ID_VALUES = " UNION ALL ".join(
+    f"SELECT '{table.name}.{field.name}' AS name, {field.name} AS id FROM {table.name}"
+    for table in INPUT_TABLES
+    for field in table.schema
+    if field.dataType == ID
+)
+CATALOG_DISCOVER_RELATIONSHIPS_SQL = f"""
+WITH ids AS ({_ID_VALUES}),
+id_columns AS (SELECT name, count(DISTINCT id) AS distinct_values, count(id) AS filled FROM ids GROUP BY name),
+keys AS (SELECT name AS key_column, id FROM ids JOIN id_columns USING (name) WHERE distinct_values = filled)
+SELECT name AS id_column, key_column, distinct_values, count(DISTINCT id) AS matched_values,
+    matched_values / distinct_values AS coverage
+FROM ids JOIN keys USING (id) JOIN id_columns USING (name) WHERE name <> key_column
+GROUP BY name, key_column, distinct_values HAVING coverage >= 0.5"""

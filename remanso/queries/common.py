@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.operators.sizing import spread_for_parsing
 from remanso.plans.crawling import CATALOG_DATABASE
 from remanso.schemas import SALE_COLUMNS
 from remanso.sources.catalog import CatalogTable, create_database
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, with_day
-from remanso.sources.retail import EVENTS
+from remanso.sources.retail import EVENTS, STAGING
 from remanso.sources.workspace import Workspace
 
 RAW_LAKE = f"datalake/{RAW_DATASET}"
@@ -26,6 +27,11 @@ def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_day(EVENTS.read(spark, data_dir).where(F.isnotnull("data_venda")).select(*SALE_COLUMNS))
 
 
+def staged_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging extract, ready to be converted from text."""
+    return spread_for_parsing(STAGING.read(spark, data_dir))
+
+
 def new_catalog_database(spark: SparkSession, workspace: Workspace) -> str:
     """A catalog database of this run, named after its workspace and stored in it."""
     name = workspace.name.replace("-", "_")

@@ -15,7 +15,7 @@ from remanso.plans.flows import publish_sales
 from remanso.plans.publishing import republish
 from remanso.plans.star_schema import build_star_schema
 from remanso.queries import sql_fragments as sql
-from remanso.queries.common import SECOND_CUT
+from remanso.queries.common import SECOND_CUT, staged_sales
 from remanso.schemas import REQUIRED_SALE_COLUMNS, SALE, SALE_COLUMNS
 from remanso.sources.inbox import restore_files
 from remanso.sources.retail import (
@@ -45,15 +45,16 @@ ETL_INGEST_CSV_SQL = sql.CSV_SALES
 
 def etl_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read JSON messages against the sale schema, keeping malformed ones with the reason."""
-    return parse_messages(QUEUE.read(spark, data_dir).select("mensagem_id", "tentativa", "corpo"))
+    messages = QUEUE.read(spark, data_dir).select("mensagem_id", "tentativa", "corpo")
+    return parse_messages(messages).drop("bad_fields")
 
 
-ETL_INGEST_JSON_SQL = sql.JSON_SALES
+ETL_INGEST_JSON_SQL = f"SELECT * EXCLUDE bad_fields FROM ({sql.JSON_SALES})"
 
 
 def etl_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the staging extract, leave out incomplete rows, and keep the latest version of each sale."""
-    return cleaning.clean(STAGING.read(spark, data_dir), cleaning.SALE_RULES)
+    return cleaning.clean(staged_sales(spark, data_dir), cleaning.SALE_RULES)
 
 
 _GREATEST_SALE = ", ".join(f"{name} DESC NULLS LAST" for name in ("data_venda", *SALE_COLUMNS))
@@ -65,7 +66,7 @@ QUALIFY row_number() OVER (PARTITION BY evento_id ORDER BY {_GREATEST_SALE}) = 1
 def etl_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the staging rows that cleaning rejects, naming every missing and invalid required field."""
     quarantine = Snapshots(spark, Workspace(spark, "rejected-rows").path("quarantine"))
-    version = quarantine.add(cleaning.rejected(cleaning.judge(STAGING.read(spark, data_dir), cleaning.SALE_RULES)))
+    version = quarantine.add(cleaning.rejected(cleaning.validate(staged_sales(spark, data_dir), cleaning.SALE_RULES)))
     return quarantine.read(version).select("origem", *REQUIRED_SALE_COLUMNS, "missing_columns", "invalid_columns")
 
 
@@ -79,7 +80,7 @@ FROM vendas_brutas WHERE missing_columns <> '' OR invalid_columns <> ''"""
 
 def etl_repair_local_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the staging amounts and times that are written in Brazilian notation."""
-    staged = STAGING.read(spark, data_dir).select("origem", "evento_id", "valor_total", "data_venda")
+    staged = staged_sales(spark, data_dir).select("origem", "evento_id", "valor_total", "data_venda")
     return cleaning.repair_local_formats(staged)
 
 
@@ -152,7 +153,7 @@ def etl_integrate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(F.lit(name).alias("source_table"), *SALE_COLUMNS)
         for name, rows in (
             (EVENTS.name, EVENTS.read(spark, data_dir)),
-            (STAGING.name, cleaning.convert_columns(STAGING.read(spark, data_dir), SALE)),
+            (STAGING.name, cleaning.convert_columns(staged_sales(spark, data_dir), SALE)),
         )
     )
     registers = [

@@ -14,6 +14,7 @@ from remanso.operators.json_messages import string_fields
 from remanso.operators.statistics import stratified_sample
 from remanso.operators.windows import window_totals
 from remanso.plans import inspection, maintenance
+from remanso.plans.exports import EXPORT_OPTIONS, export
 from remanso.plans.publishing import append_used_columns
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import CUTS, RAW_LAKE, WINDOW_LAKE, dated_sales
@@ -150,6 +151,20 @@ SELECT mensagem_id, tentativa, {sql.delivery()} AS load_number, {_STRING_FIELDS}
 FROM ({sql.JSON_BODIES}) WHERE body IS NOT NULL"""
 
 
+def lake_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw lake as ORC, JSON and CSV, and total each export per day as it reads back."""
+    workspace = Workspace(spark, "export")
+    lake = Lake.create(dated_sales(spark, data_dir), workspace.path(RAW_LAKE))
+    exports = concurrently(spark, [partial(export, lake, workspace.path(name), name) for name in EXPORT_OPTIONS])
+    labelled = stack(rows.withColumn("file_format", F.lit(name)) for name, rows in zip(EXPORT_OPTIONS, exports))
+    return as_report(labelled.groupBy("file_format", "dt").agg(*sale_totals()))
+
+
+LAKE_EXPORT_FORMATS_SQL = f"""
+SELECT unnest({list(EXPORT_OPTIONS)}) AS file_format, *
+FROM (SELECT dt, {sql.MEASURES} FROM ({sql.DATED_SALES}) GROUP BY dt)"""
+
+
 def lake_stratified_sample(spark: SparkSession, data_dir: str, share: float = 0.01, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of exactly a share of each day's sales."""
     sample = stratified_sample(dated_sales(spark, data_dir), "dt", share, seed)

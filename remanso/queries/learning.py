@@ -13,7 +13,7 @@ from remanso.models.segments import segment_customers
 from remanso.sources.retail import ADJUSTMENTS, CATEGORIES, EVENTS, PRODUCTS
 
 TRAINING_CUTOFF = datetime.datetime(2025, 3, 31, tzinfo=datetime.UTC)
-# One labelled product in this many is kept out of training, so that the suggestions can be judged.
+# One labelled product in this many is kept out of training, so that the suggestions can be checked.
 HOLD_OUT_EVERY = 5
 
 

@@ -1,16 +1,20 @@
 """Queries that watch the quality of the data and of its delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remanso.functions.measures import as_report
 from remanso.functions.times import MINUTE
 from remanso.operators import arrivals, quality
 from remanso.operators.cleaning import convert_columns
 from remanso.operators.csv_files import audit_files
+from remanso.operators.drift import daily_drift, magnitude
 from remanso.operators.json_messages import schema_drift
 from remanso.queries import sql_fragments as sql
+from remanso.queries.common import staged_sales
 from remanso.schemas import SALE, SALE_COLUMNS
-from remanso.sources.retail import CATEGORIES, CUSTOMERS, EVENTS, FILE_LINES, PRODUCTS, QUEUE, STAGING
+from remanso.sources.lake import with_day
+from remanso.sources.retail import CATEGORIES, CUSTOMERS, EVENTS, FILE_LINES, PRODUCTS, QUEUE
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +80,36 @@ SELECT evento_id, count(*) AS copies, count(DISTINCT ({sql.SALE})) AS versions,
 FROM eventos_venda GROUP BY evento_id HAVING copies > 1"""
 
 
+def quality_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of categories, quantities and values is from that of the week before."""
+    bands = {"categoria": F.col("categoria")} | {name: magnitude(name) for name in ("quantidade", "valor_total")}
+    return daily_drift(with_day(EVENTS.read(spark, data_dir), "recebido_em"), bands, days=7)
+
+
+QUALITY_DAILY_DRIFT_SQL = f"""
+WITH banded AS (
+    SELECT {sql.day("recebido_em")} AS dt, unnest(['categoria', 'quantidade', 'valor_total']) AS trait,
+        unnest([categoria] || [
+            (sign(number) * length(floor(abs(number))::VARCHAR))::VARCHAR FOR number IN [quantidade, valor_total]
+        ]) AS band
+    FROM eventos_venda
+),
+counts AS (
+    SELECT days.dt, trait, count(*) FILTER (banded.dt = days.dt) AS today, count(*) - today AS earlier
+    FROM (SELECT DISTINCT dt FROM banded) days JOIN banded ON banded.dt BETWEEN days.dt - 7 AND days.dt
+    GROUP BY days.dt, trait, band
+),
+sizes AS (
+    SELECT dt, trait, sum(today)::BIGINT AS day_rows, sum(earlier)::BIGINT AS earlier_rows FROM counts GROUP BY ALL
+)
+SELECT dt, trait, day_rows, earlier_rows,
+    sum(abs(today * earlier_rows - earlier * day_rows)) / nullif(2 * day_rows * earlier_rows, 0) AS distance
+FROM counts JOIN sizes USING (dt, trait) GROUP BY dt, trait, day_rows, earlier_rows"""
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that are missing from the feed or from the back-office extract, or valued differently."""
-    return quality.reconcile(EVENTS.read(spark, data_dir), convert_columns(STAGING.read(spark, data_dir), SALE))
+    return quality.reconcile(EVENTS.read(spark, data_dir), convert_columns(staged_sales(spark, data_dir), SALE))
 
 
 _LATEST_VALUE = "first(valor_total ORDER BY data_venda DESC NULLS LAST, valor_total DESC NULLS LAST)"
@@ -121,13 +152,13 @@ WITH sales AS (
     SELECT *, max(data_venda) OVER earlier_arrivals AS frontier FROM eventos_venda WHERE data_venda IS NOT NULL
     WINDOW earlier_arrivals AS (ORDER BY epoch_us(recebido_em) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
-judged AS (
+checked AS (
     SELECT *, {sql.WINDOW_END} <= frontier - to_seconds(delay_seconds) AS lost
     FROM (SELECT *, unnest([0, 60, 600, 3600, 86400]) AS delay_seconds FROM sales)
 )
 SELECT {sql.day()} AS dt, delay_seconds, count(*) AS qtd_eventos, count(*) FILTER (lost) AS lost_rows,
     coalesce(sum(valor_total) FILTER (lost), 0)::DOUBLE AS lost_value
-FROM judged GROUP BY ALL"""
+FROM checked GROUP BY ALL"""
 
 
 def ingest_outages(spark: SparkSession, data_dir: str, gap_seconds: int = 10 * MINUTE) -> DataFrame:

@@ -117,7 +117,8 @@ reachable AS (
 )
 SELECT cliente_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
     row_number() OVER (PARTITION BY group_id ORDER BY atualizado_em DESC, cliente_id) = 1 AS is_survivor
-FROM cadastro_clientes JOIN (SELECT cliente_id, min(other) AS group_id FROM reachable GROUP BY ALL) USING (cliente_id)"""
+FROM cadastro_clientes
+JOIN (SELECT cliente_id, min(other) AS group_id FROM reachable GROUP BY ALL) USING (cliente_id)"""
 
 
 def product_successor_sales(spark: SparkSession, data_dir: str) -> DataFrame:

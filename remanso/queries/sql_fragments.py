@@ -108,12 +108,12 @@ _JSON_FIELDS = {
         WHEN regexp_full_match(body ->> 'data_venda', '{_JSON_TIME}(Z|[+-]\d\d:\d\d)')
             THEN try_cast(body ->> 'data_venda' AS TIMESTAMPTZ) END""",
 }
-_JSON_WELL_FORMED = " AND ".join(f"({name} IS NOT NULL OR (body ->> '{name}') IS NULL)" for name in SALE_COLUMNS)
+_BAD_FIELDS = joined_names({name: f"{name} IS NULL AND (body ->> '{name}') IS NOT NULL" for name in SALE_COLUMNS})
 JSON_SALES = f"""
 SELECT mensagem_id, tentativa,
-    CASE WHEN body IS NULL THEN 'not_object' WHEN {_JSON_WELL_FORMED} THEN 'ok' ELSE 'bad_field' END AS status,
+    CASE WHEN body IS NULL THEN 'not_object' WHEN {_BAD_FIELDS} = '' THEN 'ok' ELSE 'bad_field' END AS status,
     {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in SALE_COLUMNS)},
-    if(status = 'ok', NULL, corpo) AS corrupt_record
+    {_BAD_FIELDS} AS bad_fields, if(status = 'ok', NULL, corpo) AS corrupt_record
 FROM (SELECT *, {", ".join(f"{value} AS {name}" for name, value in _JSON_FIELDS.items())} FROM ({JSON_BODIES}))"""
 
 # The last version of each customer at each instant.

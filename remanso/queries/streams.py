@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from remanso.functions.measures import as_report
+from remanso.operators.json_messages import sightings
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import CUTS, RAW_LAKE, WINDOW_LAKE
 from remanso.sources.retail import (
@@ -44,6 +45,20 @@ STREAM_QUEUE_TO_LAKE_SQL = f"""
 SELECT {sql.SALE}, {sql.day()} AS dt FROM ({sql.JSON_SALES}) WHERE data_venda IS NOT NULL"""
 
 
+def stream_dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the queue, then tell each sender why its messages were set aside and which fields were at fault."""
+    workspace, run = _new_job(spark, "dead-letters")
+    dead_letters = landing.dead_letter_lake(spark, workspace.path("dead_letters"))
+    landing.land_queue(QUEUE.stream(spark, data_dir), workspace.path(RAW_LAKE), dead_letters.path, run)
+    return dead_letters.read().groupBy("produtor", "reason", "bad_fields").agg(*sightings())
+
+
+STREAM_DEAD_LETTER_REPORT_SQL = f"""
+SELECT produtor, if(status = 'ok', 'no_sale_time', status) AS reason, bad_fields, count(*) AS deliveries,
+    min(recebido_em) AS first_seen, max(recebido_em) AS last_seen
+FROM ({sql.JSON_SALES}) JOIN fila_mensagens USING (mensagem_id, tentativa) WHERE data_venda IS NULL GROUP BY ALL"""
+
+
 def stream_events_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the typed feed unchanged in the raw lake, in files of bounded size."""
     workspace, run = _new_job(spark, "events-to-lake")

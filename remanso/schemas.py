@@ -14,6 +14,7 @@ from pyspark.sql.types import (
 
 ID = LongType()
 TEXT = StringType()
+DATE = DateType()
 TIME = TimestampType()
 MONEY = DecimalType(18, 2)
 
@@ -23,6 +24,11 @@ def record(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with more columns at its end."""
+    return StructType([*schema, *record(**columns)])
+
+
 _SALE_FIELDS = {
     "evento_id": ID,
     "cliente_id": ID,
@@ -47,7 +53,7 @@ INSERT = "I"
 DELETE = "D"
 
 SALE = record(**_SALE_FIELDS)
-LAKE_SALE = record(**_SALE_FIELDS, dt=DateType())
+LAKE_SALE = record(**_SALE_FIELDS, dt=DATE)
 SALE_EVENT = record(**_SALE_FIELDS, recebido_em=TIME)
 STAGED_SALE = record(**dict.fromkeys(SALE_COLUMNS, TEXT), observacao=TEXT, origem=TEXT)
 SALE_ADJUSTMENT = record(ajuste_id=ID, operacao=TEXT, ajustado_em=TIME, **_SALE_FIELDS)

@@ -69,11 +69,30 @@ class Database:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, all or none. The table is created if it does not exist."""
-        self._load(rows, table, replace=False)
+        self.create_table(table, rows.schema)
+        with self._staged(rows, table) as staging:
+            self._transaction(_copy_statement(staging, table, rows.columns))
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Make the rows the whole content of a table, in one transaction, so a load can be repeated."""
-        self._load(rows, table, replace=True)
+        self.create_table(table, rows.schema)
+        with self._staged(rows, table) as staging:
+            self._transaction(f"TRUNCATE TABLE {table}", _copy_statement(staging, table, rows.columns))
+
+    def merge(self, changes: DataFrame, table: str, key: str) -> None:
+        """Insert or replace one row per key, or remove it where the column `deleted` is true.
+
+        It takes one transaction, and merging the same changes again leaves the same rows.
+        """
+        kept = changes.drop("deleted")
+        self.create_table(table, kept.schema)
+        column = quoted_column(key)
+        with self._staged(changes, table) as staging:
+            self._transaction(
+                f"CREATE UNIQUE INDEX {staging.split('.')[-1]}_key ON {staging} ({column})",
+                f"DELETE FROM {table} WHERE {column} IN (SELECT {column} FROM {staging})",
+                f"{_copy_statement(staging, table, kept.columns)} WHERE NOT {quoted_column('deleted')}",
+            )
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that runs in the database, read over one connection."""
@@ -102,25 +121,23 @@ class Database:
         conditions = [f"({where}) AND ({part})" for part in _ranges(column, cuts)]
         return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
 
-    def _load(self, rows: DataFrame, table: str, replace: bool) -> None:
-        """Fill a staging table, confirm its row count, and copy it over in one transaction.
+    @contextmanager
+    def _staged(self, rows: DataFrame, beside: str) -> Iterator[str]:
+        """A temporary table, in the schema of another, that holds exactly these rows.
 
         Each task commits by itself, so a task that is run again after its executor was lost can
-        leave rows twice. The count shows that, and the load starts over with a new staging table.
+        leave rows twice. The count shows that, and the load starts over with a new table.
         """
-        self.create_table(table, rows.schema)
         expected = rows.count()
-        columns = ", ".join(quoted_column(name) for name in rows.columns)
-        clearing = [f"TRUNCATE TABLE {table}"] if replace else []
         for _ in range(_LOAD_ATTEMPTS):
-            with self.temporary_table(re.sub(r"\w+$", "staging", table), rows.schema) as staging:
+            with self.temporary_table(re.sub(r"\w+$", "staging", beside), rows.schema) as staging:
                 self._write(rows, staging, "append")
                 staged = self.count(staging)
                 if staged == expected:
-                    self._transaction(*clearing, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                    yield staging
                     return
-                log.warning("Staged %d rows for %s instead of %d", staged, table, expected)
-        raise RowCountMismatch(f"could not stage exactly {expected} rows for {table}")
+                log.warning("Staged %d rows for %s instead of %d", staged, beside, expected)
+        raise RowCountMismatch(f"could not stage exactly {expected} rows for {beside}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"numPartitions": str(self.connections), **self._options()}
@@ -151,6 +168,11 @@ def _checked(table: str) -> str:
     return table
 
 
+def _copy_statement(source: str, target: str, columns: list[str]) -> str:
+    names = ", ".join(map(quoted_column, columns))
+    return f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+
+
 def _ranges(column: str, cuts: list[int]) -> list[str]:
     """Conditions that together select every row exactly once."""
     if not cuts:

@@ -13,11 +13,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from remanso.functions.salting import salt
 from remanso.functions.times import utc_date
-from remanso.schemas import TEXT, record
+from remanso.schemas import DATE, TEXT, record
 from remanso.session import shuffle_width
 from remanso.sources.files import FileStore
 from remanso.sources.streams import file_stream_reader
@@ -38,7 +38,7 @@ _LOADS = "_loads"
 _STAGING = "_staging"
 _PLAN = "plan.json"
 _PUBLISHED = "published.json"
-_FILE_LISTING = record(path=TEXT, dt=DateType(), bytes=LongType())
+_FILE_LISTING = record(path=TEXT, dt=DATE, bytes=LongType())
 
 
 class RowCountMismatch(RuntimeError):

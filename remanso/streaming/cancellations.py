@@ -12,12 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, period_number
 from remanso.operators.integration import stack
 from remanso.operators.joins import lookup
-from remanso.schemas import DELETE, ID, MONEY, TEXT, TIME, record
+from remanso.schemas import DATE, DELETE, ID, MONEY, TEXT, TIME, record
 from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day
 from remanso.streaming.runs import StreamRun
@@ -31,9 +30,9 @@ def stream_quick_cancellations(
 ) -> Lake:
     """Append each sale row with each cancellation made up to `within_seconds` after it, whichever comes first."""
     spark = sales.sparkSession
-    matches = Lake(spark, path, record(**(_SALE | _CANCELLATION), dt=DateType()))
-    sold = Lake(spark, f"{run.checkpoint}/sales", record(**_SALE, load=TEXT, dt=DateType()))
-    cancelled = Lake(spark, f"{run.checkpoint}/cancellations", record(**_CANCELLATION, load=TEXT, dt=DateType()))
+    matches = Lake(spark, path, record(**(_SALE | _CANCELLATION), dt=DATE))
+    sold = Lake(spark, f"{run.checkpoint}/sales", record(**_SALE, load=TEXT, dt=DATE))
+    cancelled = Lake(spark, f"{run.checkpoint}/cancellations", record(**_CANCELLATION, load=TEXT, dt=DATE))
     reach = math.ceil(within_seconds / DAY)
 
     def match(batch: DataFrame, load: str) -> None:

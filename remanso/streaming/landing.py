@@ -8,15 +8,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from remanso.functions.times import utc_date
-from remanso.operators.cleaning import SALE_RULES, accepted, judge, rejected
+from remanso.operators.cleaning import SALE_RULES, accepted, rejected, validate
 from remanso.operators.csv_files import split_lines
 from remanso.operators.joins import join_null_safe
 from remanso.operators.json_messages import OK, parse_messages
 from remanso.plans.merging import upsert
-from remanso.schemas import LAKE_SALE, SALE, SALE_COLUMNS, TEXT, record
+from remanso.schemas import DATE, LAKE_SALE, QUEUE_DELIVERY, SALE, SALE_COLUMNS, TEXT, extended
 from remanso.session import concurrently
 from remanso.sources.inbox import number_lines, stream_lines
 from remanso.sources.lake import Lake, with_day
@@ -25,7 +25,7 @@ from remanso.streaming.runs import StreamRun
 
 NO_SALE_TIME = "no_sale_time"
 
-_FILED_SALE = StructType([*SALE, *record(arquivo=TEXT, linha=IntegerType(), dt=DateType())])
+_FILED_SALE = extended(SALE, arquivo=TEXT, linha=IntegerType(), dt=DATE)
 
 
 def land_events(events: DataFrame, path: str, run: StreamRun, max_rows_per_file: int | None = None) -> Lake:
@@ -42,26 +42,31 @@ def land_queue(
     """Land the sale in each message's JSON `corpo` under its day of sale.
 
     A message without a valid sale and its time becomes a dead letter, under the day it was set
-    aside, with all its columns and a `reason`. Every message ends in exactly one of the two places.
+    aside, with all its columns, a `reason` and its `bad_fields`. Every message ends in exactly one of
+    the two places.
     """
     spark = messages.sparkSession
-    lake, dead_letters = Lake(spark, path, LAKE_SALE), Lake(spark, dead_letter_path)
-    usable = F.isnotnull("data_venda")
-    reason = F.when(F.col("status") == OK, NO_SALE_TIME).otherwise(F.col("status"))
+    lake, dead_letters = Lake(spark, path, LAKE_SALE), dead_letter_lake(spark, dead_letter_path, messages.schema)
+    reason = F.when(F.col("status") == OK, NO_SALE_TIME).otherwise(F.col("status")).alias("reason")
+    dead_letter = F.when(F.isnull("data_venda"), F.struct("message.*", reason, "bad_fields"))
 
     def land(batch: DataFrame, load: str) -> None:
         parsed = parse_messages(batch.select(F.struct("*").alias("message"), "corpo"))
-        routed = parsed.select(*SALE_COLUMNS, "status", F.when(~usable, F.col("message")).alias("message")).persist()
-        try:
-            lake.append_once(with_day(routed.where(usable).select(*SALE_COLUMNS)), load, None, max_rows_per_file)
-            dead_letters.append_once(_dated_today(routed.where(~usable).select("message.*", reason.alias("reason"))), load)
-        finally:
-            routed.unpersist()
+        routed = materialize(parsed.select(*SALE_COLUMNS, dead_letter.alias("dead_letter")))
+        sales = with_day(routed.where(F.isnotnull("data_venda")).select(*SALE_COLUMNS))
+        unusable = _dated_today(routed.where(F.isnull("data_venda")).select("dead_letter.*"))
+        land_sales = partial(lake.append_once, sales, load, max_rows_per_file=max_rows_per_file)
+        concurrently(spark, [land_sales, partial(dead_letters.append_once, unusable, load)])
 
     run.into_function(messages, land)
     return lake
 
 
+def dead_letter_lake(spark: SparkSession, path: str, message: StructType = QUEUE_DELIVERY) -> Lake:
+    """The dead letters that `land_queue` keeps at a path."""
+    return Lake(spark, path, extended(message, reason=TEXT, bad_fields=TEXT, dt=DATE))
+
+
 def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
     """Land each different sale once, however often and however late it is delivered again.
 
@@ -103,10 +108,10 @@ def load_inbox(
 
     def load_files(batch: DataFrame, load: str) -> None:
         fields = split_lines(number_lines(batch), SALE_COLUMNS)
-        judged = materialize(judge(fields, SALE_RULES, keep=["arquivo", "linha"]))
-        sales = with_day(accepted(judged))
+        validated = materialize(validate(fields, SALE_RULES, keep=["arquivo", "linha"]))
+        sales = with_day(accepted(validated))
         merge = partial(upsert, lake, sales, ["evento_id"], ["data_venda", "arquivo", "linha"], keys_move=True)
-        set_aside = partial(quarantine.append_once, _dated_today(rejected(judged)), load)
+        set_aside = partial(quarantine.append_once, _dated_today(rejected(validated)), load)
         concurrently(spark, [merge, set_aside])
 
     run.into_function(stream_lines(spark, inbox, max_files_per_batch), load_files)

@@ -20,18 +20,23 @@ LARGEST_ID = 2**63 - 1
 CUSTOMER_IDS = [-LARGEST_ID - 1, 0, *range(1, 25), LARGEST_ID]
 PRODUCT_IDS = [-5, 0, *range(1, 20), LARGEST_ID]
 OFFICIAL = [("Livros", "Lazer"), ("LIVROS", "Outro"), ("Eletrônicos", None), ("Casa e Jardim", "Lar"), ("Vazia", "Lar")]
-SPELLINGS = ["Livros"] * 6 + ["Eletrônicos", "Eletrônicos", " casa  e\tjardim ", "livros ", "", " ", "😀", "￮", None]
+SPELLINGS = ["Livros"] * 6 + ["Eletrônicos", "Eletro\u0302nicos", " casa\u00a0 e\tjardim ", "livros "]
+SPELLINGS += ["", " ", "😀", "\uffee", None]
 AMOUNTS = [Decimal(text) for text in ("5.00", "5.00", "0.01", "-7.25", "0", "19.99", "99999999999.99")] + [None]
 QUANTITIES = [1, 1, 2, 3, 0, -1, 2**31 - 1, None]
 # Seconds around the ends of windows, sessions, hours and days.
 EDGES = [0, 0.000001, 29.999999, 30, 60, 90, 90.000001, 600, 1800, 3600, 3600.000001, 5400.000002, DAY - 0.000001]
 DELAYS = [0, 0, 0, 0.5, 60, 90, 601, -45, 3 * DAY, 13 * DAY]
 
-ID_TEXTS = ["1", "2", " 3 ", "+4", "007", "5", "6", "-5", "9223372036854775807"] * 3 + ["9223372036854775808", "1e3", "1.0", "", "N/D"]
+# Fields as text: the usable forms several times over, then the others.
+ID_TEXTS = ["1", "2", " 3 ", "+4", "007", "5", "6", "-5", "9223372036854775807"] * 3
+ID_TEXTS += ["9223372036854775808", "1e3", "1.0", "", "N/D"]
 QUANTITY_TEXTS = ["1", "2", " -3"] * 6 + ["2147483648", "2 un", "  ", "\t1"]
-AMOUNT_TEXTS = ["12.34", "7", "0.005", "-0.005", " 1.994"] * 3 + ["9999999999999999.995", "12,50", "R$ 1.234,56", "R$ -0,01", "1.23,45", ".5", "NaN", ""]
-TIME_TEXTS = ["2025-03-14 18:05:09", " 2025-03-15 00:00:00", "2024-02-29 23:59:59", "2025-03-09 02:30:00"] * 4 + ["2025-02-29 10:00:00", "2025-03-14", "14/03/2025 21:05", "14/03/2025 15:05:09", "31/04/2025 10:00", ""]
-BROKEN_BODIES = [None, "", "null", "[{}]", "12", '"text"', '{"evento_id": 1', "{} {}", "{'evento_id': 1}", "{}", " {\n} "]
+AMOUNT_TEXTS = ["12.34", "7", "0.005", "-0.005", " 1.994"] * 3
+AMOUNT_TEXTS += ["9999999999999999.995", "12,50", "R$ 1.234,56", "R$ -0,01", "1.23,45", ".5", "NaN", ""]
+TIME_TEXTS = ["2025-03-14 18:05:09", " 2025-03-15 00:00:00", "2024-02-29 23:59:59", "2025-03-09 02:30:00"] * 4
+TIME_TEXTS += ["2025-02-29 10:00:00", "2025-03-14", "14/03/2025 21:05", "14/03/2025 15:05:09", "31/04/2025 10:00", ""]
+ODD_BODIES = [None, "", "null", "[{}]", "12", '"text"', '{"evento_id": 1', "{} {}", "{'evento_id': 1}", "{}", " {\n} "]
 HEADERS = [
     ",".join(SALE_COLUMNS),
     ",".join(f'" {name.upper()}"' for name in reversed(SALE_COLUMNS)),
@@ -105,15 +110,17 @@ class _Maker(random.Random):
         )
 
     def customer_changes(self):
-        return self.with_copies(
-            [(key, self.choice("IUUUDd"), self.time(), self.skewed(CUSTOMER_IDS), *self.customer()) for key in range(-9, 90)]
-        )
+        def change(key):
+            return key, self.choice("IUUUDd"), self.time(), self.skewed(CUSTOMER_IDS), *self.customer()
+
+        return self.with_copies([change(key) for key in range(-9, 90)])
 
     def product(self, key):
         name = self.choice(["Livro azul", "CABO curto ", "", None])
         description = self.choice(["", None, "capa dura", "muito longa 😀 " * 3_000])
         successor = self.choice([None, None, key, 999, 1, *PRODUCT_IDS])
-        return key, name, description, self.choice(["Marca", None]), self.choice(SPELLINGS), self.choice(AMOUNTS), successor
+        brand = self.choice(["Marca", None])
+        return key, name, description, brand, self.choice(SPELLINGS), self.choice(AMOUNTS), successor
 
     def sale_texts(self, nulls=False):
         categories = [spelling or "" for spelling in SPELLINGS] + ['a, "b"']
@@ -122,7 +129,7 @@ class _Maker(random.Random):
 
     def body(self):
         if self.random() < 0.1:
-            return self.choice(BROKEN_BODIES)
+            return self.choice(ODD_BODIES)
         sale = dict(zip(SALE_COLUMNS, self.sale()))
         sale["valor_total"] = self.choice([12.5, "0.005", -3, 1.994999, None])
         sale["data_venda"] = self.time().replace(tzinfo=None).isoformat() + self.choice(["", "Z", "-03:00"])
@@ -133,7 +140,8 @@ class _Maker(random.Random):
     def messages(self):
         sent = {(self.skewed(range(150)), self.randint(1, 200)): self.time() for _ in range(300)}
         return [
-            (*key, self.choice(["web", "a/b c", None]), time, self.later(time), self.body()) for key, time in sent.items()
+            (*key, self.choice(["web", "a/b c", None]), time, self.later(time), self.body())
+            for key, time in sent.items()
         ]
 
     def csv_line(self, header):
@@ -141,7 +149,10 @@ class _Maker(random.Random):
             return self.choice(["", " ", header, "TOTAL,3", '1,2,3,Li"vros,1,2,3', '1,2,3,"aberto,1,2,3', ",,,,,,"])
         values = dict(zip(SALE_COLUMNS, self.sale_texts()))
         fields = [values.get(name.strip('" ').lower(), "nota") for name in header.split(",")]
-        return ",".join('"' + text.replace('"', '""') + '"' if "," in text or self.random() < 0.1 else text for text in fields)
+        return ",".join(map(self.csv_field, fields))
+
+    def csv_field(self, text):
+        return '"' + text.replace('"', '""') + '"' if "," in text or self.random() < 0.1 else text
 
     def file_lines(self):
         names = ["a.csv", "_b.csv", "dia 1/ç+%20.csv", "../fora.csv", "x=1/[c].csv", "z.csv"]

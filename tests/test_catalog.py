@@ -90,7 +90,8 @@ def write_files(root, files):
 def test_discovery_groups_files_by_folder_format_and_header(spark, database, path, tmp_path):
     def discover(listing):
         found = discover_tables(spark, path, database, str(tmp_path / listing)).collect()
-        return {(row.folder, row["columns"]): sorted(rows_of(spark.table(f"{database}.{row.table_name}"))) for row in found}
+        tables = {(row.folder, row["columns"]): spark.table(f"{database}.{row.table_name}") for row in found}
+        return {key: sorted(rows_of(rows)) for key, rows in tables.items()}
 
     frame(spark, "id int, loja string", [(1, "a/b"), (2, "c")]).write.partitionBy("loja").parquet(f"{path}/lake")
     write_files(
@@ -115,7 +116,8 @@ def test_discovery_groups_files_by_folder_format_and_header(spark, database, pat
     }
     assert discover("first") == expected
 
-    write_files(path, {"in box/2025-03-10/c.csv": "quando,id\n2025-03-10 00:00:07,3\n", "in box/2025-03-12/d.csv": "id,preco\n4,1\n"})
+    write_files(path, {"in box/2025-03-10/c.csv": "quando,id\n2025-03-10 00:00:07,3\n"})
+    write_files(path, {"in box/2025-03-12/d.csv": "id,preco\n4,1\n"})
     prices.append((4, Decimal(1), day(2)))
     expected["in box/", "quando timestamp, id bigint, partition_0 date"] = [(at(7), 3, day(0))]
     assert discover("second") == expected

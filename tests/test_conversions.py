@@ -98,7 +98,7 @@ def test_local_times_are_three_hours_behind(spark):
 
 
 def test_spellings_match_across_case_accents_and_white_space(spark):
-    same = ["Casa e Árvore", " CASA E  ÁRVORE\n", "casa e\tarvore"]
+    same = ["Casa e Árvore", " CASA\u00a0E  A\u0301RVORE\n", "casa\u2003e\tarvore"]
     keys = applied(spark, spelling_key, [*same, "Øl", None])
     assert keys == dict.fromkeys(same, "casa e arvore") | {"Øl": "øl", None: None}
 

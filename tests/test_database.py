@@ -53,6 +53,14 @@ def test_a_load_that_fails_leaves_the_table_as_it_was(spark, database, table):
     assert_rows(database.read(table, "id").select("id"), [(1,)])
 
 
+def test_merging_the_same_changes_again_leaves_the_same_rows(spark, database, table):
+    database.append(frame(spark, ENTRY, [{"id": key, "text": "old"} for key in (1, 2, 3)]), table)
+    changes = [(1, None, True), (2, "new", False), (4, None, False), (5, None, True)]
+    for _ in range(2):
+        database.merge(frame(spark, "id long, text string, deleted boolean", changes), table, "id")
+        assert_rows(database.read(table, "id").select("id", "text"), [(2, "new"), (3, "old"), (4, None)])
+
+
 def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, database, table, monkeypatch):
     write, repeats = Database._write, iter([2])
 

@@ -20,10 +20,11 @@ def statuses(spark, bodies):
 
 def test_fields_are_converted_whether_quoted_or_not(spark):
     body = """{"extra": {"quantidade": "x"}, "evento_\\u0069d": "9223372036854775807", "cliente_id": null,
-        "categoria": " 12: \\"a\\" ", "quantidade": -2, "valor_total": 9999999999999999.98500000000000000000000000000001,
+        "categoria": " 12: \\"a\\" ", "quantidade": -2,
+        "valor_total": 9999999999999999.98500000000000000000000000000001,
         "data_venda": "2025-03-09T21:00:01-03:00"}"""
     sale = (2**63 - 1, None, None, ' 12: "a" ', -2, Decimal("9999999999999999.99"), at(1))
-    assert_rows(parse_messages(messages(spark, [body])), [(0, "ok", *sale, None)])
+    assert_rows(parse_messages(messages(spark, [body])), [(0, "ok", *sale, "", None)])
 
 
 def test_a_field_of_the_wrong_form_spoils_the_message(spark):
@@ -42,7 +43,7 @@ def test_a_field_of_the_wrong_form_spoils_the_message(spark):
     bodies = [f'{{"evento_id": 1, {member}}}' for member in members]
     assert_rows(
         parse_messages(messages(spark, bodies)),
-        [(number, "bad_field", *[None] * 7, body) for number, body in enumerate(bodies)],
+        [(number, "bad_field", *[None] * 7, members[number].split('"')[1], body) for number, body in enumerate(bodies)],
     )
 
 
@@ -71,11 +72,12 @@ def mutated_documents(count):
         text = json.dumps({name: chance.choice(values) for name in chance.sample(["a", "b", ":", "é", "1", ""], 3)})
         for _ in range(chance.randrange(3)):
             place = chance.randrange(len(text) + 1)
-            text = text[:place] + chance.choice(['"', "\\", "", "", *"{}[],: 01-.e"]) + text[place + chance.randrange(2) :]
+            inserted = chance.choice(['"', "\\", "", "", *"{}[],: 01-.e"])
+            text = text[:place] + inserted + text[place + chance.randrange(2) :]
         yield text
 
 
-def test_damaged_documents_are_judged_as_by_a_strict_parser(spark):
+def test_damaged_documents_are_read_as_by_a_strict_parser(spark):
     bodies = list(mutated_documents(20_000))
     objects = {number: value for number, value in enumerate(map(strict_object, bodies)) if value is not None}
     strings = [(number, value["a"] if isinstance(value.get("a"), str) else None) for number, value in objects.items()]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remanso.operators.windows import window_totals
 from remanso.plans import inspection
+from remanso.plans.exports import EXPORT_OPTIONS, ExportMismatch, export
 from remanso.queries.lake import lake_file_inventory
 from remanso.queries.sql_fragments import DATED_SALES
 from remanso.schemas import LAKE_SALE, SALE_COLUMNS
@@ -144,6 +145,20 @@ def test_the_daily_check_finds_wrong_totals_missing_days_and_other_columns(spark
     )
 
 
+@pytest.mark.parametrize("file_format", EXPORT_OPTIONS)
+def test_an_export_reads_back_unchanged(spark, path, file_format):
+    texts = [None, "", " padded ", 'a,"b"', "two\nlines", "back\\slash", "#", "ç😀"]
+    sales = lake_rows(spark, [event(sold=0.000001, categoria=text) for text in texts] + [event(None, sold=None)])
+    exported = export(Lake.create(sales, f"{path}/lake"), f"{path}/export", file_format)
+    assert rows_of(exported) == rows_of(sales)
+
+
+def test_an_export_that_changes_a_value_fails(spark, path):
+    lake = Lake.create(lake_rows(spark, [event(categoria=EXPORT_OPTIONS["csv"]["nullValue"])]), f"{path}/lake")
+    with pytest.raises(ExportMismatch):
+        export(lake, f"{path}/export", "csv")
+
+
 def test_snapshots_keep_old_versions_and_skip_unfinished_ones(spark, path):
     table = Snapshots(spark, path)
     table.add(spark.range(1))

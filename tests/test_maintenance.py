@@ -17,7 +17,8 @@ from tests.support import DAY, assert_rows, data_files, day, event, frame, inter
 def lake(spark, path):
     """Three days and the sales without a time, in five files each. Customer 7 bought on the second day."""
     times = [0, DAY, 2 * DAY, None]
-    sales = [event(n, sold=times[n % 4], cliente_id=7 if n == 1 else 10, categoria=["a", None][n % 3 // 2]) for n in range(60)]
+    sales = [event(n, sold=times[n % 4], categoria=["a", "a", None][n % 3]) for n in range(60)]
+    sales[1]["cliente_id"] = 7
     return Lake.create(lake_rows(spark, sales), path, max_rows_per_file=3)
 
 

@@ -4,7 +4,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from remanso import schemas
-from remanso.functions.measures import MEASURES
 from remanso.operators.windows import window_totals
 from remanso.plans.merging import CurrentSales, KeyedTable
 from remanso.plans.publishing import WindowStore, append_used_columns, republish
@@ -23,7 +22,8 @@ def adjustments(spark, *entries):
 
 def test_adjustments_merge_to_the_same_table_in_any_order_and_after_a_stop(spark, path):
     table = CurrentSales(spark, path)
-    table.load(events(spark, [event(1), event(2), event(3, sold=DAY), event(3, sold=DAY, received=2 * DAY, quantidade=3)]))
+    sent_again = event(3, sold=DAY, received=2 * DAY, quantidade=3)
+    table.load(events(spark, [event(1), event(2), event(3, sold=DAY), sent_again]))
     newer = adjustments(spark, ("D", 9, {"evento_id": 1}), ("U", 8, event(2, sold=5 * DAY, quantidade=8)))
     older = adjustments(spark, ("U", 1, event(1)), ("U", 2, event(2, quantidade=2)), ("I", 3, event(4)))
     with interrupted(Lake, "_overwrite"):
@@ -44,14 +44,14 @@ def test_a_keyed_table_rewrites_only_the_buckets_that_change_and_keeps_their_num
 
 
 def test_refreshing_windows_again_counts_nothing_twice(spark, path):
-    arrivals = events(
-        spark, [event(received=90), event(received=90.000001), event(sold=DAY, received=2 * DAY, categoria=None), event(sold=60)]
-    )
+    late = [event(received=90.000001), event(sold=DAY, received=2 * DAY, categoria=None)]
+    arrivals = events(spark, [event(received=90), event(sold=60), *late])
+    afresh = window_totals(arrivals)
     store = WindowStore(spark, path)
     store.store_on_time(arrivals)
     for _ in range(2):
         store.refresh(arrivals)
-        assert rows_of(store.read(), "categoria", "window_start", "window_end", *MEASURES) == rows_of(window_totals(arrivals))
+        assert rows_of(store.read(), *afresh.columns) == rows_of(afresh)
         assert_rows(
             store.read().select("window_start", "late_rows", "was_missing"),
             [(at(0), 1, False), (at(60), 0, False), (at(DAY), 1, True)],

@@ -56,7 +56,8 @@ def test_risk_ranks_cancellations_better_than_value_does(spark, data_dir):
     sales = learning.predict_cancellations(spark, data_dir).toPandas()
     assert sorted(sales.evento_id) == sorted(values) and sales.risk.between(0, 1).all()
     assert (sales.cancelled == sales.evento_id.isin(cancelled)).all()
-    assert area_under_curve(sales.risk, sales.cancelled) > area_under_curve(sales.evento_id.map(values), sales.cancelled)
+    area_of_value = area_under_curve(sales.evento_id.map(values), sales.cancelled)
+    assert area_under_curve(sales.risk, sales.cancelled) > area_of_value
 
 
 def test_later_cancellations_do_not_affect_risk(spark, retail_dir):
@@ -81,7 +82,8 @@ def test_suggested_categories_beat_the_commonest(spark, data_dir):
 
 def test_suggestions_ignore_case_and_need_examples(spark):
     schema = "nome string, descricao string, categoria string"
-    examples = frame(spark, schema, [("Café", None, "a"), (None, "sabão em pó", ""), ("", "sabão", ""), ("x", "", None)])
+    labelled = [("Café", None, "a"), (None, "sabão em pó", ""), ("", "sabão", "")]
+    examples = frame(spark, schema, [*labelled, ("x", "", None)])
     products = frame(spark, schema, [("CAFÉ", None, None), (None, "SABÃO", "a"), (None, None, None)])
     assert [row.predicted for row in suggest_categories(products, examples).collect()] == ["a", "", ""]
     assert rows_of(suggest_categories(products, examples.limit(1)), "predicted") == {("a",): 3}
@@ -134,10 +136,10 @@ def test_recommendations_beat_the_most_popular_products(spark, data_dir):
     before, later = purchases(data_dir, "<"), purchases(data_dir, ">=")
     buyers = Counter(product for bought in before.values() for product in bought)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    hits_of_popular = sum(
-        len(later[customer].intersection([product for product in popular[: len(bought) + 5] if product not in bought][:5]))
-        for customer, bought in before.items()
-    )
+    hits_of_popular = 0
+    for customer, bought in before.items():
+        new_products = [product for product in popular[: len(bought) + 5] if product not in bought]
+        hits_of_popular += len(later[customer].intersection(new_products[:5]))
     assert learning.recommend_products(spark, data_dir).where("bought_later").count() > hits_of_popular
 
 

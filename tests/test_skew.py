@@ -110,7 +110,7 @@ def test_slices_are_found_by_binary_search(spark, points):
 
 
 def test_the_latest_row_wins_and_ties_go_to_the_greatest_values(spark):
-    rows = [(1, 5, None), (1, 5, "￮"), (1, 5, "😀"), (1, 4, "🙂"), (None, None, "a"), (None, 0, None)]
+    rows = [(1, 5, None), (1, 5, "\uffee"), (1, 5, "😀"), (1, 4, "🙂"), (None, None, "a"), (None, 0, None)]
     latest = latest_per_key(frame(spark, "key int, time int, text string", rows), ["key"], ["time"])
     assert_rows(latest, [(1, 5, "😀"), (None, 0, None)])
 
@@ -126,7 +126,8 @@ def test_long_repetitions_are_complete_and_spread(spark):
 
 def test_heavy_hitters_are_found_among_many_rare_values(spark):
     rows = spark.range(400_000).selectExpr(
-        "CASE WHEN id < 4000 THEN -1 WHEN id % 100 = 1 THEN -2 WHEN id % 250 = 2 THEN -3 WHEN id % 5 > 0 THEN id END AS key"
+        "CASE WHEN id < 4000 THEN -1 WHEN id % 100 = 1 THEN -2 "
+        "WHEN id % 250 = 2 THEN -3 WHEN id % 5 > 0 THEN id END AS key"
     )
     found = dict(heavy_hitters(rows, ["key"], 0.0075).drop("column_name").collect())
     assert found == {-1: pytest.approx(4_000, abs=750), -2: pytest.approx(3_960, abs=750)}

@@ -50,7 +50,8 @@ def test_copies_of_a_row_are_drawn_one_by_one(spark):
 def test_distinct_customer_estimates_are_close(spark, any_dir):
     exact = f"""
         WITH sales AS (FROM ({DATED_SALES}) WHERE cliente_id IS NOT NULL)
-        SELECT days.categoria, days.dt, count(DISTINCT cliente_id) FILTER (sales.dt = days.dt), count(DISTINCT cliente_id)
+        SELECT days.categoria, days.dt,
+            count(DISTINCT cliente_id) FILTER (sales.dt = days.dt), count(DISTINCT cliente_id)
         FROM (SELECT DISTINCT categoria, dt FROM sales) days
         JOIN sales ON sales.categoria IS NOT DISTINCT FROM days.categoria AND sales.dt BETWEEN days.dt - 6 AND days.dt
         GROUP BY ALL"""
@@ -77,4 +78,5 @@ def test_hot_keys_are_all_found_and_none_is_rare(spark, any_dir):
     counts = {row[:2]: row[2] for row in sql_rows(any_dir, counted)}
     found = {row[:2]: row[2] for row in rows_of(reports.approx_hot_keys(spark, any_dir))}
     assert {key for key, count in counts.items() if count >= total * 0.01} <= found.keys()
-    assert all(counts[key] >= total * 0.005 and abs(counts[key] - rows) <= total * 0.0025 for key, rows in found.items())
+    assert all(counts[key] >= total * 0.005 for key in found)
+    assert all(abs(counts[key] - rows) <= total * 0.0025 for key, rows in found.items())

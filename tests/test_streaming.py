@@ -155,16 +155,17 @@ def test_a_cancellation_matches_whichever_side_comes_first(spark, feed, path, ru
 
 def test_an_old_change_neither_overwrites_a_newer_one_nor_undoes_a_delete(spark, path, run, tmp_path):
     def change(number, operation, second, customer, uf=None):
-        return {"mudanca_id": number, "operacao": operation, "alterado_em": at(second), "cliente_id": customer, "uf": uf}
+        return number, operation, at(second), customer, None, None, None, uf, None
 
     log = Feed(spark, tmp_path / "log", schemas.CUSTOMER_CHANGE)
-    register = frame(spark, schemas.CUSTOMER, [{"cliente_id": key, "uf": "SP", "atualizado_em": at(0)} for key in (1, 2)])
+    register = frame(spark, schemas.CUSTOMER, [(key, None, None, None, "SP", None, at(0)) for key in (1, 2)])
     replica = tables.CustomerReplica(spark, path)
     replica.load(register)
     replica.follow(log.deliver(change(5, "D", 50, 1), change(6, "U", 50, 2, "RJ")), run)
     stop_before_the_last_commit(run)
     replica.load(register)
-    replica.follow(log.deliver(change(1, "U", 9, 1, "BA"), change(2, "U", 50, 2, "BA"), change(3, "U", 9, 3, "AM")), run)
+    older = [change(1, "U", 9, 1, "BA"), change(2, "U", 50, 2, "BA"), change(3, "U", 9, 3, "AM")]
+    replica.follow(log.deliver(*older), run)
     assert_rows(replica.read().select("cliente_id", "uf"), [(2, "RJ"), (3, "AM")])
 
 
