@@ -50,10 +50,11 @@ def land_queue(
     dead_letters: str,
     checkpoint: str,
     max_rows_per_file: int | None = None,
+    max_files_per_batch: int | None = None,
     every_seconds: int | None = None,
 ) -> None:
     """Land the sales in a folder of queue deliveries in the raw lake, and set unusable messages aside."""
-    messages = parquet_stream(spark, queue, schemas.QUEUE_DELIVERY)
+    messages = parquet_stream(spark, queue, schemas.QUEUE_DELIVERY, max_files_per_batch)
     landing.land_queue(messages, lake, dead_letters, StreamRun(checkpoint, every_seconds), max_rows_per_file)
 
 

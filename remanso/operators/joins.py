@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remanso.functions.salting import salt
@@ -53,6 +53,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter that keeps at least the keys that some rows have, and that Parquet statistics can skip files by."""
+    least, greatest = rows.select(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest) | F.isnull(key)
+
+
 def join_as_of(facts: DataFrame, versions: DataFrame, key: str, fact_time: str, version_time: str) -> DataFrame:
     """Give each fact the columns of its key's last version at or before its time; nulls if there is none.
 

@@ -16,6 +16,7 @@ from remanso.session import shuffle_width
 
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 16_384
+_SAMPLES_PER_SLICE = 100
 _LARGEST_CUT = 2**63 - 1
 
 
@@ -30,11 +31,12 @@ class Cuts:
 
     @classmethod
     def find(cls, rows: DataFrame, order: Column) -> "Cuts":
-        """Estimate the cuts in one pass. Their accuracy affects balance only, never a result."""
+        """Estimate the cuts from a sample. Their accuracy affects balance only, never a result."""
         count = min(_SLICES_PER_PARTITION * shuffle_width(rows.sparkSession), _MOST_SLICES)
         shares = [number / count for number in range(1, count)]
         values = rows.select(order.cast("double").alias("value"))
-        points = values.approxQuantile("value", shares, 0.25 / count)
+        sample = values.sample(min(1.0, _SAMPLES_PER_SLICE * count / max(values.count(), 1)), seed=0)
+        points = sample.approxQuantile("value", shares, 0.25 / count)
         return cls([max(-_LARGEST_CUT, min(int(point), _LARGEST_CUT)) for point in points])
 
     def first_slice(self, value: Column) -> Column:

@@ -1,17 +1,13 @@
-"""Exact quantiles, random samples and sketches."""
+"""Exact quantiles, and sketches of quantiles and distinct counts."""
 
-import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import balanced_slices, with_preceding
-from remanso.operators.skew import repeat_rows
 from remanso.schemas import MONEY
-from remanso.session import shuffle_width
 from remanso.sources.workspace import materialize
 
 # A KLL sketch of this size is off by less than 0.15% in rank, 99 times in 100.
@@ -83,55 +79,3 @@ def rolling_distinct(sketches: DataFrame, keys: Sequence[str], days: int) -> Dat
         .where(F.col("in_day").isNotNull())
         .withColumn("in_period", F.greatest("in_day", "in_period"))
     )
-
-
-def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int = 0) -> DataFrame:
-    """Draw exactly `share` of each non-null stratum's rows, rounded up, and add `stratum_rows`.
-
-    Every row gets a ticket hashed from the seed, its values and which copy of those values it is,
-    and the lowest tickets win. The sample therefore does not depend on how the rows are ordered or
-    stored. A histogram of the tickets shows the one narrow band in which the last winner lies: rows
-    below it win outright, and only the rows in it are sorted.
-    """
-    if not 0 < share <= 1:
-        raise ValueError("share must be above 0 and at most 1")
-    band_bits = 4 + math.ceil(math.log2(shuffle_width(rows.sparkSession)))
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    # The hash skips nulls, so their places are hashed too.
-    null_places = [F.isnull(name) for name in rows.columns]
-    tickets = materialize(
-        repeat_rows(copies, "_copies", "_copy")
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), "_copy", *rows.columns, *null_places))
-        .withColumn("_band", F.shiftright("_ticket", 64 - band_bits))
-    )
-    last_bands = materialize(_last_winning_bands(tickets, stratum, Fraction(str(share))))
-    drawn = lookup(tickets, last_bands, stratum, "inner")
-
-    in_band = Window.partitionBy(stratum).orderBy("_ticket", *rows.columns)
-    contested = (
-        drawn.where(F.col("_band") == F.col("_last_band"))
-        .withColumn("_place", F.row_number().over(in_band))
-        .where(F.col("_place") <= F.col("_places_left"))
-        .drop("_place")
-    )
-    certain = drawn.where(F.col("_band") < F.col("_last_band"))
-    return certain.unionByName(contested).select(*rows.columns, "stratum_rows")
-
-
-def _last_winning_bands(tickets: DataFrame, stratum: str, share: Fraction) -> DataFrame:
-    bands = Window.partitionBy(stratum)
-    places_left = _share_of(F.col("stratum_rows"), share) - F.col("_before")
-    return (
-        tickets.groupBy(stratum, "_band")
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("stratum_rows", F.sum("_rows").over(bands))
-        .withColumn("_before", F.sum("_rows").over(bands.orderBy("_band")) - F.col("_rows"))
-        .where(places_left.between(1, F.col("_rows")))
-        .select(stratum, "stratum_rows", F.col("_band").alias("_last_band"), places_left.alias("_places_left"))
-    )
-
-
-def _share_of(count: Column, share: Fraction) -> Column:
-    """A share of a count, rounded up, in exact arithmetic."""
-    scaled = count.cast("decimal(38,0)") * share.numerator + (share.denominator - 1)
-    return F.call_function("div", scaled, F.lit(share.denominator))

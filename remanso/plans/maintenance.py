@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+import uuid
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -78,10 +79,13 @@ def archive_days(lake: Lake, archive_path: str, cutoff: datetime.date) -> list[s
     """
     lake.recover()
     days = [day for day in lake.days() if day < cutoff]
+    if not days:
+        return []
     archive = Lake(lake.spark, archive_path, ARCHIVE)
     source_file = F.col("_metadata.file_name").alias("source_file")
     totals = lake.read_partitions(days).groupBy("dt", source_file, "categoria").agg(*sale_totals())
-    archive.append(join_null_safe(totals, archive.read_partitions(days), ["dt", "source_file", "categoria"], "anti"))
+    new_totals = join_null_safe(totals, archive.read_partitions(days), ["dt", "source_file", "categoria"], "anti")
+    archive.append_once(new_totals, f"before-{cutoff}-{uuid.uuid4().hex}")
     return [f"{lake.path}/{lake.folder(day)}" for day in days]
 
 

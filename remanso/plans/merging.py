@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
-from remanso.operators.joins import join_null_safe
+from remanso.operators.joins import in_range_of, join_null_safe
 from remanso.operators.ordering import latest_per_key
 from remanso.schemas import DATE, DELETE, ID, SALE, SALE_COLUMNS, TIME, extended
 from remanso.session import shuffle_width
@@ -37,7 +37,8 @@ def upsert(
         changes = materialize(changes)
         changed_keys, concerned = changes.select(*key), changes.select(table.partition)
         if keys_move:
-            concerned = concerned.union(join_null_safe(table.read(), changed_keys, key, "semi").select(table.partition))
+            in_range = table.read().where(in_range_of(changes, key[0]))
+            concerned = concerned.union(join_null_safe(in_range, changed_keys, key, "semi").select(table.partition))
         partitions = table.partitions_of(concerned)
         stored = table.read_partitions(partitions)
         untouched, contested = (join_null_safe(stored, changed_keys, key, how) for how in ("anti", "semi"))

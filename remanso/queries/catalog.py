@@ -86,10 +86,10 @@ _ID_VALUES = " UNION ALL ".join(
     if field.dataType == ID
 )
 CATALOG_DISCOVER_RELATIONSHIPS_SQL = f"""
-WITH ids AS ({_ID_VALUES}),
-id_columns AS (SELECT name, count(DISTINCT id) AS distinct_values, count(id) AS filled FROM ids GROUP BY name),
-keys AS (SELECT name AS key_column, id FROM ids JOIN id_columns USING (name) WHERE distinct_values = filled)
-SELECT name AS id_column, key_column, distinct_values, count(DISTINCT id) AS matched_values,
+WITH ids AS (SELECT name, id, count(*) AS copies FROM ({_ID_VALUES}) WHERE id IS NOT NULL GROUP BY ALL),
+id_columns AS (SELECT name, count(*) AS distinct_values, max(copies) = 1 AS is_key FROM ids GROUP BY name),
+keys AS (SELECT name AS key_column, id FROM ids JOIN id_columns USING (name) WHERE is_key)
+SELECT name AS id_column, key_column, distinct_values, count(*) AS matched_values,
     matched_values / distinct_values AS coverage
 FROM ids JOIN keys USING (id) JOIN id_columns USING (name) WHERE name <> key_column
 GROUP BY name, key_column, distinct_values HAVING coverage >= 0.5"""

@@ -11,7 +11,7 @@ from remanso.functions.times import utc_date
 from remanso.operators.changes import change_versions, deleted_customers
 from remanso.operators.integration import stack
 from remanso.operators.json_messages import string_fields
-from remanso.operators.statistics import stratified_sample
+from remanso.operators.sampling import stratified_sample
 from remanso.operators.windows import window_totals
 from remanso.plans import inspection, maintenance
 from remanso.plans.exports import EXPORT_OPTIONS, export

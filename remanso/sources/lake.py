@@ -8,7 +8,7 @@ import datetime
 import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from remanso.functions.salting import salt
 from remanso.functions.times import utc_date
 from remanso.schemas import DATE, TEXT, record
-from remanso.session import shuffle_width
+from remanso.session import concurrently, shuffle_width
 from remanso.sources.files import FileStore
 from remanso.sources.streams import file_stream_reader
 from remanso.sources.workspace import Workspace
@@ -75,8 +75,8 @@ class Lake:
     ) -> "Lake":
         """Fill an empty location with rows that have a `dt` column."""
         lake = cls(rows.sparkSession, path, rows.schema)
-        if lake.folders():
-            raise FileExistsError(f"{path} already holds a lake")
+        if lake._files.names(path):
+            raise FileExistsError(f"{path} is not empty")
         lake.append(rows, max_rows_per_file, order_by)
         return lake
 
@@ -106,6 +106,8 @@ class Lake:
 
     def read(self) -> DataFrame:
         """All rows and columns."""
+        if self.schema is not None and not self._files.exists(self.path):
+            return no_rows(self.spark, self.schema)
         return self._read(self.path)
 
     def stream(self) -> DataFrame:
@@ -115,15 +117,15 @@ class Lake:
         return file_stream_reader(self.spark).option("recursiveFileLookup", True).schema(stored).parquet(self.path)
 
     def read_day(self, day: datetime.date | None = None) -> DataFrame:
-        """The rows of one day, by default today in UTC. Other days are not even listed."""
-        day = day or datetime.datetime.now(datetime.UTC).date()
-        if self._has_sink_log():
-            return self.read_partitions([day])
-        return self._read(f"{self.path}/{self.folder(day)}")
+        """The rows of one day, by default today in UTC."""
+        return self.read_partitions([day or datetime.datetime.now(datetime.UTC).date()])
 
     def read_partitions(self, values: Collection[Any]) -> DataFrame:
-        """The rows of some partitions. None stands for the partition of nulls."""
-        return self.read().where(self.within(values))
+        """The rows of some partitions, where None is that of nulls. The others are not even listed."""
+        if self._has_sink_log():
+            return self.read().where(self.within(values))
+        folders = list(filter(self._files.exists, {f"{self.path}/{self.folder(value)}" for value in values}))
+        return self._read(*sorted(folders)) if folders else no_rows(self.spark, self.schema or self.read().schema)
 
     def within(self, values: Collection[Any]) -> Column:
         """Whether a row belongs to one of some partitions."""
@@ -269,12 +271,16 @@ class Lake:
         return [f"{staging}/{name}" for name in self._files.names(staging)]
 
     def _move_in(self, staged: str, prefix: str = "") -> None:
+        """Move staged partitions into the lake: as a whole if they are new, else file by file."""
+        moves = []
         for folder in Lake(self.spark, staged, partition=self.partition).folders():
-            self._files.make_folder(f"{self.path}/{folder}")
-            for name in self._files.names(f"{staged}/{folder}"):
-                target = f"{self.path}/{folder}/{prefix}{name}"
-                if not self._files.exists(target):
-                    self._files.move(f"{staged}/{folder}/{name}", target)
+            source, target = f"{staged}/{folder}", f"{self.path}/{folder}"
+            if self._files.exists(target):
+                moves += [(f"{source}/{name}", f"{target}/{prefix}{name}") for name in self._files.names(source)]
+            else:
+                moves.append((source, target))
+        waiting = [(source, target) for source, target in moves if not self._files.exists(target)]
+        concurrently(self.spark, [partial(self._files.move, *move) for move in waiting])
 
     def _publish(self, folder: str) -> None:
         plan = self._files.read_json(f"{folder}/{_PLAN}")
@@ -287,15 +293,13 @@ class Lake:
         for name in set(plan["emptied"]).intersection(self.folders()):
             rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
-    def _read(self, location: str) -> DataFrame:
+    def _read(self, *locations: str) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
-        if self.schema is None:
-            if location != self.path and not self._files.exists(location):
-                return self.read().limit(0)
-            return reader.option("mergeSchema", True).parquet(location)
-        if not self._files.exists(location):
-            return no_rows(self.spark, self.schema)
-        return reader.schema(self.schema).parquet(location)
+        if self.schema is not None:
+            return reader.schema(self.schema).parquet(*locations)
+        rows = reader.option("mergeSchema", True).parquet(*locations)
+        # The folder of nulls alone does not tell Spark the type of the day.
+        return rows.withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast(DATE)) if DAY_COLUMN in rows.columns else rows
 
     def _has_sink_log(self) -> bool:
         return self._files.exists(f"{self.path}/{_SINK_LOG}")

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, StructType
 from remanso.functions.times import utc_date
 from remanso.operators.cleaning import SALE_RULES, accepted, rejected, validate
 from remanso.operators.csv_files import split_lines
-from remanso.operators.joins import join_null_safe
+from remanso.operators.joins import in_range_of, join_null_safe
 from remanso.operators.json_messages import OK, parse_messages
 from remanso.plans.merging import upsert
 from remanso.schemas import DATE, LAKE_SALE, QUEUE_DELIVERY, SALE, SALE_COLUMNS, TEXT, extended
@@ -71,8 +71,7 @@ def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
     """Land each different sale once, however often and however late it is delivered again.
 
     The lake itself is the memory, so no state grows with the history: a batch is compared only with
-    the stored sales of its own days and its own range of ids. For the same reason a replayed batch
-    adds nothing, even if it was half written.
+    the stored sales of its own days and its own range of ids.
     """
     lake = Lake(events.sparkSession, path, LAKE_SALE)
 
@@ -80,12 +79,9 @@ def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
         lake.recover()
         sales = batch.distinct()
         if lake.folders():
-            extent = batch.groupBy("dt").agg(F.min("evento_id"), F.max("evento_id")).collect()
-            ids = [bound for day in extent for bound in day[1:] if bound is not None]
-            in_range = F.col("evento_id").between(min(ids, default=0), max(ids, default=0)) | F.isnull("evento_id")
-            landed = lake.read_partitions([day.dt for day in extent]).where(in_range)
+            landed = lake.read_partitions(lake.partitions_of(batch)).where(in_range_of(batch, "evento_id"))
             sales = join_null_safe(sales, landed, SALE_COLUMNS, "anti")
-        lake.append(sales)
+        lake.append_once(sales, load)
 
     run.into_function(with_day(events.select(*SALE_COLUMNS)), land)
     return lake

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from remanso.session import session_settings
 from remanso.sources.files import FileStore
 from remanso.sources.lake import DAY_COLUMN, Lake
-from remanso.sources.workspace import temporary_tables
+from remanso.sources.workspace import runs_in_one_process, temporary_tables
 
 # Used unless the session has its own: state is kept off the heap and checkpointed as changes, the
 # sessions of a busy customer are merged in each input partition before they are shuffled, and the
@@ -25,6 +25,7 @@ _DEFAULT_SETTINGS = {
 }
 # A batch without input must follow one that moved the watermark, to emit what that has closed.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -49,20 +50,29 @@ class StreamRun:
     ) -> None:
         """Pass each batch to a function, with a name that is the same only when that batch is replayed."""
         spark = rows.sparkSession
+        # A stream with state turns adaptive execution off, but the batch jobs that it feeds rely on it.
+        adaptive = {_ADAPTIVE_SETTING: spark.conf.get(_ADAPTIVE_SETTING)}
 
         def handle_batch(batch: DataFrame, number: int) -> None:
             stream_id = FileStore(spark, self.checkpoint).read_json(f"{self.checkpoint}/metadata")["id"]
-            with temporary_tables():
+            with session_settings(batch.sparkSession, adaptive), temporary_tables():
                 handle(batch, f"{stream_id}-{number:010d}")
 
         self._run(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        defaults = {key: value for key, value in _DEFAULT_SETTINGS.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, defaults | _REQUIRED_SETTINGS):
+        with session_settings(spark, _settings(spark)):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
+
+
+def _settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_DEFAULT_SETTINGS)
+    if runs_in_one_process(spark):
+        # Every shuffle partition is a state store, and one machine has no use for Spark's usual 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | _REQUIRED_SETTINGS

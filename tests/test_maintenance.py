@@ -39,6 +39,12 @@ def test_compaction_can_leave_recent_days_alone(lake):
     assert files_per_folder(lake) == [1, 5, 5, 5]
 
 
+def test_the_sales_without_a_time_can_be_compacted_alone_and_without_a_schema(spark, lake):
+    compact(lake, before=day(9))
+    assert compact(Lake(spark, lake.path)) == [None]
+    assert (lake.read().count(), files_per_folder(lake)) == (60, [1, 1, 1, 1])
+
+
 def test_a_large_day_becomes_files_near_the_target_size(spark, path):
     rows = spark.range(400_000).select(F.xxhash64("id").alias("noise"), F.lit(day(0)).alias("dt"))
     compact(Lake.create(rows, path, max_rows_per_file=10_000), target_bytes=800_000)

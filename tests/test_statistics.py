@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from remanso.operators.statistics import exact_quantiles, stratified_sample
+from remanso.operators import sampling
+from remanso.operators.sampling import stratified_sample
+from remanso.operators.statistics import exact_quantiles
 from remanso.queries import lake, reports
 from remanso.queries.sql_fragments import DATED_SALES, SALE
 from tests.support import assert_rows, duckdb_over, frame, rows_of, sql_rows
@@ -37,6 +39,13 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     assert sample != rows_of(stratified_sample(rows, "day", 0.1, seed=2))
 
 
+def test_a_shortlist_that_is_too_short_changes_nothing(spark, monkeypatch):
+    rows = spark.range(5_000).selectExpr("id % 20 AS day", "id AS value")
+    usual = rows_of(stratified_sample(rows, "day", 0.1))
+    monkeypatch.setattr(sampling, "_SAFETY_MARGIN", 0)
+    assert rows_of(stratified_sample(rows, "day", 0.1)) == usual
+
+
 def test_copies_of_a_row_are_drawn_one_by_one(spark):
     rows = spark.range(300_000).selectExpr("0 AS day", "if(id % 3 = 0, -1, id) AS value")
     sample = stratified_sample(rows, "day", 0.07)

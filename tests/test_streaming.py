@@ -141,6 +141,11 @@ def test_a_replayed_delivery_is_not_counted_twice(feed, path, run):
     assert_rows(table.read(), [(20, 2, Decimal(10), 2, at(-DAY), at(5)), (None, 1, Decimal(5), 1, None, None)])
 
 
+def test_product_totals_take_one_file_per_bucket(feed, path, run):
+    tables.stream_product_totals(feed.deliver(*[event(produto_id=key) for key in range(500)]), path, run)
+    assert len(data_files(path)) == 8
+
+
 def test_a_cancellation_matches_whichever_side_comes_first(spark, feed, path, run, tmp_path):
     def cancellation(number, evento_id, second):
         return {"ajuste_id": number, "operacao": "D", "ajustado_em": at(second), "evento_id": evento_id}
