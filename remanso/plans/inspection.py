@@ -59,7 +59,7 @@ def first_rows(lake: Lake, count: int = 50) -> DataFrame:
 def daily_check(raw: Lake, windows: Lake) -> DataFrame:
     """Per dataset and day: the files' columns, the rows, the measures, and whether both datasets agree.
 
-    A day that only one dataset has does not agree.
+    A day that only one dataset has does not agree, nor does one with windows that are still open.
     """
     both = _describe_days(raw, RAW_DATASET, sale_totals()).unionByName(
         _describe_days(windows, WINDOW_DATASET, merged_totals())

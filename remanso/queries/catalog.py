@@ -68,7 +68,7 @@ def catalog_crawl_mixed_folders(spark: SparkSession, data_dir: str) -> DataFrame
     exports = [
         partial(Lake.create, dated_sales(spark, data_dir), f"{tree}/{RAW_LAKE}"),
         partial(QUEUE.read(spark, data_dir).write.partitionBy("produtor").json, f"{tree}/mensagens"),
-        partial(restore_files, FILE_LINES.read(spark, data_dir), f"{tree}/entrada"),
+        partial(restore_files, FILE_LINES.read(spark, data_dir), f"{tree}/inbox"),
     ]
     concurrently(spark, exports)
     return discover_tables(spark, tree, new_catalog_database(spark, workspace), workspace.path("listing"))

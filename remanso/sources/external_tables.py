@@ -39,10 +39,15 @@ class ExternalTable:
             table.add_columns(self.schema)
         else:
             self._create(table)
+        # The folder of a streaming file sink is read through the sink's own list of files instead.
+        if table.details().get("Partition Provider") == "Catalog":
+            self._add_partitions(table)
+        table.spark.catalog.refreshTable(table.name)
+
+    def _add_partitions(self, table: CatalogTable) -> None:
         for start in range(0, len(self.folders), _PARTITIONS_PER_STATEMENT):
             clauses = map(self._partition_clause, self.folders[start : start + _PARTITIONS_PER_STATEMENT])
             table.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {' '.join(clauses)}")
-        table.spark.catalog.refreshTable(table.name)
 
     def _create(self, table: CatalogTable) -> None:
         values_by_column = zip(partition_columns(self.folders), zip(*map(_partition_values, self.folders)))
