@@ -11,8 +11,8 @@ from remanso.sources.workspace import materialize
 
 def magnitude(amount: str) -> Column:
     """The band of a number: its count of whole digits, with its sign."""
-    digits = F.length(F.floor(F.abs(F.col(amount).cast("decimal(38,2)"))).cast("string"))
-    return F.signum(amount).cast("int") * digits
+    digits = F.length(F.abs(F.col(amount).cast("long")).cast("string"))
+    return F.when(F.col(amount) > 0, digits).when(F.col(amount) < 0, -digits).when(F.col(amount) == 0, 0)
 
 
 def daily_drift(rows: DataFrame, bands: Mapping[str, Column], days: int = 7) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from remanso.functions.text import quoted
 from remanso.operators.integration import stack
@@ -18,22 +17,7 @@ def likely_foreign_keys(tables: Mapping[str, DataFrame], min_coverage: float = 0
     are not joined pair by pair: each value is described once by the set of columns that hold it, and
     the few different sets then answer for all pairs (Kruse, Papenbrock and Naumann, 2015).
     """
-    values = stack(
-        rows.select(F.col(quoted(field.name)).alias("value"))
-        .dropna()
-        .groupBy("value")
-        .agg(F.lit(f"{table}.{field.name}").alias("name"), (F.count("*") > 1).alias("repeats"))
-        for table, rows in tables.items()
-        for field in rows.schema
-        if isinstance(field.dataType, LongType)
-    )
-    holder_sets = materialize(
-        values.repartition("value")
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_list(F.struct("name", "repeats"))).alias("holders"))
-        .groupBy("holders")
-        .count()
-    )
+    holder_sets = materialize(_holders(tables).groupBy("holders").count())
     held = holder_sets.select("count", "holders", F.inline("holders"))
     columns = held.groupBy("name").agg(F.sum("count").alias("distinct_values"), F.max("repeats").alias("repeats"))
     keys = columns.where("NOT repeats").select(F.col("name").alias("key_column"))
@@ -47,3 +31,19 @@ def likely_foreign_keys(tables: Mapping[str, DataFrame], min_coverage: float = 0
         .withColumn("coverage", F.col("matched_values") / F.col("distinct_values"))
         .where(F.col("coverage") >= min_coverage)
     )
+
+
+def _holders(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per different id, with the `name` of each column that holds it and whether it `repeats` there."""
+    labelled = [
+        rows.select([F.col(quoted(name)).alias(f"{table}.{name}") for name, kind in rows.dtypes if kind == "bigint"])
+        for table, rows in tables.items()
+    ]
+    names = [name for ids in labelled for name in ids.columns]
+    values = stack(ids.unpivot([], None, "name", "value") for ids in labelled if ids.columns)
+
+    def holder(name: str) -> Column:
+        rows = F.count_if(F.col("name") == name)
+        return F.when(rows > 0, F.struct(F.lit(name).alias("name"), (rows > 1).alias("repeats")))
+
+    return values.dropna().groupBy("value").agg(F.array_compact(F.array(*map(holder, names))).alias("holders"))

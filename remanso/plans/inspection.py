@@ -71,7 +71,7 @@ def daily_check(raw: Lake, windows: Lake) -> DataFrame:
 
 def _describe_days(lake: Lake, dataset: str, measures: list[Column]) -> DataFrame:
     def stored_columns(day: datetime.date) -> str:
-        return ",".join(Lake(lake.spark, lake.path).read_day(day).drop("dt").columns)
+        return ",".join(lake.as_stored().read_day(day).drop("dt").columns)
 
     days = lake.days()
     names = concurrently(lake.spark, [partial(stored_columns, day) for day in days])

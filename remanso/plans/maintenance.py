@@ -44,7 +44,8 @@ def compact(
     first_number = lake.by_partition(dict(zip(days, accumulate([0, *counts]))), "int")
     day_files = lake.by_partition(plan, "int")
     run = F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _RUN_LENGTH))
-    rows = lake.read_partitions(days).withColumn(FILE_NUMBER, first_number + F.pmod(run, day_files).cast("int"))
+    file_number = first_number + F.pmod(run, day_files).cast("int")
+    rows = lake.as_stored().read_partitions(days).withColumn(FILE_NUMBER, file_number)
     lake.rewrite(rows, days, keeps_row_counts=True, file_count=sum(counts))
     return days
 
@@ -59,12 +60,10 @@ def erase_ids(lake: Lake, ids: DataFrame) -> list[datetime.date]:
     with temporary_tables():
         erased = materialize(ids.distinct().withColumn("_erased", F.lit(True)))
         days = lake.partitions_of(lookup(lake.read().select(column, lake.partition), erased, column, "semi"))
-        rows = (
-            lookup(lake.read_partitions(days), erased, column)
-            .withColumn(column, F.when(F.isnull("_erased"), F.col(column)))
-            .drop("_erased")
-        )
-        lake.rewrite(rows, days, keeps_row_counts=True)
+        if days:
+            marked = lookup(lake.as_stored().read_partitions(days), erased, column)
+            rows = marked.withColumn(column, F.when(F.isnull("_erased"), F.col(column))).drop("_erased")
+            lake.rewrite(rows, days, keeps_row_counts=True)
     for folder in lake.leftovers():
         log.warning("%s was left by an interrupted run and may still hold erased ids", folder)
     return days

@@ -3,10 +3,14 @@
 import json
 import re
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 16
+
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
@@ -48,12 +52,18 @@ class FileStore:
         return sorted(entry.getPath().getName() for entry in self.system.listStatus(self.to_path(folder)))
 
     def move(self, source: str, target: str) -> None:
-        """Move a file to a name that is still free."""
+        """Move a file or folder to a name that is still free."""
         if self.exists(target):
             raise FileExistsError(target)
         if not self.system.rename(self.to_path(source), self.to_path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Make many moves side by side, skipping those whose target already exists."""
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            for done in [pool.submit(self.move, source, target) for source, target in moves if not self.exists(target)]:
+                done.result()
+
     def read_json(self, path: str) -> Any:
         stream = self.system.open(self.to_path(path))
         try:

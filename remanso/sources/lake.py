@@ -7,8 +7,8 @@ an underscore, which readers skip. A lake takes one writer at a time.
 import datetime
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from remanso.functions.salting import salt
 from remanso.functions.times import utc_date
 from remanso.schemas import DATE, TEXT, record
-from remanso.session import concurrently, shuffle_width
+from remanso.session import shuffle_width
 from remanso.sources.files import FileStore
 from remanso.sources.streams import file_stream_reader
 from remanso.sources.workspace import Workspace
@@ -84,6 +84,10 @@ class Lake:
     def _files(self) -> FileStore:
         return FileStore(self.spark, self.path)
 
+    def as_stored(self) -> "Lake":
+        """The lake with every column that its files have, including any that its schema leaves out."""
+        return replace(self, schema=None)
+
     def folder(self, value: Any) -> str:
         """The name of the folder of a partition value."""
         return f"{self.partition}={NULL_PARTITION if value is None else value}"
@@ -236,16 +240,18 @@ class Lake:
         them is replaced, and `recover` finishes an interrupted rewrite from that copy. A partition
         without new rows ends empty.
 
-        `keeps_row_counts` refuses a copy that changes the number of rows of a partition. With
-        `file_count`, the column `_file_number`, from 0, says which new file each row goes to.
+        A copy with rows of other partitions is refused and so, with `keeps_row_counts`, is one that
+        changes the number of rows of a partition. With `file_count`, the column `_file_number`, from
+        0, says which new file each row goes to.
         """
         if not partitions:
             return
         staging = Workspace(self.spark, "rewrite", f"{self.path}/{_STAGING}")
         staged_counts = self.row_counts(staging.store(rows, "rows"))
-        if keeps_row_counts and staged_counts != self.row_counts(self.read_partitions(partitions)):
+        strays = staged_counts.keys() - set(partitions)
+        if strays or (keeps_row_counts and staged_counts != self.row_counts(self.read_partitions(partitions))):
             staging.discard()
-            raise RowCountMismatch(f"the new copy of {self.path} has other row counts; nothing was replaced")
+            raise RowCountMismatch(f"the new copy of {self.path} has rows missing or misplaced; nothing was replaced")
         emptied = [self.folder(value) for value in partitions if value not in staged_counts]
         plan = {"schema": rows.schema.jsonValue(), "emptied": emptied, "file_count": file_count}
         self._files.write_json(staging.path(_PLAN), plan)
@@ -279,8 +285,7 @@ class Lake:
                 moves += [(f"{source}/{name}", f"{target}/{prefix}{name}") for name in self._files.names(source)]
             else:
                 moves.append((source, target))
-        waiting = [(source, target) for source, target in moves if not self._files.exists(target)]
-        concurrently(self.spark, [partial(self._files.move, *move) for move in waiting])
+        self._files.move_all(moves)
 
     def _publish(self, folder: str) -> None:
         plan = self._files.read_json(f"{folder}/{_PLAN}")

@@ -104,11 +104,13 @@ def test_a_rewrite_that_stops_after_losing_a_day_is_finished_from_its_copy(sales
     assert rows_of(lake.read()) == rows_of(sales) + rows_of(sales.withColumn("quantidade", F.lit(9)))
 
 
-def test_a_copy_with_other_row_counts_replaces_nothing(sales, path):
+def test_a_copy_with_missing_or_misplaced_rows_replaces_nothing(sales, path):
     lake = Lake.create(sales, path)
     before = data_files(path)
     with pytest.raises(RowCountMismatch):
         lake.rewrite(lake.read().where("evento_id > 0"), lake.days(), keeps_row_counts=True)
+    with pytest.raises(RowCountMismatch):
+        lake.rewrite(lake.read(), [day(0)])
     assert data_files(path) == before
 
 

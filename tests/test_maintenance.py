@@ -75,6 +75,13 @@ def test_erasure_rewrites_only_the_days_that_hold_the_id(spark, lake):
     assert erase_ids(lake, ids) == []
 
 
+def test_columns_that_the_lake_has_gained_survive_a_rewrite(spark, lake):
+    lake.append(lake_rows(spark, [event(cliente_id=7)]).withColumn("canal", F.lit("web")))
+    compact(lake)
+    erase_ids(lake, frame(spark, "cliente_id long", [(7,)]))
+    assert_rows(lake.as_stored().read().dropna(subset="canal").select("cliente_id", "canal"), [(None, "web")])
+
+
 def test_retention_survives_a_half_finished_delete_and_late_files(spark, lake, tmp_path):
     archive = str(tmp_path / "archive")
     folders = archive_days(lake, archive, day(2))
