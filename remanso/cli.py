@@ -278,7 +278,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the arguments name, by default in a new session."""
     arguments = vars(_parser().parse_args(argv))
     name, save = arguments.pop("job"), arguments.pop("save", None)
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("remanso").setLevel(logging.INFO)
     result = _JOBS[name](spark or build_session(f"remanso {name}"), **arguments)
     if save:
         result.write.parquet(save)

@@ -1,7 +1,14 @@
-"""Keeping expensive expressions from being evaluated twice."""
+"""Small helpers that shape a DataFrame's plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the planner knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

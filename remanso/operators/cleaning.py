@@ -1,7 +1,7 @@
 """Cleaning: converting text extracts, setting bad rows aside, and repairing what can be repaired."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampType
 
 from remanso.functions.conversions import convert_text, parse_local_amount, parse_local_time
-from remanso.functions.evaluation import computed_once
+from remanso.functions.frames import computed_once
 from remanso.functions.text import names_where, spelling_key, trimmed
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import latest_per_key
@@ -23,9 +23,10 @@ from remanso.sources.workspace import materialize
 class CleaningRules:
     """What a clean row looks like.
 
-    Rows are converted to `schema`, and those left without a `required` value are rejected. With a
-    `key`, one row per key is kept: the greatest by `latest_by`, then by the other columns in order.
-    `local_formats` also accepts amounts and times in Brazilian notation.
+    Rows are converted to `schema`; `local_formats` also accepts amounts and times in Brazilian
+    notation. A row is rejected if it is left without a `required` value, or if one of `checks`, named
+    SQL conditions on the converted columns, is false. With a `key`, one row per key is kept: the
+    greatest by `latest_by`, then by the other columns in order.
     """
 
     schema: StructType
@@ -33,6 +34,7 @@ class CleaningRules:
     key: Sequence[str] = ()
     latest_by: Sequence[str] = ()
     local_formats: bool = False
+    checks: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = [name for name in (*self.required, *self.key, *self.latest_by) if name not in self.schema.names]
@@ -54,7 +56,7 @@ def convert_columns(rows: DataFrame, schema: StructType, local_formats: bool = F
     """Give the schema's columns their types. Blank and unconvertible values become null."""
     require_columns(rows, schema.names)
     return rows.withColumns(
-        {field.name: _converted(rows, field.name, field.dataType, local_formats) for field in schema}
+        {column.name: _converted(rows, column.name, column.dataType, local_formats) for column in schema}
     )
 
 
@@ -62,22 +64,29 @@ def validate(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) ->
     """Convert and check each row in one pass. `accepted` and `rejected` take the result apart.
 
     It has the schema's columns, those in `keep`, and `rejection`, which is null for a good row. For
-    a bad one it holds the row as it came, `missing_columns` and `invalid_columns`, which name every
-    required column that fails, and a `reason`. A row with a `corrupt_record` is always bad.
+    a bad one it holds the row as it came, a `reason`, and the names of all that fails in
+    `missing_columns`, `invalid_columns` and `failed_checks`. A row with a `corrupt_record` is always bad.
     """
     converted = convert_columns(rows.withColumn("_raw", F.struct("*")), rules.schema, rules.local_formats)
     raw = F.col("_raw")
     missing = {name: F.isnull(trimmed(raw[name]) if _is_text(rows, name) else raw[name]) for name in rules.required}
     invalid = {name: F.isnull(name) & ~missing[name] for name in rules.required}
     is_malformed = F.isnotnull("corrupt_record") if "corrupt_record" in rows.columns else F.lit(False)
-    reason = F.when(is_malformed, "malformed_record").when(names_where(invalid) != "", "invalid_value")
+    failed = {name: F.expr(condition).eqNullSafe(False) for name, condition in rules.checks.items()}
+    reason = (
+        F.when(is_malformed, "malformed_record")
+        .when(names_where(invalid) != "", "invalid_value")
+        .when(names_where(missing) != "", "missing_value")
+        .otherwise("failed_check")
+    )
     rejection = F.struct(
         "_raw.*",
+        reason.alias("reason"),
         names_where(missing).alias("missing_columns"),
         names_where(invalid).alias("invalid_columns"),
-        reason.otherwise("missing_value").alias("reason"),
+        names_where(failed).alias("failed_checks"),
     )
-    is_bad = reduce(or_, [F.isnull(name) for name in rules.required], is_malformed)
+    is_bad = reduce(or_, [*map(F.isnull, rules.required), *failed.values()], is_malformed)
     return computed_once(converted).select(*rules.schema.names, *keep, F.when(is_bad, rejection).alias("rejection"))
 
 

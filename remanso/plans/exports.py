@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from remanso.errors import CopyMismatch
 from remanso.functions.text import quoted
 from remanso.sources.lake import Lake
 
@@ -24,10 +25,6 @@ EXPORT_OPTIONS = {
 }
 
 
-class ExportMismatch(RuntimeError):
-    """An export does not read back as the rows it was made from."""
-
-
 def export(lake: Lake, path: str, file_format: str) -> DataFrame:
     """Copy a lake to a new folder with the same partitions, confirm its checksum, and return it as read back.
 
@@ -39,7 +36,7 @@ def export(lake: Lake, path: str, file_format: str) -> DataFrame:
     rows.write.partitionBy(lake.partition).save(path, file_format, **options)
     exported = lake.spark.read.load(path, file_format, rows.schema, **options)
     if _checksum(exported) != _checksum(rows):
-        raise ExportMismatch(f"{path} does not read back as the rows of {lake.path}")
+        raise CopyMismatch(f"{path} does not read back as the rows of {lake.path}")
     return exported
 
 

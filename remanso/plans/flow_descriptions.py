@@ -22,7 +22,7 @@ def build_flow(spark: SparkSession, description: Description) -> Flow:
     """The flow that a description stands for. Mistakes in it fail here, before anything is published."""
     _check_keys("the flow", description, {"columns", "sources", "destination"}, {"cleaning", "lookups", "derived"})
     cleaning, destination = description.get("cleaning", {}), description["destination"]
-    _check_keys("cleaning", cleaning, (), {"required", "key", "latest_by", "local_formats"})
+    _check_keys("cleaning", cleaning, (), {"required", "key", "latest_by", "local_formats", "checks"})
     _check_keys("the destination", destination, {"output", "quarantine", "day_of"}, {"columns"})
     schema = StructType.fromDDL(description["columns"])
     return Flow(

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remanso.functions.frames import no_rows
 from remanso.functions.measures import MEASURES, as_report, sale_totals
 from remanso.operators.csv_files import infer_schemas
 from remanso.operators.relationships import likely_foreign_keys
@@ -14,7 +15,7 @@ from remanso.queries.common import RAW_LAKE, SECOND_CUT, dated_sales, new_catalo
 from remanso.schemas import ID
 from remanso.session import concurrently
 from remanso.sources.inbox import restore_files
-from remanso.sources.lake import Lake, no_rows
+from remanso.sources.lake import Lake
 from remanso.sources.retail import FILE_LINES, INPUT_TABLES, QUEUE, deliveries
 from remanso.sources.workspace import Workspace
 

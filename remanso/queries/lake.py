@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.functions.frames import no_rows
 from remanso.functions.measures import as_report, sale_totals
 from remanso.functions.times import utc_date
 from remanso.operators.changes import change_versions, deleted_customers
@@ -20,7 +21,7 @@ from remanso.queries import sql_fragments as sql
 from remanso.queries.common import CUTS, RAW_LAKE, WINDOW_LAKE, dated_sales
 from remanso.schemas import LAKE_SALE, SALE_COLUMNS
 from remanso.session import concurrently
-from remanso.sources.lake import Lake, no_rows, with_day
+from remanso.sources.lake import Lake, with_day
 from remanso.sources.retail import CUSTOMER_CHANGES, EVENTS, QUEUE, deliveries
 from remanso.sources.workspace import Workspace
 

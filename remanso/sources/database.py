@@ -12,7 +12,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from remanso.sources.lake import RowCountMismatch, no_rows
+from remanso.errors import CopyMismatch
+from remanso.functions.frames import no_rows
 from remanso.sources.workspace import runs_in_one_process
 
 log = logging.getLogger(__name__)
@@ -137,7 +138,7 @@ class Database:
                     yield staging
                     return
                 log.warning("Staged %d rows for %s instead of %d", staged, beside, expected)
-        raise RowCountMismatch(f"could not stage exactly {expected} rows for {beside}")
+        raise CopyMismatch(f"could not stage exactly {expected} rows for {beside}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {"numPartitions": str(self.connections), **self._options()}

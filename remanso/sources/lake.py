@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from remanso.errors import CopyMismatch
+from remanso.functions.frames import no_rows
 from remanso.functions.salting import salt
 from remanso.functions.times import utc_date
 from remanso.schemas import DATE, TEXT, record
@@ -41,21 +43,11 @@ _PUBLISHED = "published.json"
 _FILE_LISTING = record(path=TEXT, dt=DATE, bytes=LongType())
 
 
-class RowCountMismatch(RuntimeError):
-    """A copy does not hold as many rows as its source."""
-
-
 def with_day(rows: DataFrame, time: str = "data_venda") -> DataFrame:
     """Add `dt`, the UTC date of a time column."""
     return rows.withColumn(DAY_COLUMN, utc_date(time))
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the planner knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
-
-
 @dataclass(frozen=True)
 class Lake:
     """A Parquet dataset partitioned by one date or integer column.
@@ -151,9 +143,7 @@ class Lake:
         """The number of rows per partition value."""
         return dict(rows.groupBy(self.partition).count().collect())
 
-    def append(
-        self, rows: DataFrame, max_rows_per_file: int | None = None, order_by: Sequence[str] = ()
-    ) -> None:
+    def append(self, rows: DataFrame, max_rows_per_file: int | None = None, order_by: Sequence[str] = ()) -> None:
         """Add rows. Large days are split over many tasks and small ones are written as one file.
 
         With `order_by`, the new files of each day hold its rows in that order when read by name.
@@ -207,6 +197,7 @@ class Lake:
         self._files.write_json(receipt, {"staging": staging.name, "note": dict(note or {})})
         self.finish_load(load)
         staging.discard()
+        log.info("Added load %s to %s", load, self.path)
 
     def loads(self) -> list[str]:
         """The sorted names of the loads that have a receipt."""
@@ -251,7 +242,7 @@ class Lake:
         strays = staged_counts.keys() - set(partitions)
         if strays or (keeps_row_counts and staged_counts != self.row_counts(self.read_partitions(partitions))):
             staging.discard()
-            raise RowCountMismatch(f"the new copy of {self.path} has rows missing or misplaced; nothing was replaced")
+            raise CopyMismatch(f"the new copy of {self.path} has rows missing or misplaced; nothing was replaced")
         emptied = [self.folder(value) for value in partitions if value not in staged_counts]
         plan = {"schema": rows.schema.jsonValue(), "emptied": emptied, "file_count": file_count}
         self._files.write_json(staging.path(_PLAN), plan)
@@ -259,6 +250,7 @@ class Lake:
         # The plan goes first, so that a copy that is half discarded is never published.
         staging.remove(staging.path(_PLAN))
         staging.discard()
+        log.info("Rewrote %d partitions of %s, now %d rows", len(partitions), self.path, sum(staged_counts.values()))
 
     def recover(self) -> None:
         """Make the lake ready for a write by finishing any rewrite that was interrupted."""

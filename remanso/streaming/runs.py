@@ -1,5 +1,6 @@
 """Running a stream into files or into a function, from a checkpoint."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from remanso.sources.files import FileStore
 from remanso.sources.lake import DAY_COLUMN, Lake
 from remanso.sources.workspace import runs_in_one_process, temporary_tables
 
+log = logging.getLogger(__name__)
+
 # Used unless the session has its own: state is kept off the heap and checkpointed as changes, the
 # sessions of a busy customer are merged in each input partition before they are shuffled, and the
 # files of a batch are not each listed by a task of their own.
@@ -68,6 +71,9 @@ class StreamRun:
                 query.awaitTermination()
             finally:
                 query.stop()
+        for batch in query.recentProgress:
+            late = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            log.info("Batch %d read %d rows and dropped %d late groups", batch.batchId, batch.numInputRows, late)
 
 
 def _settings(spark: SparkSession) -> dict[str, str]:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.functions.frames import no_rows
 from remanso.functions.measures import sale_totals
 from remanso.operators.changes import VERSION_ORDER, change_versions, register_versions
 from remanso.plans.merging import KeyedTable
 from remanso.schemas import CUSTOMER
-from remanso.sources.lake import no_rows
 from remanso.streaming.runs import StreamRun
 
 

@@ -1,32 +1,24 @@
 import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from remanso.errors import CopyMismatch
 from remanso.operators.windows import window_totals
 from remanso.plans import inspection
-from remanso.plans.exports import EXPORT_OPTIONS, ExportMismatch, export
+from remanso.plans.exports import EXPORT_OPTIONS, export
 from remanso.queries.lake import lake_file_inventory
 from remanso.queries.sql_fragments import DATED_SALES
 from remanso.schemas import LAKE_SALE, SALE_COLUMNS
 from remanso.session import session_settings
 from remanso.sources.files import FileStore
-from remanso.sources.lake import Lake, RowCountMismatch, with_day
+from remanso.sources.lake import Lake, with_day
 from remanso.sources.snapshots import Snapshots
 from remanso.sources.workspace import Workspace, materialize, shared_folder, temporary_tables
-from tests.support import (
-    DAY,
-    assert_rows,
-    data_files,
-    day,
-    event,
-    interrupted,
-    lake_rows,
-    rows_of,
-    sql_rows,
-)
+from tests.support import DAY, assert_rows, data_files, day, event, interrupted, lake_rows, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -107,9 +99,9 @@ def test_a_rewrite_that_stops_after_losing_a_day_is_finished_from_its_copy(sales
 def test_a_copy_with_missing_or_misplaced_rows_replaces_nothing(sales, path):
     lake = Lake.create(sales, path)
     before = data_files(path)
-    with pytest.raises(RowCountMismatch):
+    with pytest.raises(CopyMismatch):
         lake.rewrite(lake.read().where("evento_id > 0"), lake.days(), keeps_row_counts=True)
-    with pytest.raises(RowCountMismatch):
+    with pytest.raises(CopyMismatch):
         lake.rewrite(lake.read(), [day(0)])
     assert data_files(path) == before
 
@@ -157,7 +149,7 @@ def test_an_export_reads_back_unchanged(spark, path, file_format):
 
 def test_an_export_that_changes_a_value_fails(spark, path):
     lake = Lake.create(lake_rows(spark, [event(categoria=EXPORT_OPTIONS["csv"]["nullValue"])]), f"{path}/lake")
-    with pytest.raises(ExportMismatch):
+    with pytest.raises(CopyMismatch):
         export(lake, f"{path}/export", "csv")
 
 
@@ -182,6 +174,12 @@ def test_a_workspace_lies_in_the_shared_folder_and_deletes_only_inside_itself(sp
             workspace.remove(outside)
 
 
+def test_a_cluster_is_never_given_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_temporary_tables_end_with_their_block(spark):
     with temporary_tables():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))

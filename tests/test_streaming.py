@@ -1,6 +1,8 @@
 """Streaming jobs across stops and restarts. The broken messages and lines are made up for the tests."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -198,6 +200,19 @@ def test_an_inbox_is_loaded_file_by_file_and_a_revised_sale_changes_day(spark, p
     assert data_files(path) == files
 
 
+def test_a_running_job_takes_deliveries_until_it_is_stopped(spark, feed, path, run):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(landing.land_events, feed.deliver(event(1)), path, StreamRun(run.checkpoint, every_seconds=1))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        feed.deliver(event(2))
+        query.processAllAvailable()
+        query.stop()
+    assert_rows(job.result().read().select("evento_id"), [(1,), (2,)])
+
+
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, feed, path, run):
     before = spark.conf.getAll
     windows.stream_window_totals(feed.deliver(event()), path, run)
