@@ -9,12 +9,14 @@ from pyspark.sql.types import BooleanType, IntegerType, StructType
 from remanso.operators.joins import in_range_of, join_null_safe
 from remanso.operators.ordering import latest_per_key
 from remanso.schemas import DATE, DELETE, ID, SALE, SALE_COLUMNS, TIME, extended
-from remanso.session import shuffle_width
-from remanso.sources.files import FileStore
 from remanso.sources.lake import Lake, with_day
 from remanso.sources.workspace import materialize, temporary_tables
 
-_BUCKET = "bucket"
+# A keyed table is partitioned by a hash of its key. A large bucket is still written by many tasks.
+BUCKETS = 8
+
+_MOST_PENDING_SHARE = 0.1
+_MOST_PENDING_FILES = 1_000
 _ADJUSTMENT_ORDER = ("ajustado_em", "ajuste_id")
 _CURRENT_SALE = extended(SALE, ajuste_id=ID, ajustado_em=TIME, deleted=BooleanType(), dt=DATE)
 
@@ -35,42 +37,68 @@ def upsert(
         return
     with temporary_tables():
         changes = materialize(changes)
-        changed_keys, concerned = changes.select(*key), changes.select(table.partition)
+        concerned = changes.select(table.partition)
         if keys_move:
             in_range = table.read().where(in_range_of(changes, key[0]))
-            concerned = concerned.union(join_null_safe(in_range, changed_keys, key, "semi").select(table.partition))
+            holders = join_null_safe(in_range, changes.select(*key), key, "semi")
+            concerned = concerned.union(holders.select(table.partition))
         partitions = table.partitions_of(concerned)
-        stored = table.read_partitions(partitions)
-        untouched, contested = (join_null_safe(stored, changed_keys, key, how) for how in ("anti", "semi"))
-        table.rewrite(untouched.unionByName(latest_per_key(contested.unionByName(changes), key, order)), partitions)
+        table.rewrite(overlay(table.read_partitions(partitions), changes, key, order), partitions)
+
+
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The greatest row per key of both, where `stored` has one per key. Few changes mean no shuffle of it."""
+    untouched, contested = (join_null_safe(stored, changes.select(*key), key, how) for how in ("anti", "semi"))
+    return untouched.unionByName(latest_per_key(contested.unionByName(changes), key, order))
 
 
 class KeyedTable:
-    """A table with one row per key and no natural day, partitioned by a hash of the key.
+    """A table that keeps the greatest row by `order` for each key, and takes frequent merges cheaply.
 
-    The number of buckets, by default the session's shuffle width, is fixed by the first merge.
+    Changed keys fall all over such a table, so rewriting it for every batch would cost its whole size
+    each time. Changes that are few for its size are only appended, as pending rows that `read` lays
+    over the others. Once they add up, they are folded in.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int | None = None
-    ):
-        self._table = Lake(spark, path, extended(schema, bucket=IntegerType()), _BUCKET)
-        self._key = key
-        self._first_buckets = buckets or shuffle_width(spark)
-
-    def merge(self, changes: DataFrame, order: Sequence[str]) -> None:
-        """Keep for each key the greatest row by `order`, stored or new."""
-        bucket = F.pmod(F.xxhash64(*self._key), F.lit(self._buckets())).cast("int")
-        upsert(self._table, changes.withColumn(_BUCKET, bucket), self._key, order)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], order: Sequence[str]):
+        self._lake = Lake(spark, path, extended(schema, pending=BooleanType(), bucket=IntegerType()), "bucket")
+        self._key, self._order = key, order
+
+    def merge(self, changes: DataFrame) -> None:
+        """Merging in any order, or the same changes again, gives the same table."""
+        self._lake.recover()
+        bucket = F.pmod(F.xxhash64(*self._key), F.lit(BUCKETS)).cast("int")
+        with temporary_tables():
+            latest = latest_per_key(changes, self._key, self._order).withColumn("bucket", bucket)
+            if not self._lake.folders():
+                self._lake.replace_partitions(latest.withColumn("pending", F.lit(False)))
+                return
+            pending = materialize(latest.withColumn("pending", F.lit(True)))
+            if self._can_defer(pending.count()):
+                self._lake.append(pending)
+            else:
+                self._fold_in(pending)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(_BUCKET)
-
-    def _buckets(self) -> int:
-        files, layout = FileStore(self._table.spark, self._table.path), f"{self._table.path}/_layout.json"
-        if not files.exists(layout):
-            files.write_json(layout, {"buckets": self._first_buckets})
-        return files.read_json(layout)["buckets"]
+        """One row per key."""
+        rows = self._lake.read()
+        if not rows.where("pending").isEmpty():
+            rows = overlay(rows.where("NOT pending"), materialize(rows.where("pending")), self._key, self._order)
+        return rows.drop("pending", "bucket")
+
+    def _can_defer(self, new_rows: int) -> bool:
+        files = self._lake.read().groupBy("_metadata.file_path", "pending").count()
+        pending_rows = F.zeroifnull(F.sum(F.when(F.col("pending"), F.col("count"))))
+        few_rows = pending_rows + new_rows <= F.sum("count") * _MOST_PENDING_SHARE
+        few_files = F.count_if("pending") < _MOST_PENDING_FILES
+        return bool(files.select(few_rows & few_files).first()[0])
+
+    def _fold_in(self, changes: DataFrame) -> None:
+        changes = materialize(self._lake.read().where("pending").unionByName(changes))
+        buckets = self._lake.partitions_of(changes)
+        settled = self._lake.read_partitions(buckets).where("NOT pending")
+        folded = overlay(settled, changes, self._key, self._order)
+        self._lake.rewrite(folded.withColumn("pending", F.lit(False)), buckets)
 
 
 class CurrentSales:

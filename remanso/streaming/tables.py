@@ -20,8 +20,8 @@ def stream_product_totals(sales: DataFrame, path: str, run: StreamRun) -> KeyedT
     totals = sales.groupBy("produto_id").agg(
         *sale_totals(), F.min("data_venda").alias("first_sale"), F.max("data_venda").alias("last_sale")
     )
-    table = KeyedTable(sales.sparkSession, path, totals.schema, ["produto_id"])
-    run.into_function(totals, lambda changed, _: table.merge(changed, order=["qtd_eventos"]), "update")
+    table = KeyedTable(sales.sparkSession, path, totals.schema, key=["produto_id"], order=["qtd_eventos"])
+    run.into_function(totals, lambda changed, _: table.merge(changed), "update")
     return table
 
 
@@ -33,15 +33,15 @@ class CustomerReplica:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = register_versions(no_rows(spark, CUSTOMER)).schema
-        self._table = KeyedTable(spark, path, schema, ["cliente_id"])
+        self._table = KeyedTable(spark, path, schema, ["cliente_id"], VERSION_ORDER)
 
     def load(self, register: DataFrame) -> None:
         """Take in the register. A row older than what the copy already has changes nothing."""
-        self._table.merge(register_versions(register), VERSION_ORDER)
+        self._table.merge(register_versions(register))
 
     def follow(self, changes: DataFrame, run: StreamRun) -> None:
         """Apply a stream of inserts, updates and deletes, in whatever order they arrive."""
-        run.into_function(change_versions(changes), lambda batch, _: self._table.merge(batch, VERSION_ORDER))
+        run.into_function(change_versions(changes), lambda batch, _: self._table.merge(batch))
 
     def read(self) -> DataFrame:
         return self._table.read().where("NOT deleted").select(*CUSTOMER.names)

@@ -2,6 +2,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from remanso import schemas
 from remanso.operators.windows import window_totals
@@ -33,14 +34,23 @@ def test_adjustments_merge_to_the_same_table_in_any_order_and_after_a_stop(spark
     assert_rows(table.read().select("evento_id", "quantidade", "ajuste_id"), [(2, 8, 8), (3, 3, None), (4, 1, 3)])
 
 
-def test_a_keyed_table_rewrites_only_the_buckets_that_change_and_keeps_their_number(spark, path):
-    rows = spark.range(100).selectExpr("id", "1 AS version")
-    KeyedTable(spark, path, rows.schema, ["id"], buckets=5).merge(rows, ["version"])
-    before = data_files(path)
-    table = KeyedTable(spark, path, rows.schema, ["id"], buckets=64)
-    table.merge(frame(spark, rows.schema, [(7, 2)]), ["version"])
-    assert len(before.items() & data_files(path).items()) == 4
-    assert_rows(table.read(), [(key, 2 if key == 7 else 1) for key in range(100)])
+def test_a_keyed_table_defers_few_changes_and_folds_them_in_when_they_add_up(spark, path):
+    versions = dict.fromkeys([None, *range(99)], 1)
+    schema = StructType.fromDDL("id long, version int")
+    table = KeyedTable(spark, path, schema, ["id"], ["version"])
+
+    def merge(changes):
+        table.merge(frame(spark, schema, changes.items()))
+        versions.update({key: max(version, versions.get(key, 0)) for key, version in changes.items()})
+        assert_rows(table.read(), versions.items())
+
+    merge(versions)
+    loaded = data_files(path)
+    merge({7: 3, None: 2, 500: 1})
+    merge({7: 2, None: 2, 8: 0})
+    assert loaded.items() < data_files(path).items()
+    merge(dict.fromkeys(range(5, 20), 2))
+    assert_rows(spark.read.parquet(path).select("id", "version"), versions.items())
 
 
 def test_refreshing_windows_again_counts_nothing_twice(spark, path):

@@ -11,6 +11,7 @@ import pytest
 
 from remanso import schemas
 from remanso.plans.maintenance import compact
+from remanso.plans.merging import BUCKETS
 from remanso.sources.streams import parquet_stream
 from remanso.streaming import cancellations, landing, tables, windows
 from remanso.streaming.runs import StreamRun
@@ -145,7 +146,7 @@ def test_a_replayed_delivery_is_not_counted_twice(feed, path, run):
 
 def test_product_totals_take_one_file_per_bucket(feed, path, run):
     tables.stream_product_totals(feed.deliver(*[event(produto_id=key) for key in range(500)]), path, run)
-    assert len(data_files(path)) == 8
+    assert len(data_files(path)) == BUCKETS
 
 
 def test_a_cancellation_matches_whichever_side_comes_first(spark, feed, path, run, tmp_path):
