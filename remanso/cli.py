@@ -180,7 +180,7 @@ def archive(spark: SparkSession, lake: str, archive: str, cutoff: datetime.date)
 
 @job
 def export(spark: SparkSession, lake: str, output: str, file_format: str = "csv") -> None:
-    """Copy a lake to CSV, JSON or ORC files and confirm that they read back unchanged."""
+    """Copy a lake to CSV or JSON files and confirm that they read back unchanged."""
     exports.export(Lake(spark, lake), output, file_format)
 
 

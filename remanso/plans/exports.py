@@ -1,4 +1,4 @@
-"""Exporting a lake in other file formats, with proof that nothing changed on the way."""
+"""Exporting a lake as JSON or CSV, with proof that nothing changed on the way."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from remanso.sources.lake import Lake
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Per format, the options that keep microseconds, padding, line breaks, and empty text apart from null.
+# ORC is not offered, because it moves times in the last second of 1969 by a second.
 EXPORT_OPTIONS = {
-    "orc": {},
     "json": _EXACT_TIMES,
     "csv": {
         **_EXACT_TIMES,

@@ -153,7 +153,7 @@ FROM ({sql.JSON_BODIES}) WHERE body IS NOT NULL"""
 
 
 def lake_export_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw lake as ORC, JSON and CSV, and total each export per day as it reads back."""
+    """Export the raw lake as JSON and as CSV, and total each export per day as it reads back."""
     workspace = Workspace(spark, "export")
     lake = Lake.create(dated_sales(spark, data_dir), workspace.path(RAW_LAKE))
     exports = concurrently(spark, [partial(export, lake, workspace.path(name), name) for name in EXPORT_OPTIONS])

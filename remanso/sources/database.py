@@ -50,9 +50,13 @@ class Database:
         process can see that one, so a cluster must have the setting.
         """
         url = spark.conf.get(URL_SETTING, None)
-        if not url and not runs_in_one_process(spark):
+        if url:
+            return cls(spark, url)
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, url or _EMBEDDED_URL)
+        # Otherwise Derby leaves a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+        return cls(spark, _EMBEDDED_URL)
 
     def create_table(self, table: str, schema: StructType) -> None:
         """Create an empty table with the database's types for a schema, unless it exists."""

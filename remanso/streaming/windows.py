@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remanso.functions.measures import MEASURES, as_report, sale_totals
-from remanso.functions.times import HOUR, MINUTE
+from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 from remanso.operators.integration import Register, enrich
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_totals
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake, with_day
@@ -20,6 +20,10 @@ from remanso.streaming.runs import StreamRun
 DEAD_LETTER_DATASET = "dead_letters"
 SESSION_GAP_SECONDS = 30 * MINUTE
 
+# Spark starts every watermark at 1970, which would drop older sales, such as those with a spreadsheet's
+# zero date, even from the first batch. So state is kept on a clock that is 2,000 years ahead.
+_CLOCK_LEAD_SECONDS = 730_485 * DAY
+
 
 def stream_window_totals(
     sales: DataFrame,
@@ -31,8 +35,10 @@ def stream_window_totals(
     keys: Sequence[str] = ("categoria",),
 ) -> Lake:
     """Append the measures of each key and closed window under the day on which the window starts."""
-    watched = sales.withWatermark("data_venda", f"{delay_seconds} seconds")
-    totals = with_day(as_report(window_totals(watched, seconds, slide_seconds, keys)), "window_start")
+    lead = _CLOCK_LEAD_SECONDS - _CLOCK_LEAD_SECONDS % (slide_seconds or seconds)
+    watched = _shifted(sales, lead, "data_venda").withWatermark("data_venda", f"{delay_seconds} seconds")
+    closed = _shifted(window_totals(watched, seconds, slide_seconds, keys), -lead, "window_start", "window_end")
+    totals = with_day(as_report(closed), "window_start")
     # A day has few totals however many sales it has, so one file per day and batch is enough.
     return run.into_lake(totals.repartition("dt"), path)
 
@@ -88,8 +94,9 @@ def stream_sessions(
     delay_seconds: int = ALLOWED_DELAY_SECONDS,
 ) -> Lake:
     """Append each customer's shopping sessions, which end `gap_seconds` after their last sale."""
+    attributable = sales.where(F.isnotnull("cliente_id") & F.isnotnull("data_venda"))
     sessions = (
-        sales.where(F.isnotnull("cliente_id") & F.isnotnull("data_venda"))
+        _shifted(attributable, _CLOCK_LEAD_SECONDS, "data_venda")
         .withWatermark("data_venda", f"{delay_seconds} seconds")
         .groupBy("cliente_id", F.session_window("data_venda", f"{gap_seconds} seconds"))
         .agg(*sale_totals())
@@ -100,4 +107,10 @@ def stream_sessions(
             *MEASURES,
         )
     )
-    return run.into_lake(with_day(as_report(sessions), "session_end"), path)
+    ended = _shifted(sessions, -_CLOCK_LEAD_SECONDS, "session_start", "session_end")
+    return run.into_lake(with_day(as_report(ended), "session_end"), path)
+
+
+def _shifted(rows: DataFrame, seconds: int, *times: str) -> DataFrame:
+    micros = seconds * MICROS_PER_SECOND
+    return rows.withColumns({name: F.timestamp_micros(F.unix_micros(name) + micros) for name in times})

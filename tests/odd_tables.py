@@ -24,6 +24,8 @@ SPELLINGS = ["Livros"] * 6 + ["Eletrônicos", "Eletro\u0302nicos", " casa\u00a0
 SPELLINGS += ["", " ", "😀", "\uffee", None]
 AMOUNTS = [Decimal(text) for text in ("5.00", "5.00", "0.01", "-7.25", "0", "19.99", "99999999999.99")] + [None]
 QUANTITIES = [1, 1, 2, 3, 0, -1, 2**31 - 1, None]
+# Days on the tests' timeline. The last is 1969-12-31.
+DAYS = [-1, 0, 4, 4, 5, 16, 17, 21, 22, -20_158]
 # Seconds around the ends of windows, sessions, hours and days.
 EDGES = [0, 0.000001, 29.999999, 30, 60, 90, 90.000001, 600, 1800, 3600, 3600.000001, 5400.000002, DAY - 0.000001]
 DELAYS = [0, 0, 0, 0.5, 60, 90, 601, -45, 3 * DAY, 13 * DAY]
@@ -69,7 +71,7 @@ def odd_tables(seed=0):
 
 class _Maker(random.Random):
     def time(self):
-        return at(self.choice([-1, 0, 4, 4, 5, 16, 17, 21, 22]) * DAY) + datetime.timedelta(seconds=self.choice(EDGES))
+        return at(self.choice(DAYS) * DAY) + datetime.timedelta(seconds=self.choice(EDGES))
 
     def later(self, time):
         return (time or self.time()) + datetime.timedelta(seconds=self.choice(DELAYS))

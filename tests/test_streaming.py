@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from remanso import schemas
+from remanso.operators.windows import window_totals
 from remanso.plans.maintenance import compact
 from remanso.plans.merging import BUCKETS
 from remanso.sources.streams import parquet_stream
 from remanso.streaming import cancellations, landing, tables, windows
 from remanso.streaming.runs import StreamRun
-from tests.support import DAY, assert_rows, at, data_files, day, event, frame, rows_of
+from tests.support import DAY, assert_rows, at, data_files, day, event, events, frame, rows_of
 
 
 class Feed:
@@ -92,6 +93,12 @@ def test_a_window_file_holds_the_category_the_bounds_and_three_measures(feed, pa
     ]
 
 
+def test_windows_of_any_length_start_where_those_of_the_batch_job_do(spark, feed, path, run):
+    sales = [event(sold=second) for second in (0, 5, 11, 100, -46_000 * DAY)]
+    lake = windows.stream_window_totals(feed.deliver(*sales, event(sold=DAY)), path, run, seconds=26, slide_seconds=11)
+    assert rows_of(lake.read().drop("dt")) == rows_of(window_totals(events(spark, sales), 26, 11))
+
+
 def test_every_message_lands_or_becomes_a_dead_letter_exactly_once(spark, queue, path, run, tmp_path):
     dead_letters = str(tmp_path / "dead")
     unusable = {None: "not_object", '{"evento_id": ': "not_object", '{"quantidade": "dois"}': "bad_field"}
