@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remanso.functions.salting import salt
+from remanso.functions.sizing import fits_broadcast
 from remanso.operators.ordering import Cuts
-from remanso.operators.sizing import fits_broadcast
 from remanso.operators.skew import HotKeys
 from remanso.session import shuffle_width
 
@@ -25,7 +25,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table that has one row per key, or a few. The facts' columns come first.
 
-    A table within the broadcast limit is left to Spark, which then shuffles nothing. With a larger
+    Spark broadcasts a table within the session's size limit and shuffles nothing. With a larger
     one, the facts of hot keys are salted over many tasks and only those keys' table rows are copied.
 
     Hot keys are looked for in `keys_like`, by default the facts themselves. Pass rows that are

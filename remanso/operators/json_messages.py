@@ -9,8 +9,8 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, Ti
 from remanso.functions import json_objects
 from remanso.functions.conversions import parse_iso_time, parse_value
 from remanso.functions.json_objects import member, scalar_text, string_value, with_members
+from remanso.functions.sizing import spread_for_parsing
 from remanso.functions.text import names_where
-from remanso.operators.sizing import spread_for_parsing
 from remanso.schemas import SALE, SALE_COLUMNS
 
 OK = "ok"

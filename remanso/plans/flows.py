@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.functions.sizing import spread_for_parsing
 from remanso.operators.cleaning import SALE_RULES, CleaningRules, accepted, keep_latest, rejected, validate
 from remanso.operators.integration import Register, enrich, stack
-from remanso.operators.sizing import spread_for_parsing
 from remanso.schemas import TEXT, record
 from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remanso.operators.sizing import spread_for_parsing
+from remanso.functions.sizing import spread_for_parsing
 from remanso.plans.crawling import CATALOG_DATABASE
 from remanso.schemas import SALE_COLUMNS
 from remanso.sources.catalog import CatalogTable, create_database

@@ -10,7 +10,7 @@ import datetime
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, period_number
@@ -51,9 +51,11 @@ def stream_quick_cancellations(
 
         nearby = {day + datetime.timedelta(step) for day in days for step in range(-reach, reach + 1)}
         near_sales, near_cancellations = sold.read_partitions(nearby), cancelled.read_partitions(nearby)
+        just_cancelled = near_cancellations.where(is_new)
+        earlier_sales = near_sales.where(~is_new & _sold_shortly_before(just_cancelled, within_seconds))
         pairs = [
             _pairs(near_sales.where(is_new), near_cancellations, within_seconds),
-            _pairs(near_sales.where(~is_new), near_cancellations.where(is_new), within_seconds),
+            _pairs(earlier_sales, just_cancelled, within_seconds),
         ]
         matches.append_once(stack(pairs).select(*matches.schema.names), load)
 
@@ -65,6 +67,13 @@ def stream_quick_cancellations(
     return matches
 
 
+def _sold_shortly_before(cancellations: DataFrame, within_seconds: int) -> Column:
+    """A range of sale times by which the files of most earlier batches can be skipped."""
+    time = F.unix_micros("ajustado_em")
+    bounds = cancellations.select(F.min(time) - within_seconds * MICROS_PER_SECOND, F.max(time)).first()
+    return F.col("data_venda").between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds])
+
+
 def _pairs(sales: DataFrame, cancellations: DataFrame, within_seconds: int) -> DataFrame:
     """A cancellation is compared only with the sales of its own period of `within_seconds` and the one before."""
     own_period = period_number("ajustado_em", within_seconds)

@@ -14,9 +14,8 @@ from remanso.sources.workspace import runs_in_one_process, temporary_tables
 
 log = logging.getLogger(__name__)
 
-# Used unless the session has its own: state is kept off the heap and checkpointed as changes, the
-# sessions of a busy customer are merged in each input partition before they are shuffled, and the
-# files of a batch are not each listed by a task of their own.
+# Used unless the session has its own: state is kept off the heap and checkpointed as changes, and the
+# sessions of a busy customer are merged in each input partition before they are shuffled.
 _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +23,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 # A batch without input must follow one that moved the watermark, to emit what that has closed.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
@@ -77,8 +75,10 @@ class StreamRun:
 
 
 def _settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_DEFAULT_SETTINGS)
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Without a limit, every file of a batch is listed by a task of its own.
+    defaults = _DEFAULT_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if runs_in_one_process(spark):
         # Every shuffle partition is a state store, and one machine has no use for Spark's usual 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = cores
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None} | _REQUIRED_SETTINGS
