@@ -124,7 +124,8 @@ class Database:
         every_nth = f"SELECT {column} FROM ({numbered}) numbered WHERE place > 1 AND MOD(place - 1, {step}) = 0"
         cuts = sorted({int(row[0]) for row in self.query(every_nth).collect()})
         conditions = [f"({where}) AND ({part})" for part in _ranges(column, cuts)]
-        return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
+        sliced = self.spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
+        return sliced.coalesce(self.connections)
 
     @contextmanager
     def _staged(self, rows: DataFrame, beside: str) -> Iterator[str]:

@@ -46,6 +46,11 @@ def test_slices_are_even_despite_an_outlier(spark, database, table):
     assert list(rows_of(database.read(table, "id", slices=4), F.spark_partition_id()).values()) == [100] * 4
 
 
+def test_more_slices_than_connections_take_turns(spark, database, table):
+    database.append(frame(spark, ENTRY, [{"id": key} for key in range(100)]), table)
+    assert len(rows_of(database.read(table, "id", slices=50), F.spark_partition_id())) == database.connections
+
+
 def test_a_load_that_fails_leaves_the_table_as_it_was(spark, database, table):
     database.replace(frame(spark, ENTRY, [{"id": 1}]), table)
     with pytest.raises(Py4JJavaError):
