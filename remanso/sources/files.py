@@ -73,11 +73,15 @@ class FileStore:
 
     def write_json(self, path: str, value: Any) -> None:
         """Write a new note. It appears whole or not at all."""
+        self.write_bytes(path, json.dumps(value).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small new file. It appears whole or not at all."""
         folder, name = path.rsplit("/", 1)
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         stream = self.system.create(self.to_path(draft), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
