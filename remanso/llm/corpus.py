@@ -11,6 +11,7 @@ from remanso.functions.sizing import spread_for_parsing
 from remanso.session import session_settings
 from remanso.sources.workspace import materialize, temporary_tables
 
+DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
 # Once rows are written, nothing needs the shuffle files that led to them.
 WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -34,8 +35,9 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Names and orders documents even where ids are null or repeated: the id, then a hash of the text."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("document")
+    """Names and orders documents even where ids are null or repeated: by id, nulls last, then by a hash of the text."""
+    unnumbered, text_hash = F.isnull("doc_id").alias("unnumbered"), F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(unnumbered, doc_id(), text_hash).alias("document")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -59,3 +61,8 @@ def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             return caller.run(stored, step(*arguments, **named))
 
     return run
+
+
+def drawn(share: Column | float) -> Column:
+    """Whether a document is in a repeatable random sample that takes this share of the rows."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), document_key()), 11) / 2.0**53 < share

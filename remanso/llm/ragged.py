@@ -55,6 +55,12 @@ class Ragged:
     def of_lists(cls, array: pa.Array) -> "Ragged":
         return cls.of_lengths(array.flatten().to_numpy(), array.value_lengths().to_numpy())
 
+    @classmethod
+    def of_hashes(cls, array: pa.Array) -> "Ragged":
+        """Lists of 64-bit hashes, which Spark can hold only as signed numbers."""
+        signed = cls.of_lists(array)
+        return cls(signed.values.view(np.uint64), signed.offsets)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -98,6 +104,9 @@ class Ragged:
     def to_lists(self) -> pa.Array:
         return pa.LargeListArray.from_arrays(self.offsets, self.values)
 
+    def to_signed_lists(self) -> pa.Array:
+        return pa.LargeListArray.from_arrays(self.offsets, self.values.view(np.int64))
+
     def to_binaries(self) -> pa.Array:
         """Each row as the bytes that it has in memory."""
         buffers = [self.offsets * self.values.itemsize, np.ascontiguousarray(self.values)]

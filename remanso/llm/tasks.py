@@ -52,10 +52,12 @@ def chunk_bounds(column: pa.Array, size: int = CHUNK_SIZE) -> Iterator[tuple[int
 
 
 def _as_arrow(values: Values | Sequence[Values], kind: pa.DataType) -> pa.Array:
+    if isinstance(values, pa.Array):
+        return values.cast(kind)
     if pa.types.is_struct(kind):
         fields = [_as_arrow(part, field.type) for part, field in zip(values, kind, strict=True)]
         return pa.StructArray.from_arrays(fields, fields=list(kind))
-    return (values if isinstance(values, pa.Array) else pa.array(values, kind)).cast(kind)
+    return pa.array(values, kind)
 
 
 def chunked_udf(function: Callable[..., Values | Sequence[Values]], result: str) -> Callable[..., Column]:

@@ -1,5 +1,7 @@
 """Words and word n-grams as 64-bit hashes, computed for many texts at once."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -89,3 +91,31 @@ def ngrams(words: Ragged, size: int) -> Ragged:
     starts = words.offsets[:-1] + np.arange(len(words)) * (size - 1)
     padded[spans(starts, words.lengths)] = words.values
     return Ragged.of_lengths(sliding_hashes(padded, size)[spans(starts, counts)], counts)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Sorted hashes, with a table over their leading bits that turns most other hashes away at once."""
+
+    hashes: np.ndarray
+    leads: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray | list[int]) -> "Vocabulary":
+        hashes = np.unique(np.asarray(hashes, np.uint64))
+        vocabulary = cls(hashes, np.zeros(16 << len(hashes).bit_length(), bool))
+        vocabulary.leads[vocabulary._lead(hashes)] = True
+        return vocabulary
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the hashes that the vocabulary has, and their numbers in it."""
+        positions = np.flatnonzero(self.leads.take(self._lead(hashes)))
+        numbers = np.searchsorted(self.hashes[:-1], hashes[positions])
+        known = self.hashes[numbers] == hashes[positions]
+        return positions[known], numbers[known]
+
+    def _lead(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> (65 - len(self.leads).bit_length())).view(np.int64)
