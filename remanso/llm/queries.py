@@ -6,17 +6,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.llm.decontamination import contamination_report, continuation_items
 from remanso.llm.encoding import tokenizer_file
+from remanso.llm.jaccard_join import jaccard_components
+from remanso.llm.language import identify_languages, train_language_model
+from remanso.llm.line_dedup import line_dedup_report
 from remanso.llm.packing import pack_mixture
 from remanso.llm.ragged import Ragged
 from remanso.llm.tasks import map_chunks
 from remanso.llm.token_counts import count_tokens
 from remanso.llm.token_files import read_token_files, write_token_files
+from remanso.llm.toxicity import score_toxicity, train_toxicity_model
 from remanso.sources.workspace import Workspace
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -28,6 +34,39 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that contain a benchmark item, with the items and how much of question and answer they hold."""
+    items = continuation_items(read_table(spark, data_dir, "benchmark"))
+    return contamination_report(read_table(spark, data_dir), items)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. Labels outside the held-out quarter give the positives and the class prior."""
+    docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels").where(~held_out())
+    confirmed, judged = labels.select(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    toxic = docs.join(labels.where(F.col("toxic") == 1).select("doc_id"), "doc_id", "semi")
+    model = train_toxicity_model(toxic, docs.where(~held_out()), prior=(confirmed + 0.1) / (judged + 1))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", predicted)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a network trained outside the held-out quarter."""
+    docs = read_table(spark, data_dir)
+    found = identify_languages(docs, train_language_model(docs.where(~held_out())))
+    return found.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 80% between sets of five-word shingles."""
+    return jaccard_components(read_table(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within one edit of an earlier line of the corpus."""
+    return line_dedup_report(read_table(spark, data_dir))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, counted through a new cache, and whether it exceeds 512 tokens."""
     cache = Workspace(spark, "token-counts").path("cache")
@@ -54,7 +93,7 @@ def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_checksums(pack_mixture(read_table(spark, data_dir), tokenizer_file(BYTE_TOKENIZER)))
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+def piece_checksums(pieces: DataFrame, *more: str) -> DataFrame:
+    """The places of packed pieces and the CRC-32 of their ids, followed by the named columns."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", *more)
