@@ -5,16 +5,19 @@ stands. For those, texts are cut at places where the tokenizer is certain to spl
 asks the library only for the words that it has not seen lately. The ids are exactly the library's.
 """
 
+import codecs
 import hashlib
 import json
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from importlib.metadata import version
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -26,19 +29,22 @@ END_ID = 1
 # Steps of a tokenizer file that treat a text the same whether or not it was cut between words.
 _LOWERCASE = {"type": "Lowercase"}
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_WORDWISE_NORMALIZERS = ({"type": "NFC"}, _LOWERCASE, _COLLAPSE_SPACE)
-_WORDWISE_SPLITTERS = (
-    [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
-    [
-        {
-            "type": "Split",
-            "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-            "behavior": "Removed",
-            "invert": True,
-        },
-        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-    ],
-)
+_WORDWISE_NORMALIZERS = ({"type": "NFC"}, _COLLAPSE_SPACE)
+_SPLIT_KEEPING_SPACES = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+_SPLIT_DROPPING_SPACES = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# These steps never split a word of Latin-1 letters, and at most lower its case and drop its space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Byte-level models see each byte as its Latin-1 character, and the invisible ones as characters from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,6 +66,7 @@ class TokenEncoder:
     wordwise: bool = False
     ignores_case: bool = False
     ignores_spacing: bool = False
+    drops_spaces: bool = False
     special_strings: tuple[str, ...] = ()
 
     @classmethod
@@ -71,19 +78,21 @@ class TokenEncoder:
             return cls(content, "sentencepiece")
         settings = json.loads(content)
         normalizers, added = _steps(settings["normalizer"], "normalizers"), settings["added_tokens"]
+        splitter, lowercases = _steps(settings["pre_tokenizer"], "pretokenizers"), normalizers[-1:] == [_LOWERCASE]
         wordwise = (
-            all(step in _WORDWISE_NORMALIZERS for step in normalizers)
-            and _steps(settings["pre_tokenizer"], "pretokenizers") in _WORDWISE_SPLITTERS
+            all(step in _WORDWISE_NORMALIZERS for step in normalizers[: -1 if lowercases else None])
+            and splitter in (_SPLIT_KEEPING_SPACES, _SPLIT_DROPPING_SPACES)
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-            and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+            and not any(token["content"].isalpha() or re.search(r"[\s.,]", token["content"]) for token in added)
             and not settings["model"].get("dropout")
         )
         return cls(
             content,
             "tokenizers",
             wordwise,
-            ignores_case=wordwise and normalizers[-1:] == [_LOWERCASE],
+            ignores_case=wordwise and lowercases,
             ignores_spacing=wordwise and _COLLAPSE_SPACE in normalizers,
+            drops_spaces=splitter == _SPLIT_DROPPING_SPACES,
             special_strings=tuple(token["content"] for token in added),
         )
 
@@ -102,6 +111,25 @@ class TokenEncoder:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of texts that were cut between words. Plain words go straight to the model, at a third the cost."""
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = words.filter(~is_plain).to_pylist()
+        found = self._tokenizer.encode(others, is_pretokenized=True, add_special_tokens=False)
+        other_ids = Ragged.of_rows(np.array(found.ids, np.int32), np.array(found.word_ids, np.int64), len(others))
+        return Ragged.interleave(is_plain, self._encode_plain(words.filter(is_plain)), other_ids)
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        words = pc.utf8_lower(words) if self.ignores_case else words
+        data = Ragged.of_bytes(pc.ascii_ltrim(words, " ") if self.drops_spaces else words)
+        spelled, _ = codecs.charmap_decode(np.insert(data.values, data.offsets[1:], ord("|")), None, _BYTE_ALPHABET)
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split("|")[:-1]):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(offsets))
+
     def _encode_whole(self, text: str) -> list[int]:
         if self.library == "sentencepiece":
             return self._tokenizer.encode(text)
@@ -118,7 +146,7 @@ class TokenEncoder:
 
     @cached_property
     def _word_cache(self) -> "WordCache":
-        return WordCache(self._tokenizer)
+        return WordCache(self.encode_words)
 
 
 def _word_offsets(texts: Ragged) -> np.ndarray:
@@ -135,7 +163,7 @@ def _word_offsets(texts: Ragged) -> np.ndarray:
 
 
 class WordCache:
-    """The ids of words seen lately, in a table of fixed size (about 160 MB once it is full).
+    """The ids of words seen lately, in a table of fixed size (about 100 MB once it is full).
 
     Each word has one slot, which holds the word itself, so a hit is never a mere equality of hashes.
     """
@@ -143,8 +171,8 @@ class WordCache:
     _KEY_BLOCKS = 3
     _LONGEST_WORD = 8 * _KEY_BLOCKS - 1
 
-    def __init__(self, tokenizer: Tokenizer, slots: int = 3_500_000):
-        self._tokenizer = tokenizer
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged], slots: int = 2_000_000):
+        self._encode_words = encode_words
         self._keys = np.zeros((slots, self._KEY_BLOCKS), np.uint64)
         self._places = np.zeros((slots, 2), np.int32)
         self._pool = np.zeros(4 * slots, np.int32)
@@ -163,13 +191,11 @@ class WordCache:
         is_known = fits & (self._keys.take(slots, axis=0) == keys).all(axis=1)
         known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         starts, counts = self._places.take(slots[known], axis=0).T
-        fresh = self._ask_library(distinct_words.take(unknown))
-        both = Ragged.of_lengths(
-            np.concatenate([self._pool[spans(starts, counts)], fresh.values]), np.concatenate([counts, fresh.lengths])
-        )
+        remembered = Ragged.of_lengths(self._pool[spans(starts, counts)], counts)
+        fresh = self._encode_words(distinct_words.take(unknown))
         storable = np.flatnonzero(fits[unknown])
         self._remember(keys[unknown[storable]], slots[unknown[storable]], fresh.take(storable))
-        return both.take(np.argsort(np.concatenate([known, unknown]), kind="stable"))
+        return Ragged.interleave(is_known, remembered, fresh)
 
     def _locate(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each word's key, which is its bytes with its length in the last one, and its slot."""
@@ -182,11 +208,6 @@ class WordCache:
             hashes = mix(hashes + block)
         return keys, (hashes % len(self._keys)).astype(np.int64)
 
-    def _ask_library(self, words: pa.Array) -> Ragged:
-        strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        found = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        return Ragged.of_rows(np.array(found.ids, np.int32), np.array(found.word_ids, np.int64), len(words))
-
     def _remember(self, keys: np.ndarray, slots: np.ndarray, ids: Ragged) -> None:
         end = self._used + len(ids.values)
         if end > len(self._pool):

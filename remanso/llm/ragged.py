@@ -61,6 +61,12 @@ class Ragged:
         signed = cls.of_lists(array)
         return cls(signed.values.view(np.uint64), signed.offsets)
 
+    @classmethod
+    def interleave(cls, is_first: np.ndarray, first: "Ragged", second: "Ragged") -> "Ragged":
+        """The rows of `first` where `is_first` holds, and those of `second` in between."""
+        both = cls.of_lengths(np.append(first.values, second.values), np.append(first.lengths, second.lengths))
+        return both.take(np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 from remanso.llm.encoding import TokenEncoder, WordCache, tokenizer_file
 from remanso.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from remanso.llm.ragged import Ragged
-from tests.llm.support import library_ids, library_tokenizer, prose
+from tests.llm.support import library_ids, prose
 
 FRAGMENTS = [
-    *" \n\t\r.,'!|<aZs1éΣİß日🙂\x00\x1c\x85\xa0̣́ ᠎  　﻿",
+    *" \n\t\r.,'!|<aZs1éÉíà×ΣİßÞ日🙂\x00\x1c\x85\xa0\u0301\u0323\u1680\u180e\u2003\u2028\u3000\ufeff",
     *["  ", "'s", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "word", "a" * 22, "b" * 30],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30), max_size=6)
@@ -38,7 +38,7 @@ def test_encoding_by_words_gives_the_ids_of_the_library(name, texts):
 
 
 def test_a_cache_that_overflows_still_gives_the_same_ids():
-    tiny = WordCache(library_tokenizer(BYTE_TOKENIZER), slots=50)
+    tiny = WordCache(encoder(BYTE_TOKENIZER).encode_words, slots=50)
     for seed in range(60):
         text = prose(seed, 5 + 3 * seed, vocabulary=90)
         assert tiny.encode(Ragged.of_bytes(pa.array([text]))).values.tolist() == library_ids(BYTE_TOKENIZER, text)
