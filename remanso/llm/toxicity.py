@@ -44,19 +44,16 @@ def train_toxicity_model(
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     distinct_words = chunked_udf(lambda chunk: plain_words(chunk).distinct().to_signed_lists(), "array<long>")
-    positives, others = (
-        texts(docs.where(drawn(sample_size / max(docs.count(), 1)))).withColumn("is_toxic", F.lit(docs is toxic))
-        for docs in (toxic, unlabelled.alias("unlabelled"))
-    )
+    sample = _sample(toxic, sample_size, is_toxic=True).union(_sample(unlabelled, sample_size, is_toxic=False))
     with temporary_tables():
-        examples = stored(positives.union(others).select("is_toxic", distinct_words("text").alias("words")))
+        examples = stored(sample.select("is_toxic", distinct_words("text").alias("words")))
         sizes = dict(examples.groupBy("is_toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(Vocabulary.of([]), np.zeros(0), float(np.log(prior / (1 - prior))))
         vocabulary = _telling_words(examples, sizes[True], sizes[False], prior, max_words)
         features = chunked_udf(lambda words: _features(Ragged.of_hashes(words), vocabulary).to_lists(), "array<int>")
-        sample = examples.select("is_toxic", features("words").alias("features")).limit(4 * sample_size).toArrow()
-    rows, is_toxic = Ragged.of_lists(sample["features"].combine_chunks()), sample["is_toxic"].to_numpy()
+        table = examples.select("is_toxic", features("words").alias("features")).limit(4 * sample_size).toArrow()
+    rows, is_toxic = Ragged.of_lists(table["features"].combine_chunks()), table["is_toxic"].to_numpy()
     weights, bias = fit_non_negative_pu(
         rows.take(np.flatnonzero(is_toxic)), rows.take(np.flatnonzero(~is_toxic)), len(vocabulary), prior
     )
@@ -69,24 +66,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_non_negative_pu(
-    positives: Ragged, unlabelled: Ragged, size: int, prior: float, steps: int = 500, penalty: float = 0.5
+    positives: Ragged, unlabelled: Ragged, size: int, prior: float, steps: int = 500, penalty: float = 0.05
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias for rows of feature numbers, under the logistic loss.
+    """Weights and bias for rows of feature numbers, under the squared error of the score, which is bounded.
 
     The risk on negatives is estimated as that on the unlabelled rows less `prior` times that on the
     positives. A true risk cannot be below zero, so when the estimate is, the model has begun to memorise
-    the positives, and the step goes back up that estimate instead of down the whole risk. Each weight costs
-    as much as `penalty` positive examples gain from it.
+    the positives, and the step goes back up that estimate instead of down the whole risk. A unit of weight
+    costs as much as missing `penalty` of one positive example, which keeps chance words at zero.
     """
     weights, bias = np.zeros(size), np.array(np.log(prior / (1 - prior)))
     optimizer = Adam([weights, bias])
     for step in range(steps):
-        on_positives, on_unlabelled = _margins(positives, weights, bias), _margins(unlabelled, weights, bias)
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positives).mean()
-        of_unlabelled = _sigmoid(on_unlabelled) / len(unlabelled)
-        of_positives = np.full(len(positives), -prior / len(positives))
+        on_positives, on_unlabelled = (_sigmoid(_margins(rows, weights, bias)) for rows in (positives, unlabelled))
+        negative_risk = (on_unlabelled**2).mean() - prior * (on_positives**2).mean()
+        of_unlabelled = 2 * on_unlabelled**2 * (1 - on_unlabelled) / len(unlabelled)
+        of_positives = -2 * prior * on_positives * (1 - on_positives) / len(positives)
         if negative_risk < 0:
-            of_positives, of_unlabelled = -of_positives * _sigmoid(on_positives), -of_unlabelled
+            of_positives, of_unlabelled = -of_positives * on_positives, -of_unlabelled
         of_weights = penalty * prior / len(positives) + sum(
             np.bincount(rows.values, slopes[rows.rows], size)
             for rows, slopes in ((positives, of_positives), (unlabelled, of_unlabelled))
@@ -96,6 +93,10 @@ def fit_non_negative_pu(
     return weights, float(bias)
 
 
+def _sample(docs: DataFrame, size: int, is_toxic: bool) -> DataFrame:
+    return texts(docs.where(drawn(size / max(docs.count(), 1)))).withColumn("is_toxic", F.lit(is_toxic))
+
+
 def _telling_words(examples: DataFrame, positives: int, unlabelled: int, prior: float, count: int) -> Vocabulary:
     """Words that toxic texts hold more often than chance explains, by a likelihood-ratio test."""
     in_toxic, in_others = F.col("in_toxic"), F.col("in_others")
@@ -119,7 +120,7 @@ def _telling_words(examples: DataFrame, positives: int, unlabelled: int, prior:
 
 def _least_evidence(positives: int) -> float:
     """More examples bring more words to test, and so more that pass a fixed bar by chance."""
-    return 2 * float(np.log(positives))
+    return 1.5 * float(np.log(positives))
 
 
 def _features(words: Ragged, vocabulary: Vocabulary) -> Ragged:
