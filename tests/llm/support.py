@@ -1,11 +1,15 @@
 """Small made-up corpora."""
 
 import random
+import re
+from contextlib import contextmanager
 from functools import cache
 
+import pytest
 from tokenizers import Tokenizer
 
 from remanso.llm.encoding import tokenizer_file
+from remanso.sources.workspace import materialize
 from tests.support import frame
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -56,3 +60,21 @@ def library_tokenizer(name):
 
 def library_ids(name, text):
     return library_tokenizer(name).encode(text or "", add_special_tokens=False).ids
+
+
+def runs_python(result):
+    """Whether the plan of a DataFrame has a step that leaves the JVM."""
+    return bool(re.search("Python|Pandas|Arrow|RDD", result._jdf.queryExecution().optimizedPlan().toString()))
+
+
+@contextmanager
+def only_built_in_functions():
+    """Fail if a table that is stored within the block is computed with Python."""
+
+    def checked(rows):
+        assert not runs_python(rows)
+        return materialize(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("remanso.llm.corpus.materialize", checked)
+        yield

@@ -31,7 +31,7 @@ def test_only_distinct_misses_are_appended(spark, path):
 
 
 def test_texts_share_an_entry_only_where_the_tokenizer_cannot_tell_them_apart(spark, path):
-    texts = ["Hello  World", "hello\nworld", "x <|endoftext|>", "x <|ENDOFTEXT|>", "J̌", "ǰ"]
+    texts = ["Hello  World", "hello\nworld", "x <|endoftext|>", "x <|ENDOFTEXT|>", "J\u030c", "j\u030c"]
     for name, entries in ((WORD_TOKENIZER, 5), (BYTE_TOKENIZER, 5 + 6)):
         assert_rows(count_tokens(corpus(spark, texts), tokenizer_file(name), path), expected(name, enumerate(texts)))
         assert spark.read.parquet(path).count() == entries
