@@ -14,11 +14,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remanso.llm.components import components
 from remanso.llm.corpus import document_key, keyed_rows, stored, stores_result, texts, whole_text
 from remanso.llm.shingles import shared_shingles, shingle_sets
 from remanso.llm.signature_forest import similar_components
 from remanso.llm.tasks import chunked_udf
-from remanso.operators.graphs import connected_components
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import first_per_group
 
@@ -119,7 +119,7 @@ def _in_blocks(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id", "label")
         .agg(F.max("shareable").alias("shareable"))
     )
-    blocks = connected_components(prefixes.select("set_id", "label")).toDF("set_id", "block")
+    blocks = components(prefixes.select("set_id", "label")).toDF("set_id", "block")
     shareable = prefixes.groupBy("set_id").agg(F.max("shareable").alias("shareable"))
     return sets.select("set_id", "size", "shingles").join(shareable, "set_id").join(blocks, "set_id")
 

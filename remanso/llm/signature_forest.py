@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remanso.llm.components import components
 from remanso.llm.corpus import stored
 from remanso.llm.ragged import Ragged
 from remanso.llm.signature_tree import FAN_OUT, joining_links, reaches
 from remanso.llm.tasks import chunked_udf, map_chunks
-from remanso.operators.graphs import connected_components
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import balanced_slices, with_preceding
 
@@ -36,13 +36,12 @@ def similar_components(sets: DataFrame, percent: int) -> DataFrame:
     tiles = _tiles(sets.withColumn("component", F.col("set_id")), _resemblance_order())
     partners = F.array_distinct(F.array("tile", F.floor(F.greatest(F.col("tile") - 1, F.lit(0)) / FAN_OUT)))
     first_pairs = tiles.select("block", F.explode(partners).alias("one"), F.col("tile").alias("other"))
-    known = connected_components(_join_tiles(first_pairs, tiles, percent))
+    known = components(_join_tiles(first_pairs, tiles, percent))
     large_blocks = stored(tiles.where(F.col("tile") > 1).select("block").distinct())
     if large_blocks.isEmpty():
         return known
     tiles = _tiles_by_component(lookup(sets, large_blocks, "block", "semi"), known)
-    further = stored(_join_tiles(_walk(tiles, percent), tiles, percent))
-    return known if further.isEmpty() else connected_components(known.union(further))
+    return components(known.union(_join_tiles(_walk(tiles, percent), tiles, percent)))
 
 
 def _resemblance_order() -> Column:
@@ -83,16 +82,18 @@ def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _join_tiles(pairs: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
-    def side(tile: pa.ListScalar) -> tuple[Ragged, np.ndarray]:
+    def side(tile: pa.ListScalar) -> tuple[Ragged, np.ndarray] | None:
+        if not tile.is_valid:
+            return None
         return Ragged.of_hashes(tile.values.field("shingles")), tile.values.field("component").to_numpy()
 
     def join(chunk: pa.RecordBatch):
-        tile_pairs = zip(chunk["left"], chunk["right"])
-        links = [joining_links(side(one), side(other) if other.is_valid else None, percent) for one, other in tile_pairs]
+        links = [joining_links(side(one), side(other), percent) for one, other in zip(chunk["left"], chunk["right"])]
         return list(np.concatenate(links).T)
 
-    sides = _with_both(pairs, tiles).select("left", F.when(F.col("one") != F.col("other"), F.col("right")).alias("right"))
-    return map_chunks(sides.where(F.isnotnull("right") | (F.size("left") > 1)), join, "one long, other long", "left")
+    right = F.when(F.col("one") != F.col("other"), F.col("right")).alias("right")
+    sides = _with_both(pairs, tiles).select("left", right).where(F.isnotnull("right") | (F.size("left") > 1))
+    return map_chunks(sides, join, "one long, other long", sized_by="left")
 
 
 def _walk(tiles: DataFrame, percent: int) -> DataFrame:
@@ -104,9 +105,10 @@ def _walk(tiles: DataFrame, percent: int) -> DataFrame:
     pairs = tiles.where(F.col("tile") == 0).select("block", F.col("tile").alias("one"), F.col("tile").alias("other"))
     for nodes in reversed(levels):
         for side in ("one", "other"):
-            pairs = pairs.withColumn(side, F.explode(F.sequence(F.col(side) * FAN_OUT, (F.col(side) + 1) * FAN_OUT - 1)))
-        children = _with_both(pairs.where(F.col("one") <= F.col("other")), nodes.select("block", "node", F.struct("*")))
-        pairs = stored(children.where(_may_link(F.col("left"), F.col("right"), percent)).select("block", "one", "other"))
+            first_child = F.col(side) * FAN_OUT
+            pairs = pairs.withColumn(side, F.explode(F.sequence(first_child, first_child + FAN_OUT - 1)))
+        below = _with_both(pairs.where(F.col("one") <= F.col("other")), nodes.select("block", "node", F.struct("*")))
+        pairs = stored(below.where(_may_link(F.col("left"), F.col("right"), percent)).select("block", "one", "other"))
     return pairs
 
 

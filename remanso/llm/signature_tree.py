@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from remanso.llm.components import stars
 from remanso.llm.ragged import Ragged
 from remanso.llm.words import Vocabulary
 
@@ -101,17 +102,4 @@ def joining_links(
         bits = Vocabulary.of(right[0].values[Vocabulary.of(left[0].values).find(right[0].values)[0]])
         one, other = Level.leaves(*left, bits), Level.leaves(*right, bits)
     own, others = similar_pairs(one, other, percent).T
-    return _stars(np.stack([one.component[own], other.component[others]]))
-
-
-def _stars(links: np.ndarray) -> np.ndarray:
-    """Replace links, given as two rows of ends, by one from each node to the least that it is connected to."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return np.column_stack([nodes, nodes[roots]])[nodes != nodes[roots]]
+    return stars(np.stack([one.component[own], other.component[others]]))

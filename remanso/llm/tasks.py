@@ -107,3 +107,14 @@ def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Sequenc
         return pa.Table.from_batches([_as_batch(function(group), schema)])
 
     return rows.groupBy(key).applyInArrow(apply, columns)
+
+
+def map_partitions(rows: DataFrame, function: Callable[[pa.Table], Sequence[Values]], columns: str) -> DataFrame:
+    """Like `map_chunks`, for all rows of each partition that has any. The caller keeps the partitions small."""
+    schema = _arrow_schema(rows, columns)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            yield _as_batch(function(pa.Table.from_batches(gathered)), schema)
+
+    return rows.mapInArrow(apply, columns)

@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from remanso.llm import signature_forest
+from remanso.llm import components, signature_forest
 from remanso.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from remanso.llm.queries import near_duplicate_groups, read_table
 from remanso.llm.ragged import Ragged
@@ -15,7 +15,7 @@ from remanso.llm.shingles import shingle_sets
 from remanso.llm.signature_tree import Level, similar_pairs
 from remanso.llm.words import Vocabulary, mix
 from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def shingles(text, size=5):
@@ -107,6 +107,16 @@ def test_a_large_group_of_near_copies_takes_work_in_proportion_to_its_size(spark
     assert sum(joined) < 2 * 800 / 8
 
 
+@pytest.mark.parametrize("links_per_task", [7, 1000])
+def test_chains_are_followed_within_and_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    nodes = random.Random(0).sample(range(-50, 50), 100)
+    chains = [nodes[:70], nodes[70:98], nodes[98:]]
+    links = frame(spark, "one long, other long", [link for chain in chains for link in pairwise(chain)])
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert_rows(components.components(links), expected)
+
+
 def test_the_threshold_itself_links(spark):
     words = prose(1, 14).split()
     texts = [" ".join(words), " ".join(words[:12]).upper(), " ".join(words[3:]), "a b", "A\tb", "a b c"]
