@@ -4,6 +4,8 @@ Passages and templates are sparse TF-IDF vectors, kept as one row per word, and
 a join on the word. Everything here is a built-in Spark function.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def _inherited(stated: DataFrame) -> DataFrame:
         .agg(F.min_by(finding, F.struct(-F.zeroifnull("cosine"), "license", "path")).alias("finding"))
     )
     ancestors = F.transform(F.sequence(F.lit(0), F.size(directory)), lambda depth: F.slice(directory, 1, depth))
-    lineage = stated.where(directory.isNotNull()).select(directory).distinct().withColumn("ancestor", F.explode(ancestors))
+    lineage = stated.select(directory).dropna().distinct().withColumn("ancestor", F.explode(ancestors))
     return (
         lookup(lineage, stored(declared), "ancestor", "inner")
         .groupBy(directory)
@@ -83,10 +85,10 @@ def _notices(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataF
     frequencies = stored(wording.groupBy("word").agg(F.count("*").alias("templates")))
     vectors = stored(_unit_vectors(wording, frequencies, template_count, "template"))
 
-    passages = stored(_passages(files, _essential_words(vectors, min_cosine)))
+    passages = stored(_passages(files, _cosine_bound(frequencies, template_count) >= min_cosine))
     # A notice that millions of files repeat is scored once.
     counts = _word_counts(passages.select("passage", "words").dropDuplicates(["passage"]))
-    theirs = vectors.select("word", "license", "template", F.col("weight").alias("other"), F.col("norm").alias("length"))
+    theirs = vectors.selectExpr("word", "license", "template", "weight AS other", "norm AS length")
     cosine = F.col("cosine")
     matches = (
         lookup(_unit_vectors(counts, frequencies, template_count, "passage"), theirs, "word", "inner")
@@ -112,29 +114,41 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return words.groupBy(*words.columns).count()
 
 
-def _unit_vectors(counts: DataFrame, frequencies: DataFrame, template_count: int, key: str) -> DataFrame:
-    """Add each word's `weight` in a vector of length 1, and the `norm` that the vector had.
+def _rarity(template_count: int) -> Column:
+    """A word weighs more the fewer `templates` have it, and most if none has."""
+    return 1 + F.log((1 + template_count) / (1 + F.zeroifnull("templates")))
 
-    A word weighs more the fewer templates have it, and most if none has.
-    """
-    rarity = 1 + F.log((1 + template_count) / (1 + F.zeroifnull("templates")))
+
+def _unit_vectors(counts: DataFrame, frequencies: DataFrame, template_count: int, key: str) -> DataFrame:
+    """Add each word's `weight` in a vector of length 1, and the `norm` that the vector had."""
     return (
         lookup(counts, frequencies, "word")
-        .withColumn("weight", (1 + F.log("count")) * rarity)
+        .withColumn("weight", (1 + F.log("count")) * _rarity(template_count))
         .withColumn("norm", F.round(F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key))), 12))
         .withColumn("weight", F.col("weight") / F.col("norm"))
     )
 
 
-def _essential_words(vectors: DataFrame, min_cosine: float) -> list[str]:
-    """The rarest words of each template, without any of which a passage cannot reach the cosine."""
-    commonest_first = Window.partitionBy("template").orderBy(F.desc("templates"), F.length("word"), "word")
-    reach = F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first))
-    essential = vectors.withColumn("reach", reach).where(F.col("reach") >= min_cosine - 1e-6)
-    return [row.word for row in essential.select("word").distinct().collect()]
+def _cosine_bound(frequencies: DataFrame, template_count: int) -> Column:
+    """No template's cosine with the `words` exceeds this, since words that no template has only lengthen a vector.
+
+    It needs no join, so it clears ordinary text before anything is stored. It holds the templates' vocabulary.
+    """
+    tiers = frequencies.groupBy(F.ceil(_rarity(template_count)).alias("rarity")).agg(F.collect_list("word")).collect()
+
+    def is_known(word: Column) -> Column:
+        return word.isin([known for _, words in tiers for known in words])
+
+    def add_square(total: Column, word: Column) -> Column:
+        return total + F.coalesce(*(F.when(word.isin(words), rarity**2) for rarity, words in sorted(tiers)), F.lit(0))
+
+    # The square of 1 + ln(count) is at most 4/e times the count.
+    known = 4 / math.e * F.aggregate(F.filter("words", is_known), F.lit(0.0), add_square)
+    unknown = F.size(F.array_distinct(F.filter("words", lambda word: ~is_known(word))))
+    return F.pow(1 + F.try_divide(unknown * (1 + math.log(1 + template_count)) ** 2, known), -0.5)
 
 
-def _passages(files: DataFrame, essential_words: list[str]) -> DataFrame:
+def _passages(files: DataFrame, could_match: Column) -> DataFrame:
     """The `words` of each `file`'s passages that could match a template, with a hash of them as `passage`."""
     text = F.col("text")
     larger_parts = F.when(F.col("file.is_license"), F.array_append(F.split(text, r"\n[ \t\r]*+\n"), text))
@@ -146,6 +160,6 @@ def _passages(files: DataFrame, essential_words: list[str]) -> DataFrame:
     passages = texts(files, "path").select(_file_key(), text).select("file", F.explode(parts).alias("part"))
     return (
         computed_once(passages.select("file", _words("part")))
-        .where(F.exists("words", lambda word: word.isin(essential_words)))
+        .where(could_match)
         .withColumn("passage", F.xxhash64("words"))
     )
