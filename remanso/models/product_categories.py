@@ -1,17 +1,10 @@
 """Suggesting a product's category from its name and description."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model has a weight per category and known word and goes to every task, so its size is bounded.
-_MOST_WEIGHTS = 2**24
-_MOST_WORDS = 2**17
-_FEWEST_WORDS = 2**8
-# Every product has this word, so that one without any text still has a feature.
-_COMMON_WORD = ""
+from remanso.operators.joins import lookup
+from remanso.sources.workspace import materialize
 
 
 def suggest_categories(products: DataFrame, examples: DataFrame) -> DataFrame:
@@ -19,30 +12,40 @@ def suggest_categories(products: DataFrame, examples: DataFrame) -> DataFrame:
 
     The model looks at which words occur anywhere in the name or description, whatever their case.
     It is a complement naive Bayes model, which does not favour the large categories and tolerates a
-    share of wrong labels (Rennie, Shih, Teevan and Karger, 2003). A product without any known word
-    gets the commonest category.
+    share of wrong labels (Rennie, Shih, Teevan and Karger, 2003). Its weights are a table with a row
+    for each word and category that occur together, so neither has a limit. A product gets one of the
+    categories that it shares a word with or, if there is none, the commonest.
     """
-    examples = examples.dropna(subset="categoria")
-    category_count = examples.select("categoria").distinct().count()
-    if not category_count:
+    examples = examples.dropna(subset="categoria").select(F.col("categoria").alias("label"), _words().alias("words"))
+    commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    if commonest is None:
         return products.withColumn("predicted", F.lit(None).cast("string"))
-    known_words = min(_MOST_WORDS, _MOST_WEIGHTS // category_count)
-    if known_words < _FEWEST_WORDS:
-        raise ValueError(f"{category_count} categories are too many for one model")
-
-    labels = StringIndexer(inputCol="categoria", outputCol="label").fit(examples)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=known_words, binary=True),
-        NaiveBayes(modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(_with_words(labels.transform(examples)))
-    has_known_word = F.size(F.unwrap_udt("features")["indices"]) > 1
-    predicted = F.when(has_known_word, F.col("predicted")).otherwise(labels.labels[0])
-    return model.transform(_with_words(products)).select(*products.columns, predicted.alias("predicted"))
-
-
-def _with_words(products: DataFrame) -> DataFrame:
+
+    described = products.withColumn("_wording", F.sha2(F.array_join(_words(), " "), 256))
+    wordings = described.select("_wording", _words().alias("words")).dropDuplicates(["_wording"])
+    best = _best_labels(wordings.select("_wording", F.explode("words").alias("word")), examples)
+    predicted = F.coalesce("_label", F.lit(commonest.label)).alias("predicted")
+    return lookup(described, materialize(best), "_wording").select(*products.columns, predicted)
+
+
+def _words() -> Column:
     text = F.lower(F.upper(F.concat_ws(" ", "nome", "descricao")))
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return products.withColumn("words", F.array_append(words, _COMMON_WORD))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def _best_labels(words: DataFrame, examples: DataFrame) -> DataFrame:
+    """For each `_wording`, the `_label` outside which its words are least likely."""
+    counts = materialize(examples.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("uses")))
+    smoothed_uses = vocabulary.select(F.zeroifnull(F.sum(F.col("uses") + 1))).first()[0]
+    # Logarithms are summed as decimals, so that the order of the rows cannot break a tie.
+    gain = F.log((F.col("uses") + 1) / (F.col("uses") - F.col("count") + 1)).cast("decimal(18,12)")
+    weights = materialize(lookup(counts, vocabulary, "word").select("word", "label", gain.alias("gain")))
+    labels = counts.groupBy("label").agg(F.log(smoothed_uses - F.sum("count")).alias("gain_per_word"))
+
+    known = materialize(lookup(words, vocabulary, "word", "semi"))
+    gains = lookup(known, weights, "word").groupBy("_wording", "label").agg(F.sum("gain").alias("gain"))
+    sized = gains.join(known.groupBy("_wording").count(), "_wording")
+    scored = lookup(sized, materialize(labels), "label", keys_like=examples)
+    score = F.col("gain") + F.col("count") * F.col("gain_per_word")
+    return scored.groupBy("_wording").agg(F.min_by("label", F.struct(-score, "label")).alias("_label"))

@@ -149,3 +149,9 @@ def test_a_customers_favourite_category_comes_before_a_bestseller(spark):
     books = [event(cliente_id=9, produto_id=key) for key in (20, 21, 22)] + [event(cliente_id=8, produto_id=23)]
     best = recommend_products(events(spark, bestseller + others + books), count=2).where("cliente_id = 9")
     assert_rows(best, [(9, 1, 23), (9, 2, 1)])
+
+
+def test_every_word_of_a_very_large_catalogue_counts(spark):
+    common = spark.range(280_000).selectExpr("concat('w', id div 2) AS nome", "'' AS descricao", "'usual' AS categoria")
+    rare = spark.range(200).selectExpr("concat('r', id) AS nome", "'' AS descricao", "concat('c', id) AS categoria")
+    assert suggest_categories(rare, common.union(rare)).where("predicted = categoria").count() == 200
