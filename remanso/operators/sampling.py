@@ -20,7 +20,8 @@ def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int = 0
 
     Every row gets a ticket hashed from the seed, its values and which copy of those values it is,
     and the lowest tickets win. The sample therefore does not depend on how the rows are ordered or
-    stored. Only a shortlist of low tickets is kept; should it ever be too short, all tickets are.
+    stored. Only a shortlist of low tickets is kept; should it ever be too short, all tickets are. The
+    draw works on 128-bit hashes of the rows, and only the winners' values are fetched.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
@@ -31,25 +32,40 @@ def stratified_sample(rows: DataFrame, stratum: str, share: float, seed: int = 0
         .agg(F.count("*").alias("stratum_rows"))
         .withColumn("_places", _share_of(size, Fraction(str(share))))
     )
-    tickets = lookup(_with_tickets(rows, seed), strata, stratum, "inner", keys_like=rows)
+    hashed = rows.withColumn("_row", _row_hash(rows))
+    tickets = lookup(_tickets(hashed.select(stratum, "_row"), seed), strata, stratum, "inner", keys_like=rows)
     generous_share = (places + _SAFETY_MARGIN * (F.sqrt(places) + _SAFETY_MARGIN)) / size
     for shortlisted in (F.col("_ticket") / 2.0**64 + 0.5 <= generous_share, F.lit(True)):
         shortlist = materialize(tickets.where(shortlisted))
         last_bands = materialize(_last_winning_bands(shortlist, stratum))
         if last_bands.count() == strata.count():
             break
-    return _winners(lookup(shortlist, last_bands, stratum, "inner"), stratum).select(*rows.columns, size)
+    winners = materialize(_winners(lookup(shortlist, last_bands, stratum, "inner"), stratum).select("_row", size))
 
+    # Nearly all winners are rows whose first copy has a low ticket, which a filter finds without a join.
+    is_likely = _ticket(seed, F.lit(1).cast("long")) / 2.0**64 + 0.5 <= 2 * share
+    unlikely = lookup(hashed, materialize(winners.where(~is_likely).select("_row").distinct()), "_row", "semi")
+    values = hashed.where(is_likely).union(unlikely).dropDuplicates(["_row"])
+    return lookup(winners, values, "_row").select(*rows.columns, size)
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """A ticket's leading bits are its band. There are enough bands for one to be a small part of a task."""
-    band_bits = 4 + math.ceil(math.log2(shuffle_width(rows.sparkSession)))
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+
+def _row_hash(rows: DataFrame) -> Column:
     # The hash skips nulls, so their places are hashed too.
-    null_places = [F.isnull(name) for name in rows.columns]
+    values = [*rows.columns, *map(F.isnull, rows.columns)]
+    return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
+
+
+def _ticket(seed: int, copy: Column) -> Column:
+    return F.xxhash64(F.lit(seed), copy, "_row")
+
+
+def _tickets(hashes: DataFrame, seed: int) -> DataFrame:
+    """A ticket's leading bits are its band. There are enough bands for one to be a small part of a task."""
+    band_bits = 4 + math.ceil(math.log2(shuffle_width(hashes.sparkSession)))
+    copies = hashes.groupBy(*hashes.columns).agg(F.count("*").alias("_copies"))
     return (
         repeat_rows(copies, "_copies", "_copy")
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), "_copy", *rows.columns, *null_places))
+        .withColumn("_ticket", _ticket(seed, F.col("_copy")))
         .withColumn("_band", F.shiftright("_ticket", 64 - band_bits))
     )
 
