@@ -2,12 +2,14 @@
 
 import logging
 import math
+import os
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +28,8 @@ _EMBEDDED_URL = "jdbc:derby:memory:etl;create=true"
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _ROWS_PER_BATCH = 10_000
 _LOAD_ATTEMPTS = 3
+_BINS_PER_SLICE = 128
+_COLUMN_TRAITS = ("COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "DECIMAL_DIGITS", "IS_NULLABLE", "COLUMN_DEF")
 
 
 def quoted_column(name: str) -> str:
@@ -43,20 +47,29 @@ class Database:
     connections: int = CONNECTIONS
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> "Database":
-        """The database named by `spark.remanso.jdbc.url`.
-
-        Without the setting, a local session gets `etl`, a Derby database in its own memory. No other
-        process can see that one, so a cluster must have the setting.
+    def of_session(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        driver: str | None = None,
+        user: str | None = None,
+        password_variable: str | None = None,
+    ) -> "Database":
+        """The database at a URL, by default the one in `spark.remanso.jdbc.url`.
+
+        The password is read from the environment variable that `password_variable` names, so it stands
+        in no command line or flow description. Without any URL, a local session gets `etl`, a Derby
+        database in its own memory. No other process can see that one, so a cluster must have a URL.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if url:
-            return cls(spark, url)
+        given = {"driver": driver, "user": user, "password": password_variable and os.environ[password_variable]}
+        properties = {name: value for name, value in given.items() if value is not None}
+        if url := url or spark.conf.get(URL_SETTING, None):
+            return cls(spark, url, properties)
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         # Otherwise Derby leaves a log file in the working directory.
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, _EMBEDDED_URL)
+        return cls(spark, _EMBEDDED_URL, properties)
 
     def create_table(self, table: str, schema: StructType) -> None:
         """Create an empty table with the database's types for a schema, unless it exists."""
@@ -78,11 +91,38 @@ class Database:
         with self._staged(rows, table) as staging:
             self._transaction(_copy_statement(staging, table, rows.columns))
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Make the rows the whole content of a table, in one transaction, so a load can be repeated."""
+    def create_index(self, table: str, column: str) -> None:
+        """Index a column, so that each slice of a read by it visits only its own rows."""
+        self._transaction(f"CREATE INDEX by_{uuid.uuid4().hex[:12]} ON {_checked(table)} ({quoted_column(column)})")
+
+    def replace(self, rows: DataFrame, table: str, in_place: bool = False) -> None:
+        """Make the rows the whole content of a table, in one transaction, so a load can be repeated.
+
+        The rows are written once, to a table that then takes over the name. Only if that would lose
+        something, such as an index, a grant or a stricter column type, are they copied into the old one.
+        Ask for that with `in_place` if views, triggers or checks depend on the table.
+        """
         self.create_table(table, rows.schema)
         with self._staged(rows, table) as staging:
-            self._transaction(f"TRUNCATE TABLE {table}", _copy_statement(staging, table, rows.columns))
+            if not in_place and self._definition(table) == self._definition(staging):
+                swap = [(table, f"{staging}_old"), (staging, table), (f"{staging}_old", staging)]
+                self._transaction(*(self._renaming(old, new) for old, new in swap))
+            else:
+                self._transaction(f"TRUNCATE TABLE {table}", _copy_statement(staging, table, rows.columns))
+
+    def replace_with_children(self, rows: DataFrame, table: str, key: str, children: Mapping[str, DataFrame]) -> None:
+        """Insert or replace one row per key and all the rows of those keys in related tables, in one transaction."""
+        loads, column = {table: rows, **children}, quoted_column(key)
+        with ExitStack() as stack:
+            for name, load in loads.items():
+                self.create_table(name, load.schema)
+            staged = {name: stack.enter_context(self._staged(load, name)) for name, load in loads.items()}
+            replaced = f"{column} IN (SELECT {column} FROM {staged[table]})"
+            self._transaction(
+                f"CREATE UNIQUE INDEX {staged[table].split('.')[-1]}_key ON {staged[table]} ({column})",
+                *(f"DELETE FROM {name} WHERE {replaced}" for name in reversed(loads)),
+                *(_copy_statement(staged[name], name, load.columns) for name, load in loads.items()),
+            )
 
     def merge(self, changes: DataFrame, table: str, key: str) -> None:
         """Insert or replace one row per key, or remove it where the column `deleted` is true.
@@ -114,19 +154,48 @@ class Database:
     def read(self, table: str, split_by: str, slices: int | None = None, where: str = ALL_ROWS) -> DataFrame:
         """Read the rows that meet an SQL condition, in concurrent slices of an integer column.
 
-        The slices are cut at every n-th value instead of at equal distances, so gaps and outliers
-        in the column do not unbalance them.
+        The slices are cut by a histogram instead of at equal distances, so gaps and outliers in the
+        column do not unbalance them. The database sorts no rows for it.
         """
-        column = quoted_column(split_by)
-        step = max(1, math.ceil(self.count(table, where) / (slices or self.connections)))
-        ordered = f"SELECT {column} FROM {table} WHERE ({where}) AND {column} IS NOT NULL ORDER BY {column}"
-        numbered = f"SELECT ROW_NUMBER() OVER () AS place, {column} FROM ({ordered}) sorted_values"
-        every_nth = f"SELECT {column} FROM ({numbered}) numbered WHERE place > 1 AND MOD(place - 1, {step}) = 0"
-        cuts = sorted({int(row[0]) for row in self.query(every_nth).collect()})
+        column, slices = quoted_column(split_by), slices or self.connections
+        source = f"FROM {_checked(table)} WHERE ({where})"
+        whole = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS n {source}").first()
+        step = max(1, math.ceil(whole[2] / slices))
+        bins = self._histogram(source, column, tuple(whole), step / 4, _BINS_PER_SLICE * slices)
+        slice_numbers = [before // step for before in accumulate([0, *(count for *_, count in bins)])]
+        cuts = [int(low) for (low, *_), (last, own) in zip(bins[1:], pairwise(slice_numbers)) if own > last]
         conditions = [f"({where}) AND ({part})" for part in _ranges(column, cuts)]
         sliced = self.spark.read.jdbc(self.url, table, predicates=conditions, properties=self._options())
         return sliced.coalesce(self.connections)
 
+    def _histogram(self, source: str, column: str, span: tuple, most_rows: float, parts: int) -> list[tuple]:
+        """Cut a span (least value, greatest value, rows) until each part has few rows or a single value."""
+        low, high, count = span
+        if count <= most_rows or low == high:
+            return [span]
+        width = max(1, (int(high) - int(low)) // parts)
+        binned = f"SELECT {column} AS v, {column} / {width} AS part {source} AND {column} BETWEEN {low} AND {high}"
+        bins = self.query(f"SELECT MIN(v) AS low, MAX(v) AS high, COUNT(*) AS n FROM ({binned}) binned GROUP BY part")
+        spans = sorted(map(tuple, bins.collect()))
+        return [finer for part in spans for finer in self._histogram(source, column, part, most_rows, parts)]
+
+    def _definition(self, table: str) -> list[tuple]:
+        """A table's columns with their types and defaults, its indexes, and its grants."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            schema, _, name = (table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()).rpartition(".")
+            place = (None, schema or connection.getSchema(), name)
+            listings = [
+                (catalog.getColumns(*place, "%"), _COLUMN_TRAITS),
+                (catalog.getIndexInfo(*place, False, True), ["COLUMN_NAME"]),
+                (catalog.getTablePrivileges(*place), ["GRANTEE", "PRIVILEGE"]),
+            ]
+            return [tuple(map(found.getString, traits)) for found, traits in listings for _ in iter(found.next, False)]
+
+    def _renaming(self, old: str, new: str) -> str:
+        form = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        return form.format(old, new.split(".")[-1])
+
     @contextmanager
     def _staged(self, rows: DataFrame, beside: str) -> Iterator[str]:
         """A temporary table, in the schema of another, that holds exactly these rows.
@@ -152,21 +221,28 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {"batchsize": str(_ROWS_PER_BATCH), "fetchsize": str(_ROWS_PER_BATCH), **self.properties}
 
-    def _transaction(self, *statements: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-            connection.commit()
+            yield connection
         finally:
             connection.rollback()
             connection.close()
 
+    def _transaction(self, *statements: str) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
 
 def _checked(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):

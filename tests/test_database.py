@@ -105,3 +105,26 @@ def test_the_session_can_name_the_database(spark):
 def test_a_table_name_cannot_carry_sql(database):
     with pytest.raises(ValueError, match="not a plain table name"):
         database.count("a; DROP TABLE b")
+
+
+def test_a_replacement_copies_no_row_unless_the_table_has_something_to_lose(spark, database, table, monkeypatch):
+    statements, transaction = [], Database._transaction
+    monkeypatch.setattr(Database, "_transaction", lambda self, *sql: (statements.extend(sql), transaction(self, *sql)))
+    database.replace(frame(spark, ENTRY, [{"id": 1}]), table)
+    assert not any("INSERT" in statement for statement in statements)
+    assert_rows(database.read(table, "id").select("id"), [(1,)])
+
+    database.create_index(table, "id")
+    definition = database._definition(table)
+    database.replace(frame(spark, ENTRY, [{"id": 2}]), table)
+    assert database._definition(table) == definition and ("id",) in definition
+    assert_rows(database.read(table, "id").select("id"), [(2,)])
+
+
+def test_driver_and_credentials_are_given_apart_from_the_url(spark, database, monkeypatch):
+    # The user and the password are made up.
+    monkeypatch.setenv("ETL_PASSWORD", "not-a-secret")
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    own = Database.of_session(spark, "jdbc:derby:memory:own;create=true", driver, "loader", "ETL_PASSWORD")
+    own.replace(frame(spark, ENTRY, [{"id": 1}]), "entries")
+    assert own.count("loader.entries") == 1 and "not-a-secret" not in repr(own)
