@@ -1,7 +1,7 @@
 """The command line: `python -m remanso <job> --help`.
 
 Each function below is a job. Its parameters without a default are the job's arguments, and the
-others are its options.
+others are its options. A `connection` stands for the options that name a database.
 """
 
 import argparse
@@ -14,25 +14,30 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from remanso import schemas
+from remanso.functions.csv_records import UTF_8, CsvDialect
 from remanso.operators import quality
 from remanso.operators.changes import change_versions, deleted_customers
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS
-from remanso.plans import crawling, database_transfers, exports, flows, inspection, maintenance
+from remanso.plans import crawling, database_transfers, exports, flows, inspection, lifecycle, maintenance
 from remanso.plans.discovery import discover_tables
 from remanso.plans.flow_descriptions import build_flow
-from remanso.plans.lifecycle import exercise_table
+from remanso.plans.order_tables import OrderTables
 from remanso.queries import all_queries
 from remanso.session import build_session
 from remanso.sources.catalog import DEFAULT_FORMAT, CatalogTable, create_database
 from remanso.sources.database import Database
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake, with_day
 from remanso.sources.streams import parquet_stream
-from remanso.streaming import landing, windows
+from remanso.streaming import file_loads, landing, windows
+from remanso.streaming.datalake import DataLakeJob, Upkeep
+from remanso.streaming.dead_letters import DeadLetters
 from remanso.streaming.runs import StreamRun
 
 _SHOWN_ROWS = 100
+_CONNECTION_SETTINGS = list(inspect.signature(Database.of_session).parameters.values())[1:]
 _JOBS: dict[str, Callable[..., DataFrame | None]] = {}
 
 
@@ -80,13 +85,30 @@ def queue_to_windows(
     queue: str,
     datalake: str,
     checkpoint: str,
+    typed_events: bool = False,
     window_seconds: int = WINDOW_SECONDS,
     delay_seconds: int = ALLOWED_DELAY_SECONDS,
     max_rows_per_file: int | None = None,
+    every_seconds: int | None = None,
+    merge_late: bool = False,
+    compact_every: int | None = None,
+    keep_from: datetime.date | None = None,
 ) -> None:
-    """Run both streaming stages: land the waiting messages, then total them into windows."""
-    messages = parquet_stream(spark, queue, schemas.QUEUE_DELIVERY)
-    windows.stream_queue_to_windows(messages, datalake, checkpoint, window_seconds, delay_seconds, max_rows_per_file)
+    """Land queue deliveries or typed events and total them into windows, once or continuously, with upkeep."""
+    run, upkeep = StreamRun(checkpoint, every_seconds), Upkeep(merge_late, compact_every, keep_from)
+    stages = DataLakeJob(spark, datalake, run, window_seconds, delay_seconds, upkeep, max_rows_per_file)
+    if typed_events:
+        stages.follow_events(parquet_stream(spark, queue, schemas.SALE))
+    else:
+        stages.follow_queue(parquet_stream(spark, queue, schemas.QUEUE_DELIVERY))
+
+
+@job
+def redrive(spark: SparkSession, dead_letters: str, lake: str) -> DataFrame:
+    """Repair the queue's dead letters and land each recovered message once in the raw lake."""
+    letters = DeadLetters(spark, dead_letters)
+    letters.redrive(Lake(spark, lake, schemas.LAKE_SALE))
+    return letters.recovered()
 
 
 @job
@@ -98,9 +120,26 @@ def load_inbox(
     checkpoint: str,
     max_files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    delimiter: str = ",",
+    encoding: str = UTF_8,
+    decimal_mark: str = ".",
 ) -> None:
     """Clean the CSV files that are new in an inbox and merge them into a lake with one row per sale."""
-    landing.load_inbox(spark, inbox, lake, quarantine, StreamRun(checkpoint, every_seconds), max_files_per_batch)
+    run, dialect = StreamRun(checkpoint, every_seconds), CsvDialect(delimiter, encoding, decimal_mark)
+    file_loads.load_inbox(spark, inbox, lake, quarantine, run, max_files_per_batch, dialect)
+
+
+@job
+def load_exports(spark: SparkSession, root: str, sources: str, lake: str, quarantine: str, checkpoint: str) -> None:
+    """Append new CSV exports to a lake, from folders whose dialects a JSON file gives."""
+    dialects = {folder: CsvDialect(**options) for folder, options in _json_file(sources).items()}
+    file_loads.load_exports(spark, root, dialects, lake, quarantine, checkpoint)
+
+
+@job
+def load_orders(spark: SparkSession, inbox: str, quarantine: str, checkpoint: str, connection: Database) -> None:
+    """Merge new JSON files of nested orders into the database's order and item tables."""
+    file_loads.load_orders(spark, inbox, OrderTables(connection), quarantine, StreamRun(checkpoint))
 
 
 @job
@@ -114,7 +153,7 @@ def publish_sales(
 @job
 def run_flow(spark: SparkSession, description: str) -> None:
     """Run the ETL flow that a JSON file describes."""
-    build_flow(spark, json.loads(Path(description).read_text(encoding="utf-8"))).run()
+    build_flow(spark, _json_file(description)).run()
 
 
 @job
@@ -192,12 +231,19 @@ def crawl(
     file_format: str = DEFAULT_FORMAT,
     database: str = crawling.CATALOG_DATABASE,
 ) -> None:
-    """Register a folder as a catalog table, or add its new columns and partitions."""
+    """Register a folder as a catalog table, or bring its columns and partitions up to date."""
     create_database(spark, database)
     added = crawling.crawl(folder, CatalogTable(spark, f"{database}.{table}"), file_format)
     print(f"Added {len(added)} partitions")
 
 
+@job
+def sync_lake(spark: SparkSession, lake: str, table: str, database: str = crawling.CATALOG_DATABASE) -> DataFrame:
+    """Crawl a lake and report the days that were added, removed or changed since the last time."""
+    create_database(spark, database)
+    return crawling.sync_lake(lake, CatalogTable(spark, f"{database}.{table}"))
+
+
 @job
 def discover(spark: SparkSession, root: str, listing: str, database: str = crawling.CATALOG_DATABASE) -> DataFrame:
     """Find the tables in a tree of Parquet, ORC, JSON and CSV folders and register each."""
@@ -206,16 +252,38 @@ def discover(spark: SparkSession, root: str, listing: str, database: str = crawl
 
 
 @job
-def table_lifecycle(
-    spark: SparkSession, customers: str, table: str, table_format: str = DEFAULT_FORMAT
-) -> DataFrame:
-    """Check a catalog: create a table, fill it with customers, read it in order, and purge it."""
-    return exercise_table(spark.read.parquet(customers).select("cliente_id", "nome"), table, table_format)
+def create_table(spark: SparkSession, table: str, columns: str, table_format: str = DEFAULT_FORMAT) -> None:
+    """Create a catalog table with the declared columns, unless it exists."""
+    CatalogTable(spark, table).create(StructType.fromDDL(columns), table_format, if_absent=True)
+
+
+@job
+def insert(spark: SparkSession, table: str, dataset: str | None = None, values: str | None = None) -> None:
+    """Append a Parquet dataset or a JSON list of rows to a catalog table, or nothing if any value does not fit."""
+    if (dataset is None) == (values is None):
+        raise SystemExit("Give either --dataset or --values")
+    if dataset:
+        lifecycle.insert_checked(CatalogTable(spark, table), spark.read.parquet(dataset))
+    else:
+        lifecycle.insert_literals(CatalogTable(spark, table), json.loads(values, parse_float=str))
+
+
+@job
+def select(spark: SparkSession, table: str, order_by: str) -> DataFrame:
+    """Read a catalog table in the order of an SQL list of columns and directions, numbering the rows."""
+    return lifecycle.select_ordered(CatalogTable(spark, table), order_by)
+
+
+@job
+def table_lifecycle(spark: SparkSession, dataset: str, table: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
+    """Check a catalog: create a table for a Parquet dataset, fill it, read it in order, and purge it."""
+    rows = spark.read.parquet(dataset)
+    return lifecycle.exercise_table(rows, table, table_format, rows.schema)
 
 
 @job
 def load_database(
-    spark: SparkSession, lake: str, products: str, target: str, url: str | None = None, table: str = RAW_DATASET
+    spark: SparkSession, lake: str, products: str, target: str, connection: Database, table: str = RAW_DATASET
 ) -> None:
     """Crawl the raw lake and replace a database table by its totals per day and product."""
     create_database(spark, crawling.CATALOG_DATABASE)
@@ -223,23 +291,23 @@ def load_database(
         Lake(spark, lake),
         CatalogTable(spark, f"{crawling.CATALOG_DATABASE}.{table}"),
         spark.read.parquet(products),
-        _database(spark, url),
+        connection,
         target,
     )
 
 
 @job
 def extract(
-    spark: SparkSession, table: str, split_by: str, output: str, url: str | None = None, slices: int | None = None
+    spark: SparkSession, table: str, split_by: str, output: str, connection: Database, slices: int | None = None
 ) -> None:
     """Copy a whole database table to Parquet in concurrent slices."""
-    database_transfers.extract_table(_database(spark, url), table, split_by, output, slices)
+    database_transfers.extract_table(connection, table, split_by, output, slices)
 
 
 @job
-def extract_new(spark: SparkSession, table: str, time: str, split_by: str, lake: str, url: str | None = None) -> None:
+def extract_new(spark: SparkSession, table: str, time: str, split_by: str, lake: str, connection: Database) -> None:
     """Append to a lake the rows of a database table that are newer than any copied before."""
-    database_transfers.extract_new_rows(_database(spark, url), table, time, split_by, Lake(spark, lake))
+    database_transfers.extract_new_rows(connection, table, time, split_by, Lake(spark, lake))
 
 
 @job
@@ -251,8 +319,23 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return queries[name](spark, data_dir)
 
 
-def _database(spark: SparkSession, url: str | None) -> Database:
-    return Database(spark, url) if url else Database.of_session(spark)
+def _json_file(path: str) -> typing.Any:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+    convert = datetime.date.fromisoformat if kind is datetime.date else kind
+    option = "--" + parameter.name.replace("_", "-")
+    if kind is Database:
+        for setting in _CONNECTION_SETTINGS:
+            _add_parameter(command, setting)
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(parameter.name, type=convert)
+    else:
+        command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -262,13 +345,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         signature = inspect.signature(function)
         for parameter in list(signature.parameters.values())[1:]:
-            kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-            convert = datetime.date.fromisoformat if kind is datetime.date else kind
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=convert)
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+            _add_parameter(command, parameter)
         if signature.return_annotation is DataFrame:
             command.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     return parser
@@ -280,7 +357,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     name, save = arguments.pop("job"), arguments.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("remanso").setLevel(logging.INFO)
-    result = _JOBS[name](spark or build_session(f"remanso {name}"), **arguments)
+    spark = spark or build_session(f"remanso {name}")
+    if "connection" in inspect.signature(_JOBS[name]).parameters:
+        settings = {setting.name: arguments.pop(setting.name) for setting in _CONNECTION_SETTINGS}
+        arguments["connection"] = Database.of_session(spark, **settings)
+    result = _JOBS[name](spark, **arguments)
     if save:
         result.write.parquet(save)
     elif result is not None:

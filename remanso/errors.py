@@ -3,3 +3,7 @@
 
 class CopyMismatch(RuntimeError):
     """A copy does not hold the same rows as its source."""
+
+
+class ErasureIncomplete(RuntimeError):
+    """Files that an erasure may not touch can still hold an erased id."""

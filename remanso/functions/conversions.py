@@ -13,12 +13,14 @@ from pyspark.sql.types import (
     DateType,
     FractionalType,
     IntegralType,
+    NumericType,
     StringType,
+    TimestampNTZType,
     TimestampType,
 )
 
 from remanso.functions.text import matches, trimmed
-from remanso.schemas import MONEY
+from remanso.schemas import MONEY, TIME
 
 # The standard written forms.
 INTEGER_FORM = r"[+-]?\d+"
@@ -34,6 +36,7 @@ LOCAL_AMOUNT_FORM = r"(?:R\$ )?-?(?:\d+|\d{1,3}(?:\.\d{3})++),\d\d"
 LOCAL_TIME_FORM = r"\d\d/\d\d/(?!0000)\d{4} \d\d:\d\d(?::\d\d)?"
 LOCAL_ZONE = "-03:00"
 
+_TIMES = (DateType, TimestampType, TimestampNTZType)
 _FORMS = {
     IntegralType: INTEGER_FORM,
     FractionalType: DECIMAL_FORM,
@@ -80,5 +83,37 @@ def parse_local_time(text: Column) -> Column:
     return F.when(matches(text, LOCAL_TIME_FORM), _instant(year_first, LOCAL_ZONE))
 
 
+def parse_local(text: Column, data_type: DataType) -> Column:
+    """An amount or a time in local notation; null for every other type."""
+    if isinstance(data_type, FractionalType):
+        return parse_local_amount(text, data_type)
+    return parse_local_time(text) if isinstance(data_type, TimestampType) else F.lit(None).cast(data_type)
+
+
+def convert_typed(value: Column, source: DataType, target: DataType) -> Column:
+    """Convert a value that is not text, without the liberties of a cast and whatever the session's time zone.
+
+    A fraction is no integer, and numbers, times and truth values do not turn into each other. Dates and
+    times without a zone are UTC.
+    """
+    if source == target:
+        return value
+    if isinstance(source, _TIMES):
+        wall_clock = _utc_wall_clock(value) if source == TIME else value.cast("timestamp_ntz")
+        if target == TIME:
+            return _instant(wall_clock.cast("string"), "Z")
+        return (wall_clock if isinstance(target, (*_TIMES, StringType)) else F.lit(None)).cast(target)
+    if isinstance(source, NumericType) and isinstance(target, NumericType):
+        converted = value.try_cast(target)
+        return F.when(converted == value, converted) if isinstance(target, IntegralType) else converted
+    if isinstance(source, NumericType | BooleanType) and not isinstance(target, StringType):
+        return F.lit(None).cast(target)
+    return value.try_cast(target)
+
+
+def _utc_wall_clock(instant: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def _instant(wall_clock: Column, zone: str) -> Column:
     return F.concat(wall_clock, F.lit(zone)).try_cast("timestamp")

@@ -30,6 +30,11 @@ def merged_totals() -> list[Column]:
     ]
 
 
+def added(one: Column, other: Column) -> Column:
+    """The sum of two totals, each null if it had nothing to add up."""
+    return F.coalesce(one + other, one, other)
+
+
 def as_report(totals: DataFrame, *amounts: str) -> DataFrame:
     """Turn exact amounts, by default `faturamento`, into the doubles that reports show."""
     return totals.withColumns({name: F.col(name).cast("double") for name in amounts or ("faturamento",)})

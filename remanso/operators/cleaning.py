@@ -7,11 +7,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
-from remanso.functions.conversions import convert_text, parse_local_amount, parse_local_time
+from remanso.functions.conversions import convert_text, convert_typed, parse_local, parse_local_amount, parse_local_time
 from remanso.functions.frames import computed_once
-from remanso.functions.text import names_where, spelling_key, trimmed
+from remanso.functions.text import names_where, quoted, spelling_key, trimmed
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import latest_per_key
 from remanso.operators.statistics import exact_quantiles
@@ -60,18 +60,26 @@ def convert_columns(rows: DataFrame, schema: StructType, local_formats: bool = F
     )
 
 
-def validate(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
+def validate(
+    rows: DataFrame,
+    rules: CleaningRules,
+    keep: Sequence[str] = (),
+    is_malformed: Column | None = None,
+    notes: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Convert and check each row in one pass. `accepted` and `rejected` take the result apart.
 
-    It has the schema's columns, those in `keep`, and `rejection`, which is null for a good row. For
-    a bad one it holds the row as it came, a `reason`, and the names of all that fails in
-    `missing_columns`, `invalid_columns` and `failed_checks`. A row with a `corrupt_record` is always bad.
+    It has the schema's columns, those in `keep`, and `_rejection`, which is null for a good row. For a bad
+    one it holds the row as it came, any `notes`, a `reason`, and the names of all that fails in
+    `missing_columns`, `invalid_columns` and `failed_checks`. A column of the row that has one of these
+    names gets the prefix `raw_` there. A row that `is_malformed` is always bad.
     """
+    given = [name for name in rows.columns if not name.startswith("_")]
+    is_malformed = F.lit(False) if is_malformed is None else is_malformed
     converted = convert_columns(rows.withColumn("_raw", F.struct("*")), rules.schema, rules.local_formats)
     raw = F.col("_raw")
     missing = {name: F.isnull(trimmed(raw[name]) if _is_text(rows, name) else raw[name]) for name in rules.required}
     invalid = {name: F.isnull(name) & ~missing[name] for name in rules.required}
-    is_malformed = F.isnotnull("corrupt_record") if "corrupt_record" in rows.columns else F.lit(False)
     failed = {name: F.expr(condition).eqNullSafe(False) for name, condition in rules.checks.items()}
     reason = (
         F.when(is_malformed, "malformed_record")
@@ -79,25 +87,27 @@ def validate(rows: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) ->
         .when(names_where(missing) != "", "missing_value")
         .otherwise("failed_check")
     )
-    rejection = F.struct(
-        "_raw.*",
-        reason.alias("reason"),
-        names_where(missing).alias("missing_columns"),
-        names_where(invalid).alias("invalid_columns"),
-        names_where(failed).alias("failed_checks"),
-    )
+    findings = {
+        **(notes or {}),
+        "reason": reason,
+        "missing_columns": names_where(missing),
+        "invalid_columns": names_where(invalid),
+        "failed_checks": names_where(failed),
+    }
+    as_given = {f"raw_{name}" if name.lower() in map(str.lower, findings) else name: raw[name] for name in given}
+    rejection = F.struct(*(value.alias(name) for name, value in (as_given | findings).items()))
     is_bad = reduce(or_, [*map(F.isnull, rules.required), *failed.values()], is_malformed)
-    return computed_once(converted).select(*rules.schema.names, *keep, F.when(is_bad, rejection).alias("rejection"))
+    return computed_once(converted).select(*rules.schema.names, *keep, F.when(is_bad, rejection).alias("_rejection"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
     """The good rows, converted."""
-    return validated.where(F.isnull("rejection")).drop("rejection")
+    return validated.where(F.isnull("_rejection")).drop("_rejection")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
     """The bad rows as they came, with what is wrong with them."""
-    return validated.where(F.isnotnull("rejection")).select("rejection.*")
+    return validated.where(F.isnotnull("_rejection")).select("_rejection.*")
 
 
 def keep_latest(rows: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -172,11 +182,8 @@ def _is_text(rows: DataFrame, name: str) -> bool:
 
 
 def _converted(rows: DataFrame, name: str, data_type: DataType, local_formats: bool) -> Column:
+    value = F.col(quoted(name))
     if not _is_text(rows, name):
-        return F.col(name).try_cast(data_type)
-    standard = convert_text(name, data_type)
-    if local_formats and isinstance(data_type, DecimalType):
-        return F.coalesce(standard, parse_local_amount(F.trim(name), data_type))
-    if local_formats and isinstance(data_type, TimestampType):
-        return F.coalesce(standard, parse_local_time(F.trim(name)))
-    return standard
+        return convert_typed(value, rows.schema[name].dataType, data_type)
+    standard = convert_text(value, data_type)
+    return F.coalesce(standard, parse_local(F.trim(value), data_type)) if local_formats else standard

@@ -13,6 +13,7 @@ from remanso.session import shuffle_width
 
 _LANES_PER_PARTITION = 4
 _MOST_LANES = 4_096
+_STREAM_LANES = 16
 _BEFORE_ALL_TIME = -(2**62)
 
 
@@ -30,19 +31,23 @@ def lookup(
 
     Hot keys are looked for in `keys_like`, by default the facts themselves. Pass rows that are
     cheaper to scan and have much the same keys, or the stored history if the facts are a stream.
+    A stream without a history has all its keys salted, over fewer tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
     added = [] if how in ("semi", "anti") else [name for name in table.columns if name not in keys]
     columns = [*facts.columns, *added]
     keys_like = facts if keys_like is None else keys_like
-    hot = None if keys_like.isStreaming or fits_broadcast(table) else HotKeys.find(keys_like, keys)
-    if not hot:
+    if fits_broadcast(table):
+        return facts.join(table, keys, how).select(*columns)
+    if keys_like.isStreaming:
+        is_hot, lanes = F.lit(True), _STREAM_LANES
+    elif hot := HotKeys.find(keys_like, keys):
+        is_hot, lanes = hot.holds_row, min(_LANES_PER_PARTITION * shuffle_width(facts.sparkSession), _MOST_LANES)
+    else:
         return facts.join(table, keys, how).select(*columns)
 
-    lanes = min(_LANES_PER_PARTITION * shuffle_width(facts.sparkSession), _MOST_LANES)
-    salted = facts.withColumn("_lane", F.when(hot.holds_row, salt(facts, lanes)).otherwise(0))
-    last_lane = F.when(hot.holds_row, lanes - 1).otherwise(0)
-    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    salted = facts.withColumn("_lane", F.when(is_hot, salt(facts, lanes)).otherwise(0))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_lane"], how).select(*columns)
 
 

@@ -1,22 +1,26 @@
 """Reading JSON messages against a schema, and discovering what they hold beyond it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StructType, TimestampType
 
 from remanso.functions import json_objects
-from remanso.functions.conversions import parse_iso_time, parse_value
-from remanso.functions.json_objects import member, scalar_text, string_value, with_members
+from remanso.functions.conversions import parse_iso_time, parse_local, parse_value
+from remanso.functions.frames import computed_once
+from remanso.functions.json_objects import member, number_text, scalar_text, string_value, with_members
 from remanso.functions.sizing import spread_for_parsing
-from remanso.functions.text import names_where
-from remanso.schemas import SALE, SALE_COLUMNS
+from remanso.functions.text import matches, names_where
+from remanso.schemas import ID, MONEY, SALE, SALE_COLUMNS
 
 OK = "ok"
 BAD_FIELD = "bad_field"
 NOT_OBJECT = "not_object"
 
+Fallback = Callable[[Column], Column]
+
 
 def parse_messages(messages: DataFrame, schema: StructType = SALE, body: str = "corpo") -> DataFrame:
     """Replace the JSON body of each message by `status`, the schema's fields, `bad_fields` and `corrupt_record`.
@@ -27,27 +31,75 @@ def parse_messages(messages: DataFrame, schema: StructType = SALE, body: str = "
     `corrupt_record` and have null fields.
     """
     kept = [name for name in messages.columns if name != body]
-    members = F.col("_members")
-    raw = with_members(spread_for_parsing(messages), body, "_members").select(
-        *messages.columns,
-        members.isNotNull().alias("_is_object"),
-        *[member(members, field.name).alias(f"_raw_{field.name}") for field in schema],
-    )
-    typed = raw.withColumns(
-        {field.name: _field_value(F.col(f"_raw_{field.name}"), field.dataType) for field in schema}
-    )
-    bad_fields = names_where({name: F.isnotnull(f"_raw_{name}") & F.isnull(name) for name in schema.names})
-    status = F.when(~F.col("_is_object"), NOT_OBJECT).when(bad_fields == "", OK).otherwise(BAD_FIELD)
-    is_ok = F.col("status") == OK
-    return typed.withColumn("status", status).select(
+    return with_record(messages, schema, body).select(
         *kept,
-        "status",
-        *[F.when(is_ok, F.col(name)).alias(name) for name in schema.names],
-        bad_fields.alias("bad_fields"),
-        F.when(~is_ok, F.col(body)).alias("corrupt_record"),
+        F.col("_status").alias("status"),
+        "_record.*",
+        F.col("_bad_fields").alias("bad_fields"),
+        F.when(F.col("_status") != OK, F.col(body)).alias("corrupt_record"),
+    )
+
+
+def with_record(
+    messages: DataFrame, schema: StructType, body: str, fallbacks: Mapping[str, Fallback] | None = None
+) -> DataFrame:
+    """Add what `parse_messages` finds as `_status`, `_bad_fields` and the struct `_record`, and the `_members`.
+
+    `fallbacks` can give a field another reading of a tagged value that is not in the standard form.
+    """
+    members, raw, typed = F.col("_members"), {}, {}
+    for index, field in enumerate(schema):
+        raw[f"_raw_{index}"] = member(members, field.name)
+        readings = [partial(_field_value, data_type=field.dataType), (fallbacks or {}).get(field.name)]
+        typed[f"_typed_{index}"] = F.coalesce(*(read(F.col(f"_raw_{index}")) for read in readings if read))
+    flaws = {name: F.isnotnull(given) & F.isnull(value) for name, given, value in zip(schema.names, raw, typed)}
+    status = F.when(members.isNull(), NOT_OBJECT).when(F.col("_bad_fields") == "", OK).otherwise(BAD_FIELD)
+    fields = [F.when(F.col("_status") == OK, F.col(value)).alias(name) for name, value in zip(schema.names, typed)]
+    return (
+        with_members(spread_for_parsing(messages), body, "_members")
+        .withColumns(raw)
+        .withColumns(typed)
+        .withColumn("_bad_fields", names_where(flaws))
+        .withColumn("_status", status)
+        .withColumn("_record", F.struct(*fields))
+        .drop(*raw, *typed)
     )
 
 
+def local_notations(schema: StructType) -> dict[str, Fallback]:
+    """Fallbacks that read amounts and times from strings in Brazilian notation."""
+
+    def read(value: Column, data_type: DataType) -> Column:
+        return parse_local(F.trim(string_value(value)), data_type)
+
+    return {field.name: partial(read, data_type=field.dataType) for field in schema}
+
+
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """The messages that hold a valid sale with a time once repaired, with that sale and `repairs` for `corpo`.
+
+    `array` unwraps a body that is an array of one element, `comma` turns the only comma of an amount's
+    string into a point, and `epoch` reads an unquoted time of up to ten digits as Unix seconds.
+    """
+
+    def with_point(value: Column) -> Column:
+        text = string_value(value)
+        return F.when(text.contains(","), parse_value(F.translate(text, ",", "."), MONEY))
+
+    def from_epoch(value: Column) -> Column:
+        return F.timestamp_seconds(F.when(matches(number_text(value), r"\d{1,10}|-0"), number_text(value)).cast(ID))
+
+    bare = F.btrim("corpo", F.lit(" \t\r\n"))
+    is_array = bare.startswith("[") & bare.endswith("]")
+    body = F.when(is_array, F.substring(bare, 2, F.length(bare) - 2)).otherwise(bare)
+    fallbacks = {"valor_total": with_point, "data_venda": from_epoch}
+    parsed = with_record(messages.withColumn("_body", body), SALE, "_body", fallbacks)
+    comma, epoch = (repair(member(F.col("_members"), name)).isNotNull() for name, repair in fallbacks.items())
+    repairs = names_where({"array": is_array, "comma": comma, "epoch": epoch}).alias("repairs")
+    repaired = parsed.select(*messages.drop("corpo").columns, "_record.*", repairs)
+    return computed_once(repaired).where(F.isnotnull("data_venda"))
+
+
 def _field_value(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return parse_iso_time(string_value(value))

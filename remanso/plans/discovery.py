@@ -12,18 +12,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from remanso.functions.conversions import DECIMAL_FORM
 from remanso.functions.csv_records import header_names
 from remanso.functions.paths import relative_path
-from remanso.functions.text import quoted
-from remanso.operators.csv_files import infer_schemas
+from remanso.functions.text import matches, quoted
+from remanso.operators.csv_files import CSV_READ_OPTIONS, infer_columns, table_schema
 from remanso.operators.joins import lookup
 from remanso.schemas import HEADER_LINE
 from remanso.session import concurrently
 from remanso.sources.catalog import CatalogTable, sql_string
 from remanso.sources.external_tables import PARTITION_FOLDER, ExternalTable, partition_columns
-from remanso.sources.files import FileStore, escape_glob
+from remanso.sources.files import FileStore, any_case_glob, escape_glob
 from remanso.sources.workspace import materialize, store
 
 
@@ -34,7 +34,7 @@ class _Format:
 
     @property
     def name_pattern(self) -> str:
-        return "*.{" + ",".join(self.extensions) + "}"
+        return any_case_glob(*self.extensions)
 
 
 # The formats that are recognised: their file name extensions, and the options they are read with.
@@ -42,19 +42,8 @@ _FORMATS = {
     "parquet": _Format(("parquet",), {"mergeSchema": "true"}),
     "orc": _Format(("orc",), {"mergeSchema": "true"}),
     "json": _Format(("json", "jsonl", "json.gz", "jsonl.gz"), {"timeZone": "UTC"}),
-    "csv": _Format(
-        ("csv", "txt", "csv.gz", "txt.gz"),
-        {
-            "header": "true",
-            "escape": '"',
-            "ignoreLeadingWhiteSpace": "true",
-            "ignoreTrailingWhiteSpace": "true",
-            "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-            "timeZone": "UTC",
-        },
-    ),
+    "csv": _Format(("csv", "txt", "csv.gz", "txt.gz"), CSV_READ_OPTIONS),
 }
-_CSV_TYPES = {"bigint": "bigint", "decimal": "decimal(38,10)", "timestamp": "timestamp", "string": "string"}
 
 # A folder's path, ending in a slash: the base folder, then all from the first partition folder on.
 _FOLDER = rf"\A((?:[^/]+/)*?)((?:{PARTITION_FOLDER})/.*|)\z"
@@ -65,26 +54,27 @@ def discover_tables(spark: SparkSession, root: str, database: str, listing_path:
     """Register every table under `root` in a catalog database, and return one row for each.
 
     The listing of which file belongs to which table is written to `listing_path`, a new folder.
-    Discovering a tree again adds new tables, columns and partitions.
+    Discovering a tree again adds new tables, columns and partitions. Files that belong to no table
+    are reported too, per folder and format, in rows without a `table_name`.
     """
     root = FileStore(spark, root).qualified(root)
     listing = store(_assign_tables(_list_files(spark, root)), listing_path)
     tables = materialize(_summarise(listing))
-    csv_columns = infer_schemas(_csv_tables_as_files(spark, root, listing)).collect()
+    csv_columns = infer_columns(_csv_tables_as_files(spark, root, listing), ["arquivo"]).collect()
 
     def register(found: Row) -> Column:
         own_files = listing.where(F.col("table_name") == found.table_name)
         folders = [row[0].rstrip("/") for row in own_files.select("partition_path").distinct().collect() if row[0]]
-        header = sorted(column for column in csv_columns if column.arquivo == found.table_name)
+        header = [column for column in csv_columns if column.arquivo == found.table_name]
         files = _external_table(spark, f"{root}/{found.base}".rstrip("/"), found, folders, header)
         table = CatalogTable(spark, f"{database}.{found.table_name}")
         if found.shares_folders:
             _register_as_view(table, files, found.table_name, listing_path)
         else:
             files.register(table)
-        return _description(table, files)
+        return _description(table, files, found.rows)
 
-    found_tables = tables.collect()
+    found_tables = tables.dropna(subset="table_name").collect()
     descriptions = concurrently(spark, [partial(register, found) for found in found_tables])
     by_name = F.map_from_arrays(F.lit([found.table_name for found in found_tables]), F.array(*descriptions))
     return tables.withColumn("described", by_name.cast(_DESCRIPTIONS)[F.col("table_name")]).select(
@@ -102,16 +92,15 @@ def _csv_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file, with its format if that is known and its first line if it is CSV."""
+    """Every file, with its format if that is known and, if it is CSV, its first line and number of rows."""
     first_lines = (
         _csv_text(spark, root)
-        .where(F.col("split") == 0)
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("place", F.struct("split", F.monotonically_increasing_id()))
         .groupBy("uri")
-        .agg(F.min_by("texto", "row").alias("first_line"))
+        .agg(F.min_by("texto", "place").alias("first_line"), (F.count_if(F.trim("texto") != "") - 1).alias("rows"))
     )
     formats = [
-        F.when(F.col("uri").endswith(f".{extension}"), name)
+        F.when(F.lower("uri").endswith(f".{extension}"), name)
         for name, file_format in _FORMATS.items()
         for extension in file_format.extensions
     ]
@@ -128,18 +117,21 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
 def _assign_tables(files: DataFrame) -> DataFrame:
     """Name each file's table after its base folder and a digest of all that sets the table apart.
 
-    Files of unknown formats and CSV files without a well-formed header belong to no table.
+    Files of unknown formats and CSV files without a well-formed header belong to no table. A first line
+    in which half the fields or more are numbers is data, not a header.
     """
     folder = F.regexp_replace("path", r"[^/]*\z", "")
     named_as_glob = F.regexp_replace("partition_path", "=[^/]+", "=*")
     partition_glob = F.regexp_replace(named_as_glob, "(?<![^/])[0-9][0-9-]*/", "[0-9]*/")
     readable = F.btrim(F.regexp_replace(F.lower(F.concat("base", "format")), "[^a-z0-9]+", "_"), F.lit("_"))
     digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_glob", "header"))), 1, 8)
+    names = header_names(F.col("first_line"))
+    header = F.when(2 * F.size(F.filter(names, lambda name: matches(name, DECIMAL_FORM))) < F.size(names), names)
     is_readable = (F.col("format") != "csv") | F.isnotnull("header")
     return (
         files.withColumn("base", F.regexp_extract(folder, _FOLDER, 1))
         .withColumn("partition_path", F.regexp_extract(folder, _FOLDER, 2))
-        .withColumns({"partition_glob": partition_glob, "header": header_names(F.col("first_line"))})
+        .withColumns({"partition_glob": partition_glob, "header": header})
         .withColumn("table_name", F.when(is_readable, F.concat_ws("_", readable, digest)))
     )
 
@@ -147,21 +139,23 @@ def _assign_tables(files: DataFrame) -> DataFrame:
 def _summarise(listing: DataFrame) -> DataFrame:
     """One row per table, with whether it shares a folder with other files or has others of its format below."""
     table = ["table_name", "format", "base", "partition_glob"]
-    folder = F.concat("base", "partition_path")
-    # In the order of their paths, a folder is followed at once by those below it.
-    by_path = Window.partitionBy("format").orderBy(folder)
-    has_others_below = F.lead(folder).over(by_path).startswith(folder)
-    is_shared = (F.count("*").over(Window.partitionBy(folder)) > 1) | has_others_below
+    totals = [F.sum(name).alias(name) for name in ("files", "bytes", "rows")]
+    folders = (
+        listing.withColumns({"files": F.lit(1), "folder": F.concat("base", "partition_path")})
+        .groupBy(*table, "partition_path", "folder")
+        .agg(*totals)
+    )
+    names = F.regexp_extract_all("folder", F.lit("[^/]*/"), 0)
+    ancestors = F.transform(names, lambda _, depth: F.array_join(F.slice(names, 1, depth), ""))
+    above_others = folders.select("format", F.explode(ancestors).alias("folder"), F.lit(True).alias("is_above"))
+    is_shared = (F.count("*").over(Window.partitionBy("folder")) > 1) | F.isnotnull("is_above")
     return (
-        listing.groupBy(*table, "partition_path")
-        .agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
+        folders.join(above_others.distinct(), ["format", "folder"], "left")
         .withColumn("is_shared", is_shared)
-        .dropna(subset="table_name")
         .groupBy(*table)
         .agg(
             F.count_if(F.col("partition_path") != "").alias("partitions"),
-            F.sum("files").alias("files"),
-            F.sum("bytes").alias("bytes"),
+            *totals,
             (F.count_if("is_shared") > 0).alias("shares_folders"),
         )
     )
@@ -184,7 +178,7 @@ def _external_table(
     file_format = _FORMATS[found.format]
     keys = partition_columns(folders)
     if found.format == "csv":
-        schema = _csv_schema(header, taken={name.lower() for name in keys})
+        schema = table_schema(header, keys)
     else:
         pattern = f"{escape_glob(location)}/{found.partition_glob}{file_format.name_pattern}"
         schema = spark.read.load(pattern, found.format, **file_format.read_options).drop(*keys).schema
@@ -195,17 +189,6 @@ def _external_table(
     return ExternalTable(location, found.format, options, schema, folders)
 
 
-def _csv_schema(header: list[Row], taken: set[str]) -> StructType:
-    """A column whose name is empty or taken is named after its place."""
-    columns = []
-    for column in header:
-        is_usable = column.column_name and column.column_name not in taken
-        name = column.column_name if is_usable else f"column_{column.ordinal}"
-        taken.add(name)
-        columns.append(f"{quoted(name)} {_CSV_TYPES[column.inferred_type]}")
-    return StructType.fromDDL(", ".join(columns))
-
-
 def _register_as_view(view: CatalogTable, files: ExternalTable, listed_name: str, listing_path: str) -> None:
     whole_folders = CatalogTable(view.spark, f"{view.name}_folders")
     if view.exists() and view.details()["Type"] == "EXTERNAL":
@@ -218,15 +201,15 @@ def _register_as_view(view: CatalogTable, files: ExternalTable, listed_name: str
     names = ", ".join(sql_string(f"%.{extension}") for extension in _FORMATS[files.file_format].extensions)
     view.sql(
         f"CREATE OR REPLACE VIEW IDENTIFIER(:table) AS SELECT * FROM {whole_folders.name} "
-        f"WHERE _metadata.file_name LIKE ANY ({names}) AND _metadata.file_path IN ({own_files})"
+        f"WHERE _metadata.file_name ILIKE ANY ({names}) AND _metadata.file_path IN ({own_files})"
     )
 
 
-def _description(table: CatalogTable, files: ExternalTable) -> Column:
-    """What reading the table by its name gives."""
+def _description(table: CatalogTable, files: ExternalTable, listed_rows: int | None) -> Column:
+    """What reading the table by its name gives. Rows are counted unless the listing has done that."""
     rows = table.read()
     return F.struct(
         F.lit(", ".join(f"{name} {kind}" for name, kind in rows.dtypes)).alias("columns"),
         F.lit(",".join(partition_columns(files.folders))).alias("partition_columns"),
-        F.lit(rows.count()).cast("long").alias("row_count"),
+        F.lit(rows.count() if listed_rows is None else listed_rows).cast("long").alias("row_count"),
     )

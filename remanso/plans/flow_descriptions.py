@@ -3,80 +3,99 @@
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remanso.operators.cleaning import CleaningRules, clean
-from remanso.operators.csv_files import split_lines
+from remanso.functions.csv_records import CsvDialect
+from remanso.functions.text import quoted
+from remanso.operators import csv_files, json_messages
+from remanso.operators.cleaning import CleaningRules, accepted, rejected
 from remanso.operators.integration import Register
-from remanso.operators.json_messages import OK, parse_messages
-from remanso.plans.flows import Flow
+from remanso.plans.flows import ORIGIN, DatabaseDestination, Flow, LakeDestination, validate_source
 from remanso.sources.database import Database
 from remanso.sources.inbox import read_lines
 
 Description = Mapping[str, Any]
 
+_DIALECT = {"delimiter", "encoding", "decimal_mark"}
+_CONNECTION = {"url", "driver", "user", "password_variable"}
+
 
 def build_flow(spark: SparkSession, description: Description) -> Flow:
     """The flow that a description stands for. Mistakes in it fail here, before anything is published."""
     _check_keys("the flow", description, {"columns", "sources", "destination"}, {"cleaning", "lookups", "derived"})
     cleaning, destination = description.get("cleaning", {}), description["destination"]
     _check_keys("cleaning", cleaning, (), {"required", "key", "latest_by", "local_formats", "checks"})
-    _check_keys("the destination", destination, {"output", "quarantine", "day_of"}, {"columns"})
-    schema = StructType.fromDDL(description["columns"])
+    target = _destination(spark, destination)
+    rules = CleaningRules(StructType.fromDDL(description["columns"]), **cleaning)
+    lookups = [_lookup(spark, entry, rules.local_formats) for entry in description.get("lookups", [])]
     return Flow(
-        sources={name: read_source(spark, source, schema) for name, source in description["sources"].items()},
-        rules=CleaningRules(schema, **cleaning),
-        registers=[_register(spark, entry) for entry in description.get("lookups", [])],
+        sources={name: read_source(spark, source, rules) for name, source in description["sources"].items()},
+        rules=rules,
+        destination=target,
+        quarantine=destination["quarantine"],
+        registers=[register for register, _ in lookups],
         derived=description.get("derived", {}),
-        **destination,
+        columns=destination.get("columns", ()),
+        other_rejects=[rejects for _, rejects in lookups],
     )
 
 
-def read_source(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    """Read a described source. Malformed CSV and JSON records are kept, in `corrupt_record`."""
+def read_source(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    """Read a described source. Malformed CSV and JSON records are kept, in `_origin.corrupt_record`."""
     if source.get("format") not in _READERS:
         raise ValueError(f"a source's format must be one of {', '.join(_READERS)}")
     required, optional, read = _READERS[source["format"]]
     _check_keys(f"a {source['format']} source", source, {"format", *required}, optional)
-    return read(spark, source, schema)
+    return read(spark, source, rules)
 
 
-def _stored_files(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
+def _stored_files(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
     return spark.read.format(source["format"]).load(source["path"]).withColumnsRenamed(source.get("rename", {}))
 
 
-def _catalog_table(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
+def _catalog_table(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
     return spark.table(source["table"]).withColumnsRenamed(source.get("rename", {}))
 
 
-def _database_table(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    database = Database(spark, source["url"]) if "url" in source else Database.of_session(spark)
-    return database.read(source["table"], source["split_by"]).withColumnsRenamed(source.get("rename", {}))
+def _database_table(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    table = _database(spark, source).read(source["table"], source["split_by"])
+    return table.withColumnsRenamed(source.get("rename", {}))
+
+
+def _csv_files(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    return _csv_records(read_lines(spark, source["path"]), source, rules)
 
 
-def _csv_files(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    return split_lines(read_lines(spark, source["path"]), schema.names)
+def _csv_lines(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    return _csv_records(spark.read.parquet(source["path"]), source, rules)
 
 
-def _csv_lines(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    return split_lines(spark.read.parquet(source["path"]), schema.names)
+def _csv_records(lines: DataFrame, source: Description, rules: CleaningRules) -> DataFrame:
+    dialect = CsvDialect(**{name: source[name] for name in _DIALECT.intersection(source)})
+    records = csv_files.with_record(lines, rules.schema, dialect)
+    return _with_origin(records, lines.drop("texto").columns, csv_files.corrupt_line(dialect))
 
 
-def _json_files(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    lines = spark.read.text(source["path"]).where(F.trim("value") != "")
-    return _json_records(lines, schema, "value")
+def _json_files(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    return _json_records(spark.read.text(source["path"]).where(F.trim("value") != ""), rules, "value")
 
 
-def _json_messages(spark: SparkSession, source: Description, schema: StructType) -> DataFrame:
-    return _json_records(spark.read.parquet(source["path"]), schema, source.get("body", "corpo"))
+def _json_messages(spark: SparkSession, source: Description, rules: CleaningRules) -> DataFrame:
+    return _json_records(spark.read.parquet(source["path"]), rules, source.get("body", "corpo"))
 
 
-def _json_records(texts: DataFrame, schema: StructType, body: str) -> DataFrame:
+def _json_records(texts: DataFrame, rules: CleaningRules, body: str) -> DataFrame:
     """A missing body is a malformed record too, so it gets empty text as its `corrupt_record`."""
-    corrupt = F.when(F.col("status") != OK, F.coalesce("corrupt_record", F.lit("")))
-    return parse_messages(texts, schema, body).withColumn("corrupt_record", corrupt)
+    fallbacks = json_messages.local_notations(rules.schema) if rules.local_formats else None
+    records = json_messages.with_record(texts, rules.schema, body, fallbacks)
+    corrupt = F.when(F.col("_status") != json_messages.OK, F.coalesce(body, F.lit(""))).alias("corrupt_record")
+    return _with_origin(records, texts.drop(body).columns, corrupt)
+
+
+def _with_origin(records: DataFrame, carriers: list[str], corrupt_record: Column) -> DataFrame:
+    return records.select("_record.*", F.struct(*map(quoted, carriers), corrupt_record).alias(ORIGIN))
 
 
 # Per format: the keys that a source must have, those it may have, and its reader.
@@ -84,22 +103,36 @@ _READERS: dict[str, tuple[set[str], set[str], Callable[..., DataFrame]]] = {
     "parquet": ({"path"}, {"rename"}, _stored_files),
     "orc": ({"path"}, {"rename"}, _stored_files),
     "table": ({"table"}, {"rename"}, _catalog_table),
-    "jdbc": ({"table", "split_by"}, {"url", "rename"}, _database_table),
-    "csv": ({"path"}, set(), _csv_files),
-    "csv_lines": ({"path"}, set(), _csv_lines),
+    "jdbc": ({"table", "split_by"}, {*_CONNECTION, "rename"}, _database_table),
+    "csv": ({"path"}, _DIALECT, _csv_files),
+    "csv_lines": ({"path"}, _DIALECT, _csv_lines),
     "json": ({"path"}, set(), _json_files),
     "json_messages": ({"path"}, {"body"}, _json_messages),
 }
 
 
-def _register(spark: SparkSession, entry: Description) -> Register:
+def _database(spark: SparkSession, entry: Description) -> Database:
+    return Database.of_session(spark, **{name: entry[name] for name in _CONNECTION.intersection(entry)})
+
+
+def _destination(spark: SparkSession, entry: Description) -> LakeDestination | DatabaseDestination:
+    if entry.get("format") == "jdbc":
+        _check_keys("the destination", entry, {"format", "table", "quarantine"}, {*_CONNECTION, "columns"})
+        return DatabaseDestination(_database(spark, entry), entry["table"])
+    _check_keys("the destination", entry, {"output", "quarantine", "day_of"}, {"columns", "table"})
+    return LakeDestination(entry["output"], entry["day_of"], entry.get("table"))
+
+
+def _lookup(spark: SparkSession, entry: Description, local_formats: bool) -> tuple[Register, DataFrame]:
+    """A described register, and those of its rows that are malformed or have no key."""
     _check_keys("a lookup", entry, {"source", "key", "columns"}, {"found"})
     schema = StructType.fromDDL(f"{entry['key']}, {entry['columns']}")
     key, *columns = schema.names
-    table = clean(read_source(spark, entry["source"], schema), CleaningRules(schema, required=[key]))
-    register = Register(table, key, columns, entry.get("found"))
+    rules = CleaningRules(schema, required=[key], local_formats=local_formats)
+    validated = validate_source(f"lookup of {key}", read_source(spark, entry["source"], rules), rules)
+    register = Register(accepted(validated), key, columns, entry.get("found"))
     register.check_unique()
-    return register
+    return register, rejected(validated)
 
 
 def _check_keys(what: str, entry: Description, required: Collection[str], optional: Collection[str]) -> None:

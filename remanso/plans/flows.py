@@ -1,4 +1,7 @@
-"""ETL flows: ingest, clean, integrate and publish, as one job."""
+"""ETL flows: ingest, clean, integrate and publish, as one job.
+
+A flow's columns can have any names that do not start with an underscore.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,59 +11,112 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remanso.functions.sizing import spread_for_parsing
+from remanso.functions.text import quoted
 from remanso.operators.cleaning import SALE_RULES, CleaningRules, accepted, keep_latest, rejected, validate
 from remanso.operators.integration import Register, enrich, stack
+from remanso.plans.crawling import crawl
+from remanso.plans.merging import upsert
 from remanso.schemas import TEXT, record
 from remanso.session import concurrently
-from remanso.sources.lake import Lake, with_day
+from remanso.sources.catalog import CatalogTable
+from remanso.sources.database import Database
+from remanso.sources.lake import DAY_COLUMN, Lake, with_day
 from remanso.sources.snapshots import Snapshots
 from remanso.sources.workspace import materialize, temporary_tables
 
+# A source may have a struct of this name with what is known about each row's origin, such as file and line.
+# If that has a `corrupt_record`, the row is rejected as malformed.
+ORIGIN = "_origin"
+
+
+@dataclass(frozen=True)
+class LakeDestination:
+    """A lake partitioned by the day of the column `day_of`, optionally registered as a catalog `table`.
+
+    Without a key, a run replaces the days that it holds. With one, it replaces the rows of its keys, in
+    whichever day they were, unless the published row is a later version.
+    """
+
+    path: str
+    day_of: str
+    table: str | None = None
+
+    def publish(self, rows: DataFrame, columns: Sequence[str], rules: CleaningRules) -> Lake:
+        result = with_day(rows, self.day_of).select(*(name for name in columns if name != DAY_COLUMN), DAY_COLUMN)
+        lake = Lake(rows.sparkSession, self.path, result.schema)
+        if rules.key and lake.folders():
+            order = [name for name in rules.latest_by if name in result.columns]
+            upsert(lake, result, rules.key, order, keys_move=True, changes_win_ties=True)
+        else:
+            lake.replace_partitions(result)
+        if self.table:
+            crawl(self.path, CatalogTable(rows.sparkSession, self.table))
+        return lake
+
+
+@dataclass(frozen=True)
+class DatabaseDestination:
+    """A database table whose whole content every run replaces, in one transaction."""
+
+    database: Database
+    table: str
+
+    def publish(self, rows: DataFrame, columns: Sequence[str], rules: CleaningRules) -> None:
+        self.database.replace(materialize(rows.select(*columns)), self.table)
+
 
 @dataclass(frozen=True)
 class Flow:
     """Named sources, the rules that clean them, the registers that enrich them, and where the result goes.
 
-    `derived` maps new columns to SQL expressions. The result is published at `output` under the day
-    of the column `day_of`, with the chosen `columns`, by default all; `source` holds the name of each
-    row's source. Every run adds its rejected rows, as text, to `quarantine` as a new version.
+    `derived` maps new columns to SQL expressions. The chosen `columns`, by default all, are published.
+    `source` holds the name of each row's source, or `flow_source` if the rows have such a column of their
+    own. Every run adds its rejected rows and `other_rejects`, as text, to `quarantine` as a new version.
     """
 
     sources: Mapping[str, DataFrame]
     rules: CleaningRules
-    output: str
+    destination: LakeDestination | DatabaseDestination
     quarantine: str
-    day_of: str
     registers: Sequence[Register] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
     columns: Sequence[str] = ()
+    other_rejects: Sequence[DataFrame] = ()
 
     def __post_init__(self) -> None:
         if not self.sources:
             raise ValueError("a flow needs at least one source")
+        if self.columns and not set(self.rules.key) <= set(self.columns):
+            raise ValueError("the published columns must include the key")
 
-    def run(self) -> Lake:
-        """Publish the result, replacing only the days it holds, so that a rerun leaves the same rows."""
+    def run(self) -> Lake | None:
+        """Publish the result, and return the lake if it went to one. A rerun leaves the same rows."""
         with temporary_tables():
             # Stored, so that the sources are read and parsed once for both outputs.
-            validated = materialize(stack(self._validated(name, rows) for name, rows in self.sources.items()))
+            validated = materialize(stack(validate_source(*source, self.rules) for source in self.sources.items()))
             spark, result = validated.sparkSession, self._prepared(accepted(validated))
-            published = Lake(spark, self.output, result.schema)
-            set_aside = partial(Snapshots(spark, self.quarantine).add, rejected(validated))
-            concurrently(spark, [partial(published.replace_partitions, result), set_aside])
-        return published
-
-    def _validated(self, source: str, rows: DataFrame) -> DataFrame:
-        validated = validate(rows.withColumn("source", F.lit(source)), self.rules, keep=["source"])
-        # Sources may give one name different types, so their rejected rows meet as text.
-        as_text = record(**dict.fromkeys(validated.schema["rejection"].dataType.names, TEXT))
-        return validated.withColumn("rejection", F.col("rejection").cast(as_text))
+            publish = partial(self.destination.publish, result, self.columns or result.columns, self.rules)
+            set_aside = partial(Snapshots(spark, self.quarantine).add, stack([rejected(validated), *self.other_rejects]))
+            return concurrently(spark, [publish, set_aside])[0]
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
         rows = enrich(keep_latest(rows, self.rules), self.registers, keys_like=rows)
+        is_taken = "source" in map(str.lower, rows.columns)
+        rows = rows.withColumnRenamed("_source", "flow_source" if is_taken else "source")
         for name, expression in self.derived.items():
             rows = rows.withColumn(name, F.expr(expression))
-        return with_day(rows, self.day_of).select(*(self.columns or rows.columns), "dt")
+        return rows
+
+
+def validate_source(name: str, rows: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Like `validate`, with the source's name in `_source`, and with name and origin in each rejection."""
+    known = rows.schema[ORIGIN].dataType.names if ORIGIN in rows.columns else []
+    notes = {field: F.col(f"{ORIGIN}.{quoted(field)}") for field in known} | {"source": F.lit(name)}
+    is_malformed = notes.get("corrupt_record", F.lit(None)).isNotNull()
+    validated = validate(rows.withColumn("_source", F.lit(name)), rules, ["_source"], is_malformed, notes)
+    # Sources may give one name different types, so their rejected rows meet as text.
+    as_text = record(**dict.fromkeys(validated.schema["_rejection"].dataType.names, TEXT))
+    return validated.withColumn("_rejection", F.col("_rejection").cast(as_text))
 
 
 def publish_sales(
@@ -76,8 +132,7 @@ def publish_sales(
         rules=SALE_RULES,
         registers=registers,
         columns=[*SALE_RULES.schema.names, "uf", "segmento", "marca"],
-        day_of="data_venda",
-        output=output,
+        destination=LakeDestination(output, day_of="data_venda"),
         quarantine=quarantine,
     )
     return flow.run()

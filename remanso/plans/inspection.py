@@ -1,15 +1,16 @@
 """Looking into a lake: its files, its opening rows, and whether its datasets agree."""
 
-import datetime
-from functools import partial
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remanso.functions.measures import MEASURES, merged_totals, sale_totals
 from remanso.functions.paths import percent_decoded
-from remanso.session import concurrently
+from remanso.operators.joins import join_null_safe
+from remanso.sources.footers import with_column_names
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake
+from remanso.sources.workspace import materialize, temporary_tables
 
 
 def file_inventory(lake: Lake) -> DataFrame:
@@ -36,24 +37,23 @@ def layout_by_day(inventory: DataFrame) -> DataFrame:
 def first_rows(lake: Lake, count: int = 50) -> DataFrame:
     """Each day's first `count` stored rows, numbered in `ordinal`, going through its files by name.
 
-    The files are chosen without reading any data column; only those chosen are then read.
+    Only each day's first file is opened. A day that comes up short goes on with twice as many each time.
     """
-    stored = lake.read()
-    path, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    rows_before = F.sum("count").over(Window.partitionBy("dt").orderBy("path")) - F.col("count")
-    chosen = (
-        stored.where(position < count)
-        .groupBy("dt", path.alias("path"))
-        .count()
-        .withColumn("rows_before", rows_before)
-        .where(F.col("rows_before") < count)
-    )
-    return (
-        stored.where(path.isin([file.path for file in chosen.collect()]) & (position < count))
-        .withColumn("ordinal", F.row_number().over(Window.partitionBy("dt").orderBy(path, position)))
-        .where(F.col("ordinal") <= count)
-        .select("dt", "ordinal", *stored.drop("dt").columns)
-    )
+    with temporary_tables():
+        in_name_order = F.row_number().over(Window.partitionBy("dt").orderBy("path"))
+        listing = materialize(lake.files().withColumn("place", in_name_order))
+        path, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        chosen, found, first = [], Counter(), 1
+        while more := [file.path for file in listing.where(F.col("place").between(first, 2 * first - 1)).collect()]:
+            chosen, first = chosen + more, 2 * first
+            found.update(lake.row_counts(lake.read_files(more)))
+            listing = listing.where(~lake.within([day for day in found if found[day] >= count]).eqNullSafe(True))
+    stored = lake.read_files(chosen)
+    columns = ["dt", "ordinal", *stored.drop("dt").columns]
+    if not chosen:
+        return stored.withColumn("ordinal", F.lit(1)).select(*columns)
+    ordinal = F.row_number().over(Window.partitionBy("dt").orderBy(path, position))
+    return stored.where(position < count).withColumn("ordinal", ordinal).where(f"ordinal <= {count}").select(*columns)
 
 
 def daily_check(raw: Lake, windows: Lake) -> DataFrame:
@@ -70,20 +70,13 @@ def daily_check(raw: Lake, windows: Lake) -> DataFrame:
 
 
 def _describe_days(lake: Lake, dataset: str, measures: list[Column]) -> DataFrame:
-    def stored_columns(day: datetime.date) -> str:
-        return ",".join(lake.as_stored().read_day(day).drop("dt").columns)
+    totals = lake.read().groupBy("dt").agg(F.count("*").alias("row_count"), *measures)
+    described = join_null_safe(totals, _columns_by_day(lake), ["dt"], "left")
+    return described.select(F.lit(dataset).alias("dataset"), "dt", "column_names", "row_count", *MEASURES)
 
-    days = lake.days()
-    names = concurrently(lake.spark, [partial(stored_columns, day) for day in days])
-    return (
-        lake.read()
-        .groupBy("dt")
-        .agg(F.count("*").alias("row_count"), *measures)
-        .select(
-            F.lit(dataset).alias("dataset"),
-            "dt",
-            lake.by_partition(dict(zip(days, names)), "string").alias("column_names"),
-            "row_count",
-            *MEASURES,
-        )
-    )
+
+def _columns_by_day(lake: Lake) -> DataFrame:
+    """The columns of each day's own files, in the order in which its files, by name, first have them."""
+    layouts = with_column_names(lake.files(), lake.path).groupBy("dt", "names").agg(F.min("path").alias("path"))
+    names = F.array_distinct(F.flatten(F.sort_array(F.collect_list(F.struct("path", "names")))["names"]))
+    return layouts.groupBy("dt").agg(F.array_join(names, ",").alias("column_names"))

@@ -1,21 +1,70 @@
-"""A check that a catalog and a table format work from creation to purge."""
+"""Filling catalog tables and reading them in order, and a check that a table format works up to the purge."""
+
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from remanso.operators.ordering import number_rows
+from remanso.functions.text import quoted
+from remanso.operators.cleaning import convert_columns
+from remanso.operators.ordering import with_preceding
 from remanso.schemas import ID, TEXT, record
-from remanso.sources.catalog import DEFAULT_FORMAT, transient_table
+from remanso.sources.catalog import DEFAULT_FORMAT, CatalogTable, transient_table
 from remanso.sources.workspace import materialize
 
 NAMED_ID = record(id=ID, nome=TEXT)
 
+# The bits of `monotonically_increasing_id` that count the rows within a partition.
+_ROW_BITS = 33
+
 
-def exercise_table(rows: DataFrame, name: str, table_format: str = DEFAULT_FORMAT) -> DataFrame:
-    """Create a table of `id` and `nome`, insert rows, read them in id order, and drop it with its files.
+def exercise_table(
+    rows: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, schema: StructType = NAMED_ID
+) -> DataFrame:
+    """Create a table, insert rows, read them in the order of the first column, and drop it with its files.
 
     Returns the rows as they were read, with their place in `ordinal`. They stay readable after the drop.
     """
-    with transient_table(rows.sparkSession, name, NAMED_ID, table_format) as table:
+    with transient_table(rows.sparkSession, name, schema, table_format) as table:
         table.insert(rows)
-        return materialize(number_rows(table.read(), "ordinal", F.col("id")))
+        return select_ordered(table, quoted(schema.names[0]))
+
+
+def insert_checked(table: CatalogTable, rows: DataFrame) -> None:
+    """Append rows by position, or none of them if a value does not convert strictly to its column's type."""
+    schema = table.read().schema
+    if len(rows.columns) != len(schema):
+        raise ValueError(f"{table.name} has {len(schema)} columns, but the load has {len(rows.columns)}")
+    rows = rows.toDF(*schema.names)
+    differing = StructType([wanted for wanted, given in zip(schema, rows.schema) if wanted.dataType != given.dataType])
+    converted = convert_columns(rows.withColumn("_given", F.struct("*")), differing)
+    if differing.names:
+        lost = (F.count_if(F.isnull(quoted(name)) & F.col("_given")[name].isNotNull()) for name in differing.names)
+        if unfit := [name for name, count in zip(differing.names, converted.select(*lost).first()) if count]:
+            raise ValueError(f"values do not fit the type of {', '.join(unfit)} in {table.name}; nothing was inserted")
+    table.insert(converted.drop("_given"))
+
+
+def insert_literals(table: CatalogTable, rows: Sequence[Sequence[Any]]) -> None:
+    """Like `insert_checked`, for a few rows of numbers, nulls and texts in the standard written forms."""
+    names = table.read().columns
+    if any(len(row) != len(names) for row in rows):
+        raise ValueError(f"every row needs the {len(names)} values of {table.name}")
+    texts = [[None if value is None else str(value) for value in row] for row in rows]
+    insert_checked(table, table.spark.createDataFrame(texts, record(**dict.fromkeys(names, TEXT))).coalesce(1))
+
+
+def select_ordered(table: CatalogTable, order_by: str) -> DataFrame:
+    """All rows in the order of an SQL `ORDER BY` list, with their place from 1 in `ordinal`.
+
+    The sorted rows are stored with their positions in their partitions, and the sizes of the partitions
+    before give the rest, so no task sees more than its share.
+    """
+    ordered = table.sql(f"SELECT * FROM IDENTIFIER(:table) ORDER BY {order_by}")
+    rows = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    position = F.col("_position")
+    counted = with_preceding(rows, "_before", F.sum, F.lit(1).cast("long"), position, F.shiftright(position, _ROW_BITS))
+    ordinal = (F.zeroifnull("_before") + 1).alias("ordinal")
+    return counted.orderBy(position).select(*map(quoted, ordered.columns), ordinal)

@@ -1,25 +1,29 @@
-"""Upkeep of a lake: compaction, erasure and retention. Each job can be interrupted and run again."""
+"""Upkeep of a lake: compaction, erasure and retention. The jobs can be interrupted, and run in any order."""
 
 import datetime
-import logging
 import uuid
+from collections.abc import Collection
 from itertools import accumulate
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remanso.errors import ErasureIncomplete
 from remanso.functions.measures import merged_totals, sale_totals
-from remanso.operators.joins import join_null_safe, lookup
+from remanso.operators.joins import lookup
 from remanso.schemas import DATE, TEXT, TOTAL_FIELDS, record
+from remanso.sources.files import FileStore, escape_glob
 from remanso.sources.lake import FILE_NUMBER, Lake
 from remanso.sources.workspace import materialize, temporary_tables
 
-log = logging.getLogger(__name__)
-
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 ARCHIVE = record(source_file=TEXT, categoria=TEXT, **TOTAL_FIELDS, dt=DATE)
 
+# A lake's note of where its archive is, and the mark of rewritten files whose rows are archived already.
+_ARCHIVE_NOTE = "_archive.json"
+_ARCHIVED = "archived"
 # Compaction keeps runs of this many neighbouring rows together, since neighbours compress well.
 _RUN_LENGTH = 1_024
 
@@ -46,14 +50,15 @@ def compact(
     run = F.xxhash64("_metadata.file_name", F.floor(F.col("_metadata.row_index") / _RUN_LENGTH))
     file_number = first_number + F.pmod(run, day_files).cast("int")
     rows = lake.as_stored().read_partitions(days).withColumn(FILE_NUMBER, file_number)
-    lake.rewrite(rows, days, keeps_row_counts=True, file_count=sum(counts))
+    lake.rewrite(rows, days, keeps_row_counts=True, file_count=sum(counts), marks=_archive_marks(lake, days))
     return days
 
 
 def erase_ids(lake: Lake, ids: DataFrame) -> list[datetime.date]:
     """Set an id to null wherever it is one of `ids`, a DataFrame of that one column, and keep the rows.
 
-    Only the days that hold such an id are rewritten, and those are returned.
+    Only the days that hold such an id are rewritten, and those are returned. If what an interrupted
+    run has left behind still holds one afterwards, the job fails and names the folders to delete.
     """
     (column,) = ids.columns
     lake.recover()
@@ -63,34 +68,76 @@ def erase_ids(lake: Lake, ids: DataFrame) -> list[datetime.date]:
         if days:
             marked = lookup(lake.as_stored().read_partitions(days), erased, column)
             rows = marked.withColumn(column, F.when(F.isnull("_erased"), F.col(column))).drop("_erased")
-            lake.rewrite(rows, days, keeps_row_counts=True)
-    for folder in lake.leftovers():
-        log.warning("%s was left by an interrupted run and may still hold erased ids", folder)
+            lake.rewrite(rows, days, keeps_row_counts=True, marks=_archive_marks(lake, days))
+        tainted = [folder for folder in lake.leftovers() if _may_hold(folder, erased.select(column))]
+    if tainted:
+        raise ErasureIncomplete(f"finish the interrupted jobs, erase again, and delete {', '.join(tainted)}")
     return days
 
 
+def _may_hold(folder: str, ids: DataFrame) -> bool:
+    """Whether a Parquet file below a folder holds one of the ids, or is too broken to tell."""
+    spark = ids.sparkSession
+    paths = [escape_glob(path) for path in FileStore(spark, folder).files_below(folder) if path.endswith(".parquet")]
+    if not paths:
+        return False
+    try:
+        return not spark.read.schema(ids.schema).parquet(*paths).distinct().join(ids, ids.columns, "semi").isEmpty()
+    except Py4JJavaError as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return True
+
+
 def archive_days(lake: Lake, archive_path: str, cutoff: datetime.date) -> list[str]:
     """Archive the category totals of the days before `cutoff`, and return the folders that may now go.
 
     The totals are kept per source file. A repeated run therefore adds only what is not archived
-    yet, whether a day was half deleted or has received late files since. Deleting the folders is
-    left to whoever owns the lake.
+    yet, whether a day was half deleted, rewritten or has received late files since. A lake has one
+    archive. Deleting the folders is left to whoever owns the lake.
     """
     lake.recover()
     days = [day for day in lake.days() if day < cutoff]
     if not days:
         return []
-    archive = Lake(lake.spark, archive_path, ARCHIVE)
-    source_file = F.col("_metadata.file_name").alias("source_file")
-    totals = lake.read_partitions(days).groupBy("dt", source_file, "categoria").agg(*sale_totals())
-    new_totals = join_null_safe(totals, archive.read_partitions(days), ["dt", "source_file", "categoria"], "anti")
-    archive.append_once(new_totals, f"before-{cutoff}-{uuid.uuid4().hex}")
+    archive_path, known_path = FileStore(lake.spark, archive_path).qualified(archive_path), _archive_path(lake)
+    if known_path is None:
+        FileStore(lake.spark, lake.path).write_json(f"{lake.path}/{_ARCHIVE_NOTE}", archive_path)
+    elif known_path != archive_path:
+        raise ValueError(f"{lake.path} is archived in {known_path}")
+    _archive(lake, Lake(lake.spark, archive_path, ARCHIVE), days)
     return [f"{lake.path}/{lake.folder(day)}" for day in days]
 
 
 def category_totals_by_day(lake: Lake, archive_path: str) -> DataFrame:
-    """Daily category totals over the whole history, `kept_as` a summary in the archive or as detail."""
-    summary = Lake(lake.spark, archive_path, ARCHIVE).read().withColumn("kept_as", F.lit("summary"))
-    detail = lake.read().withColumn("kept_as", F.lit("detail"))
-    group = ["dt", "categoria", "kept_as"]
-    return summary.groupBy(*group).agg(*merged_totals()).unionByName(detail.groupBy(*group).agg(*sale_totals()))
+    """Daily category totals over the whole history, `kept_as` a summary in the archive or else as detail."""
+    summary = Lake(lake.spark, archive_path, ARCHIVE).read()
+    detail = _unarchived_totals(lake, lake.read(), summary).withColumn("kept_as", F.lit("detail"))
+    both = summary.withColumn("kept_as", F.lit("summary")).unionByName(detail)
+    return both.groupBy("dt", "categoria", "kept_as").agg(*merged_totals())
+
+
+def _archive_path(lake: Lake) -> str | None:
+    files, note = FileStore(lake.spark, lake.path), f"{lake.path}/{_ARCHIVE_NOTE}"
+    return files.read_json(note) if files.exists(note) else None
+
+
+def _archive(lake: Lake, archive: Lake, days: Collection[datetime.date]) -> None:
+    new_totals = _unarchived_totals(lake, lake.read_partitions(days), archive.read_partitions(days))
+    archive.append_once(new_totals, f"until-{max(days)}-{uuid.uuid4().hex}")
+
+
+def _unarchived_totals(lake: Lake, sales: DataFrame, archived: DataFrame) -> DataFrame:
+    totals = sales.groupBy("dt", F.col("_metadata.file_name").alias("source_file"), "categoria").agg(*sale_totals())
+    is_marked = F.concat(F.lit("dt="), "dt", F.lit("/"), "source_file") == F.col("file")
+    return totals.join(archived, ["dt", "source_file"], "anti").join(lake.marked_files(_ARCHIVED), is_marked, "anti")
+
+
+def _archive_marks(lake: Lake, days: Collection[datetime.date]) -> dict[str, set[datetime.date]]:
+    """Prepare days for a rewrite, which mixes their files: those with any archived are archived whole."""
+    if (path := _archive_path(lake)) is None:
+        return {}
+    archive = Lake(lake.spark, path, ARCHIVE)
+    if begun := set(archive.days()).intersection(days):
+        _archive(lake, archive, begun)
+    return {_ARCHIVED: begun}

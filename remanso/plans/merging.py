@@ -1,20 +1,25 @@
 """Merging changes into stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructType
 
+from remanso.functions.sizing import estimated_bytes
 from remanso.operators.joins import in_range_of, join_null_safe
 from remanso.operators.ordering import latest_per_key
 from remanso.schemas import DATE, DELETE, ID, SALE, SALE_COLUMNS, TIME, extended
+from remanso.sources.files import FileStore
 from remanso.sources.lake import Lake, with_day
-from remanso.sources.workspace import materialize, temporary_tables
+from remanso.sources.workspace import Workspace, materialize, temporary_tables
 
 # A keyed table is partitioned by a hash of its key. A large bucket is still written by many tasks.
 BUCKETS = 8
 
+_PENDING = "_pending"
+_FOLDED = "_folded.json"
 _MOST_PENDING_SHARE = 0.1
 _MOST_PENDING_FILES = 1_000
 _ADJUSTMENT_ORDER = ("ajustado_em", "ajuste_id")
@@ -22,13 +27,19 @@ _CURRENT_SALE = extended(SALE, ajuste_id=ID, ajustado_em=TIME, deleted=BooleanTy
 
 
 def upsert(
-    table: Lake, changes: DataFrame, key: Sequence[str], order: Sequence[str], keys_move: bool = False
+    table: Lake,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    keys_move: bool = False,
+    changes_win_ties: bool = False,
 ) -> None:
     """Merge rows into a table that has one row per key. The greatest row by `order` wins, stored or new.
 
-    The outcome therefore does not depend on the order of the merges, and repeating one changes
-    nothing. Only the partitions concerned are rewritten. Set `keys_move` if a key's partition can
-    change, so that its old partition is looked up.
+    Ties go to the greatest row by the other columns, so the outcome does not depend on the order of
+    the merges, or else, with `changes_win_ties`, to the change. Repeating a merge changes nothing.
+    Only the partitions concerned are rewritten. Set `keys_move` if a key's partition can change, so
+    that its old partition is looked up.
     """
     table.recover()
     changes = latest_per_key(changes, key, order)
@@ -43,62 +54,85 @@ def upsert(
             holders = join_null_safe(in_range, changes.select(*key), key, "semi")
             concerned = concerned.union(holders.select(table.partition))
         partitions = table.partitions_of(concerned)
-        table.rewrite(overlay(table.read_partitions(partitions), changes, key, order), partitions)
+        table.rewrite(overlay(table.read_partitions(partitions), changes, key, order, changes_win_ties), partitions)
 
 
-def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The greatest row per key of both, where `stored` has one per key. Few changes mean no shuffle of it."""
-    untouched, contested = (join_null_safe(stored, changes.select(*key), key, how) for how in ("anti", "semi"))
-    return untouched.unionByName(latest_per_key(contested.unionByName(changes), key, order))
+def overlay(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str], changes_win_ties: bool = False
+) -> DataFrame:
+    """The winning row per key of two tables that each have one per key. Each is read once."""
+    ranking = [*order, *(name for name in stored.columns if not changes_win_ties and name not in (*key, *order))]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        version = F.struct(F.struct(F.lit(0), *ranking).alias("rank"), F.struct(*stored.columns).alias("row"))
+        return rows.select(*key, version.alias(name))
+
+    both = join_null_safe(side(stored, "_stored"), side(changes, "_change"), key, "full")
+    stays = F.isnull("_change") | (F.col("_stored.rank") > F.col("_change.rank"))
+    return both.select(F.when(stays, F.col("_stored.row")).otherwise(F.col("_change.row")).alias("row")).select("row.*")
 
 
 class KeyedTable:
     """A table that keeps the greatest row by `order` for each key, and takes frequent merges cheaply.
 
     Changed keys fall all over such a table, so rewriting it for every batch would cost its whole size
-    each time. Changes that are few for its size are only appended, as pending rows that `read` lays
-    over the others. Once they add up, they are folded in.
+    each time. Within a `merging` block, changes that are few for its size wait in a folder that Parquet
+    readers skip. They are folded in once they add up, and when the block ends. The table's own files
+    always hold one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], order: Sequence[str]):
-        self._lake = Lake(spark, path, extended(schema, pending=BooleanType(), bucket=IntegerType()), "bucket")
+        self._lake = Lake(spark, path, extended(schema, bucket=IntegerType()), "bucket")
+        self._files, self._pending = FileStore(spark, path), f"{path}/{_PENDING}"
         self._key, self._order = key, order
 
     def merge(self, changes: DataFrame) -> None:
         """Merging in any order, or the same changes again, gives the same table."""
-        self._lake.recover()
+        with self.merging() as merge:
+            merge(changes)
+
+    @contextmanager
+    def merging(self) -> Iterator[Callable[[DataFrame], None]]:
+        """A function that merges a batch. Changes that a failed block leaves waiting are folded in by the next."""
+        own = Workspace(self._lake.spark, "changes", self._pending)
         bucket = F.pmod(F.xxhash64(*self._key), F.lit(BUCKETS)).cast("int")
-        with temporary_tables():
+
+        def merge(changes: DataFrame) -> None:
             latest = latest_per_key(changes, self._key, self._order).withColumn("bucket", bucket)
             if not self._lake.folders():
-                self._lake.replace_partitions(latest.withColumn("pending", F.lit(False)))
+                self._lake.replace_partitions(latest)
                 return
-            pending = materialize(latest.withColumn("pending", F.lit(True)))
-            if self._can_defer(pending.count()):
-                self._lake.append(pending)
-            else:
-                self._fold_in(pending)
+            latest.write.mode("append").parquet(own.root)
+            waiting = self._read(self._waiting())
+            too_large = estimated_bytes(waiting) > _MOST_PENDING_SHARE * estimated_bytes(self._lake.read())
+            if too_large or len(waiting.inputFiles()) >= _MOST_PENDING_FILES:
+                self._fold_in(own)
+
+        yield merge
+        self._fold_in(own)
 
     def read(self) -> DataFrame:
-        """One row per key."""
+        """One row per key, with any waiting changes applied."""
         rows = self._lake.read()
-        if not rows.where("pending").isEmpty():
-            rows = overlay(rows.where("NOT pending"), materialize(rows.where("pending")), self._key, self._order)
-        return rows.drop("pending", "bucket")
-
-    def _can_defer(self, new_rows: int) -> bool:
-        files = self._lake.read().groupBy("_metadata.file_path", "pending").count()
-        pending_rows = F.zeroifnull(F.sum(F.when(F.col("pending"), F.col("count"))))
-        few_rows = pending_rows + new_rows <= F.sum("count") * _MOST_PENDING_SHARE
-        few_files = F.count_if("pending") < _MOST_PENDING_FILES
-        return bool(files.select(few_rows & few_files).first()[0])
-
-    def _fold_in(self, changes: DataFrame) -> None:
-        changes = materialize(self._lake.read().where("pending").unionByName(changes))
-        buckets = self._lake.partitions_of(changes)
-        settled = self._lake.read_partitions(buckets).where("NOT pending")
-        folded = overlay(settled, changes, self._key, self._order)
-        self._lake.rewrite(folded.withColumn("pending", F.lit(False)), buckets)
+        if folders := self._waiting():
+            changes = materialize(latest_per_key(self._read(folders), self._key, self._order))
+            rows = overlay(rows, changes, self._key, self._order)
+        return rows.drop("bucket")
+
+    def _waiting(self) -> list[str]:
+        files = self._files
+        folders = (f"{self._pending}/{name}" for name in files.names(self._pending))
+        return [folder for folder in folders if files.holds_data(folder) and not files.exists(f"{folder}/{_FOLDED}")]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._lake.spark.read.schema(self._lake.schema).parquet(*folders)
+
+    def _fold_in(self, own: Workspace) -> None:
+        if folders := self._waiting():
+            upsert(self._lake, self._read(folders), self._key, self._order)
+        for folder in folders:
+            self._files.write_json(f"{folder}/{_FOLDED}", {})
+        own.discard()
 
 
 class CurrentSales:

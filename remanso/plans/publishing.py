@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType
+from pyspark.sql.types import LongType
 
+from remanso.functions.measures import MEASURES, added
 from remanso.functions.times import MICROS_PER_SECOND
 from remanso.operators.joins import join_null_safe
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_end, window_totals
@@ -21,7 +22,7 @@ _STORED_WINDOW = record(
     window_end=TIME,
     **TOTAL_FIELDS,
     late_rows=LongType(),
-    was_missing=BooleanType(),
+    on_time=record(**TOTAL_FIELDS),
     dt=DATE,
 )
 
@@ -72,24 +73,27 @@ class WindowStore:
 
     def store_on_time(self, events: DataFrame) -> None:
         """Start the store from the events that came in time."""
-        totals = self._totals(events.where(~self._is_late)).withColumn("was_missing", F.lit(False))
-        Lake.create(totals, self._lake.path)
+        totals = self._totals(events.where(~self._is_late))
+        stored = totals.withColumns({"late_rows": F.lit(0).cast("long"), "on_time": F.struct(*MEASURES)})
+        Lake.create(stored.select(*_STORED_WINDOW.names), self._lake.path)
 
     def refresh(self, events: DataFrame) -> None:
-        """Total afresh each window that has a late event. `events` holds all events of those windows.
+        """Correct each window that has a late event. `events` holds all late events of those windows.
 
-        Totals are replaced, not added to, so a repeated refresh counts nothing twice.
+        Only the late ones are totalled. They are added to the on-time measures, which the store keeps
+        apart, so a repeated refresh counts nothing twice.
         """
         self._lake.recover()
         key = ["categoria", "window_start"]
-        corrected = self._totals(events).where(F.col("late_rows") > 0)
-        stored = self._lake.read().select(*key, "was_missing")
-        changes = join_null_safe(corrected, stored, key, "left").fillna({"was_missing": True})
-        upsert(self._lake, changes, key, order=["qtd_eventos"])
+        with temporary_tables():
+            late = materialize(self._totals(events.where(self._is_late)))
+            stored = self._lake.read_partitions(self._lake.partitions_of(late)).select(*key, "on_time")
+            sums = {name: added(F.col(name), F.col("on_time")[name]).cast(kind) for name, kind in TOTAL_FIELDS.items()}
+            corrected = join_null_safe(late, stored, key, "left").withColumns({"late_rows": late.qtd_eventos, **sums})
+            upsert(self._lake, corrected.select(*_STORED_WINDOW.names), key, order=["qtd_eventos"])
 
     def read(self) -> DataFrame:
-        return self._lake.read()
+        return self._lake.read().withColumn("was_missing", F.isnull("on_time")).drop("on_time")
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        late_rows = F.count_if(self._is_late).alias("late_rows")
-        return with_day(window_totals(events, self._seconds, extra=[late_rows]), "window_start")
+        return with_day(window_totals(events, self._seconds), "window_start")

@@ -1,5 +1,6 @@
 """Queries that crawl folders into the catalog."""
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,19 @@ from remanso.functions.frames import no_rows
 from remanso.functions.measures import MEASURES, as_report, sale_totals
 from remanso.operators.csv_files import infer_schemas
 from remanso.operators.relationships import likely_foreign_keys
-from remanso.plans.crawling import crawl
+from remanso.plans.crawling import crawl, sync_lake
 from remanso.plans.discovery import discover_tables
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import RAW_LAKE, SECOND_CUT, dated_sales, new_catalog_database, new_catalog_table
-from remanso.schemas import ID
+from remanso.schemas import ID, LAKE_SALE, SALE_COLUMNS
 from remanso.session import concurrently
-from remanso.sources.inbox import restore_files
-from remanso.sources.lake import Lake
-from remanso.sources.retail import FILE_LINES, INPUT_TABLES, QUEUE, deliveries
+from remanso.sources.lake import Lake, with_day
+from remanso.sources.replay import restore_files
+from remanso.sources.retail import EVENTS, FILE_LINES, INPUT_TABLES, QUEUE, deliveries
 from remanso.sources.workspace import Workspace
 
+DAYS_KEPT_FROM = datetime.date(2025, 3, 10)
+
 
 def catalog_recrawl_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw lake in the catalog, land more days, and crawl again so that they can be queried."""
@@ -38,6 +41,30 @@ SELECT dt, if(dt < '{SECOND_CUT.date()}', 1, 2) AS found_by_crawl, {sql.MEASURES
 FROM ({sql.DATED_SALES}) GROUP BY ALL"""
 
 
+def catalog_sync_lake_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the raw lake before and after days are added, extended and removed, and report what the crawl finds."""
+    workspace, events = Workspace(spark, "sync"), EVENTS.read(spark, data_dir).dropna(subset="data_venda")
+    lake, table = Lake(spark, workspace.path(RAW_LAKE), LAKE_SALE), new_catalog_table(spark, workspace)
+    early, rest = (with_day(rows.select(*SALE_COLUMNS)) for rows in deliveries(events, "recebido_em", [SECOND_CUT]))
+    lake.append(early)
+    sync_lake(lake.path, table)
+    lake.append(rest)
+    for day in lake.days():
+        if day < DAYS_KEPT_FROM:
+            workspace.remove(f"{lake.path}/{lake.folder(day)}")
+    return sync_lake(lake.path, table)
+
+
+CATALOG_SYNC_LAKE_CHANGES_SQL = f"""
+SELECT dt, CASE WHEN rows_after IS NULL THEN 'removed' WHEN rows_before IS NULL THEN 'added'
+    WHEN rows_before <> rows_after THEN 'changed' ELSE 'unchanged' END AS change_kind, rows_before, rows_after
+FROM (
+    SELECT {sql.day()} AS dt, nullif(count(*) FILTER (recebido_em < '{SECOND_CUT}'), 0) AS rows_before,
+        if(dt < '{DAYS_KEPT_FROM}', NULL, count(*)) AS rows_after
+    FROM eventos_venda WHERE data_venda IS NOT NULL GROUP BY dt
+) WHERE coalesce(rows_before, rows_after) IS NOT NULL"""
+
+
 def catalog_infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the columns and types of every CSV file in the inbox."""
     return infer_schemas(FILE_LINES.read(spark, data_dir))

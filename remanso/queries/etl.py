@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remanso.functions.csv_records import CsvDialect
 from remanso.functions.measures import as_report, sale_totals
 from remanso.operators import cleaning
 from remanso.operators.changes import customer_versions, with_customer_at_sale_time
@@ -12,16 +13,19 @@ from remanso.operators.joins import lookup
 from remanso.operators.json_messages import parse_messages
 from remanso.plans.flow_descriptions import build_flow
 from remanso.plans.flows import publish_sales
+from remanso.plans.order_tables import ORDER, ORDER_ITEM, OrderTables
 from remanso.plans.publishing import republish
 from remanso.plans.star_schema import build_star_schema
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import SECOND_CUT, staged_sales
 from remanso.schemas import REQUIRED_SALE_COLUMNS, SALE, SALE_COLUMNS
-from remanso.sources.inbox import restore_files
+from remanso.sources.database import Database
+from remanso.sources.replay import lay_out_files, original_lines, restore_files
 from remanso.sources.retail import (
     CATEGORIES,
     CUSTOMER_CHANGES,
     CUSTOMERS,
+    DELIVERED_FILES,
     EVENTS,
     FILE_LINES,
     PRODUCTS,
@@ -31,9 +35,12 @@ from remanso.sources.retail import (
 )
 from remanso.sources.snapshots import Snapshots
 from remanso.sources.workspace import Workspace, materialize
-from remanso.streaming.landing import load_inbox
+from remanso.streaming.file_loads import LOADED, load_exports, load_inbox, load_orders
 from remanso.streaming.runs import StreamRun
 
+BRANCHES = {"filiais/sul": CsvDialect(";", "ISO-8859-1", decimal_mark=","), "filiais/norte": CsvDialect()}
+ORDER_FOLDER = "app/pedidos"
+
 
 def etl_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV files with differing headers against the sale schema, keeping malformed lines and origins."""
@@ -241,12 +248,16 @@ def etl_configured_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _REPAIRED_SALE = ", ".join(f"{value} AS {name}" for name, value in (sql.CONVERTED | _REPAIRED).items())
+_LOCAL_JSON_SALES = sql.json_sales(
+    valor_total=_LOCAL_AMOUNT.replace("valor_total", "(body ->> 'valor_total')"),
+    data_venda=_LOCAL_TIME.replace("data_venda", "(body ->> 'data_venda')"),
+)
 ETL_CONFIGURED_FLOW_SQL = f"""
 WITH stacked AS (
     SELECT {_REPAIRED_SALE}, 'files' AS source FROM ({sql.CSV_FIELDS})
     UNION ALL SELECT {_REPAIRED_SALE}, 'staging' FROM vendas_brutas
     UNION ALL SELECT * REPLACE ({sql.CONVERTED["categoria"]} AS categoria), 'queue'
-    FROM (SELECT {sql.SALE} FROM ({sql.JSON_SALES}))
+    FROM (SELECT {sql.SALE} FROM ({_LOCAL_JSON_SALES}))
 ),
 clean AS (
     SELECT * FROM stacked WHERE {sql.IS_COMPLETE}
@@ -264,7 +275,7 @@ def etl_csv_files_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     files = materialize(lines.groupBy("arquivo").agg(F.max("recebido_em").alias("recebido_em")))
     for arrived in deliveries(files, "recebido_em", [SECOND_CUT]):
         restore_files(lookup(lines, arrived, "arquivo", "semi"), inbox)
-        lake = load_inbox(spark, inbox, workspace.path("sales"), workspace.path("quarantine"), run)
+        lake = load_inbox(spark, inbox, *map(workspace.path, ("sales", "quarantine")), run, trace=original_lines)
     return lake.read()
 
 
@@ -273,6 +284,35 @@ SELECT {sql.SALE}, arquivo, linha, {sql.day()} AS dt FROM ({sql.CSV_SALES}) WHER
 QUALIFY row_number() OVER (PARTITION BY evento_id ORDER BY data_venda DESC, arquivo DESC, linha DESC) = 1"""
 
 
+def _delivered_to(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The delivered files below a folder, with their paths from there."""
+    files = DELIVERED_FILES.read(spark, data_dir).where(F.col("arquivo").startswith(f"{folder}/"))
+    return files.withColumn("arquivo", F.substr("arquivo", F.lit(len(folder) + 2)))
+
+
+def etl_branch_exports_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the branches' CSV exports, each in its own dialect, into one lake, and say what became of every line."""
+    workspace = Workspace(spark, "branch-exports")
+    tree, *outputs = map(workspace.path, ("tree", "sales", "quarantine", "checkpoint"))
+    for folder in BRANCHES:
+        lay_out_files(_delivered_to(spark, data_dir, folder), f"{tree}/{folder}")
+    lake, quarantine = load_exports(spark, tree, BRANCHES, *outputs, trace=original_lines)
+    lines = stack([lake.read().withColumn("status", F.lit(LOADED)), quarantine.read()])
+    return lines.select("arquivo", "linha", "status", *SALE_COLUMNS)
+
+
+def etl_nested_orders_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the app's nested JSON orders, in two runs, into order and item tables, and read both back joined."""
+    workspace, database = Workspace(spark, "orders"), Database.of_session(spark)
+    inbox, run = workspace.path("inbox"), StreamRun(workspace.path("checkpoint"))
+    with database.temporary_table("pedidos", ORDER) as orders, database.temporary_table("itens", ORDER_ITEM) as items:
+        tables = OrderTables(database, orders, items)
+        for files in deliveries(_delivered_to(spark, data_dir, ORDER_FOLDER), "recebido_em", [SECOND_CUT]):
+            lay_out_files(files, inbox)
+            load_orders(spark, inbox, tables, workspace.path("quarantine"), run, original_lines)
+        return tables.read()
+
+
 def etl_republish_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the early arrivals by day, then republish only the days that have received sales since."""
     events, path = EVENTS.read(spark, data_dir), Workspace(spark, "republish").path("published")

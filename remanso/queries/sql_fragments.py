@@ -86,11 +86,6 @@ CSV_FIELDS = f"WITH {CSV_RECORDS} SELECT *, {_FIELDS_BY_NAME} FROM records"
 CSV_SALES = f"""
 SELECT arquivo, linha, {CONVERTED_SALE}, if(fields IS NULL, texto, NULL) AS corrupt_record FROM ({CSV_FIELDS})"""
 
-# The deliveries of the queue, with `body` null unless it is a JSON object.
-JSON_BODIES = """
-SELECT *, CASE WHEN json_valid(corpo) THEN if(json_type(corpo) = 'OBJECT', corpo, NULL) END AS body
-FROM fila_mensagens"""
-
 _JSON_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
 _JSON_FIELDS = {
     "evento_id": integer("(body ->> 'evento_id')"),
@@ -109,12 +104,27 @@ _JSON_FIELDS = {
             THEN try_cast(body ->> 'data_venda' AS TIMESTAMPTZ) END""",
 }
 _BAD_FIELDS = joined_names({name: f"{name} IS NULL AND (body ->> '{name}') IS NOT NULL" for name in SALE_COLUMNS})
-JSON_SALES = f"""
+
+
+def json_bodies(messages: str = "fila_mensagens") -> str:
+    """The deliveries of the queue, with `body` null unless it is a JSON object."""
+    return f"""
+SELECT *, CASE WHEN json_valid(corpo) THEN if(json_type(corpo) = 'OBJECT', corpo, NULL) END AS body FROM {messages}"""
+
+
+def json_sales(messages: str = "fila_mensagens", **fallbacks: str) -> str:
+    """The parsed deliveries. `fallbacks` are other readings of the fields that are not in the standard form."""
+    fields = (f"coalesce({value}, {fallbacks.get(name, 'NULL')}) AS {name}" for name, value in _JSON_FIELDS.items())
+    return f"""
 SELECT mensagem_id, tentativa,
     CASE WHEN body IS NULL THEN 'not_object' WHEN {_BAD_FIELDS} = '' THEN 'ok' ELSE 'bad_field' END AS status,
     {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in SALE_COLUMNS)},
     {_BAD_FIELDS} AS bad_fields, if(status = 'ok', NULL, corpo) AS corrupt_record
-FROM (SELECT *, {", ".join(f"{value} AS {name}" for name, value in _JSON_FIELDS.items())} FROM ({JSON_BODIES}))"""
+FROM (SELECT *, {", ".join(fields)} FROM ({json_bodies(messages)}))"""
+
+
+JSON_BODIES = json_bodies()
+JSON_SALES = json_sales()
 
 # The last version of each customer at each instant.
 CUSTOMER_VERSIONS = """

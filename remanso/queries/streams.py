@@ -1,13 +1,16 @@
 """Streaming queries: landing, windows, sessions, joins and tables kept up to date."""
 
+import datetime
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from remanso.functions.measures import as_report
 from remanso.operators.json_messages import sightings
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import CUTS, RAW_LAKE, WINDOW_LAKE
+from remanso.sources.files import FileStore
 from remanso.sources.retail import (
     ADJUSTMENTS,
     CATEGORIES,
@@ -20,7 +23,11 @@ from remanso.sources.retail import (
 from remanso.sources.streams import parquet_stream
 from remanso.sources.workspace import Workspace
 from remanso.streaming import cancellations, landing, tables, windows
-from remanso.streaming.runs import StreamRun
+from remanso.streaming.datalake import DataLakeJob, Upkeep
+from remanso.streaming.dead_letters import DeadLetters
+from remanso.streaming.runs import StreamRun, catch_up
+
+WINDOWS_KEPT_FROM = datetime.date(2025, 3, 10)
 
 
 def _new_job(spark: SparkSession, label: str) -> tuple[Workspace, StreamRun]:
@@ -48,7 +55,7 @@ SELECT {sql.SALE}, {sql.day()} AS dt FROM ({sql.JSON_SALES}) WHERE data_venda IS
 def stream_dead_letter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the queue, then tell each sender why its messages were set aside and which fields were at fault."""
     workspace, run = _new_job(spark, "dead-letters")
-    dead_letters = landing.dead_letter_lake(spark, workspace.path("dead_letters"))
+    dead_letters = DeadLetters(spark, workspace.path("dead_letters")).letters
     landing.land_queue(QUEUE.stream(spark, data_dir), workspace.path(RAW_LAKE), dead_letters.path, run)
     return dead_letters.read().groupBy("produtor", "reason", "bad_fields").agg(*sightings())
 
@@ -59,6 +66,32 @@ SELECT produtor, if(status = 'ok', 'no_sale_time', status) AS reason, bad_fields
 FROM ({sql.JSON_SALES}) JOIN fila_mensagens USING (mensagem_id, tentativa) WHERE data_venda IS NULL GROUP BY ALL"""
 
 
+def queue_redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the queue, then repair its dead letters and land each recovered message once."""
+    workspace, run = _new_job(spark, "redrive")
+    dead_letters = DeadLetters(spark, workspace.path("dead_letters"))
+    lake = landing.land_queue(QUEUE.stream(spark, data_dir), workspace.path(RAW_LAKE), dead_letters.letters.path, run)
+    dead_letters.redrive(lake)
+    return dead_letters.recovered()
+
+
+_UNWRAPPED = """
+SELECT * REPLACE (if(is_array, trim(corpo, E' \\t\\r\\n')[2:-2], corpo) AS corpo) FROM (
+    SELECT *, CASE WHEN json_valid(corpo) THEN json_array_length(corpo) = 1 END AS is_array FROM fila_mensagens
+)"""
+_WITH_POINT = sql.amount("if((body ->> 'valor_total') LIKE '%,%', replace(body ->> 'valor_total', ',', '.'), NULL)")
+_FROM_EPOCH = """CASE WHEN regexp_full_match((body -> 'data_venda')::VARCHAR, '[0-9]{1,10}')
+    THEN to_timestamp((body ->> 'data_venda')::BIGINT) END"""
+_REPAIRS = sql.joined_names({"array": "is_array", "comma": f"{_WITH_POINT} NOT NULL", "epoch": f"{_FROM_EPOCH} NOT NULL"})
+QUEUE_REDRIVE_DEAD_LETTERS_SQL = f"""
+SELECT mensagem_id, tentativa, {sql.SALE}, {_REPAIRS} AS repairs, {sql.day()} AS dt
+FROM ({sql.json_sales(f"({_UNWRAPPED})", valor_total=_WITH_POINT, data_venda=_FROM_EPOCH)})
+JOIN ({sql.json_bodies(f"({_UNWRAPPED})")}) USING (mensagem_id, tentativa)
+WHERE data_venda IS NOT NULL
+    AND mensagem_id NOT IN (SELECT mensagem_id FROM ({sql.JSON_SALES}) WHERE data_venda IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY mensagem_id ORDER BY tentativa) = 1"""
+
+
 def stream_events_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the typed feed unchanged in the raw lake, in files of bounded size."""
     workspace, run = _new_job(spark, "events-to-lake")
@@ -97,13 +130,15 @@ def stream_window_sales_late_restart(spark: SparkSession, data_dir: str) -> Data
     return lake.read()
 
 
-STREAM_WINDOW_SALES_LATE_RESTART_SQL = f"""
-WITH delivered AS (SELECT *, {sql.delivery()} AS delivery FROM eventos_venda),
+# Each delivery with the greatest sale time of those before it.
+_FRONTIERS = f"""delivered AS (SELECT *, {sql.delivery()} AS delivery FROM eventos_venda),
 frontiers AS (
     SELECT delivery,
         max(max(data_venda)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
     FROM delivered GROUP BY delivery
-),
+)"""
+STREAM_WINDOW_SALES_LATE_RESTART_SQL = f"""
+WITH {_FRONTIERS},
 kept AS (
     SELECT * FROM delivered JOIN frontiers USING (delivery)
     WHERE frontier IS NULL OR {sql.WINDOW_END} > frontier - INTERVAL 1 MINUTE
@@ -114,8 +149,8 @@ SELECT *, {sql.day("window_start")} AS dt FROM ({sql.windows("kept")}) WHERE {sq
 def stream_queue_to_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole streaming flow, from queue messages through the raw lake to stored window totals."""
     workspace, run = _new_job(spark, "queue-to-windows")
-    messages = QUEUE.stream(spark, data_dir)
-    return windows.stream_queue_to_windows(messages, workspace.path("datalake"), run.checkpoint).read().drop("dt")
+    job = DataLakeJob(spark, workspace.path("datalake"), run)
+    return job.follow_queue(QUEUE.stream(spark, data_dir)).read().drop("dt")
 
 
 STREAM_QUEUE_TO_WINDOW_SALES_SQL = f"""
@@ -123,6 +158,33 @@ WITH landed AS ({sql.JSON_SALES})
 SELECT * FROM ({sql.windows("landed")}) WHERE {sql.closed("window_end", "landed")}"""
 
 
+def stream_windows_with_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one job running over three deliveries while it merges late sales, compacts both lakes and expires days."""
+    workspace = Workspace(spark, "maintained-windows")
+    files, feed = FileStore(spark, workspace.root), workspace.path("feed")
+
+    def deliver(query: StreamingQuery) -> None:
+        for number, delivery in enumerate(deliveries(EVENTS.read(spark, data_dir), "recebido_em", CUTS)):
+            # A delivery is written aside and moved in, so that the job never sees part of one.
+            delivery.write.parquet(workspace.path("arriving"))
+            files.move(workspace.path("arriving"), f"{feed}/{number}")
+            catch_up(query)
+
+    files.make_folder(feed)
+    run = StreamRun(workspace.path("checkpoint"), every_seconds=1, attend=deliver)
+    upkeep = Upkeep(merge_late=True, compact_every=1, keep_from=WINDOWS_KEPT_FROM, expire=workspace.remove)
+    job = DataLakeJob(spark, workspace.path("datalake"), run, upkeep=upkeep)
+    return job.follow_events(parquet_stream(spark, f"{feed}/*", EVENTS.schema)).read()
+
+
+STREAM_WINDOWS_WITH_MAINTENANCE_SQL = f"""
+WITH {_FRONTIERS}
+SELECT categoria, {sql.WINDOW_START} AS window_start, {sql.WINDOW_END} AS window_end, {sql.MEASURES},
+    count(*) FILTER ({sql.WINDOW_END} <= frontier - INTERVAL 1 MINUTE) AS late_rows, {sql.day()} AS dt
+FROM delivered JOIN frontiers USING (delivery)
+WHERE {sql.closed("window_end")} AND dt >= '{WINDOWS_KEPT_FROM}' GROUP BY ALL"""
+
+
 def stream_sliding_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append five-minute category totals that advance every minute."""
     workspace, run = _new_job(spark, "sliding-window-sales")

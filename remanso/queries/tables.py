@@ -1,10 +1,12 @@
 """Queries that create, fill, merge and version tables."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remanso.operators.changes import current_customers, customer_history, customer_versions, diff_versions
-from remanso.plans.lifecycle import exercise_table
+from remanso.plans.lifecycle import exercise_table, insert_checked, insert_literals, select_ordered
 from remanso.plans.merging import CurrentSales
 from remanso.queries import sql_fragments as sql
 from remanso.queries.common import new_catalog_database
@@ -14,6 +16,8 @@ from remanso.sources.retail import ADJUSTMENTS, CUSTOMER_CHANGES, CUSTOMERS, EVE
 from remanso.sources.snapshots import Snapshots
 from remanso.sources.workspace import Workspace
 
+PRODUCT_ORDER = "marca ASC NULLS FIRST, preco_lista DESC NULLS LAST, produto_id"
+
 
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a catalog table of customers, fill it, read it in id order, and drop it with its files."""
@@ -26,6 +30,21 @@ TABLE_LIFECYCLE_SQL = """
 SELECT cliente_id AS id, nome, row_number() OVER (ORDER BY cliente_id) AS ordinal FROM cadastro_clientes"""
 
 
+def table_user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a lasting table of products, fill it in two inserts, see a third refused, and read it in order."""
+    table = CatalogTable(spark, f"{new_catalog_database(spark, Workspace(spark, 'statements'))}.produtos")
+    table.create(PRODUCTS.schema)
+    for has_category in (F.isnotnull("categoria"), F.isnull("categoria")):
+        insert_checked(table, PRODUCTS.read(spark, data_dir).where(has_category))
+    with suppress(ValueError):
+        insert_literals(table, [[key, *[None] * (len(PRODUCTS.schema) - 1)] for key in (0, "x")])
+    return select_ordered(table, PRODUCT_ORDER)
+
+
+TABLE_USER_STATEMENTS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY {PRODUCT_ORDER}) AS ordinal FROM cadastro_produtos ORDER BY ordinal"""
+
+
 def table_append_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed and then the late entries to a catalog table that each load creates if it is absent."""
     table = CatalogTable(spark, f"{new_catalog_database(spark, Workspace(spark, 'loads'))}.vendas")

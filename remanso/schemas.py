@@ -1,6 +1,7 @@
 """The sale event and the other records of the retailer's systems."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DecimalType,
@@ -61,6 +62,7 @@ QUEUE_DELIVERY = record(
     mensagem_id=ID, tentativa=IntegerType(), produtor=TEXT, enviado_em=TIME, recebido_em=TIME, corpo=TEXT
 )
 FILE_LINE = record(arquivo=TEXT, linha=IntegerType(), texto=TEXT, recebido_em=TIME)
+DELIVERED_FILE = record(arquivo=TEXT, conteudo=BinaryType(), recebido_em=TIME)
 CUSTOMER = record(cliente_id=ID, **_CUSTOMER_FIELDS, atualizado_em=TIME)
 CUSTOMER_CHANGE = record(mudanca_id=ID, operacao=TEXT, alterado_em=TIME, cliente_id=ID, **_CUSTOMER_FIELDS)
 PRODUCT = record(

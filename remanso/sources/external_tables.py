@@ -33,12 +33,10 @@ class ExternalTable:
     folders: Sequence[str] = ()
 
     def register(self, table: CatalogTable) -> None:
-        """Create the catalog's entry, or add the columns and partitions that it lacks."""
-        if table.exists():
-            table.require_location(self.location)
-            table.add_columns(self.schema)
-        else:
-            self._create(table)
+        """Create the catalog's entry, or bring its columns and partitions up to date."""
+        values_by_column = zip(partition_columns(self.folders), zip(*map(_partition_values, self.folders)))
+        typed = ", ".join(f"{quoted(name)} {_partition_type(values)}" for name, values in values_by_column)
+        table.describe_files(self.location, self.file_format, self.options, self.schema, typed)
         # The folder of a streaming file sink is read through the sink's own list of files instead.
         if table.details().get("Partition Provider") == "Catalog":
             self._add_partitions(table)
@@ -49,16 +47,6 @@ class ExternalTable:
             clauses = map(self._partition_clause, self.folders[start : start + _PARTITIONS_PER_STATEMENT])
             table.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {' '.join(clauses)}")
 
-    def _create(self, table: CatalogTable) -> None:
-        values_by_column = zip(partition_columns(self.folders), zip(*map(_partition_values, self.folders)))
-        typed = ", ".join(f"{quoted(name)} {_partition_type(values)}" for name, values in values_by_column)
-        partitioning = f"PARTITIONED BY ({typed})" if typed else ""
-        options = ", ".join(f"{name} {sql_string(value)}" for name, value in self.options.items())
-        table.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({self.schema.toDDL()}) USING {self.file_format} "
-            f"OPTIONS ({options}) {partitioning} LOCATION {sql_string(self.location)}"
-        )
-
     def _partition_clause(self, folder: str) -> str:
         values = zip(partition_columns(self.folders), _partition_values(folder), strict=True)
         spec = ", ".join(f"{quoted(name)} = {'NULL' if value is None else sql_string(value)}" for name, value in values)

@@ -3,9 +3,10 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,17 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def any_case_glob(*extensions: str) -> str:
+    """A glob pattern for the file names with one of these extensions, in any case."""
+    spelled = (re.sub("[a-z]", lambda letter: f"[{letter[0]}{letter[0].upper()}]", name) for name in extensions)
+    return "*.{" + ",".join(spelled) + "}"
+
+
+def arrow_uri(qualified_path: str) -> str:
+    """The URI under which Arrow's file systems know a path."""
+    return quote(re.sub(r"\As3a:", "s3:", qualified_path), safe=":/@")
+
+
 class FileStore:
     """The Hadoop file system that holds a location."""
 
@@ -38,8 +50,7 @@ class FileStore:
         """Whether a path is a file or has one below it, not counting the hidden ones that readers skip."""
         if self.is_file(path):
             return True
-        visible = (name for name in self.names(path) if not name.startswith(("_", ".")))
-        return any(self.holds_data(f"{path}/{name}") for name in visible)
+        return any(self.holds_data(f"{path}/{name}") for name in self.data_files(path))
 
     def make_folder(self, path: str) -> None:
         if not self.system.mkdirs(self.to_path(path)):
@@ -51,6 +62,16 @@ class FileStore:
             return []
         return sorted(entry.getPath().getName() for entry in self.system.listStatus(self.to_path(folder)))
 
+    def data_files(self, folder: str) -> list[str]:
+        """The names of a folder's entries, without the hidden ones that readers skip."""
+        return [name for name in self.names(folder) if not name.startswith(("_", "."))]
+
+    def files_below(self, folder: str) -> Iterator[str]:
+        """The paths of all files in a folder and below it, hidden ones too."""
+        for name in self.names(folder):
+            path = f"{folder}/{name}"
+            yield from [path] if self.is_file(path) else self.files_below(path)
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a name that is still free."""
         if self.exists(target):

@@ -6,6 +6,7 @@ an underscore, which readers skip. A lake takes one writer at a time.
 
 import datetime
 import logging
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -19,10 +20,9 @@ from remanso.errors import CopyMismatch
 from remanso.functions.frames import no_rows
 from remanso.functions.salting import salt
 from remanso.functions.times import utc_date
-from remanso.schemas import DATE, TEXT, record
+from remanso.schemas import DATE, TEXT, TIME, record
 from remanso.session import shuffle_width
-from remanso.sources.files import FileStore
-from remanso.sources.streams import file_stream_reader
+from remanso.sources.files import FileStore, escape_glob
 from remanso.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -38,14 +38,26 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _LOADS = "_loads"
 _STAGING = "_staging"
+_MARKS = "_marks"
 _PLAN = "plan.json"
 _PUBLISHED = "published.json"
 _FILE_LISTING = record(path=TEXT, dt=DATE, bytes=LongType())
 
 
 def with_day(rows: DataFrame, time: str = "data_venda") -> DataFrame:
-    """Add `dt`, the UTC date of a time column."""
-    return rows.withColumn(DAY_COLUMN, utc_date(time))
+    """Add `dt`, the UTC date of a time column. A date, or a time without a zone, names its day itself."""
+    is_instant = rows.select(time).schema[0].dataType == TIME
+    return rows.withColumn(DAY_COLUMN, utc_date(time) if is_instant else F.col(time).cast(DATE))
+
+
+def dated_today(rows: DataFrame) -> DataFrame:
+    """Add `dt`, today's date in UTC."""
+    return rows.withColumn(DAY_COLUMN, utc_date(F.current_timestamp()))
+
+
+def _literal(value: Any) -> Column:
+    """A date goes as text, since Java's own dates follow another calendar before 1582."""
+    return F.lit(value.isoformat()).cast(DATE) if isinstance(value, datetime.date) else F.lit(value)
 
 
 @dataclass(frozen=True)
@@ -106,11 +118,15 @@ class Lake:
             return no_rows(self.spark, self.schema)
         return self._read(self.path)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream that takes each file once, without the partition column. Needs a schema."""
-        self._files.make_folder(self.path)
-        stored = StructType([field for field in self.schema if field.name != self.partition])
-        return file_stream_reader(self.spark).option("recursiveFileLookup", True).schema(stored).parquet(self.path)
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows of some of the lake's files. No other file is listed or opened."""
+        if not paths:
+            return no_rows(self.spark, self.schema or self.read().schema)
+        return self._read(*map(escape_glob, paths))
+
+    def read_load(self, load: str) -> DataFrame:
+        """The rows that a load added. It fails if their files have been rewritten since."""
+        return self.read_files([f"{self.path}/{name}" for name in self._files.read_json(self._receipt(load))["files"]])
 
     def read_day(self, day: datetime.date | None = None) -> DataFrame:
         """The rows of one day, by default today in UTC."""
@@ -126,7 +142,7 @@ class Lake:
     def within(self, values: Collection[Any]) -> Column:
         """Whether a row belongs to one of some partitions."""
         column = F.col(self.partition)
-        listed = column.isin([value for value in values if value is not None])
+        listed = column.isin([_literal(value) for value in values if value is not None])
         return listed | column.isNull() if None in values else listed
 
     def by_partition(self, values: Mapping[Any, Any], value_type: str) -> Column:
@@ -194,7 +210,9 @@ class Lake:
             return
         staging = Workspace(self.spark, "load", f"{self.path}/{_STAGING}")
         self._writer(self._balanced(rows), max_rows_per_file).parquet(staging.path("rows"))
-        self._files.write_json(receipt, {"staging": staging.name, "note": dict(note or {})})
+        staged = replace(self, path=staging.path("rows"))
+        files = staged._file_names(staged.folders())
+        self._files.write_json(receipt, {"staging": staging.name, "files": files, "note": dict(note or {})})
         self.finish_load(load)
         staging.discard()
         log.info("Added load %s to %s", load, self.path)
@@ -204,6 +222,9 @@ class Lake:
         names = self._files.names(f"{self.path}/{_LOADS}")
         return [name.removesuffix(".json") for name in names if name.endswith(".json")]
 
+    def has_load(self, load: str) -> bool:
+        return self._files.exists(self._receipt(load))
+
     def finish_load(self, load: str) -> dict[str, Any]:
         """Move in any files of a load that are still waiting, and return its note."""
         receipt = self._files.read_json(self._receipt(load))
@@ -224,6 +245,7 @@ class Lake:
         partitions: Collection[Any],
         keeps_row_counts: bool = False,
         file_count: int | None = None,
+        marks: Mapping[str, Collection[Any]] | None = None,
     ) -> None:
         """Replace some partitions by rows computed from the lake itself. Call `recover` before reading.
 
@@ -233,7 +255,8 @@ class Lake:
 
         A copy with rows of other partitions is refused and so, with `keeps_row_counts`, is one that
         changes the number of rows of a partition. With `file_count`, the column `_file_number`, from
-        0, says which new file each row goes to.
+        0, says which new file each row goes to. `marks` names, for each mark, the partitions whose new
+        files get it; see `marked_files`.
         """
         if not partitions:
             return
@@ -244,7 +267,8 @@ class Lake:
             staging.discard()
             raise CopyMismatch(f"the new copy of {self.path} has rows missing or misplaced; nothing was replaced")
         emptied = [self.folder(value) for value in partitions if value not in staged_counts]
-        plan = {"schema": rows.schema.jsonValue(), "emptied": emptied, "file_count": file_count}
+        marked = {mark: list(map(self.folder, values)) for mark, values in (marks or {}).items() if values}
+        plan = {"schema": rows.schema.jsonValue(), "emptied": emptied, "file_count": file_count, "marks": marked}
         self._files.write_json(staging.path(_PLAN), plan)
         self._publish(staging.root)
         # The plan goes first, so that a copy that is half discarded is never published.
@@ -263,6 +287,13 @@ class Lake:
                 self._files.write_json(f"{folder}/{_PUBLISHED}", {})
                 log.warning("Finished an interrupted rewrite; its copy %s is no longer needed", folder)
 
+    def marked_files(self, mark: str) -> DataFrame:
+        """Every `file` that a rewrite gave a mark, as its path within the lake."""
+        folder = f"{self.path}/{_MARKS}/{mark}"
+        if not self._files.exists(folder):
+            return no_rows(self.spark, record(file=TEXT))
+        return self.spark.read.schema("files array<string>").json(folder).select(F.explode("files").alias("file"))
+
     def leftovers(self) -> list[str]:
         """The staging folders that interrupted runs left behind. Deleting them is up to the lake's owner."""
         staging = f"{self.path}/{_STAGING}"
@@ -289,6 +320,12 @@ class Lake:
         self._overwrite(rows)
         for name in set(plan["emptied"]).intersection(self.folders()):
             rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        for mark, folders in plan.get("marks", {}).items():
+            note = f"{self.path}/{_MARKS}/{mark}/{uuid.uuid4().hex}.json"
+            self._files.write_json(note, {"files": self._file_names(folders)})
+
+    def _file_names(self, folders: Collection[str]) -> list[str]:
+        return [f"{folder}/{name}" for folder in folders for name in self._files.data_files(f"{self.path}/{folder}")]
 
     def _read(self, *locations: str) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)

@@ -33,6 +33,7 @@ class InputTable:
 EVENTS = InputTable("eventos_venda", schemas.SALE_EVENT)
 QUEUE = InputTable("fila_mensagens", schemas.QUEUE_DELIVERY)
 FILE_LINES = InputTable("linhas_csv", schemas.FILE_LINE)
+DELIVERED_FILES = InputTable("arquivos_recebidos", schemas.DELIVERED_FILE)
 STAGING = InputTable("vendas_brutas", schemas.STAGED_SALE)
 ADJUSTMENTS = InputTable("ajustes_venda", schemas.SALE_ADJUSTMENT)
 CUSTOMERS = InputTable("cadastro_clientes", schemas.CUSTOMER)
@@ -44,6 +45,7 @@ INPUT_TABLES = (
     EVENTS,
     QUEUE,
     FILE_LINES,
+    DELIVERED_FILES,
     STAGING,
     ADJUSTMENTS,
     CUSTOMERS,

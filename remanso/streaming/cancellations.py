@@ -3,7 +3,8 @@
 Spark's own join of two streams puts every sale in the state store and forgets it after a fixed
 delay. Sales come days late and few are ever cancelled, so both sides are remembered in lakes
 instead. That costs a fraction per row, lets either side be any amount late, and leaves the
-matching to a batch join that can broadcast or salt.
+matching to a batch join that can broadcast or salt. The two lakes, `sales` and `cancellations` in the
+checkpoint folder, can be compacted between runs like any other.
 """
 
 import datetime
@@ -49,7 +50,7 @@ def stream_quick_cancellations(
             spark, [partial(sold.append_once, new_sales, load), partial(cancelled.append_once, new_cancellations, load)]
         )
 
-        nearby = {day + datetime.timedelta(step) for day in days for step in range(-reach, reach + 1)}
+        nearby = _days_around(days, reach)
         near_sales, near_cancellations = sold.read_partitions(nearby), cancelled.read_partitions(nearby)
         just_cancelled = near_cancellations.where(is_new)
         earlier_sales = near_sales.where(~is_new & _sold_shortly_before(just_cancelled, within_seconds))
@@ -67,6 +68,12 @@ def stream_quick_cancellations(
     return matches
 
 
+def _days_around(days: list[datetime.date], reach: int) -> set[datetime.date]:
+    """The days at most `reach` from one of these, as far as the calendar goes."""
+    numbers = {day.toordinal() + step for day in days for step in range(-reach, reach + 1)}
+    return {datetime.date.fromordinal(number) for number in numbers if 1 <= number <= datetime.date.max.toordinal()}
+
+
 def _sold_shortly_before(cancellations: DataFrame, within_seconds: int) -> Column:
     """A range of sale times by which the files of most earlier batches can be skipped."""
     time = F.unix_micros("ajustado_em")

@@ -1,4 +1,4 @@
-"""Landing streamed sales in the raw lake: from a queue, from a typed feed, or from CSV files.
+"""Landing streamed sales in the raw lake, from a queue or from a typed feed.
 
 These jobs commit their own batches instead of using Spark's file sink. A lake of that sink is tied
 to the sink's list of files, so it could not be compacted, erased from or expired.
@@ -6,36 +6,35 @@ to the sink's list of files, so it could not be compacted, erased from or expire
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
-from remanso.functions.times import utc_date
-from remanso.operators.cleaning import SALE_RULES, accepted, rejected, validate
-from remanso.operators.csv_files import split_lines
 from remanso.operators.joins import in_range_of, join_null_safe
 from remanso.operators.json_messages import OK, parse_messages
-from remanso.plans.merging import upsert
-from remanso.schemas import DATE, LAKE_SALE, QUEUE_DELIVERY, SALE, SALE_COLUMNS, TEXT, extended
+from remanso.schemas import LAKE_SALE, SALE_COLUMNS
 from remanso.session import concurrently
-from remanso.sources.inbox import number_lines, stream_lines
-from remanso.sources.lake import Lake, with_day
+from remanso.sources.lake import Lake, dated_today, with_day
 from remanso.sources.workspace import materialize
+from remanso.streaming.dead_letters import MESSAGE_ID, DeadLetters
 from remanso.streaming.runs import StreamRun
 
 NO_SALE_TIME = "no_sale_time"
 
-_FILED_SALE = extended(SALE, arquivo=TEXT, linha=IntegerType(), dt=DATE)
-
 
 def land_events(events: DataFrame, path: str, run: StreamRun, max_rows_per_file: int | None = None) -> Lake:
     """Land typed sale events unchanged under their day of sale."""
     lake = Lake(events.sparkSession, path, LAKE_SALE)
-    sales = with_day(events.select(*SALE_COLUMNS))
-    run.into_function(sales, partial(lake.append_once, max_rows_per_file=max_rows_per_file))
+    run.into_function(events.select(*SALE_COLUMNS), partial(land_event_batch, lake, max_rows_per_file=max_rows_per_file))
     return lake
 
 
+def land_event_batch(lake: Lake, events: DataFrame, load: str, max_rows_per_file: int | None = None) -> DataFrame:
+    """Land one named batch of events once, and return its sales."""
+    sales = with_day(events.select(*SALE_COLUMNS))
+    lake.append_once(sales, load, max_rows_per_file=max_rows_per_file)
+    return sales
+
+
 def land_queue(
     messages: DataFrame, path: str, dead_letter_path: str, run: StreamRun, max_rows_per_file: int | None = None
 ) -> Lake:
@@ -46,25 +45,30 @@ def land_queue(
     the two places.
     """
     spark = messages.sparkSession
-    lake, dead_letters = Lake(spark, path, LAKE_SALE), dead_letter_lake(spark, dead_letter_path, messages.schema)
-    reason = F.when(F.col("status") == OK, NO_SALE_TIME).otherwise(F.col("status")).alias("reason")
-    dead_letter = F.when(F.isnull("data_venda"), F.struct("message.*", reason, "bad_fields"))
-
-    def land(batch: DataFrame, load: str) -> None:
-        parsed = parse_messages(batch.select(F.struct("*").alias("message"), "corpo"))
-        routed = materialize(parsed.select(*SALE_COLUMNS, dead_letter.alias("dead_letter")))
-        sales = with_day(routed.where(F.isnotnull("data_venda")).select(*SALE_COLUMNS))
-        unusable = _dated_today(routed.where(F.isnull("data_venda")).select("dead_letter.*"))
-        land_sales = partial(lake.append_once, sales, load, max_rows_per_file=max_rows_per_file)
-        concurrently(spark, [land_sales, partial(dead_letters.append_once, unusable, load)])
-
-    run.into_function(messages, land)
+    lake, dead_letters = Lake(spark, path, LAKE_SALE), DeadLetters(spark, dead_letter_path, messages.schema)
+    run.into_function(messages, partial(land_message_batch, lake, dead_letters, max_rows_per_file=max_rows_per_file))
     return lake
 
 
-def dead_letter_lake(spark: SparkSession, path: str, message: StructType = QUEUE_DELIVERY) -> Lake:
-    """The dead letters that `land_queue` keeps at a path."""
-    return Lake(spark, path, extended(message, reason=TEXT, bad_fields=TEXT, dt=DATE))
+def land_message_batch(
+    lake: Lake, dead_letters: DeadLetters, messages: DataFrame, load: str, max_rows_per_file: int | None = None
+) -> DataFrame:
+    """Land one named batch of messages once, and return its sales.
+
+    If messages have a `mensagem_id`, those that land are noted, so that a redrive does not land them again.
+    """
+    reason = F.when(F.col("status") == OK, NO_SALE_TIME).otherwise(F.col("status")).alias("reason")
+    dead_letter = F.when(F.isnull("data_venda"), F.struct("message.*", reason, "bad_fields"))
+    ids = [MESSAGE_ID] if MESSAGE_ID in messages.columns else []
+    parsed = parse_messages(messages.select(F.struct("*").alias("message"), *ids, "corpo"))
+    routed = materialize(parsed.select(*ids, *SALE_COLUMNS, dead_letter.alias("dead_letter")))
+    usable, unusable = routed.where(F.isnotnull("data_venda")), routed.where(F.isnull("data_venda"))
+    writes = [
+        partial(land_event_batch, lake, usable, load, max_rows_per_file),
+        partial(dead_letters.letters.append_once, dated_today(unusable.select("dead_letter.*")), load),
+        *(partial(dead_letters.landed.append_once, dated_today(usable.select(name)), load) for name in ids),
+    ]
+    return concurrently(lake.spark, writes)[0]
 
 
 def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
@@ -85,34 +89,3 @@ def land_distinct(events: DataFrame, path: str, run: StreamRun) -> Lake:
 
     run.into_function(with_day(events.select(*SALE_COLUMNS)), land)
     return lake
-
-
-def load_inbox(
-    spark: SparkSession,
-    inbox: str,
-    path: str,
-    quarantine_path: str,
-    run: StreamRun,
-    max_files_per_batch: int | None = None,
-) -> Lake:
-    """Merge the CSV files that are new in an inbox into a lake with one row per sale.
-
-    Of several rows for one `evento_id`, the latest sale time wins, then the greatest file name, then
-    the last line, whichever run brings them. Rejected lines are quarantined with file and line number.
-    """
-    lake, quarantine = Lake(spark, path, _FILED_SALE), Lake(spark, quarantine_path)
-
-    def load_files(batch: DataFrame, load: str) -> None:
-        fields = split_lines(number_lines(batch), SALE_COLUMNS)
-        validated = materialize(validate(fields, SALE_RULES, keep=["arquivo", "linha"]))
-        sales = with_day(accepted(validated))
-        merge = partial(upsert, lake, sales, ["evento_id"], ["data_venda", "arquivo", "linha"], keys_move=True)
-        set_aside = partial(quarantine.append_once, _dated_today(rejected(validated)), load)
-        concurrently(spark, [merge, set_aside])
-
-    run.into_function(stream_lines(spark, inbox, max_files_per_batch), load_files)
-    return lake
-
-
-def _dated_today(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("dt", utc_date(F.current_timestamp()))

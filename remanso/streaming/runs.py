@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from remanso.session import session_settings
 from remanso.sources.files import FileStore
@@ -34,11 +34,13 @@ class StreamRun:
     """Where a streaming job keeps its progress, and how long it runs.
 
     By default the job takes all the input that is waiting and stops, which suits a scheduler. With
-    `every_seconds` it keeps looking for more until it is stopped.
+    `every_seconds` it keeps looking for more until it is stopped. `attend` is given the running query,
+    and the job ends when that function returns.
     """
 
     checkpoint: str
     every_seconds: int | None = None
+    attend: Callable[[StreamingQuery], object] = StreamingQuery.awaitTermination
 
     def into_lake(self, rows: DataFrame, path: str) -> Lake:
         """Append rows that have a `dt` column to a lake that belongs to this stream."""
@@ -61,12 +63,17 @@ class StreamRun:
 
         self._run(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
+    @staticmethod
+    def batch_number(name: str) -> int:
+        """The place, from 0, of the batch that `into_function` gave this name."""
+        return int(name.rpartition("-")[2])
+
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         with session_settings(spark, _settings(spark)):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
             try:
-                query.awaitTermination()
+                self.attend(query)
             finally:
                 query.stop()
         for batch in query.recentProgress:
@@ -74,6 +81,13 @@ class StreamRun:
             log.info("Batch %d read %d rows and dropped %d late groups", batch.batchId, batch.numInputRows, late)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has handled all input that was there before this call."""
+    # The first wait can be ended by a look at the source that was already under way.
+    for _ in range(2):
+        query.processAllAvailable()
+
+
 def _settings(spark: SparkSession) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
     # Without a limit, every file of a batch is listed by a task of its own.

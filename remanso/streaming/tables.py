@@ -21,7 +21,8 @@ def stream_product_totals(sales: DataFrame, path: str, run: StreamRun) -> KeyedT
         *sale_totals(), F.min("data_venda").alias("first_sale"), F.max("data_venda").alias("last_sale")
     )
     table = KeyedTable(sales.sparkSession, path, totals.schema, key=["produto_id"], order=["qtd_eventos"])
-    run.into_function(totals, lambda changed, _: table.merge(changed), "update")
+    with table.merging() as merge:
+        run.into_function(totals, lambda changed, _: merge(changed), "update")
     return table
 
 
@@ -41,7 +42,8 @@ class CustomerReplica:
 
     def follow(self, changes: DataFrame, run: StreamRun) -> None:
         """Apply a stream of inserts, updates and deletes, in whatever order they arrive."""
-        run.into_function(change_versions(changes), lambda batch, _: self._table.merge(batch))
+        with self._table.merging() as merge:
+            run.into_function(change_versions(changes), lambda batch, _: merge(batch))
 
     def read(self) -> DataFrame:
         return self._table.read().where("NOT deleted").select(*CUSTOMER.names)

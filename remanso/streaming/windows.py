@@ -4,6 +4,7 @@ A window or session closes, and is appended to its lake exactly once, when the g
 seen is the allowed delay past its end. Sales that come for it afterwards are dropped.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,14 @@ from remanso.functions.measures import MEASURES, as_report, sale_totals
 from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 from remanso.operators.integration import Register, enrich
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_totals
-from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake, with_day
-from remanso.streaming.landing import land_queue
+from remanso.session import shuffle_width
+from remanso.sources.lake import Lake, with_day
 from remanso.streaming.runs import StreamRun
 
-DEAD_LETTER_DATASET = "dead_letters"
 SESSION_GAP_SECONDS = 30 * MINUTE
 
+# Totals are far fewer than sales, so a day's totals need one writer for this many shuffle partitions.
+_PARTITIONS_PER_WRITER = 200
 # Spark starts every watermark at 1970, which would drop older sales, such as those with a spreadsheet's
 # zero date, even from the first batch. So state is kept on a clock that is 2,000 years ahead.
 _CLOCK_LEAD_SECONDS = 730_485 * DAY
@@ -39,31 +41,8 @@ def stream_window_totals(
     watched = _shifted(sales, lead, "data_venda").withWatermark("data_venda", f"{delay_seconds} seconds")
     closed = _shifted(window_totals(watched, seconds, slide_seconds, keys), -lead, "window_start", "window_end")
     totals = with_day(as_report(closed), "window_start")
-    # A day has few totals however many sales it has, so one file per day and batch is enough.
-    return run.into_lake(totals.repartition("dt"), path)
-
-
-def stream_queue_to_windows(
-    messages: DataFrame,
-    datalake: str,
-    checkpoint: str,
-    seconds: int = WINDOW_SECONDS,
-    delay_seconds: int = ALLOWED_DELAY_SECONDS,
-    max_rows_per_file: int | None = None,
-) -> Lake:
-    """Land the waiting messages in a data lake's raw dataset, then total its new files into windows.
-
-    The stages run one after the other, so the second never sees half of a batch of the first.
-    """
-    raw = land_queue(
-        messages,
-        f"{datalake}/{RAW_DATASET}",
-        f"{datalake}/{DEAD_LETTER_DATASET}",
-        StreamRun(f"{checkpoint}/landing"),
-        max_rows_per_file,
-    )
-    run = StreamRun(f"{checkpoint}/windows")
-    return stream_window_totals(raw.stream(), f"{datalake}/{WINDOW_DATASET}", run, seconds, delay_seconds)
+    writers = math.ceil(shuffle_width(sales.sparkSession) / _PARTITIONS_PER_WRITER)
+    return run.into_lake(totals.repartition("dt", F.pmod(F.xxhash64("window_start", *keys), F.lit(writers))), path)
 
 
 def stream_state_and_department_totals(
@@ -78,8 +57,8 @@ def stream_state_and_department_totals(
 ) -> Lake:
     """Append window totals by the customer's state and the category's department.
 
-    A stream cannot be scanned for hot keys, so pass stored sales as `history` if the customer
-    register is too large to broadcast.
+    A stream cannot be scanned for hot keys. If the customer register is too large to broadcast, all
+    keys are salted, unless stored sales in `history` show which ones need it.
     """
     registers = [Register(customers, "cliente_id", ["uf"]), Register(categories, "categoria", ["departamento"])]
     enriched = enrich(sales, registers, keys_like=history)

@@ -39,6 +39,7 @@ AMOUNT_TEXTS += ["9999999999999999.995", "12,50", "R$ 1.234,56", "R$ -0,01", "1.
 TIME_TEXTS = ["2025-03-14 18:05:09", " 2025-03-15 00:00:00", "2024-02-29 23:59:59", "2025-03-09 02:30:00"] * 4
 TIME_TEXTS += ["2025-02-29 10:00:00", "2025-03-14", "14/03/2025 21:05", "14/03/2025 15:05:09", "31/04/2025 10:00", ""]
 ODD_BODIES = [None, "", "null", "[{}]", "12", '"text"', '{"evento_id": 1', "{} {}", "{'evento_id': 1}", "{}", " {\n} "]
+REPAIRABLE_BODIES = {key: '[{"valor_total": "-0,005", "data_venda": 0}]' for key in (1, 1000)}
 HEADERS = [
     ",".join(SALE_COLUMNS),
     ",".join(f'" {name.upper()}"' for name in reversed(SALE_COLUMNS)),
@@ -144,7 +145,7 @@ class _Maker(random.Random):
         return [
             (*key, self.choice(["web", "a/b c", None]), time, self.later(time), self.body())
             for key, time in sent.items()
-        ]
+        ] + [(key, 999, "web", at(0), at(0), body) for key, body in REPAIRABLE_BODIES.items()]
 
     def csv_line(self, header):
         if self.random() < 0.15:

@@ -112,7 +112,7 @@ class Stopped(Exception):
 
 
 @contextmanager
-def interrupted(owner, method, after=0):
+def interrupted(owner, method, after=0, seen_as=Stopped):
     """Stop the job in the block when it calls a method, once `after` calls have gone through."""
     original, calls = getattr(owner, method), itertools.count()
 
@@ -121,6 +121,6 @@ def interrupted(owner, method, after=0):
             raise Stopped
         return original(*arguments, **named)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(seen_as):
         patch.setattr(owner, method, stop_in_time)
         yield

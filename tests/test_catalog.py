@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from remanso.plans.crawling import crawl
+from remanso.plans.crawling import crawl, sync_lake
 from remanso.plans.discovery import discover_tables
-from remanso.plans.lifecycle import NAMED_ID, exercise_table
+from remanso.plans.lifecycle import NAMED_ID, exercise_table, insert_literals, select_ordered
 from remanso.queries.catalog import catalog_crawl_mixed_folders
+from remanso.session import session_settings
 from remanso.sources.catalog import CatalogTable, create_database, transient_table
 from remanso.sources.lake import Lake
 from tests.support import DAY, assert_rows, at, data_files, day, event, frame, lake_rows, rows_of, sql_rows
@@ -89,7 +90,7 @@ def write_files(root, files):
 
 def test_discovery_groups_files_by_folder_format_and_header(spark, database, path, tmp_path):
     def discover(listing):
-        found = discover_tables(spark, path, database, str(tmp_path / listing)).collect()
+        found = discover_tables(spark, path, database, str(tmp_path / listing)).dropna(subset="table_name").collect()
         tables = {(row.folder, row["columns"]): spark.table(f"{database}.{row.table_name}") for row in found}
         return {key: sorted(rows_of(rows)) for key, rows in tables.items()}
 
@@ -123,6 +124,67 @@ def test_discovery_groups_files_by_folder_format_and_header(spark, database, pat
     assert discover("second") == expected
 
 
+def test_discovery_loses_no_digit_and_no_file(spark, database, path, tmp_path):
+    def discover(listing):
+        found = discover_tables(spark, path, database, str(tmp_path / listing))
+        (name,) = found.dropna(subset="table_name").select("table_name").first()
+        return spark.table(f"{database}.{name}"), found.select(F.isnull("table_name"), "format", "files", "row_count")
+
+    key, rate = "3" * 44, "0.123456789012345"
+    write_files(path, {"a.csv": "key,rate\n1,0.5\n", "notes.md": "no data", "b.csv": "7,1.5\n", "c.csv": "8,2.5\n"})
+    discover("first")
+    write_files(path, {"B.CSV": f"key,rate\n{key},{rate}\n"})
+    rows, found = discover("second")
+    assert_rows(rows, [("1", Decimal("0.5")), (key, Decimal(rate))])
+    assert_rows(found, [(False, "csv", 2, 2), (True, "csv", 2, None), (True, None, 1, None)])
+
+
+def test_a_crawl_reads_the_header_of_csv_files(table, path):
+    write_files(path, {"dt=2025-03-10/a.csv": "ID,price\n1,2.5\n", "dt=2025-03-11/b.csv": "id,price\n2,3\n"})
+    assert len(crawl(path, table, "csv")) == 2
+    assert table.read().columns == ["id", "price", "dt"]
+    assert_rows(table.read(), [(1, Decimal("2.5"), day(0)), (2, Decimal(3), day(1))])
+    write_files(path, {"dt=2025-03-12/c.csv": "price,id\n3,4\n"})
+    with pytest.raises(ValueError, match="different headers"):
+        crawl(path, table, "csv")
+
+
+def test_a_sync_notices_days_that_went_came_or_grew(spark, table, path):
+    lake = Lake.create(lake_rows(spark, [event(sold=number * DAY) for number in range(4)]), path)
+    sync_lake(path, table)
+    lake.append(lake_rows(spark, [event(sold=3 * DAY), event(sold=4 * DAY)]))
+    for number in (0, 1):
+        for file in Path(path, f"dt={day(number)}").iterdir():
+            file.unlink()
+    Path(path, f"dt={day(0)}").rmdir()
+    files = data_files(path)
+    changes = [("removed", 1, None), ("removed", 1, None), ("unchanged", 1, 1), ("changed", 1, 2), ("added", None, 1)]
+    assert_rows(sync_lake(path, table), [(day(number), *change) for number, change in enumerate(changes)])
+    assert rows_of(sync_lake(path, table), "change_kind") == {("unchanged",): 3}
+    assert table.partitions() == [f"dt={day(number)}" for number in (2, 3, 4)] and data_files(path) == files
+
+
+def test_an_insert_that_does_not_fit_adds_no_row(spark, table):
+    table.create(StructType.fromDDL("id int, `full name` string, fee decimal(4,2), sent timestamp"))
+    insert_literals(table, [[1, " a ", "2.5", "2025-03-10 00:00:07"]])
+    for unfit in ("x", 1.5, 2**31):
+        with pytest.raises(ValueError, match="do not fit the type of id"):
+            insert_literals(table, [[2, None, None, None], [unfit, None, None, None]])
+    assert_rows(table.read(), [(1, " a ", Decimal("2.5"), at(7))])
+
+
+def test_an_ordered_select_delivers_its_rows_in_order_from_many_partitions(spark, table):
+    rows = [(key * 37 % 101, [None, "b", "B", " a"][key % 4]) for key in range(100)]
+    table.create(NAMED_ID)
+    table.insert(frame(spark, NAMED_ID, rows))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = select_ordered(table, "nome NULLS FIRST, id DESC").collect()
+        by_id = exercise_table(table.read(), f"{table.name}_copy").collect()
+    rows.sort(key=lambda row: (row[1] or "", -row[0]))
+    assert found == [(*row, place) for place, row in enumerate(rows, 1)]
+    assert by_id == [(*row, place) for place, row in enumerate(sorted(rows), 1)]
+
+
 def test_the_discovered_tables_hold_every_exported_row(spark, retail_dir):
     counts = """
         SELECT 'parquet', 1, count(data_venda) FROM eventos_venda

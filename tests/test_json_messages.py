@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+import time
 from decimal import Decimal
 
 from remanso.operators.json_messages import parse_messages, schema_drift, string_fields
@@ -95,3 +96,10 @@ def test_damaged_documents_are_read_as_by_a_strict_parser(spark):
 def test_a_filter_does_not_parse_the_body_again(spark):
     landed = parse_messages(spark.range(1).selectExpr("string(id) AS corpo")).where("data_venda IS NOT NULL")
     assert landed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_a_long_cut_off_string_full_of_escaped_quotes_is_rejected_quickly(spark):
+    messages = frame(spark, "corpo string", [('{"observacao":"' + '\\"a' * 350_000,)])
+    began = time.monotonic()
+    assert parse_messages(messages).first().status == "not_object"
+    assert time.monotonic() - began < 30

@@ -127,6 +127,29 @@ def test_the_preview_goes_on_to_the_next_file_if_the_first_is_short(sales, path)
     assert_rows(inspection.first_rows(lake, 10).select("dt", "ordinal", "evento_id"), expected)
 
 
+def test_the_preview_opens_only_the_files_that_it_shows(spark, sales, path):
+    Lake.create(sales, path, max_rows_per_file=20, order_by=["data_venda"])
+    for folder in Path(path).glob("dt=*"):
+        for later in sorted(folder.glob("*.parquet"))[1:]:
+            later.write_bytes(b"corrupted on purpose")
+    assert inspection.first_rows(Lake(spark, path), 10).count() == 30
+
+
+@pytest.mark.parametrize("by_arrow", [True, False])
+def test_the_daily_check_starts_as_many_jobs_for_many_days_as_for_few(spark, path, monkeypatch, by_arrow):
+    monkeypatch.setattr("remanso.sources.footers._arrow_reaches", lambda _: by_arrow)
+    scheduler, jobs = spark._jsc.sc().dagScheduler(), []
+    for days in (40, 80):
+        sales = lake_rows(spark, [event(sold=number * DAY) for number in range(days)])
+        raw = Lake.create(sales, f"{path}/raw {days}")
+        windows = Lake.create(with_day(window_totals(sales), "window_start"), f"{path}/windows {days}")
+        before = scheduler.numTotalJobs()
+        check = inspection.daily_check(raw, windows).where("dataset = 'filas'").select("column_names", "agrees")
+        assert_rows(check, [(",".join(SALE_COLUMNS), True)] * days)
+        jobs.append(scheduler.numTotalJobs() - before)
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_the_daily_check_finds_wrong_totals_missing_days_and_other_columns(spark, sales, path):
     raw = Lake.create(sales, f"{path}/raw")
     raw.replace_partitions(sales.where(F.col("dt") == day(0)).withColumn("canal", F.lit("web")))

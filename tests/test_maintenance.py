@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from remanso.errors import ErasureIncomplete
 from remanso.plans.maintenance import archive_days, category_totals_by_day, compact, erase_ids
 from remanso.queries.lake import lake_compact_files
 from remanso.queries.sql_fragments import MEASURES
@@ -100,6 +101,41 @@ def test_retention_survives_a_half_finished_delete_and_late_files(spark, lake, t
     )
 
 
+def test_archived_days_keep_their_totals_through_compaction_and_erasure(spark, lake, tmp_path):
+    archive, late = str(tmp_path / "archive"), lake_rows(spark, [event(sold=DAY, cliente_id=8)])
+
+    def totals():
+        return category_totals_by_day(lake, archive).where(F.col("dt") == day(1)).groupBy("kept_as").sum("qtd_eventos")
+
+    archive_days(lake, archive, day(2))
+    assert_rows(totals(), [("summary", 15)])
+    erase_ids(lake, frame(spark, "cliente_id long", [(7,)]))
+    archive_days(lake, archive, day(2))
+    assert_rows(totals(), [("summary", 15)])
+    lake.append(late)
+    assert_rows(totals(), [("summary", 15), ("detail", 1)])
+    with interrupted(Lake, "_overwrite"):
+        compact(lake)
+    archive_days(lake, archive, day(2))
+    assert_rows(totals(), [("summary", 16)])
+    with pytest.raises(ValueError, match="is archived in"):
+        archive_days(lake, str(tmp_path / "another"), day(2))
+
+
+def test_erasure_fails_while_the_copy_of_an_interrupted_run_holds_the_id(spark, lake):
+    with interrupted(Lake, "_overwrite"):
+        compact(lake)
+    assert erase_ids(lake, frame(spark, "cliente_id long", [(99,)])) == []
+    with pytest.raises(ErasureIncomplete, match="_staging/rewrite-"):
+        erase_ids(lake, frame(spark, "cliente_id long", [(7,)]))
+    assert lake.read().where("cliente_id = 7").isEmpty()
+
+    # A file that is cut off on purpose, as a killed task leaves it.
+    Path(lake.leftovers()[0], "half.parquet").write_bytes(b"PAR1 and no more than this")
+    with pytest.raises(ErasureIncomplete):
+        erase_ids(lake, frame(spark, "cliente_id long", [(99,)]))
+
+
 def test_the_lake_of_a_streaming_file_sink_is_not_rewritten(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(PermissionError, match="streaming file sink"):

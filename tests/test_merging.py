@@ -6,12 +6,14 @@ from pyspark.sql.types import StructType
 
 from remanso import schemas
 from remanso.operators.windows import window_totals
-from remanso.plans.merging import CurrentSales, KeyedTable
+from remanso.plans.merging import CurrentSales, KeyedTable, overlay
 from remanso.plans.publishing import WindowStore, append_used_columns, republish
 from remanso.plans.star_schema import build_star_schema, check_keys
 from remanso.sources.lake import Lake
 from tests.support import DAY, assert_rows, at, data_files, day, event, events, frame, interrupted, rows_of
 
+VERSIONS = "id long, version int"
+
 
 def adjustments(spark, *entries):
     rows = [
@@ -34,33 +36,52 @@ def test_adjustments_merge_to_the_same_table_in_any_order_and_after_a_stop(spark
     assert_rows(table.read().select("evento_id", "quantidade", "ajuste_id"), [(2, 8, 8), (3, 3, None), (4, 1, 3)])
 
 
-def test_a_keyed_table_defers_few_changes_and_folds_them_in_when_they_add_up(spark, path):
-    versions = dict.fromkeys([None, *range(99)], 1)
-    schema = StructType.fromDDL("id long, version int")
-    table = KeyedTable(spark, path, schema, ["id"], ["version"])
+@pytest.fixture
+def keyed(spark, path):
+    """A table of 20,000 keys and null at version 1."""
+    table = KeyedTable(spark, path, StructType.fromDDL(VERSIONS), ["id"], ["version"])
+    table.merge(spark.range(-1, 20_000).selectExpr("nullif(id, -1) AS id", "1 AS version"))
+    return table
+
 
-    def merge(changes):
-        table.merge(frame(spark, schema, changes.items()))
-        versions.update({key: max(version, versions.get(key, 0)) for key, version in changes.items()})
-        assert_rows(table.read(), versions.items())
+def test_a_keyed_table_defers_few_changes_and_folds_them_in_when_they_add_up(spark, keyed, path):
+    versions, loaded = dict.fromkeys([None, *range(20_000)], 1), data_files(path)
+    with keyed.merging() as merge_batch:
 
-    merge(versions)
-    loaded = data_files(path)
-    merge({7: 3, None: 2, 500: 1})
-    merge({7: 2, None: 2, 8: 0})
-    assert loaded.items() < data_files(path).items()
-    merge(dict.fromkeys(range(5, 20), 2))
+        def merge(changes):
+            merge_batch(frame(spark, VERSIONS, changes.items()))
+            versions.update({key: max(version, versions.get(key, 0)) for key, version in changes.items()})
+            assert_rows(keyed.read(), versions.items())
+
+        merge({7: 3, None: 2, 50_000: 1})
+        merge({7: 2, None: 2, 8: 0})
+        assert data_files(path) == loaded
+        merge(dict.fromkeys(range(5, 9_000), 2))
+        assert_rows(spark.read.parquet(path).select("id", "version"), versions.items())
+        merge({1: 9})
     assert_rows(spark.read.parquet(path).select("id", "version"), versions.items())
 
 
+def test_changes_that_a_stopped_job_left_waiting_are_folded_in_by_the_next(spark, keyed, path):
+    with interrupted(KeyedTable, "_fold_in"):
+        keyed.merge(frame(spark, VERSIONS, [(1, 5)]))
+    keyed.merge(frame(spark, VERSIONS, [(2, 6)]))
+    assert_rows(spark.read.parquet(path).where("id < 3").select("id", "version"), [(0, 1), (1, 5), (2, 6)])
+
+
+def test_an_overlay_scans_the_stored_rows_once(spark, keyed):
+    merged = overlay(keyed.read(), frame(spark, VERSIONS, [(1, 5)]), ["id"], ["version"])
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
 def test_refreshing_windows_again_counts_nothing_twice(spark, path):
     late = [event(received=90.000001), event(sold=DAY, received=2 * DAY, categoria=None)]
     arrivals = events(spark, [event(received=90), event(sold=60), *late])
     afresh = window_totals(arrivals)
     store = WindowStore(spark, path)
     store.store_on_time(arrivals)
-    for _ in range(2):
-        store.refresh(arrivals)
+    for given in (events(spark, late), arrivals):
+        store.refresh(given)
         assert rows_of(store.read(), *afresh.columns) == rows_of(afresh)
         assert_rows(
             store.read().select("window_start", "late_rows", "was_missing"),

@@ -8,15 +8,21 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from remanso import schemas
+from remanso.operators.joins import lookup
 from remanso.operators.windows import window_totals
-from remanso.plans.maintenance import compact
+from remanso.plans.inspection import daily_check
+from remanso.plans.maintenance import compact, erase_ids
 from remanso.plans.merging import BUCKETS
+from remanso.sources.lake import Lake, with_day
 from remanso.sources.streams import parquet_stream
-from remanso.streaming import cancellations, landing, tables, windows
+from remanso.streaming import cancellations, file_loads, landing, tables, windows
+from remanso.streaming.datalake import DataLakeJob, Upkeep
+from remanso.streaming.dead_letters import DeadLetters
 from remanso.streaming.runs import StreamRun
-from tests.support import DAY, assert_rows, at, data_files, day, event, events, frame, rows_of
+from tests.support import DAY, assert_rows, at, data_files, day, event, events, frame, interrupted, rows_of
 
 
 class Feed:
@@ -119,14 +125,92 @@ def test_two_streams_can_land_in_one_lake_and_it_can_be_compacted(feed, path, tm
     assert (lake.read().count(), len(data_files(path))) == (3, 1)
 
 
-def test_both_stages_from_queue_to_windows_resume(queue, path, run):
-    windows.stream_queue_to_windows(queue.deliver({"corpo": "cut o"}), path, run.checkpoint)
-    windows.stream_queue_to_windows(queue.deliver(message(1, 0), message(2, 40)), path, run.checkpoint)
-    lake = windows.stream_queue_to_windows(queue.deliver(message(3, 1), message(4, DAY)), path, run.checkpoint)
+def test_both_stages_from_queue_to_windows_resume(spark, queue, path, run):
+    for delivery in ([{"corpo": "cut o"}], [message(1, 0), message(2, 40)], [message(3, 1), message(4, DAY)]):
+        lake = DataLakeJob(spark, path, run).follow_queue(queue.deliver(*delivery))
     assert_rows(lake.read().select("window_start", "qtd_eventos"), [(at(0), 2), (at(30), 1)])
     assert {entry.name for entry in Path(path).iterdir()} == {"filas", "spark", "dead_letters"}
 
 
+def test_rewriting_the_raw_lake_between_runs_changes_no_window(spark, feed, path, run):
+    job = DataLakeJob(spark, path, run, max_rows_per_file=1)
+    job.follow_events(feed.deliver(event(1, cliente_id=7), event(2)))
+    compact(job.raw)
+    erase_ids(job.raw, frame(spark, "cliente_id long", [(7,)]))
+    job.follow_events(feed.deliver(event(3, sold=90)))
+    lake = job.follow_events(feed.deliver(event(4)))
+    assert_rows(lake.read(), [("Livros", at(0), at(30), 2, 10.0, 2, day(0))])
+    assert job.raw.read().count() == 4
+
+
+@pytest.mark.parametrize(
+    ("owner", "method", "after"),
+    [(DataLakeJob, "_record_step", 0), (Lake, "_overwrite", 0), (Lake, "_overwrite", 1)],
+    ids=["after landing", "while merging", "while compacting"],
+)
+def test_late_sales_count_once_wherever_the_job_stops(spark, feed, path, run, owner, method, after):
+    expired = []
+
+    def follow(*sales):
+        upkeep = Upkeep(merge_late=True, compact_every=1, keep_from=day(0), expire=expired.append)
+        return DataLakeJob(spark, path, run, upkeep=upkeep).follow_events(feed.deliver(*sales))
+
+    follow(event(sold=-DAY), event(sold=0), event(sold=90), event(sold=None))
+    with interrupted(owner, method, after, seen_as=StreamingQueryException):
+        follow(event(sold=29), event(sold=1, categoria=None, valor_total=None), event(sold=30), event(sold=180))
+    compact(Lake(spark, f"{path}/filas"))
+    follow()
+    assert_rows(
+        spark.read.parquet(f"{path}/spark/dt={day(0)}").drop("window_end", "qtd_itens"),
+        [("Livros", at(0), 2, 10.0, 1), (None, at(0), 1, None, 1), ("Livros", at(30), 1, 5.0, 0)]
+        + [("Livros", at(90), 1, 5.0, 0)],
+    )
+    assert set(expired) == {f"{path}/spark/dt={day(-1)}"}
+    assert (spark.read.parquet(f"{path}/filas").count(), len(data_files(f"{path}/spark"))) == (7, 2)
+
+
+def test_a_redrive_lands_each_recovered_message_once(spark, queue, path, run, tmp_path):
+    time = '"data_venda": "2025-03-10T00:00:00"'
+    bodies = {
+        (1, 2): ' [{"valor_total": "1,505", "data_venda": 1741564800}] ',
+        (1, 3): f"[{{{time}}}]",
+        (1, 1): "cut o",
+        (2, 1): f'{{"valor_total": "2,5", {time}}}',
+        (3, 1): f"[{{{time}}}]",
+        (3, 2): f"{{{time}}}",
+        (4, 1): f"[[{{{time}}}]]",
+        (5, 1): f"[{{{time}}}, {{{time}}}]",
+        (6, 1): '{"data_venda": "1741564800"}',
+        (7, 1): '{"data_venda": 10000000000}',
+        (8, 1): f'{{"valor_total": "1.234,5", {time}}}',
+    }
+    rows = [{"mensagem_id": key, "tentativa": attempt, "corpo": body} for (key, attempt), body in bodies.items()]
+    dead_letters = DeadLetters(spark, str(tmp_path / "dead"))
+    lake = landing.land_queue(queue.deliver(*rows), path, dead_letters.letters.path, run)
+    letters = data_files(dead_letters.letters.path)
+    with interrupted(Lake, "append_once", after=1):
+        dead_letters.redrive(lake)
+    for _ in range(2):
+        dead_letters.redrive(lake)
+    assert_rows(
+        dead_letters.recovered().select("mensagem_id", "tentativa", "valor_total", "data_venda", "repairs"),
+        [(1, 2, Decimal("1.51"), at(0), "array,comma,epoch"), (2, 1, Decimal("2.5"), at(0), "comma")],
+    )
+    assert lake.read().count() == 3 and data_files(dead_letters.letters.path) == letters
+
+
+def test_each_day_of_a_sink_lake_is_checked_for_its_own_columns(spark, feed, path, run):
+    def sink(sale, *more):
+        return run.into_lake(with_day(feed.deliver(sale).select("quantidade", "valor_total", "data_venda", *more)), path)
+
+    sink(event())
+    raw = sink(event(sold=DAY), "categoria").as_stored()
+    no_windows = Lake(spark, f"{path} none", with_day(window_totals(events(spark, [])), "window_start").schema)
+    names = "quantidade,valor_total,data_venda"
+    expected = [(day(0), names), (day(1), f"{names},categoria")]
+    assert_rows(daily_check(raw, no_windows).select("dt", "column_names"), expected)
+
+
 def test_a_redelivery_is_dropped_however_late_it_comes(feed, path, run):
     sales = [event(1), event(2, sold=None, categoria=None), event(None)]
     landing.land_distinct(feed.deliver(*sales, *sales), path, run)
@@ -144,6 +228,15 @@ def test_a_session_continues_over_a_restart_and_a_pause_of_exactly_the_gap(feed,
     assert_rows(lake.read().drop("dt"), [(10, at(0), at(3_600), 2, 10.0, 2)])
 
 
+def test_a_stream_without_history_is_salted_and_keeps_each_sale_once(spark, feed, path, run, large_tables):
+    customers = frame(spark, "cliente_id long, uf string", [(10, "SP")])
+    categories = frame(spark, schemas.CATEGORY, [("Livros", "Lazer")])
+    sales = feed.deliver(*[event(number) for number in range(50)], event(cliente_id=None), event(sold=DAY))
+    assert "_lane" in lookup(sales, customers, "cliente_id")._jdf.queryExecution().analyzed().toString()
+    lake = windows.stream_state_and_department_totals(sales, customers, categories, path, run)
+    assert_rows(lake.read().select("uf", "departamento", "qtd_eventos"), [("SP", "Lazer", 50), (None, "Lazer", 1)])
+
+
 def test_a_replayed_delivery_is_not_counted_twice(feed, path, run):
     tables.stream_product_totals(feed.deliver(event(sold=5), event(produto_id=None, sold=None)), path, run)
     stop_before_the_last_commit(run)
@@ -163,6 +256,9 @@ def test_a_cancellation_matches_whichever_side_comes_first(spark, feed, path, ru
     log = Feed(spark, tmp_path / "log", schemas.SALE_ADJUSTMENT)
     cancellations.stream_quick_cancellations(feed.deliver(event(1)), log.deliver(cancellation(7, 2, 3_600)), path, run)
     stop_before_the_last_commit(run)
+    cancellations.stream_quick_cancellations(feed.deliver(event(5)), log.deliver(cancellation(6, 6, 0)), path, run)
+    assert all(compact(Lake(spark, f"{run.checkpoint}/{side}")) for side in ("sales", "cancellations"))
+    stop_before_the_last_commit(run)
     later = [cancellation(7, 2, 3_600), cancellation(8, 1, 0), cancellation(9, 1, 3_600.000001)]
     lake = cancellations.stream_quick_cancellations(feed.deliver(event(2), event(2)), log.deliver(*later), path, run)
     assert_rows(lake.read().select("evento_id", "ajuste_id"), [(1, 8), (2, 7), (2, 7)])
@@ -190,7 +286,7 @@ def test_an_inbox_is_loaded_file_by_file_and_a_revised_sale_changes_day(spark, p
 
     def load(name, *lines):
         (inbox / name).write_text("\n".join(["EVENTO_ID,categoria,quantidade,valor_total,data_venda", *lines]))
-        return landing.load_inbox(spark, str(inbox), path, quarantine, run)
+        return file_loads.load_inbox(spark, str(inbox), path, quarantine, run)
 
     load("b.csv", "1,Livros,1,5,2025-03-10 10:00:00", "2,Livros,1,5,2025-03-12 10:00:00", "3,Livros,x,5,nope", "4,cut")
     stop_before_the_last_commit(run)
@@ -204,7 +300,7 @@ def test_an_inbox_is_loaded_file_by_file_and_a_revised_sale_changes_day(spark, p
         [("b.csv", 4, "invalid_value", None), ("b.csv", 5, "malformed_record", "4,cut")],
     )
     files = data_files(path)
-    landing.load_inbox(spark, str(inbox), path, quarantine, run)
+    file_loads.load_inbox(spark, str(inbox), path, quarantine, run)
     assert data_files(path) == files
 
 
