@@ -83,7 +83,7 @@ class TokenEncoder:
             all(step in _WORDWISE_NORMALIZERS for step in normalizers[: -1 if lowercases else None])
             and splitter in (_SPLIT_KEEPING_SPACES, _SPLIT_DROPPING_SPACES)
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-            and not any(token["content"].isalpha() or re.search(r"[\s.,]", token["content"]) for token in added)
+            and not any(token["content"].isalpha() or re.search(r"\s|\w[!-/]", token["content"]) for token in added)
             and not settings["model"].get("dropout")
         )
         return cls(
@@ -150,14 +150,17 @@ class TokenEncoder:
 
 
 def _word_offsets(texts: Ragged) -> np.ndarray:
-    """Cut texts where white space begins, and between an ASCII letter and a full stop or comma."""
+    """Cut texts where white space begins, after a lone line feed, and between a letter and a sign from ! to /."""
     data = np.concatenate([np.zeros(3, np.uint8), texts.values, np.zeros(1, np.uint8)])
     here, before, two_before, three_before = data[3:], data[2:-1], data[1:-2], data[:-3]
+    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    # The characters that start with the byte C3 are letters, but for × and ÷.
+    after_letter = is_letter[2:-1] | ((two_before == 0xC3) & ((before | 0x20) != 0xB7))
     # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
     after_word = (before > 0x20) & (two_before != 0xC2) & ((three_before < 0xE1) | (three_before > 0xE3))
-    after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
-    cuts = after_word & ((here == ord(" ")) | (here == ord("\n")))
-    cuts |= after_letter & ((here == ord(".")) | (here == ord(",")))
+    line_ends = after_word & (here == ord("\n"))
+    cuts = line_ends | (after_word & (here == ord(" "))) | (after_letter & (here >= ord("!")) & (here <= ord("/")))
+    cuts[1:] |= line_ends[:-1] & is_letter[4:]
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)
 

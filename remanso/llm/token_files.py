@@ -39,6 +39,8 @@ class TokenLayout:
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": "false",
             "parquet.enable.dictionary#token_ids.list.element": str(self.encoding == "dictionary").lower(),
+            "parquet.column.statistics.enabled#token_ids.list.element": "false",
+            "parquet.size.statistics.enabled": "false",
             "parquet.dictionary.page.size": str(2 << 20),
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),

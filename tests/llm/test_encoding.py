@@ -14,7 +14,7 @@ from remanso.llm.ragged import Ragged
 from tests.llm.support import library_ids, prose
 
 FRAGMENTS = [
-    *" \n\t\r.,'!|<aZs1éÉíà×ΣİßÞ日🙂\x00\x1c\x85\xa0\u0301\u0323\u1680\u180e\u2003\u2028\u3000\ufeff",
+    *" \n\t\r.,'!#/-|<aZs1éÉíà×÷ΣİßÞ日🙂\x00\x1c\x85\xa0\u0301\u0323\u1680\u180e\u2003\u2028\u3000\ufeff",
     *["  ", "'s", "'re", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "word", "a" * 22, "b" * 30],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=30), max_size=6)
