@@ -96,8 +96,8 @@ class Flow:
             validated = materialize(stack(validate_source(*source, self.rules) for source in self.sources.items()))
             spark, result = validated.sparkSession, self._prepared(accepted(validated))
             publish = partial(self.destination.publish, result, self.columns or result.columns, self.rules)
-            set_aside = partial(Snapshots(spark, self.quarantine).add, stack([rejected(validated), *self.other_rejects]))
-            return concurrently(spark, [publish, set_aside])[0]
+            rejects = stack([rejected(validated), *self.other_rejects])
+            return concurrently(spark, [publish, partial(Snapshots(spark, self.quarantine).add, rejects)])[0]
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
         rows = enrich(keep_latest(rows, self.rules), self.registers, keys_like=rows)

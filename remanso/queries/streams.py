@@ -82,9 +82,9 @@ SELECT * REPLACE (if(is_array, trim(corpo, E' \\t\\r\\n')[2:-2], corpo) AS corpo
 _WITH_POINT = sql.amount("if((body ->> 'valor_total') LIKE '%,%', replace(body ->> 'valor_total', ',', '.'), NULL)")
 _FROM_EPOCH = """CASE WHEN regexp_full_match((body -> 'data_venda')::VARCHAR, '[0-9]{1,10}')
     THEN to_timestamp((body ->> 'data_venda')::BIGINT) END"""
-_REPAIRS = sql.joined_names({"array": "is_array", "comma": f"{_WITH_POINT} NOT NULL", "epoch": f"{_FROM_EPOCH} NOT NULL"})
+_REPAIRS = {"array": "is_array", "comma": f"{_WITH_POINT} NOT NULL", "epoch": f"{_FROM_EPOCH} NOT NULL"}
 QUEUE_REDRIVE_DEAD_LETTERS_SQL = f"""
-SELECT mensagem_id, tentativa, {sql.SALE}, {_REPAIRS} AS repairs, {sql.day()} AS dt
+SELECT mensagem_id, tentativa, {sql.SALE}, {sql.joined_names(_REPAIRS)} AS repairs, {sql.day()} AS dt
 FROM ({sql.json_sales(f"({_UNWRAPPED})", valor_total=_WITH_POINT, data_venda=_FROM_EPOCH)})
 JOIN ({sql.json_bodies(f"({_UNWRAPPED})")}) USING (mensagem_id, tentativa)
 WHERE data_venda IS NOT NULL
@@ -210,7 +210,6 @@ def stream_enriched_window_sales(spark: SparkSession, data_dir: str) -> DataFram
         CATEGORIES.read(spark, data_dir),
         workspace.path(WINDOW_LAKE),
         run,
-        history=EVENTS.read(spark, data_dir),
     )
     return lake.read().drop("dt")
 

@@ -12,7 +12,7 @@ from remanso.queries import sql_fragments as sql
 from remanso.queries.common import new_catalog_database
 from remanso.schemas import CUSTOMER_ATTRIBUTES, INSERT, SALE, SALE_COLUMNS
 from remanso.sources.catalog import CatalogTable
-from remanso.sources.retail import ADJUSTMENTS, CUSTOMER_CHANGES, CUSTOMERS, EVENTS
+from remanso.sources.retail import ADJUSTMENTS, CUSTOMER_CHANGES, CUSTOMERS, EVENTS, PRODUCTS
 from remanso.sources.snapshots import Snapshots
 from remanso.sources.workspace import Workspace
 

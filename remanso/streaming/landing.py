@@ -24,7 +24,8 @@ NO_SALE_TIME = "no_sale_time"
 def land_events(events: DataFrame, path: str, run: StreamRun, max_rows_per_file: int | None = None) -> Lake:
     """Land typed sale events unchanged under their day of sale."""
     lake = Lake(events.sparkSession, path, LAKE_SALE)
-    run.into_function(events.select(*SALE_COLUMNS), partial(land_event_batch, lake, max_rows_per_file=max_rows_per_file))
+    land = partial(land_event_batch, lake, max_rows_per_file=max_rows_per_file)
+    run.into_function(events.select(*SALE_COLUMNS), land)
     return lake
 
 

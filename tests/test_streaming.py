@@ -201,7 +201,8 @@ def test_a_redrive_lands_each_recovered_message_once(spark, queue, path, run, tm
 
 def test_each_day_of_a_sink_lake_is_checked_for_its_own_columns(spark, feed, path, run):
     def sink(sale, *more):
-        return run.into_lake(with_day(feed.deliver(sale).select("quantidade", "valor_total", "data_venda", *more)), path)
+        sales = feed.deliver(sale).select("quantidade", "valor_total", "data_venda", *more)
+        return run.into_lake(with_day(sales), path)
 
     sink(event())
     raw = sink(event(sold=DAY), "categoria").as_stored()
