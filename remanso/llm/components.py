@@ -29,7 +29,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: pa.Table) -> list[np.ndarray]:
-    return list(stars(np.stack([column.to_numpy() for column in links.columns])).T)
+    return list(stars(np.stack([column.to_numpy() for column in links.columns])))
 
 
 def stars(links: np.ndarray) -> np.ndarray:
@@ -42,4 +42,4 @@ def stars(links: np.ndarray) -> np.ndarray:
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return np.column_stack([nodes, nodes[roots]])[nodes != nodes[roots]]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]

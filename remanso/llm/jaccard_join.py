@@ -6,9 +6,10 @@ Three filters, none of which can lose a link, decide which sets meet in a signat
 2. A set with a partner shares a fixed part of its least shingle hashes, its probe. Counting that needs a
    third of the shingles, and clears most of a corpus.
 3. Similar sets share one of their rarest shingles. Sets connected in that way form a block, and each block
-   gets its own tree. Boilerplate is never among the rarest, so it joins no blocks.
+   gets its own tree. Boilerplate is seldom among the rarest, so it does not merge unrelated blocks.
 """
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from remanso.llm.components import components
 from remanso.llm.corpus import document_key, keyed_rows, stored, stores_result, texts, whole_text
 from remanso.llm.shingles import shared_shingles, shingle_sets
-from remanso.llm.signature_forest import similar_components
+from remanso.llm.signature_forest import similar_components, similar_links
 from remanso.llm.tasks import chunked_udf
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import first_per_group
 
+_PROBE_SURPLUS = 10
+
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Each row's `doc_id`, `n_shingles`, and `component_id`: the smallest id that links lead to, or its own.
@@ -40,28 +43,40 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """One row of every component, that with the smallest id. Rows that repeat id and text stay once."""
     keepers = _first_of_components(docs, words, percent).where(F.col("document") == F.col("first"))
     kept = keyed_rows(docs).join(keepers.select("document"), "document", "semi")
-    return first_per_group(kept, ["document"], [F.col("row").cast("string")], 1).select("row.*")
-
-
-def _least_overlap(size, percent: int):
-    """The fewest shingles that a set shares with any partner, and so the size of its smallest; for numpy."""
-    return -(-size * percent // 100)
-
-
-def _probe_surplus(size):
-    """How far a probe reaches beyond the shingles that a partner may lack."""
-    return -(-size // 10)
+    return first_per_group(kept, ["document"], [F.xxhash64(F.col("row").cast("string"))], 1).select("row.*")
 
 
 @stores_result
-def _first_of_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def jaccard_links(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """All links, as `doc_id`, an `earlier_id`, and whether their sets are `equal`.
+
+    Of documents with equal sets, the first stands for all: the others link to it alone. Between different
+    sets every link is listed, so a group of n near copies can give n² rows; `jaccard_components` does not.
+    """
+    summaries, classes, sets = _candidate_sets(docs, words, percent)
+    links, named = similar_links(_in_blocks(sets, percent), percent), sets.select("set_id", "document")
+    ends = links.join(named.toDF("one", "this"), "one").join(named.toDF("other", "that"), "other")
+    near = ends.select(F.greatest("this", "that").doc_id, F.least("this", "that").doc_id, F.lit(False))
+    firsts = classes.select("digest", F.col("document").alias("first"))
+    members = lookup(summaries.select("document", "digest"), firsts, "digest")
+    copies = members.where(F.col("document") > F.col("first")).select("document.doc_id", "first.doc_id", F.lit(True))
+    return near.union(copies).toDF("doc_id", "earlier_id", "equal")
+
+
+def _candidate_sets(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A summary of every row, the classes of equal sets, and the whole sets of those that may have a partner."""
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word at least, and the percentage must be from 1 to 100")
     summaries = stored(_summaries(docs, words, percent))
     classes = stored(
         summaries.where(F.col("size") > 0).groupBy("digest", "size", "needed").agg(F.min("document").alias("document"))
     )
-    sets = stored(_whole_sets(docs, _with_shared_probes(classes, summaries), words))
+    return summaries, classes, stored(_whole_sets(docs, _with_shared_probes(classes, summaries), words))
+
+
+@stores_result
+def _first_of_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    summaries, classes, sets = _candidate_sets(docs, words, percent)
     roots = similar_components(_in_blocks(sets, percent), percent).toDF("set_id", "root")
 
     linked = sets.join(roots, "set_id", "left").select("digest", "document", F.coalesce("root", "set_id").alias("root"))
@@ -74,22 +89,29 @@ def _first_of_components(docs: DataFrame, words: int, percent: int) -> DataFrame
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per row, its set's `digest` and `size`, its `probe`, and how much of that is `needed` in a partner's.
 
-    Of the shingles that two similar sets share, the least ones, up to the surplus of the smaller set, lie in
-    both probes.
+    A probe reaches a tenth of the set's size beyond the shingles that a partner may lack. So of the shingles
+    that two similar sets share, the least ones, up to a tenth of the smaller set, lie in both probes.
     """
 
     def summarise(chunk: pa.Array):
         sets = shingle_sets(chunk, words)
-        sizes, overlaps = sets.lengths, _least_overlap(sets.lengths, percent)
-        probes = sets.slices(sets.offsets[:-1], (sizes - overlaps + _probe_surplus(sizes)).clip(max=sizes))
+        sizes = sets.lengths
+        smallest_partners = _share_of(sizes, percent)
+        probe_sizes = np.minimum(sizes - smallest_partners + _share_of(sizes, _PROBE_SURPLUS), sizes)
+        probes = sets.slices(sets.offsets[:-1], probe_sizes).to_signed_lists()
         digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
-        return [digests, sizes, probes.lengths, probes.to_signed_lists(), _probe_surplus(overlaps)]
+        return [digests, sizes, probe_sizes, probes, _share_of(smallest_partners, _PROBE_SURPLUS)]
 
     kind = "struct<digest: binary, size: long, probe_size: long, probe: array<long>, needed: long>"
     summary = chunked_udf(summarise, kind)("text").alias("summary")
     return texts(docs).select(document_key(), summary).select("document", "summary.*")
 
 
+def _share_of(counts: np.ndarray, percent: int) -> np.ndarray:
+    """Rounded up."""
+    return -(-counts * percent // 100)
+
+
 def _with_shared_probes(classes: DataFrame, summaries: DataFrame) -> DataFrame:
     set_id = F.xxhash64("digest").alias("set_id")
     probes = summaries.select(set_id, F.col("probe").alias("shingles"), F.col("probe_size").alias("size"))

@@ -105,12 +105,13 @@ def label_positions(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: list[str] | None = None
 ) -> DataFrame:
-    """The rows whose language is determined with at least this score and, if any are named, is one of them."""
-    wanted = [language for language in languages or model.languages if language != UNDETERMINED]
+    """The rows with a letter whose language has at least this score and, if any are named, is one of them.
+
+    A model that had no texts to learn from rejects only the rows without a letter.
+    """
     found = _classified(model, whole_text())
-    return spread_for_parsing(docs).where(
-        _has_letter(whole_text()) & found["language"].isin(wanted) & (found["score"] >= min_score)
-    )
+    is_wanted = found["language"].isin(languages) if languages else F.lit(True)
+    return spread_for_parsing(docs).where(_has_letter(whole_text()) & is_wanted & (found["score"] >= min_score))
 
 
 def _classified(model: LanguageModel, text: Column) -> Column:

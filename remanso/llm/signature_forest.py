@@ -4,7 +4,7 @@ A block is sorted and cut into tiles, the subtrees that fit a task. The levels a
 whose bitmaps fold shingles into 32,768 bits, and they are walked pair by pair with joins. Each pair of
 tiles that is left goes to a task, where the walk continues down to the sets.
 
-Only connectivity is wanted. So a first pass joins each tile with itself and with one other, which already
+Where only components are wanted, a first pass joins each tile with itself and with one other, which already
 connects a group of near copies of any size in linear time. The complete walk follows, and skips every pair
 of nodes whose sets are all known to be connected.
 """
@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remanso.llm.components import components
+from remanso.llm.components import components, stars
 from remanso.llm.corpus import stored
 from remanso.llm.ragged import Ragged
-from remanso.llm.signature_tree import FAN_OUT, joining_links, reaches
+from remanso.llm.signature_tree import FAN_OUT, join_sets, reaches
 from remanso.llm.tasks import chunked_udf, map_chunks
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import balanced_slices, with_preceding
@@ -44,6 +44,12 @@ def similar_components(sets: DataFrame, percent: int) -> DataFrame:
     return components(known.union(_join_tiles(_walk(tiles, percent), tiles, percent)))
 
 
+def similar_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair of similar sets, once, as the ids `one` and `other`."""
+    tiles = _tiles(sets.withColumn("component", F.col("set_id")), _resemblance_order())
+    return _join_tiles(_walk(tiles, percent), tiles, percent, every_link=True)
+
+
 def _resemblance_order() -> Column:
     """A number that sorts by size, then by least shingle, then by unshared share, and scatters what ties."""
     unshared = F.floor(255 * (1 - F.col("shareable") / F.col("size")))
@@ -81,15 +87,17 @@ def _with_both(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return with_left.join(nodes.toDF("block", "other", "right"), ["block", "other"])
 
 
-def _join_tiles(pairs: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+def _join_tiles(pairs: DataFrame, tiles: DataFrame, percent: int, every_link: bool = False) -> DataFrame:
+    """Links between the components in pairs of tiles; by default only as many as connect them."""
+
     def side(tile: pa.ListScalar) -> tuple[Ragged, np.ndarray] | None:
         if not tile.is_valid:
             return None
         return Ragged.of_hashes(tile.values.field("shingles")), tile.values.field("component").to_numpy()
 
     def join(chunk: pa.RecordBatch):
-        links = [joining_links(side(one), side(other), percent) for one, other in zip(chunk["left"], chunk["right"])]
-        return list(np.concatenate(links).T)
+        found = (join_sets(side(one), side(other), percent) for one, other in zip(chunk["left"], chunk["right"]))
+        return list(np.concatenate([links if every_link else stars(links) for links in found], axis=1))
 
     right = F.when(F.col("one") != F.col("other"), F.col("right")).alias("right")
     sides = _with_both(pairs, tiles).select("left", right).where(F.isnotnull("right") | (F.size("left") > 1))
@@ -98,7 +106,7 @@ def _join_tiles(pairs: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
 
 def _walk(tiles: DataFrame, percent: int) -> DataFrame:
     """The pairs of tiles that no pair of their ancestors rules out."""
-    levels, last = [stored(_tile_nodes(tiles))], tiles.select(F.max("tile")).first()[0]
+    levels, last = [stored(_tile_nodes(tiles))], tiles.select(F.max("tile")).first()[0] or 0
     while last >= FAN_OUT:
         levels.append(stored(_parent_nodes(levels[-1])))
         last //= FAN_OUT

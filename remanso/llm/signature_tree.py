@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from remanso.llm.components import stars
 from remanso.llm.ragged import Ragged
 from remanso.llm.words import Vocabulary
 
@@ -88,10 +87,8 @@ def similar_pairs(left: Level, right: Level, percent: int) -> np.ndarray:
     return np.concatenate([left.may_link(right, part, percent) for part in parts])
 
 
-def joining_links(
-    left: tuple[Ragged, np.ndarray], right: tuple[Ragged, np.ndarray] | None, percent: int
-) -> np.ndarray:
-    """Pairs of components, as few as connect all that similar sets connect.
+def join_sets(left: tuple[Ragged, np.ndarray], right: tuple[Ragged, np.ndarray] | None, percent: int) -> np.ndarray:
+    """Two rows that hold, for every pair of similar sets in different components, the component of each.
 
     Each side is sets and their components so far. Without a right side, the left is joined with itself.
     """
@@ -102,4 +99,4 @@ def joining_links(
         bits = Vocabulary.of(right[0].values[Vocabulary.of(left[0].values).find(right[0].values)[0]])
         one, other = Level.leaves(*left, bits), Level.leaves(*right, bits)
     own, others = similar_pairs(one, other, percent).T
-    return stars(np.stack([one.component[own], other.component[others]]))
+    return np.stack([one.component[own], other.component[others]])

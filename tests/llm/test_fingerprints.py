@@ -70,5 +70,5 @@ def test_the_commonest_level_ranks_behind_all_that_are_rarer(spark):
 def test_equal_texts_and_only_those_have_equal_fingerprints(spark, rows):
     prints = fingerprint_documents(odd_corpus(spark, rows))
     assert prints.select("fingerprint").distinct().count() == len({row[1] or "" for row in rows})
-    compared = prints.select(likeness("fingerprint", "fingerprint"), likeness(F.lit(None).cast("binary"), "fingerprint"))
+    compared = prints.select([likeness(other, "fingerprint") for other in ("fingerprint", F.lit(None).cast("binary"))])
     assert_rows(compared.toDF("same", "missing"), [(1.0, 0.0)] * len(rows))

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from remanso.llm import components, signature_forest
-from remanso.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from remanso.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from remanso.llm.queries import near_duplicate_groups, read_table
 from remanso.llm.ragged import Ragged
 from remanso.llm.shingles import shingle_sets
@@ -93,6 +93,17 @@ def test_blocks_of_many_tiles_give_the_components_of_a_full_comparison(spark, mo
     assert_rows(jaccard_components(corpus(spark, texts), words, percent), expected)
 
 
+def test_no_link_between_different_sets_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(signature_forest, "TILE_SETS", 8)
+    texts = families(7, [120, 20, 3, 2, 1])
+    sets = list(map(shingles, texts))
+    firsts = [sets.index(held) for held in sets]
+    copies = [(number, first, True) for number, first in enumerate(firsts) if first < number]
+    pairs = combinations(sorted(set(firsts)), 2)
+    near = [(later, earlier, False) for earlier, later in pairs if similar(sets[earlier], sets[later], 80)]
+    assert_rows(jaccard_links(corpus(spark, texts)), copies + near)
+
+
 def test_a_large_group_of_near_copies_takes_work_in_proportion_to_its_size(spark, monkeypatch):
     monkeypatch.setattr(signature_forest, "TILE_SETS", 8)
     joined, join_tiles = [], signature_forest._join_tiles

@@ -68,6 +68,7 @@ def test_without_examples_every_text_is_undetermined(spark):
     model = train_language_model(odd_corpus(spark, []))
     assert_rows(identify_languages(corpus(spark, ["text"]), model), [(0, "und", 0.0)])
     assert_rows(identify_languages(odd_corpus(spark, []), model), [])
+    assert_rows(keep_identified(corpus(spark, ["text", "12"]), model), [(0, "text")])
 
 
 def test_held_out_documents_are_identified(spark, data_root):
