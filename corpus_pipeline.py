@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. Its result is written
-as Parquet and is the next stage's `docs`. All but the last keep the columns of the documents.
+as Parquet and is the next stage's `docs`. All but the last keep the columns of the documents, whatever
+their names.
+
+The first two stages drop null and blank texts; the others keep them, and packing gives each its end id. Rows that
+repeat both id and text stay once after the third. Ties go to the smaller id, with null ids last, and an empty
+table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +19,12 @@ from remanso.llm.jaccard_join import drop_near_duplicates
 from remanso.llm.language import keep_identified, train_language_model
 from remanso.llm.line_dedup import drop_repeated_lines
 from remanso.llm.packing import pack_mixture
-from remanso.llm.queries import BYTE_TOKENIZER, held_out, piece_checksums, read_table
+from remanso.llm.queries import BYTE_TOKENIZER, piece_checksums, read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or that the network cannot give to one language."""
-    return keep_identified(docs, train_language_model(docs.where(~held_out())))
+    return keep_identified(docs, train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
