@@ -12,18 +12,21 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from remanso.functions.conversions import DECIMAL_FORM
 from remanso.functions.csv_records import header_names
 from remanso.functions.paths import relative_path
 from remanso.functions.text import matches, quoted
 from remanso.operators.csv_files import CSV_READ_OPTIONS, infer_columns, table_schema
+from remanso.operators.integration import stack
 from remanso.operators.joins import lookup
 from remanso.schemas import HEADER_LINE
 from remanso.session import concurrently
 from remanso.sources.catalog import CatalogTable, sql_string
 from remanso.sources.external_tables import PARTITION_FOLDER, ExternalTable, partition_columns
 from remanso.sources.files import FileStore, any_case_glob, escape_glob
+from remanso.sources.footers import with_layout
 from remanso.sources.workspace import materialize, store
 
 
@@ -39,7 +42,7 @@ class _Format:
 
 # The formats that are recognised: their file name extensions, and the options they are read with.
 _FORMATS = {
-    "parquet": _Format(("parquet",), {"mergeSchema": "true"}),
+    "parquet": _Format(("parquet",), {}),
     "orc": _Format(("orc",), {"mergeSchema": "true"}),
     "json": _Format(("json", "jsonl", "json.gz", "jsonl.gz"), {"timeZone": "UTC"}),
     "csv": _Format(("csv", "txt", "csv.gz", "txt.gz"), CSV_READ_OPTIONS),
@@ -66,10 +69,11 @@ def discover_tables(spark: SparkSession, root: str, database: str, listing_path:
         own_files = listing.where(F.col("table_name") == found.table_name)
         folders = [row[0].rstrip("/") for row in own_files.select("partition_path").distinct().collect() if row[0]]
         header = [column for column in csv_columns if column.arquivo == found.table_name]
-        files = _external_table(spark, f"{root}/{found.base}".rstrip("/"), found, folders, header)
+        schema = _file_schema(root, found, own_files, header, partition_columns(folders))
+        files = _external_table(f"{root}/{found.base}".rstrip("/"), found.format, schema, folders)
         table = CatalogTable(spark, f"{database}.{found.table_name}")
         if found.shares_folders:
-            _register_as_view(table, files, found.table_name, listing_path)
+            _register_as_view(table, files, found.table_name, listing_path, _broken_beside(found, listing))
         else:
             files.register(table)
         return _description(table, files, found.rows)
@@ -92,7 +96,7 @@ def _csv_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file, with its format if that is known and, if it is CSV, its first line and number of rows."""
+    """Every file, with its format if known, its `layout` if it is Parquet, and its first line and rows if CSV."""
     first_lines = (
         _csv_text(spark, root)
         .withColumn("place", F.struct("split", F.monotonically_increasing_id()))
@@ -104,21 +108,21 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
         for name, file_format in _FORMATS.items()
         for extension in file_format.extensions
     ]
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes"))
-        .withColumns({"format": F.coalesce(*formats), "path": relative_path(F.col("uri"), F.lit(root))})
-        .join(first_lines, "uri", "left")
+    files = (
+        spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+        .select("path", F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes"))
+        .withColumn("format", F.coalesce(*formats))
     )
+    layouts = with_layout(files.where(F.col("format") == "parquet"), root).select("uri", "layout")
+    described = files.join(first_lines, "uri", "left").join(layouts, "uri", "left")
+    return described.withColumn("path", relative_path(F.col("uri"), F.lit(root)))
 
 
 def _assign_tables(files: DataFrame) -> DataFrame:
     """Name each file's table after its base folder and a digest of all that sets the table apart.
 
-    Files of unknown formats and CSV files without a well-formed header belong to no table. A first line
-    in which half the fields or more are numbers is data, not a header.
+    Files of unknown formats, cut-off Parquet files and CSV files without a well-formed header belong to no
+    table. A first line in which half the fields or more are numbers is data, not a header.
     """
     folder = F.regexp_replace("path", r"[^/]*\z", "")
     named_as_glob = F.regexp_replace("partition_path", "=[^/]+", "=*")
@@ -127,7 +131,7 @@ def _assign_tables(files: DataFrame) -> DataFrame:
     digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_glob", "header"))), 1, 8)
     names = header_names(F.col("first_line"))
     header = F.when(2 * F.size(F.filter(names, lambda name: matches(name, DECIMAL_FORM))) < F.size(names), names)
-    is_readable = (F.col("format") != "csv") | F.isnotnull("header")
+    is_readable = ~F.col("format").isin("csv", "parquet") | F.isnotnull("header") | F.isnotnull("layout")
     return (
         files.withColumn("base", F.regexp_extract(folder, _FOLDER, 1))
         .withColumn("partition_path", F.regexp_extract(folder, _FOLDER, 2))
@@ -172,24 +176,38 @@ def _csv_tables_as_files(spark: SparkSession, root: str, listing: DataFrame) ->
     )
 
 
-def _external_table(
-    spark: SparkSession, location: str, found: Row, folders: list[str], header: list[Row]
-) -> ExternalTable:
-    file_format = _FORMATS[found.format]
-    keys = partition_columns(folders)
+def _file_schema(root: str, found: Row, own_files: DataFrame, header: list[Row], keys: list[str]) -> StructType:
+    """The columns of a table's files. A Parquet column whose type has widened over time gets the widest."""
+    spark, file_format = own_files.sparkSession, _FORMATS[found.format]
     if found.format == "csv":
-        schema = table_schema(header, keys)
-    else:
-        pattern = f"{escape_glob(location)}/{found.partition_glob}{file_format.name_pattern}"
-        schema = spark.read.load(pattern, found.format, **file_format.read_options).drop(*keys).schema
+        return table_schema(header, keys)
+    if found.format == "parquet":
+        one_per_layout = sorted(row[1] for row in own_files.groupBy("layout").agg(F.min("path")).collect())
+        return stack(spark.read.parquet(escape_glob(f"{root}/{path}")) for path in one_per_layout).drop(*keys).schema
+    pattern = f"{escape_glob(f'{root}/{found.base}')}{found.partition_glob}{file_format.name_pattern}"
+    return spark.read.load(pattern, found.format, **file_format.read_options).drop(*keys).schema
+
+
+def _external_table(location: str, format_name: str, schema: StructType, folders: list[str]) -> ExternalTable:
+    file_format = _FORMATS[format_name]
     options = {**file_format.read_options, "pathGlobFilter": file_format.name_pattern}
-    if not keys:
+    if not folders:
         # Otherwise Spark takes the folders of other tables below this one for its partitions.
         options["recursiveFileLookup"] = "true"
-    return ExternalTable(location, found.format, options, schema, folders)
+    return ExternalTable(location, format_name, options, schema, folders)
+
+
+def _broken_beside(found: Row, listing: DataFrame) -> list[str]:
+    """The cut-off Parquet files in a table's folders, which would fail any scan that opens them."""
+    if found.format != "parquet":
+        return []
+    broken = listing.where((F.col("base") == found.base) & (F.col("format") == "parquet") & F.isnull("layout"))
+    return [file.uri for file in broken.select("uri").collect()]
 
 
-def _register_as_view(view: CatalogTable, files: ExternalTable, listed_name: str, listing_path: str) -> None:
+def _register_as_view(
+    view: CatalogTable, files: ExternalTable, listed_name: str, listing_path: str, broken: list[str]
+) -> None:
     whole_folders = CatalogTable(view.spark, f"{view.name}_folders")
     if view.exists() and view.details()["Type"] == "EXTERNAL":
         view.require_location(files.location)
@@ -197,11 +215,13 @@ def _register_as_view(view: CatalogTable, files: ExternalTable, listed_name: str
     files.register(whole_folders)
     listing = FileStore(view.spark, listing_path).qualified(listing_path)
     own_files = f"SELECT uri FROM parquet.{quoted(listing)} WHERE table_name = {sql_string(listed_name)}"
-    # The test on the name keeps files of other formats from being opened at all.
+    # The first two tests keep broken files and those of other formats from being opened at all.
     names = ", ".join(sql_string(f"%.{extension}") for extension in _FORMATS[files.file_format].extensions)
+    skipped = ", ".join(map(sql_string, broken or [""]))
     view.sql(
         f"CREATE OR REPLACE VIEW IDENTIFIER(:table) AS SELECT * FROM {whole_folders.name} "
-        f"WHERE _metadata.file_name ILIKE ANY ({names}) AND _metadata.file_path IN ({own_files})"
+        f"WHERE _metadata.file_name ILIKE ANY ({names}) AND _metadata.file_path NOT IN ({skipped}) "
+        f"AND _metadata.file_path IN ({own_files})"
     )
 
 

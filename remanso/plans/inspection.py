@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remanso.functions.measures import MEASURES, merged_totals, sale_totals
 from remanso.functions.paths import percent_decoded
 from remanso.operators.joins import join_null_safe
-from remanso.sources.footers import with_column_names
+from remanso.sources.footers import with_layout
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake
 from remanso.sources.workspace import materialize, temporary_tables
 
@@ -77,6 +77,7 @@ def _describe_days(lake: Lake, dataset: str, measures: list[Column]) -> DataFram
 
 def _columns_by_day(lake: Lake) -> DataFrame:
     """The columns of each day's own files, in the order in which its files, by name, first have them."""
-    layouts = with_column_names(lake.files(), lake.path).groupBy("dt", "names").agg(F.min("path").alias("path"))
+    files = with_layout(lake.files(), lake.path).withColumn("names", F.col("layout.name"))
+    layouts = files.groupBy("dt", "names").agg(F.min("path").alias("path"))
     names = F.array_distinct(F.flatten(F.sort_array(F.collect_list(F.struct("path", "names")))["names"]))
     return layouts.groupBy("dt").agg(F.array_join(names, ",").alias("column_names"))

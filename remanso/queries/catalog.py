@@ -16,8 +16,8 @@ from remanso.queries.common import RAW_LAKE, SECOND_CUT, dated_sales, new_catalo
 from remanso.schemas import ID, LAKE_SALE, SALE_COLUMNS
 from remanso.session import concurrently
 from remanso.sources.lake import Lake, with_day
-from remanso.sources.replay import restore_files
-from remanso.sources.retail import EVENTS, FILE_LINES, INPUT_TABLES, QUEUE, deliveries
+from remanso.sources.replay import lay_out_tree, restore_files
+from remanso.sources.retail import DELIVERED_FILES, EVENTS, FILE_LINES, INPUT_TABLES, QUEUE, deliveries
 from remanso.sources.workspace import Workspace
 
 DAYS_KEPT_FROM = datetime.date(2025, 3, 10)
@@ -102,6 +102,14 @@ def catalog_crawl_mixed_folders(spark: SparkSession, data_dir: str) -> DataFrame
     return discover_tables(spark, tree, new_catalog_database(spark, workspace), workspace.path("listing"))
 
 
+def catalog_discover_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out the tree of delivered files, register the tables in it, and report the files that belong to none."""
+    workspace = Workspace(spark, "delivered-tree")
+    tree, database = workspace.path("tree"), new_catalog_database(spark, workspace)
+    lay_out_tree(DELIVERED_FILES.read(spark, data_dir), tree)
+    return discover_tables(spark, tree, database, workspace.path("listing"))
+
+
 def catalog_discover_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which id columns of the input tables refer to which key columns, and how completely."""
     return likely_foreign_keys({table.name: table.read(spark, data_dir) for table in INPUT_TABLES})

@@ -1,4 +1,4 @@
-"""The column names of many Parquet files, read by the executors in one pass."""
+"""The columns of many Parquet files, read by the executors in one pass."""
 
 from collections.abc import Iterator
 from functools import cache
@@ -11,30 +11,40 @@ from pyspark.sql import functions as F
 
 from remanso.sources.files import FileStore, arrow_uri
 
+_LAYOUT = "array<struct<name: string, type: string>>"
 
-def with_column_names(files: DataFrame, folder: str) -> DataFrame:
-    """Add `names` to a listing of the `path`s of Parquet files below a folder.
 
-    Arrow fetches just the footers. On a file system that only Spark can reach, the whole files are read.
+def with_layout(files: DataFrame, folder: str) -> DataFrame:
+    """Add `layout`, each column's `name` and `type`, to a listing of the `path`s of Parquet files below a folder.
+
+    It is null for a file without a valid footer. Arrow fetches just the footers. On a file system that only
+    Spark can reach, the whole files are read.
     """
     spark = files.sparkSession
     folder = FileStore(spark, folder).qualified(folder)
-    uri = arrow_uri(folder)
+    uri, kind = arrow_uri(folder), pa.list_(pa.struct({"name": pa.string(), "type": pa.string()}))
+
+    def layout(file: pa.NativeFile) -> list[tuple[str, str]] | None:
+        with file:
+            try:
+                return [(field.name, str(field.type)) for field in pq.read_schema(file)]
+            except pa.ArrowInvalid:
+                return None
 
     def from_paths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         system, root = FileSystem.from_uri(uri)
         for paths in batches:
             inside = (root + path.removeprefix(folder) for path in paths.to_pylist())
-            yield pa.array([pq.read_schema(path, filesystem=system).names for path in inside], pa.list_(pa.string()))
+            yield pa.array([layout(system.open_input_file(path)) for path in inside], kind)
 
     def from_contents(contents: pa.Array) -> pa.Array:
-        names = [pq.read_schema(pa.BufferReader(content.as_buffer())).names for content in contents]
-        return pa.array(names, pa.list_(pa.string()))
+        return pa.array([layout(pa.BufferReader(content.as_buffer())) for content in contents], kind)
 
     if _arrow_reaches(uri):
-        return files.withColumn("names", F.arrow_udf(from_paths, "array<string>")("path"))
-    names = F.arrow_udf(from_contents, "array<string>")("content").alias("names")
-    return files.join(spark.read.format("binaryFile").load(folder).select("path", names), "path")
+        return files.withColumn("layout", F.arrow_udf(from_paths, _LAYOUT)("path"))
+    contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    layouts = contents.select("path", F.arrow_udf(from_contents, _LAYOUT)("content").alias("layout"))
+    return files.join(layouts, "path", "left")
 
 
 @cache

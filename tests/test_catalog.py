@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from remanso.plans.crawling import crawl, sync_lake
 from remanso.plans.discovery import discover_tables
 from remanso.plans.lifecycle import NAMED_ID, exercise_table, insert_literals, select_ordered
-from remanso.queries.catalog import catalog_crawl_mixed_folders
+from remanso.queries.catalog import catalog_crawl_mixed_folders, catalog_discover_delivered_files
 from remanso.session import session_settings
 from remanso.sources.catalog import CatalogTable, create_database, transient_table
 from remanso.sources.lake import Lake
@@ -139,6 +139,22 @@ def test_discovery_loses_no_digit_and_no_file(spark, database, path, tmp_path):
     assert_rows(found, [(False, "csv", 2, 2), (True, "csv", 2, None), (True, None, 1, None)])
 
 
+def test_discovery_widens_parquet_columns_and_sets_cut_off_files_aside(spark, database, path, tmp_path):
+    frame(spark, "stock int", [(1,)]).write.parquet(f"{path}/dt=2025-03-10")
+    frame(spark, "stock long, note string", [(2**40, "a")]).write.parquet(f"{path}/dt=2025-03-11")
+    write_files(path, {"dt=2025-03-11/cut.parquet": "PAR1, cut off on purpose"})
+    found = discover_tables(spark, path, database, str(tmp_path / "listing"))
+    assert_rows(found.where("table_name IS NULL").select("format", "files"), [("parquet", 1)])
+    rows = spark.table(f"{database}.{found.dropna().first().table_name}")
+    assert_rows(rows, [(1, None, day(0)), (2**40, "a", day(1))])
+
+
+def test_every_visible_delivered_file_is_in_a_table_or_reported(spark, retail_dir):
+    visible = "SELECT count(*) FROM arquivos_recebidos WHERE NOT regexp_matches(arquivo, '/[_.]') AND conteudo <> ''"
+    found = catalog_discover_delivered_files(spark, retail_dir)
+    assert rows_of(found.select(F.sum("files"))) == sql_rows(retail_dir, visible)
+
+
 def test_a_crawl_reads_the_header_of_csv_files(table, path):
     write_files(path, {"dt=2025-03-10/a.csv": "ID,price\n1,2.5\n", "dt=2025-03-11/b.csv": "id,price\n2,3\n"})
     assert len(crawl(path, table, "csv")) == 2
