@@ -49,7 +49,7 @@ def train_toxicity_model(
         examples = stored(sample.select("is_toxic", distinct_words("text").alias("words")))
         sizes = dict(examples.groupBy("is_toxic").count().collect())
         if len(sizes) < 2:
-            return ToxicityModel(Vocabulary.of([]), np.zeros(0), float(np.log(prior / (1 - prior))))
+            return ToxicityModel(Vocabulary.of([]), np.zeros(0), _log_odds(prior))
         vocabulary = _telling_words(examples, sizes[True], sizes[False], prior, max_words)
         features = chunked_udf(lambda words: _features(Ragged.of_hashes(words), vocabulary).to_lists(), "array<int>")
         table = examples.select("is_toxic", features("words").alias("features")).limit(4 * sample_size).toArrow()
@@ -75,7 +75,7 @@ def fit_non_negative_pu(
     the positives, and the step goes back up that estimate instead of down the whole risk. A unit of weight
     costs as much as missing `penalty` of one positive example, which keeps chance words at zero.
     """
-    weights, bias = np.zeros(size), np.array(np.log(prior / (1 - prior)))
+    weights, bias = np.zeros(size), np.array(_log_odds(prior))
     optimizer = Adam([weights, bias])
     for step in range(steps):
         on_positives, on_unlabelled = (_sigmoid(_margins(rows, weights, bias)) for rows in (positives, unlabelled))
@@ -89,7 +89,9 @@ def fit_non_negative_pu(
             for rows, slopes in ((positives, of_positives), (unlabelled, of_unlabelled))
         )
         optimizer.step([of_weights, of_positives.sum() + of_unlabelled.sum()], rate=0.1 * (1 - step / steps))
+        # Words only add evidence, so a text without any cannot be likelier to be toxic than the average.
         np.maximum(weights, 0, out=weights)
+        np.minimum(bias, _log_odds(prior), out=bias)
     return weights, float(bias)
 
 
@@ -112,7 +114,7 @@ def _telling_words(examples: DataFrame, positives: int, unlabelled: int, prior:
         .groupBy("word")
         .agg(F.count_if("is_toxic").alias("in_toxic"), F.count_if(~F.col("is_toxic")).alias("in_others"))
         .withColumn("evidence", surprise(in_toxic, toxic_share) + surprise(in_others, 1 - toxic_share))
-        .where((precision > (1 + prior) / 2) & (F.col("evidence") > _least_evidence(positives)))
+        .where((in_toxic > 1) & (precision > (1 + prior) / 2) & (F.col("evidence") > _least_evidence(positives)))
         .orderBy(F.desc("evidence"), "word")
     )
     return Vocabulary.of(np.array([row.word for row in best.take(count)], np.int64).view(np.uint64))
@@ -134,3 +136,7 @@ def _margins(features: Ragged, weights: np.ndarray, bias: float) -> np.ndarray:
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
+
+
+def _log_odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))
