@@ -17,6 +17,18 @@ B = 0.75
 _UNIT = 1 << 24
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 needs to know of all items, of which an index may hold a part.
+
+    `holders` is the number of items with each of the index's own terms, in ascending order of their hashes.
+    """
+
+    items: int
+    mean_length: float
+    holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Postings are keys `term * stride + item` in ascending order; each list ends with the item `stride - 1`."""
@@ -30,7 +42,7 @@ class Bm25Index:
     block_maxima: np.ndarray
 
     @classmethod
-    def build(cls, items: Ragged, in_core: np.ndarray, block_size: int = 32) -> "Bm25Index":
+    def build(cls, items: Ragged, in_core: np.ndarray, collection: Collection, block_size: int = 32) -> "Bm25Index":
         """Index rows of term hashes. Scores are relative: a query with just an item's core terms scores 1."""
         terms, stride = Vocabulary.of(items.values), len(items) + 1
         keys = terms.find(items.values)[1] * stride + items.rows
@@ -39,9 +51,8 @@ class Bm25Index:
         term, item = np.divmod(postings, stride)
 
         list_lengths = np.bincount(term)
-        holders = list_lengths - 1
-        rarity = np.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
-        length = np.append(items.lengths / items.lengths.mean(), np.inf)
+        rarity = np.log(1 + (collection.items - collection.holders + 0.5) / (collection.holders + 0.5))
+        length = np.append(items.lengths / collection.mean_length, np.inf)
         weights = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length[item]))
         core_scores = np.bincount(item, weights * np.isin(postings, keys[in_core]))
         impacts = np.ceil(_UNIT * weights / np.where(core_scores > 0, core_scores, np.inf)[item]).astype(np.int64)

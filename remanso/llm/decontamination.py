@@ -5,19 +5,21 @@ that it retrieves is verified by the word triples that the passage shares with i
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from remanso.llm.bm25 import Bm25Index
+from remanso.functions.frames import no_rows
+from remanso.llm.bm25 import Bm25Index, Collection
 from remanso.llm.corpus import DOCUMENT_KEY, document_key, keyed_rows, stored, texts, whole_text
 from remanso.llm.ragged import Ragged, offsets_of, spans
-from remanso.llm.tasks import map_chunks
+from remanso.llm.tasks import chunked_udf, map_chunks
 from remanso.llm.words import ngrams, plain_words, sliding_hashes
 
 _TERM_WORDS = 2
@@ -52,45 +54,45 @@ class IndexedItems:
     ids: list[int | None]
     words: Ragged
     question_lengths: np.ndarray
-    index: Bm25Index | None
+    strides: np.ndarray
+    index: Bm25Index
     rules: LeakRules
 
     @classmethod
-    def of(cls, items: pa.Table, rules: LeakRules) -> "IndexedItems":
-        questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
-        lengths = plain_words(questions).lengths
-        usable = np.flatnonzero(lengths >= max(rules.min_words, _TERM_WORDS))
-        words = plain_words(pc.binary_join_element_wise(questions, answers, " ")).take(usable)
-        terms = ngrams(words, _TERM_WORDS)
-        in_question = spans(_TERM_WORDS, terms.lengths) <= lengths[usable][terms.rows]
-        index = Bm25Index.build(terms, in_question) if len(usable) else None
-        return cls(items["item_id"].take(usable).to_pylist(), words, lengths[usable], index, rules)
+    def of(cls, items: pa.Table, collection: Collection, rules: LeakRules) -> "IndexedItems":
+        words, terms = (Ragged.of_hashes(items[name].combine_chunks()) for name in ("words", "terms"))
+        question_lengths = items["question_length"].to_numpy()
+        index = Bm25Index.build(terms, spans(_TERM_WORDS, terms.lengths) <= question_lengths[terms.rows], collection)
+        strides = 2 ** np.ceil(np.log2(np.maximum(words.lengths, _LEAST_STRIDE))).astype(np.int64)
+        return cls(items["item_id"].to_pylist(), words, question_lengths, strides, index, rules)
 
     def leaks(self, texts: pa.Array) -> list[tuple]:
-        """For each text and leaked item: the text's number, and the figures of the passage that holds most of it.
+        """For each text and leaked item: the text's number, and the figures of the passage that holds most of it."""
+        words, best = plain_words(texts), {}
+        for row, start, item, score in sorted(self._retrieve(words)):
+            question, answer, both = self._overlaps(item, words[row][start : start + 2 * self.strides[item]])
+            held = question + (answer or 0)
+            if self._is_leak(question, answer, both) and held > best.get((row, item), [0])[0]:
+                best[row, item] = held, (row, self.ids[item], start, score, question, answer)
+        return [leak for _, leak in best.values()]
 
-        Passages overlap by half, and a half is no shorter than any item, so one of them holds a copy whole.
+    def _retrieve(self, words: Ragged) -> Iterator[tuple[int, int, int, float]]:
+        """Query every passage, and yield its text's number, its first word, and each item with its score.
+
+        Passages overlap by half. An item is looked for in those whose half, its stride, is no shorter than
+        itself, so that one of them holds a copy whole.
         """
-        if self.index is None:
-            return []
-        stride = max(_LEAST_STRIDE, int(self.words.lengths.max()))
-        words = plain_words(texts)
-        first_passages = offsets_of(words.lengths // stride + 1)
         positions, terms = self.index.terms.find(sliding_hashes(words.values, _TERM_WORDS))
         rows = words.keep(positions).rows
         inside = positions + _TERM_WORDS <= words.offsets[rows + 1]
-        halves = (positions - words.offsets[rows]) // stride
-        passages = [(first_passages[rows] + half)[inside] for half in (halves, np.maximum(halves - 1, 0))]
-        retrieved = self.index.search(np.concatenate(passages), np.tile(terms[inside], 2), self.rules.min_score)
-        best = {}
-        for passage, item, score in sorted(retrieved):
-            row = int(np.searchsorted(first_passages, passage, "right")) - 1
-            start = int(passage - first_passages[row]) * stride
-            question, answer, both = self._overlaps(item, words[row][start : start + 2 * stride])
-            held = question + (answer or 0)
-            if self._is_leak(question, answer, both) and held > best.get((row, item), [0])[0]:
-                best[row, item] = held, (row, self.ids[item], start, score, question, answer)
-        return [leak for _, leak in best.values()]
+        rows, places, terms = rows[inside], (positions - words.offsets[rows])[inside], np.tile(terms[inside], 2)
+        for stride in np.unique(self.strides).tolist():
+            first_passages, halves = offsets_of(words.lengths // stride + 1), places // stride
+            passages = np.concatenate([first_passages[rows] + half for half in (halves, np.maximum(halves - 1, 0))])
+            for passage, item, score in self.index.search(passages, terms, self.rules.min_score):
+                if self.strides[item] == stride:
+                    row = int(np.searchsorted(first_passages, passage, "right")) - 1
+                    yield row, int(passage - first_passages[row]) * stride, item, score
 
     def _overlaps(self, item: int, passage: np.ndarray) -> tuple[float, float | None, float]:
         words, cut = self.words[item], int(self.question_lengths[item])
@@ -123,7 +125,7 @@ def continuation_items(benchmark: DataFrame) -> DataFrame:
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_bytes: int = 16 << 20
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), index_terms: int = 1 << 20
 ) -> DataFrame:
     """One row per document row and leaked item, for items of `item_id`, `question` and `answer`.
 
@@ -131,17 +133,34 @@ def find_leaks(
     `question_overlap` and `answer_overlap`, which is null for an item without an answer. Case, punctuation
     and spacing are ignored. Null and empty texts or questions match nothing.
 
-    An index is broadcast for about `index_bytes` of item text at a time, and each takes one pass over the
-    documents, which are never shuffled.
+    An index is broadcast for about `index_terms` word pairs at a time, with the statistics of all items, and
+    each takes one pass over the documents.
     """
-    parts = [whole_text(name).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.select(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0]
-    shards = math.ceil((size or 1) / index_bytes)
-    shard = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
-    keyed = texts(docs).select(document_key(), "text")
-    found = (_search(keyed, IndexedItems.of(items.where(shard == number).toArrow(), rules)) for number in range(shards))
-    return reduce(lambda some, more: some.union(more), found)
+    prepared = _prepared(items, rules)
+    count, total = prepared.select(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+    shards = math.ceil(total / index_terms)
+    holders = prepared.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    keyed, leaks = texts(docs).select(document_key(), "text"), no_rows(docs.sparkSession, StructType.fromDDL(_LEAKS))
+    for shard in range(shards):
+        part = prepared.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(shards)) == shard)
+        own = holders.join(part.select(F.explode("terms").alias("term")).distinct(), "term", "semi").toArrow()
+        by_hash = np.argsort(own["term"].to_numpy().view(np.uint64))
+        collection = Collection(count, total / count, own["count"].to_numpy()[by_hash])
+        leaks = leaks.union(_search(keyed, IndexedItems.of(part.toArrow(), collection, rules)))
+    return leaks
+
+
+def _prepared(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The distinct items with a long enough question, as `words`, `terms` and `question_length`."""
+
+    def prepare(questions: pa.Array, answers: pa.Array):
+        words = plain_words(pc.binary_join_element_wise(questions, answers, pa.scalar(" ", questions.type)))
+        return [words.to_signed_lists(), ngrams(words, _TERM_WORDS).to_signed_lists(), plain_words(questions).lengths]
+
+    hashed = chunked_udf(prepare, "struct<words: array<long>, terms: array<long>, question_length: long>")
+    rows = items.select("item_id", hashed(whole_text("question"), whole_text("answer")).alias("item"))
+    usable = F.col("question_length") >= max(rules.min_words, _TERM_WORDS)
+    return stored(rows.select(F.col("item_id").cast("long"), "item.*").distinct()).where(usable)
 
 
 def _search(keyed: DataFrame, items: IndexedItems) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from remanso.llm.bm25 import K1, B, Bm25Index
+from remanso.llm.bm25 import K1, B, Bm25Index, Collection
 from remanso.llm.decontamination import LeakRules, contamination_report, decontaminate, find_leaks
 from remanso.llm.queries import benchmark_leaks, read_table
 from remanso.llm.ragged import Ragged
@@ -34,7 +34,9 @@ def relative_score(query, item, items):
 @settings(max_examples=150, deadline=None)
 @given(st.lists(TERMS, min_size=1, max_size=40), st.lists(TERMS, max_size=10), st.floats(0.05, 1), st.integers(1, 5))
 def test_block_max_wand_retrieves_what_scoring_every_item_does(items, queries, threshold, block_size):
-    index, asked = Bm25Index.build(hashed(items), np.ones(sum(map(len, items)), bool), block_size), hashed(queries)
+    indexed, asked = hashed(items), hashed(queries)
+    collection = Collection(len(items), indexed.lengths.mean(), np.unique_counts(indexed.distinct().values).counts)
+    index = Bm25Index.build(indexed, np.ones(len(indexed.values), bool), collection, block_size)
     positions, terms = index.terms.find(asked.values)
     found = {(query, item): score for query, item, score in index.search(asked.rows[positions], terms, threshold)}
     for pair in np.ndindex(len(queries), len(items)):
@@ -70,10 +72,12 @@ def test_question_and_answer_are_verified(spark):
     assert_rows(leaks(spark, texts, items, LeakRules(require_answer=True)).select("document.doc_id"), [(0,), (2,)])
 
 
-def test_a_benchmark_too_large_for_one_index_loses_no_item(spark):
-    items = [(number, prose(number, 20), None) for number in range(30)]
-    found = leaks(spark, [f"{prose(99, 30)} {question}" for _, question, _ in items], items, index_bytes=1500)
-    assert_rows(found.select("document.doc_id", "item_id", "answer_overlap"), [(n, n, None) for n in range(30)])
+def test_a_benchmark_too_large_for_one_index_gives_the_same_leaks_and_scores(spark):
+    items = [(number, prose(number, 20 + number**2, vocabulary=60), None) for number in range(20)]
+    texts = [f"{prose(99, 300)} {question[len(question) // 4 :]}" for _, question, _ in items]
+    found = leaks(spark, texts, items, index_terms=1000)
+    assert_rows(found.select("document.doc_id", "item_id", "answer_overlap"), [(n, n, None) for n in range(20)])
+    assert sorted(found.collect()) == sorted(leaks(spark, texts, items).collect())
 
 
 def test_odd_rows_and_odd_items(spark, large_tables):
