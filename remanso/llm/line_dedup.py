@@ -73,12 +73,10 @@ def _cleared(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
     )
     lines = F.col("lines")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped"), lambda number: lines[number])
-    return (
-        keyed_rows(docs)
-        .join(repeats, "document", "left")
-        .withColumn("lines", F.when(F.isnotnull("dropped"), F.split(whole_text("row.text"), "\n")))
-        .withColumn("text", F.when(lines.isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text")))
-    )
+    split = F.when(F.isnotnull("dropped"), F.split(whole_text("row.text"), "\n"))
+    # Otherwise a later filter on the text would split it again for every line that is kept.
+    rows = computed_once(keyed_rows(docs).join(repeats, "document", "left").withColumn("lines", split))
+    return rows.withColumn("text", F.when(lines.isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text")))
 
 
 def _trimmed(line: Column) -> Column:

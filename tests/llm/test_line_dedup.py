@@ -1,4 +1,5 @@
 import random
+import time
 from os.path import commonprefix
 
 import pytest
@@ -57,6 +58,13 @@ def test_very_long_lines_are_compared_whole(spark):
     assert_rows(line_dedup_report(corpus(spark, texts)), [(0, texts[0], 0, 0), (1, "", 0, 1), (2, texts[2], 0, 0)])
 
 
+def test_a_text_of_very_many_lines_is_cleared_quickly_under_a_filter(spark):
+    text, began = "\n".join(map(str, range(100_000))), time.monotonic()
+    cleared = drop_repeated_lines(corpus(spark, [f"{text}\n7"])).where("text LIKE '%9'")
+    assert_rows(cleared, [(0, text)])
+    assert time.monotonic() - began < 120
+
+
 def test_without_edits_only_equal_lines_go(spark):
     texts = {7: "Posted on 2024-01-01 by Ana\r\n\nend", 3: "Posted on 2024-01-02 by Ana\n\n  end"}
     expected = [(3, texts[3], 0, 0), (7, "Posted on 2024-01-01 by Ana\r\n", 1, 0)]
