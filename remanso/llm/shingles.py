@@ -35,7 +35,8 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
     are, since such shingles are known to be shared; each gets a label of its own and countless holders.
     """
     count, total = sets.select(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    buckets = max(2 * shuffle_width(sets.sparkSession), math.ceil(total / _POSTINGS_PER_BUCKET))
+    tasks = shuffle_width(sets.sparkSession)
+    buckets = tasks * max(1, math.ceil(total / tasks / _POSTINGS_PER_BUCKET))
     hot = _hot_shingles(sets, count, min(1.0, _SAMPLES_PER_BUCKET * buckets / max(total, 1)))
     shared_hot = sets.sparkSession.sparkContext.broadcast(hot)
 
@@ -53,8 +54,8 @@ def shared_shingles(sets: DataFrame) -> DataFrame:
         return [found["set_id"], _negative(found["shingle"]), np.full(len(found), _COUNTLESS), np.full(len(found), 1)]
 
     columns, sets = "set_id long, label long, holders long, count long", sets.select("set_id", "shingles")
-    packed = map_chunks(sets, pack, "bucket long, postings binary", sized_by="shingles")
-    usual = map_groups(packed, "bucket", _report_shared, columns)
+    packed = map_chunks(sets, pack, "bucket int, postings binary", sized_by="shingles")
+    usual = map_groups(packed.repartitionById(tasks, "bucket"), "bucket", _report_shared, columns)
     return usual.union(map_chunks(sets, report_hot, columns, sized_by="shingles")) if len(hot) else usual
 
 
