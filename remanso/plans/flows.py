@@ -46,7 +46,7 @@ class LakeDestination:
         lake = Lake(rows.sparkSession, self.path, result.schema)
         if rules.key and lake.folders():
             order = [name for name in rules.latest_by if name in result.columns]
-            upsert(lake, result, rules.key, order, keys_move=True, changes_win_ties=True)
+            upsert(lake, materialize(result), rules.key, order, keys_move=True, changes_win_ties=True)
         else:
             lake.replace_partitions(result)
         if self.table:

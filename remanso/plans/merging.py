@@ -13,7 +13,7 @@ from remanso.operators.ordering import latest_per_key
 from remanso.schemas import DATE, DELETE, ID, SALE, SALE_COLUMNS, TIME, extended
 from remanso.sources.files import FileStore
 from remanso.sources.lake import Lake, with_day
-from remanso.sources.workspace import Workspace, materialize, temporary_tables
+from remanso.sources.workspace import Workspace, materialize
 
 # A keyed table is partitioned by a hash of its key. A large bucket is still written by many tasks.
 BUCKETS = 8
@@ -39,22 +39,21 @@ def upsert(
     Ties go to the greatest row by the other columns, so the outcome does not depend on the order of
     the merges, or else, with `changes_win_ties`, to the change. Repeating a merge changes nothing.
     Only the partitions concerned are rewritten. Set `keys_move` if a key's partition can change, so
-    that its old partition is looked up.
+    that its old partition is looked up. The changes are scanned more than once, so store them first if
+    they are costly to compute.
     """
     table.recover()
-    changes = latest_per_key(changes, key, order)
+    latest = latest_per_key(changes, key, order)
     if not table.folders():
-        table.replace_partitions(changes)
+        table.replace_partitions(latest)
         return
-    with temporary_tables():
-        changes = materialize(changes)
-        concerned = changes.select(table.partition)
-        if keys_move:
-            in_range = table.read().where(in_range_of(changes, key[0]))
-            holders = join_null_safe(in_range, changes.select(*key), key, "semi")
-            concerned = concerned.union(holders.select(table.partition))
-        partitions = table.partitions_of(concerned)
-        table.rewrite(overlay(table.read_partitions(partitions), changes, key, order, changes_win_ties), partitions)
+    concerned = changes.select(table.partition)
+    if keys_move:
+        in_range = table.read().where(in_range_of(changes, key[0]))
+        holders = join_null_safe(in_range, changes.select(*key).distinct(), key, "semi")
+        concerned = concerned.union(holders.select(table.partition))
+    partitions = table.partitions_of(concerned)
+    table.rewrite(overlay(table.read_partitions(partitions), latest, key, order, changes_win_ties), partitions)
 
 
 def overlay(

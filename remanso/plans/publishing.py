@@ -90,7 +90,7 @@ class WindowStore:
             stored = self._lake.read_partitions(self._lake.partitions_of(late)).select(*key, "on_time")
             sums = {name: added(F.col(name), F.col("on_time")[name]).cast(kind) for name, kind in TOTAL_FIELDS.items()}
             corrected = join_null_safe(late, stored, key, "left").withColumns({"late_rows": late.qtd_eventos, **sums})
-            upsert(self._lake, corrected.select(*_STORED_WINDOW.names), key, order=["qtd_eventos"])
+            upsert(self._lake, materialize(corrected.select(*_STORED_WINDOW.names)), key, order=["qtd_eventos"])
 
     def read(self) -> DataFrame:
         return self._lake.read().withColumn("was_missing", F.isnull("on_time")).drop("on_time")

@@ -38,6 +38,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 _LOADS = "_loads"
 _STAGING = "_staging"
+_SPARK_STAGING = ("_temporary", ".spark-staging-")
 _MARKS = "_marks"
 _PLAN = "plan.json"
 _PUBLISHED = "published.json"
@@ -280,7 +281,8 @@ class Lake:
         """Make the lake ready for a write by finishing any rewrite that was interrupted."""
         if self._has_sink_log():
             raise PermissionError(f"{self.path} belongs to a streaming file sink, which tracks its own files")
-        for folder in self.leftovers():
+        for name in self._files.names(f"{self.path}/{_STAGING}"):
+            folder = f"{self.path}/{_STAGING}/{name}"
             notes = self._files.names(folder)
             if _PLAN in notes and _PUBLISHED not in notes:
                 self._publish(folder)
@@ -296,8 +298,9 @@ class Lake:
 
     def leftovers(self) -> list[str]:
         """The staging folders that interrupted runs left behind. Deleting them is up to the lake's owner."""
-        staging = f"{self.path}/{_STAGING}"
-        return [f"{staging}/{name}" for name in self._files.names(staging)]
+        ours = [f"{_STAGING}/{name}" for name in self._files.names(f"{self.path}/{_STAGING}")]
+        sparks = [name for name in self._files.names(self.path) if name.startswith(_SPARK_STAGING)]
+        return [f"{self.path}/{name}" for name in ours + sparks]
 
     def _move_in(self, staged: str, prefix: str = "") -> None:
         """Move staged partitions into the lake: as a whole if they are new, else file by file."""

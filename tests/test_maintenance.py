@@ -131,7 +131,8 @@ def test_erasure_fails_while_the_copy_of_an_interrupted_run_holds_the_id(spark,
     assert lake.read().where("cliente_id = 7").isEmpty()
 
     # A file that is cut off on purpose, as a killed task leaves it.
-    Path(lake.leftovers()[0], "half.parquet").write_bytes(b"PAR1 and no more than this")
+    Path(lake.path, "_temporary").mkdir()
+    Path(lake.path, "_temporary", "half.parquet").write_bytes(b"PAR1 and no more than this")
     with pytest.raises(ErasureIncomplete):
         erase_ids(lake, frame(spark, "cliente_id long", [(99,)]))
 
