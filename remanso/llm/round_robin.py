@@ -16,7 +16,8 @@ import numpy as np
 from remanso.llm.ragged import spans
 
 # Deficits are whole numbers in units of this fraction of a run, so no rounding error builds up.
-RUN_COST = 1 << 20
+_RUN_COST_BITS = 20
+RUN_COST = 1 << _RUN_COST_BITS
 
 
 @dataclass(frozen=True)
@@ -35,20 +36,9 @@ class RoundRobin:
         return cls(np.array(sizes, np.int64), np.maximum(quanta, 1).astype(np.int64), window, run)
 
     def sent_after(self, rounds: np.ndarray) -> np.ndarray:
-        """The tokens that every queue (columns) has sent after each number of rounds (rows)."""
-        granted = np.minimum(rounds[:, None], self._last_rounds()) * self.quanta
-        return np.minimum(granted // RUN_COST * self.run, self.sizes)
-
-    def sent_before(self, windows: np.ndarray) -> np.ndarray:
-        """The tokens that every queue (columns) has sent before each window (rows) begins."""
-        positions = windows * self.window
-        last = int(self._last_rounds().max())
-        earliest, latest = self._complete_rounds(np.array([positions.min(), positions.max()]), 0, last)
-        rounds = self._complete_rounds(positions, int(earliest), int(latest))
-        sent = self.sent_after(rounds)
-        sending = self.sent_after(rounds + 1) - sent
-        room = positions[:, None] - sent.sum(axis=1, keepdims=True) - (sending.cumsum(axis=1) - sending)
-        return sent + np.clip(room, 0, sending)
+        """The tokens that every queue (columns) has sent after each row's number of rounds, or its own in the row."""
+        granted = np.minimum(rounds.reshape(len(rounds), -1), self._last_rounds()) * self.quanta
+        return np.minimum((granted >> _RUN_COST_BITS) * self.run, self.sizes)
 
     def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The windows that hold tokens `start` to `end` of a queue, and where its turn begins in queue and window.
@@ -57,11 +47,15 @@ class RoundRobin:
         """
         runs = np.arange(start // self.run, -(-end // self.run))
         rounds = self._round_of(runs + 1, self.quanta[queue])
-        positions = self.sent_after(rounds)[:, :queue].sum(axis=1) + self.sent_after(rounds - 1)[:, queue:].sum(axis=1)
+        positions = self.sent_after(rounds[:, None] - (np.arange(len(self.sizes)) >= queue)).sum(axis=1)
         first, last = positions // self.window, (positions + self.run - 1) // self.window
         windows = np.unique(spans(first, last - first + 1))
         edges = np.union1d(windows, windows + 1)
-        sent, row = self.sent_before(edges), np.searchsorted(edges, windows)
+        # The queue's own runs on both sides of a window's edge tell in which rounds to look for it.
+        landmarks = np.concatenate([[0], rounds - 1, [self._last_rounds().max()]])
+        passed = np.searchsorted(positions, edges * self.window, "right")
+        sent = self._sent_before(edges * self.window, landmarks[passed], landmarks[passed + 1])
+        row = np.searchsorted(edges, windows)
         shares = sent[row + 1] - sent[row]
         used = shares[:, queue] > 0
         return windows[used], sent[row[used], queue], shares[used, :queue].sum(axis=1)
@@ -74,10 +68,13 @@ class RoundRobin:
         """The first round after which so many runs are paid for."""
         return -(-runs * RUN_COST // quanta)
 
-    def _complete_rounds(self, positions: np.ndarray, least: int, most: int) -> np.ndarray:
-        """Binary search for the number of rounds that end at or before each position of the output."""
-        rounds = np.full(len(positions), least)
-        for power in reversed(range((most - least).bit_length())):
-            further = rounds + (1 << power)
-            rounds = np.where(self.sent_after(further).sum(axis=1) <= positions, further, rounds)
-        return rounds
+    def _sent_before(self, positions: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """What every queue has sent before each position of the output, given bounds on the rounds complete by then."""
+        while len(unsure := np.flatnonzero(least < most)):
+            middle = (least[unsure] + most[unsure] + 1) // 2
+            is_complete = self.sent_after(middle).sum(axis=1) <= positions[unsure]
+            least[unsure[is_complete]], most[unsure[~is_complete]] = middle[is_complete], middle[~is_complete] - 1
+        sent = self.sent_after(least)
+        sending = self.sent_after(least + 1) - sent
+        room = positions[:, None] - sent.sum(axis=1, keepdims=True) - (sending.cumsum(axis=1) - sending)
+        return sent + np.clip(room, 0, sending)
