@@ -1,6 +1,7 @@
 """Filling catalog tables and reading them in order, and a check that a table format works up to the purge."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from remanso.functions.text import quoted
 from remanso.operators.cleaning import convert_columns
-from remanso.operators.ordering import with_preceding
 from remanso.schemas import ID, TEXT, record
 from remanso.sources.catalog import DEFAULT_FORMAT, CatalogTable, transient_table
 from remanso.sources.workspace import materialize
@@ -64,7 +64,8 @@ def select_ordered(table: CatalogTable, order_by: str) -> DataFrame:
     """
     ordered = table.sql(f"SELECT * FROM IDENTIFIER(:table) ORDER BY {order_by}")
     rows = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
-    position = F.col("_position")
-    counted = with_preceding(rows, "_before", F.sum, F.lit(1).cast("long"), position, F.shiftright(position, _ROW_BITS))
-    ordinal = (F.zeroifnull("_before") + 1).alias("ordinal")
-    return counted.orderBy(position).select(*map(quoted, ordered.columns), ordinal)
+    partition = F.shiftright("_position", _ROW_BITS).cast("int")
+    sizes = dict(rows.groupBy(partition).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    ordinal = F.lit(list(firsts))[partition] + F.col("_position") % 2**_ROW_BITS
+    return rows.orderBy("_position").select(*map(quoted, ordered.columns), ordinal.alias("ordinal"))
