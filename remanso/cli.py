@@ -230,10 +230,13 @@ def crawl(
     table: str,
     file_format: str = DEFAULT_FORMAT,
     database: str = crawling.CATALOG_DATABASE,
+    delimiter: str = ",",
+    encoding: str = UTF_8,
 ) -> None:
     """Register a folder as a catalog table, or bring its columns and partitions up to date."""
     create_database(spark, database)
-    added = crawling.crawl(folder, CatalogTable(spark, f"{database}.{table}"), file_format)
+    options = {"sep": delimiter, "encoding": encoding} if file_format == "csv" else {}
+    added = crawling.crawl(folder, CatalogTable(spark, f"{database}.{table}"), file_format, **options)
     print(f"Added {len(added)} partitions")
 
 

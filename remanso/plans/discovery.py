@@ -3,6 +3,9 @@
 Files form one table if they share a format, a base folder, the same kind of partition folders below
 it and, for CSV, a header. Partition folders are named `column=value`, or just by a date or number.
 
+A CSV table's delimiter comes from its header. It is read as ISO-8859-1 if most of its lines beyond ASCII
+are not valid UTF-8. Numbers with a decimal comma stay text.
+
 A catalog table reads whole folders. Where those also hold files of another table, the table's name
 is a view that keeps only its own files, which it finds in the stored listing.
 """
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remanso.functions.conversions import DECIMAL_FORM
-from remanso.functions.csv_records import header_names
+from remanso.functions.csv_records import LATIN_1, UTF_8, CsvDialect, header_names, likely_delimiter, with_commas
+from remanso.functions.frames import computed_once
 from remanso.functions.paths import relative_path
 from remanso.functions.text import matches, quoted
 from remanso.operators.csv_files import CSV_READ_OPTIONS, infer_columns, table_schema
@@ -58,19 +62,20 @@ def discover_tables(spark: SparkSession, root: str, database: str, listing_path:
 
     The listing of which file belongs to which table is written to `listing_path`, a new folder.
     Discovering a tree again adds new tables, columns and partitions. Files that belong to no table
-    are reported too, per folder and format, in rows without a `table_name`.
+    are reported too, per folder and format, in rows without a `table_name`. Only CSV has a `delimiter`
+    and an `encoding`.
     """
     root = FileStore(spark, root).qualified(root)
     listing = store(_assign_tables(_list_files(spark, root)), listing_path)
     tables = materialize(_summarise(listing))
-    csv_columns = infer_columns(_csv_tables_as_files(spark, root, listing), ["arquivo"]).collect()
+    csv_columns = infer_columns(_csv_tables_as_files(root, listing, tables), ["arquivo"]).collect()
 
     def register(found: Row) -> Column:
         own_files = listing.where(F.col("table_name") == found.table_name)
         folders = [row[0].rstrip("/") for row in own_files.select("partition_path").distinct().collect() if row[0]]
         header = [column for column in csv_columns if column.arquivo == found.table_name]
         schema = _file_schema(root, found, own_files, header, partition_columns(folders))
-        files = _external_table(f"{root}/{found.base}".rstrip("/"), found.format, schema, folders)
+        files = _external_table(f"{root}/{found.base}".rstrip("/"), found, schema, folders)
         table = CatalogTable(spark, f"{database}.{found.table_name}")
         if found.shares_folders:
             _register_as_view(table, files, found.table_name, listing_path, _broken_beside(found, listing))
@@ -81,27 +86,38 @@ def discover_tables(spark: SparkSession, root: str, database: str, listing_path:
     found_tables = tables.dropna(subset="table_name").collect()
     descriptions = concurrently(spark, [partial(register, found) for found in found_tables])
     by_name = F.map_from_arrays(F.lit([found.table_name for found in found_tables]), F.array(*descriptions))
+    folder = F.col("base").alias("folder")
     return tables.withColumn("described", by_name.cast(_DESCRIPTIONS)[F.col("table_name")]).select(
-        "table_name", "format", F.col("base").alias("folder"), "described.*", "partitions", "files", "bytes"
+        "table_name", "format", folder, "described.*", "partitions", "files", "bytes", "delimiter", "encoding"
     )
 
 
 def _csv_text(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all CSV files, not yet decoded. A carriage return alone ends none, since quotes may hold it."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=_FORMATS["csv"].name_pattern)
-    return reader.text(root).select(
+    content = F.col("value").cast("binary")
+    length = F.length(content) - F.endswith(content, F.lit(b"\r")).cast("int")
+    return reader.text(root, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("texto"),
+        F.substring(content, 1, length).cast("string").alias("texto"),
     )
 
 
 def _list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file, with its format if known, its `layout` if it is Parquet, and its first line and rows if CSV."""
+    line = F.col("texto")
+    latin_vote = F.when(~F.is_valid_utf8(line), 1).when(F.octet_length(line) > F.length(line), -1).otherwise(0)
     first_lines = (
         _csv_text(spark, root)
         .withColumn("place", F.struct("split", F.monotonically_increasing_id()))
         .groupBy("uri")
-        .agg(F.min_by("texto", "place").alias("first_line"), (F.count_if(F.trim("texto") != "") - 1).alias("rows"))
+        .agg(
+            F.min_by(line, "place").alias("first_line"),
+            (F.count_if(F.trim(line) != "") - 1).alias("rows"),
+            F.sum(latin_vote).alias("latin_votes"),
+        )
+        .withColumn("delimiter", likely_delimiter(F.make_valid_utf8("first_line")))
     )
     formats = [
         F.when(F.lower("uri").endswith(f".{extension}"), name)
@@ -128,13 +144,15 @@ def _assign_tables(files: DataFrame) -> DataFrame:
     named_as_glob = F.regexp_replace("partition_path", "=[^/]+", "=*")
     partition_glob = F.regexp_replace(named_as_glob, "(?<![^/])[0-9][0-9-]*/", "[0-9]*/")
     readable = F.btrim(F.regexp_replace(F.lower(F.concat("base", "format")), "[^a-z0-9]+", "_"), F.lit("_"))
-    digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_glob", "header"))), 1, 8)
-    names = header_names(F.col("first_line"))
+    other_delimiter = F.nullif("delimiter", F.lit(",")).alias("delimiter")
+    digest = F.substring(F.md5(F.to_json(F.struct("base", "partition_glob", "header", other_delimiter))), 1, 8)
+    names = header_names(F.col("first_record"))
     header = F.when(2 * F.size(F.filter(names, lambda name: matches(name, DECIMAL_FORM))) < F.size(names), names)
     is_readable = ~F.col("format").isin("csv", "parquet") | F.isnotnull("header") | F.isnotnull("layout")
     return (
         files.withColumn("base", F.regexp_extract(folder, _FOLDER, 1))
         .withColumn("partition_path", F.regexp_extract(folder, _FOLDER, 2))
+        .withColumn("first_record", with_commas(F.make_valid_utf8("first_line"), F.col("delimiter")))
         .withColumns({"partition_glob": partition_glob, "header": header})
         .withColumn("table_name", F.when(is_readable, F.concat_ws("_", readable, digest)))
     )
@@ -142,8 +160,8 @@ def _assign_tables(files: DataFrame) -> DataFrame:
 
 def _summarise(listing: DataFrame) -> DataFrame:
     """One row per table, with whether it shares a folder with other files or has others of its format below."""
-    table = ["table_name", "format", "base", "partition_glob"]
-    totals = [F.sum(name).alias(name) for name in ("files", "bytes", "rows")]
+    table = ["table_name", "format", "base", "partition_glob", "delimiter"]
+    totals = [F.sum(name).alias(name) for name in ("files", "bytes", "rows", "latin_votes")]
     folders = (
         listing.withColumns({"files": F.lit(1), "folder": F.concat("base", "partition_path")})
         .groupBy(*table, "partition_path", "folder")
@@ -162,18 +180,25 @@ def _summarise(listing: DataFrame) -> DataFrame:
             *totals,
             (F.count_if("is_shared") > 0).alias("shares_folders"),
         )
+        .withColumn("encoding", F.when(F.col("latin_votes") > 0, LATIN_1).when(F.col("latin_votes") <= 0, UTF_8))
     )
 
 
-def _csv_tables_as_files(spark: SparkSession, root: str, listing: DataFrame) -> DataFrame:
-    """The lines of each CSV table as one file that is named after the table and has its header once."""
-    files = listing.where(F.isnotnull("header")).select("uri", F.col("table_name").alias("arquivo"), "first_line")
-    headers = files.groupBy("arquivo").agg(F.min("first_line").alias("texto"), F.lit(HEADER_LINE).alias("linha"))
-    return headers.unionByName(
-        lookup(_csv_text(spark, root), files, "uri", "inner")
-        .where(F.col("texto") != F.col("first_line"))
-        .select("arquivo", "texto", F.lit(HEADER_LINE + 1).alias("linha"))
+def _csv_tables_as_files(root: str, listing: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each CSV table as one file in UTF-8 with commas, which is named after the table and has its header once."""
+    table, line = ["table_name", "delimiter", "encoding"], F.col("texto")
+    listed = listing.where(F.isnotnull("header")).select("uri", "table_name", "first_line")
+    files = lookup(listed, tables.select(*table), "table_name", "inner")
+    headers = files.groupBy(*table).agg(F.min("first_line").alias("texto"), F.lit(HEADER_LINE).alias("linha"))
+    lines = headers.unionByName(
+        lookup(_csv_text(listing.sparkSession, root), materialize(files), "uri", "inner")
+        .where(line != F.col("first_line"))
+        .select(*table, "texto", F.lit(HEADER_LINE + 1).alias("linha"))
     )
+    decoded = F.when(F.col("encoding") == LATIN_1, CsvDialect(encoding=LATIN_1).decode(line))
+    texts = lines.withColumn("texto", decoded.otherwise(CsvDialect().decode(line)))
+    records = texts.withColumn("texto", with_commas(line, F.col("delimiter")))
+    return computed_once(records.select(F.col("table_name").alias("arquivo"), "linha", "texto"))
 
 
 def _file_schema(root: str, found: Row, own_files: DataFrame, header: list[Row], keys: list[str]) -> StructType:
@@ -188,13 +213,15 @@ def _file_schema(root: str, found: Row, own_files: DataFrame, header: list[Row],
     return spark.read.load(pattern, found.format, **file_format.read_options).drop(*keys).schema
 
 
-def _external_table(location: str, format_name: str, schema: StructType, folders: list[str]) -> ExternalTable:
-    file_format = _FORMATS[format_name]
+def _external_table(location: str, found: Row, schema: StructType, folders: list[str]) -> ExternalTable:
+    file_format = _FORMATS[found.format]
     options = {**file_format.read_options, "pathGlobFilter": file_format.name_pattern}
+    if found.format == "csv":
+        options |= {"sep": found.delimiter, "encoding": found.encoding}
     if not folders:
         # Otherwise Spark takes the folders of other tables below this one for its partitions.
         options["recursiveFileLookup"] = "true"
-    return ExternalTable(location, format_name, options, schema, folders)
+    return ExternalTable(location, found.format, options, schema, folders)
 
 
 def _broken_beside(found: Row, listing: DataFrame) -> list[str]:

@@ -145,14 +145,52 @@ def test_discovery_widens_parquet_columns_and_sets_cut_off_files_aside(spark, da
     write_files(path, {"dt=2025-03-11/cut.parquet": "PAR1, cut off on purpose"})
     found = discover_tables(spark, path, database, str(tmp_path / "listing"))
     assert_rows(found.where("table_name IS NULL").select("format", "files"), [("parquet", 1)])
-    rows = spark.table(f"{database}.{found.dropna().first().table_name}")
+    rows = spark.table(f"{database}.{found.dropna(subset='table_name').first().table_name}")
     assert_rows(rows, [(1, None, day(0)), (2**40, "a", day(1))])
 
 
+def test_discovery_finds_each_csv_table_s_delimiter_and_encoding(spark, database, tmp_path):
+    def discover(listing):
+        found = discover_tables(spark, str(tree), database, str(tmp_path / listing)).collect()
+        return {
+            (table.delimiter, table.encoding, table.columns, table.row_count): sorted(
+                spark.table(f"{database}.{table.table_name}").collect()
+            )
+            for table in found
+        }
+
+    tree = tmp_path / "tree"
+    tree.mkdir()
+    (tree / "a.csv").write_bytes(b'id;nome;valor\r\n1;"Li\rvros; ""novos""";2,50\r\n\r\n')
+    (tree / "b.csv").write_bytes('id,nome,valor\n2,Maçã;verde,"3"\r\n'.encode())
+    (tree / "c.txt").write_bytes("id\tdescrição\n3\tPão, café\r\n".encode("latin-1"))
+    semicolons = [(1, 'Li\rvros; "novos"', "2,50")]
+    others = {
+        (",", "UTF-8", "id bigint, nome string, valor bigint", 1): [(2, "Maçã;verde", 3)],
+        ("\t", "ISO-8859-1", "id bigint, descrição string", 1): [(3, "Pão, café")],
+    }
+    assert discover("first") == {**others, (";", "UTF-8", "id bigint, nome string, valor string", 1): semicolons}
+
+    (tree / "d.csv").write_bytes("ID;NOME;VALOR\n4;Eletrônicos;7\n".encode("latin-1"))
+    semicolons.append((4, "Eletrônicos", "7"))
+    assert discover("second") == {**others, (";", "ISO-8859-1", "id bigint, nome string, valor string", 2): semicolons}
+
+
+def test_a_crawl_takes_a_delimiter_and_an_encoding(table, path):
+    Path(path).mkdir()
+    Path(path, "a.csv").write_bytes('Código;Seção\r\n1;"Eletrô\rnicos"\r\n'.encode("latin-1"))
+    crawl(path, table, "csv", sep=";", encoding="ISO-8859-1")
+    assert table.read().dtypes == [("código", "bigint"), ("seção", "string")]
+    assert_rows(table.read(), [(1, "Eletrô\rnicos")])
+
+
 def test_every_visible_delivered_file_is_in_a_table_or_reported(spark, retail_dir):
     visible = "SELECT count(*) FROM arquivos_recebidos WHERE NOT regexp_matches(arquivo, '/[_.]') AND conteudo <> ''"
     found = catalog_discover_delivered_files(spark, retail_dir)
     assert rows_of(found.select(F.sum("files"))) == sql_rows(retail_dir, visible)
+    branches = found.where("table_name IS NOT NULL AND folder LIKE 'filiais/%'").groupBy("folder")
+    dialects = branches.agg(*[F.max_by(name, "row_count") for name in ("delimiter", "encoding")])
+    assert_rows(dialects, [("filiais/norte/", ",", "UTF-8"), ("filiais/sul/", ";", "ISO-8859-1")])
 
 
 def test_a_crawl_reads_the_header_of_csv_files(table, path):
