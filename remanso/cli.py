@@ -1,22 +1,15 @@
-"""The command line: `python -m remanso <job> --help`.
+"""The command line: `python -m remanso <job> --help`. Each function below is a job."""
 
-Each function below is a job. Its parameters without a default are the job's arguments, and the
-others are its options. A `connection` stands for the options that name a database.
-"""
-
-import argparse
 import datetime
-import inspect
 import json
-import logging
 import typing
-from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from remanso import schemas
+from remanso.commands import CommandLine
 from remanso.functions.csv_records import UTF_8, CsvDialect
 from remanso.operators import quality
 from remanso.operators.changes import change_versions, deleted_customers
@@ -26,7 +19,6 @@ from remanso.plans.discovery import discover_tables
 from remanso.plans.flow_descriptions import build_flow
 from remanso.plans.order_tables import OrderTables
 from remanso.queries import all_queries
-from remanso.session import build_session
 from remanso.sources.catalog import DEFAULT_FORMAT, CatalogTable, create_database
 from remanso.sources.database import Database
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake, with_day
@@ -36,15 +28,8 @@ from remanso.streaming.datalake import DataLakeJob, Upkeep
 from remanso.streaming.dead_letters import DeadLetters
 from remanso.streaming.runs import StreamRun
 
-_SHOWN_ROWS = 100
-_CONNECTION_SETTINGS = list(inspect.signature(Database.of_session).parameters.values())[1:]
-_JOBS: dict[str, Callable[..., DataFrame | None]] = {}
-
-
-def job(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Offer a function on the command line."""
-    _JOBS[function.__name__.replace("_", "-")] = function
-    return function
+_COMMANDS = CommandLine("remanso", "Data ingestion and sales analytics on Spark.")
+job, main = _COMMANDS.job, _COMMANDS.main
 
 
 @job
@@ -324,48 +309,3 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 def _json_file(path: str) -> typing.Any:
     return json.loads(Path(path).read_text(encoding="utf-8"))
-
-
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-    convert = datetime.date.fromisoformat if kind is datetime.date else kind
-    option = "--" + parameter.name.replace("_", "-")
-    if kind is Database:
-        for setting in _CONNECTION_SETTINGS:
-            _add_parameter(command, setting)
-    elif kind is bool:
-        command.add_argument(option, action="store_true")
-    elif parameter.default is parameter.empty:
-        command.add_argument(parameter.name, type=convert)
-    else:
-        command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="remanso", description="Data ingestion and sales analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in _JOBS.items():
-        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        signature = inspect.signature(function)
-        for parameter in list(signature.parameters.values())[1:]:
-            _add_parameter(command, parameter)
-        if signature.return_annotation is DataFrame:
-            command.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, by default in a new session."""
-    arguments = vars(_parser().parse_args(argv))
-    name, save = arguments.pop("job"), arguments.pop("save", None)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("remanso").setLevel(logging.INFO)
-    spark = spark or build_session(f"remanso {name}")
-    if "connection" in inspect.signature(_JOBS[name]).parameters:
-        settings = {setting.name: arguments.pop(setting.name) for setting in _CONNECTION_SETTINGS}
-        arguments["connection"] = Database.of_session(spark, **settings)
-    result = _JOBS[name](spark, **arguments)
-    if save:
-        result.write.parquet(save)
-    elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
