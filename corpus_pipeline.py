@@ -12,7 +12,7 @@ table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remanso.llm.corpus import stored
+from remanso.llm.corpus import stores_result
 from remanso.llm.decontamination import continuation_items, decontaminate
 from remanso.llm.encoding import tokenizer_file
 from remanso.llm.jaccard_join import drop_near_duplicates
@@ -58,8 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table, storing each result under `spark.checkpoint.dir`."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the `documents` table, storing each result under `spark.checkpoint.dir`.
+
+    Once a stage's result is stored, its working tables and its predecessor's result are discarded, so the
+    folder never holds more than two stages' results.
+    """
+    return _result_of(len(STAGES) - 1, spark, sf_dir)
+
+
+@stores_result
+def _result_of(number: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = _result_of(number - 1, spark, sf_dir) if number else read_table(spark, sf_dir)
+    _, stage = STAGES[number]
+    return stage(spark, docs, sf_dir)

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from remanso.llm.corpus import stored
-from tests.llm.support import ODD_ROWS, odd_corpus, prose
-from tests.support import frame
+from remanso.sources.workspace import shared_folder
+from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
+from tests.support import assert_rows, frame
 
 ITEM = prose(100, 30)
 
@@ -41,3 +44,19 @@ def test_each_stage_removes_what_it_is_for(spark, data_dir):
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     odd_corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_a_stored_result_frees_the_tables_that_led_to_it(spark, data_dir, monkeypatch):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("table-*"))
+
+    def drop_first(spark, docs, sf_dir):
+        held.append(len(tables() - earlier))
+        return stored(docs).where(f"doc_id >= {len(held)}")
+
+    corpus(spark, ["a", "b", "c", "d", "e"]).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop_first", drop_first)] * 4)
+    held, earlier = [], tables()
+    assert_rows(corpus_pipeline.run(spark, data_dir), [(4, "e")])
+    assert held == [0, 1, 1, 1] and len(tables() - earlier) == 1
+    assert spark.read.parquet(f"{data_dir}/documents.parquet").count() == 5
