@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from remanso import schemas
 from remanso.commands import CommandLine
 from remanso.functions.csv_records import UTF_8, CsvDialect
+from remanso.functions.times import HOUR
 from remanso.operators import quality
 from remanso.operators.changes import change_versions, deleted_customers
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS
@@ -23,7 +24,7 @@ from remanso.sources.catalog import DEFAULT_FORMAT, CatalogTable, create_databas
 from remanso.sources.database import Database
 from remanso.sources.lake import RAW_DATASET, WINDOW_DATASET, Lake, with_day
 from remanso.sources.streams import parquet_stream
-from remanso.streaming import file_loads, landing, windows
+from remanso.streaming import cancellations, file_loads, landing, tables, windows
 from remanso.streaming.datalake import DataLakeJob, Upkeep
 from remanso.streaming.dead_letters import DeadLetters
 from remanso.streaming.runs import StreamRun
@@ -88,6 +89,63 @@ def queue_to_windows(
         stages.follow_queue(parquet_stream(spark, queue, schemas.QUEUE_DELIVERY))
 
 
+@job
+def customer_sessions(
+    spark: SparkSession,
+    events: str,
+    lake: str,
+    checkpoint: str,
+    gap_seconds: int = windows.SESSION_GAP_SECONDS,
+    delay_seconds: int = ALLOWED_DELAY_SECONDS,
+    every_seconds: int | None = None,
+) -> None:
+    """Group a folder of sale events into each customer's shopping sessions, and append ended ones to a lake."""
+    sales, run = parquet_stream(spark, events, schemas.SALE), StreamRun(checkpoint, every_seconds)
+    windows.stream_sessions(sales, lake, run, gap_seconds, delay_seconds)
+
+
+@job
+def product_totals(
+    spark: SparkSession, events: str, table: str, checkpoint: str, every_seconds: int | None = None
+) -> None:
+    """Keep a stored table of running totals per product up to date from a folder of sale events."""
+    sales, run = parquet_stream(spark, events, schemas.SALE), StreamRun(checkpoint, every_seconds)
+    tables.stream_product_totals(sales, table, run)
+
+
+@job
+def match_cancellations(
+    spark: SparkSession,
+    events: str,
+    adjustments: str,
+    lake: str,
+    checkpoint: str,
+    within_seconds: int = HOUR,
+    every_seconds: int | None = None,
+) -> None:
+    """Append the sales that were cancelled soon after they were made, whichever of the two arrives first."""
+    sales, run = parquet_stream(spark, events, schemas.SALE), StreamRun(checkpoint, every_seconds)
+    changes = parquet_stream(spark, adjustments, schemas.SALE_ADJUSTMENT)
+    cancellations.stream_quick_cancellations(sales, changes, lake, run, within_seconds)
+
+
+@job
+def follow_customers(
+    spark: SparkSession,
+    change_log: str,
+    table: str,
+    checkpoint: str,
+    register: str | None = None,
+    every_seconds: int | None = None,
+) -> DataFrame:
+    """Keep a copy of the customer register current from a folder of its changes, starting from `--register`."""
+    replica = tables.CustomerReplica(spark, table)
+    if register:
+        replica.load(spark.read.schema(schemas.CUSTOMER).parquet(register))
+    replica.follow(parquet_stream(spark, change_log, schemas.CUSTOMER_CHANGE), StreamRun(checkpoint, every_seconds))
+    return replica.read()
+
+
 @job
 def redrive(spark: SparkSession, dead_letters: str, lake: str) -> DataFrame:
     """Repair the queue's dead letters and land each recovered message once in the raw lake."""
