@@ -1,11 +1,13 @@
 """Recommending products that a customer has not bought yet."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remanso.operators.joins import lookup
 from remanso.operators.ordering import first_per_group, latest_per_key, number_rows
-from remanso.operators.skew import repeat_rows
+from remanso.operators.skew import HotKeys, repeat_rows
 from remanso.sources.workspace import materialize
 
 PURCHASE = ["cliente_id", "produto_id"]
@@ -15,6 +17,10 @@ _PRIOR_PURCHASES = 4
 # Products are ranked on the shelf of their category and on this one, which holds them all.
 _ALL_PRODUCTS = -1
 _TIE_SPREAD = 2**16
+# The front of a shelf holds this many of its most popular products.
+_FRONT_RANKS = 256
+# Candidates compress so well that tasks sized by their bytes would each get many millions.
+_ROWS_PER_TASK = 1_000_000
 
 
 def recommend_products(sales: DataFrame, count: int = 5) -> DataFrame:
@@ -23,7 +29,7 @@ def recommend_products(sales: DataFrame, count: int = 5) -> DataFrame:
     A product's score is its number of buyers, times how much more the customer leans to its category
     than customers do in general. The best scores are found without scoring all products: someone who
     has bought n products from a shelf finds their best new ones among its n + `count` most popular.
-    The work is therefore linear in the purchases.
+    The work is therefore linear in the purchases, and the number of tasks that share it grows with it.
     """
     sales = sales.dropna(subset=PURCHASE)
     purchases = materialize(sales.select(*PURCHASE).distinct())
@@ -32,16 +38,42 @@ def recommend_products(sales: DataFrame, count: int = 5) -> DataFrame:
 
     everything = tastes.groupBy("cliente_id").agg(F.sum("bought").alias("bought"), F.lit(_ALL_PRODUCTS).alias("shelf"))
     visits = tastes.unionByName(everything, allowMissingColumns=True).withColumn("depth", F.col("bought") + count)
-    candidates = lookup(repeat_rows(visits, "depth", "rank"), _ranked_shelves(products), ["shelf", "rank"], "inner")
-    # A product met on both its shelves has its full score on that of its category, which is the greater.
-    score = F.col("buyers") * (_PRIOR_PURCHASES + F.zeroifnull("leaning"))
-    new_products = (
-        candidates.groupBy(*PURCHASE).agg(F.max(score).alias("score")).join(purchases, PURCHASE, "anti")
-    )
+    rows = (visits.select(F.sum("depth")).first()[0] or 0) + purchases.count()
+    tasks = max(math.ceil(rows / _ROWS_PER_TASK), sales.sparkSession.sparkContext.defaultParallelism)
+    new_products = _not_bought(_candidates(visits, _ranked_shelves(products), tasks), purchases, tasks)
     best = first_per_group(new_products, ["cliente_id"], [F.desc("score"), "produto_id"], count)
     return best.select("cliente_id", "place", "produto_id")
 
 
+def _candidates(visits: DataFrame, shelves: DataFrame, tasks: int) -> DataFrame:
+    """The first `depth` products of each shelf that a customer visits, with their `score` there.
+
+    The fronts of the shelves are usually small enough to broadcast, so only the ranks behind them
+    are joined with the whole ranking.
+    """
+    position, at_front = ["shelf", "rank"], F.col("rank") <= _FRONT_RANKS
+    front_ranks = F.sequence(F.lit(1).cast("long"), F.least("depth", F.lit(_FRONT_RANKS)))
+    near = visits.repartition(tasks, "cliente_id", "shelf").withColumn("rank", F.explode(front_ranks))
+    far = repeat_rows(visits.where(F.col("depth") > _FRONT_RANKS), "depth", "rank").where(~at_front)
+    fronts = materialize(shelves.where(at_front))
+    met = lookup(near, fronts, position, "inner").unionByName(lookup(far, shelves, position, "inner"))
+    return met.select(*PURCHASE, (F.col("buyers") * (_PRIOR_PURCHASES + F.zeroifnull("leaning"))).alias("score"))
+
+
+def _not_bought(candidates: DataFrame, purchases: DataFrame, tasks: int) -> DataFrame:
+    """One row per candidate that its customer has not bought.
+
+    A customer's rows meet in one task, which can then cut their list before it is shuffled again.
+    Only those of hot customers are spread, by product.
+    """
+    lane = F.when(HotKeys.find(purchases, ["cliente_id"]).holds_row, F.col("produto_id"))
+    both = candidates.unionByName(purchases.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+    dealt = both.withColumn("lane", lane).repartition(tasks, "cliente_id", "lane")
+    # A product met on both its shelves has its full score on that of its category, which is the greater.
+    merged = dealt.groupBy(*PURCHASE, "lane").agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
+    return merged.where(F.isnull("owned")).select(*PURCHASE, "score")
+
+
 def _products(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each product's buyers and its shelf, a number for the category under which it is most often sold."""
     shelf = F.shiftrightunsigned(F.xxhash64("categoria"), 1).alias("shelf")

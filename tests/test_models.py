@@ -1,5 +1,6 @@
 """Each model beats a simple rule on data that it has not seen, and never looks at that data."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -14,6 +15,7 @@ from remanso.models.recommendations import recommend_products
 from remanso.models.segments import segment_customers
 from remanso.queries import learning
 from remanso.queries.learning import TRAINING_CUTOFF
+from remanso.session import shuffle_width
 from remanso.sources.retail import ADJUSTMENTS, EVENTS
 from tests.support import DAY, assert_rows, at, event, events, frame, rows_of, sql_rows
 
@@ -151,6 +153,24 @@ def test_a_customers_favourite_category_comes_before_a_bestseller(spark):
     assert_rows(best, [(9, 1, 23), (9, 2, 1)])
 
 
+def test_more_candidates_are_shared_by_more_tasks(spark, capsys):
+    def tasks(customers):
+        sales = spark.range(customers).selectExpr("id AS cliente_id", "id % 500 AS produto_id", "'a' AS categoria")
+        recommend_products(sales, count=200).explain()
+        return max(map(int, re.findall(r"hashpartitioning\(cliente_id[^)]*, (\d+)\)", capsys.readouterr().out)))
+
+    customers = 3_000 * max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    assert tasks(4 * customers) > 3 * tasks(customers)
+
+
+def test_new_products_are_found_however_many_bestsellers_a_customer_has(spark, large_tables):
+    # Customer n has bought products 1 to n, so the products are popular in the order of their ids.
+    customers = spark.range(1, 301).selectExpr("id AS cliente_id", "'a' AS categoria")
+    sales = customers.withColumn("produto_id", F.expr("explode(sequence(1L, cliente_id))"))
+    expected = [(key, place, key + place) for key in range(1, 301) for place in range(1, 6) if key + place <= 300]
+    assert_rows(recommend_products(sales), expected)
+
+
 def test_every_word_of_a_very_large_catalogue_counts(spark):
     common = spark.range(280_000).selectExpr("concat('w', id div 2) AS nome", "'' AS descricao", "'usual' AS categoria")
     rare = spark.range(200).selectExpr("concat('r', id) AS nome", "'' AS descricao", "concat('c', id) AS categoria")
