@@ -210,6 +210,7 @@ def stream_enriched_window_sales(spark: SparkSession, data_dir: str) -> DataFram
         CATEGORIES.read(spark, data_dir),
         workspace.path(WINDOW_LAKE),
         run,
+        look_ahead=True,
     )
     return lake.read().drop("dt")
 

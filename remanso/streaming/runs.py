@@ -63,11 +63,36 @@ class StreamRun:
 
         self._run(spark, rows.writeStream.outputMode(output_mode).foreachBatch(handle_batch))
 
+    def look_ahead(self, rows: DataFrame, plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `plan` makes of the rows that are waiting for this run, which it gets as one batch that it can scan.
+
+        A second query with progress of its own reads them, so the run still takes them all. If nothing is
+        waiting, or the run will take other rows too, because it keeps running or has a batch to replay,
+        `plan` gets the stream itself.
+        """
+        spark, planned = rows.sparkSession, []
+        if not self.every_seconds and not self._has_batch_to_replay(spark):
+            writer = rows.writeStream.foreachBatch(lambda waiting, _: planned.append(plan(waiting)))
+            # Unlike `availableNow`, this trigger makes one batch even if the source limits their size.
+            writer = writer.trigger(once=True).option("checkpointLocation", f"{self.checkpoint}/look-ahead")
+            with session_settings(spark, _settings(spark)):
+                query = writer.start()
+                try:
+                    query.awaitTermination()
+                finally:
+                    query.stop()
+        return planned[0] if planned else plan(rows)
+
     @staticmethod
     def batch_number(name: str) -> int:
         """The place, from 0, of the batch that `into_function` gave this name."""
         return int(name.rpartition("-")[2])
 
+    def _has_batch_to_replay(self, spark: SparkSession) -> bool:
+        files = FileStore(spark, self.checkpoint)
+        begun, committed = (set(files.data_files(f"{self.checkpoint}/{name}")) for name in ("offsets", "commits"))
+        return bool(begun - committed)
+
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         with session_settings(spark, _settings(spark)):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remanso.functions.measures import MEASURES, as_report, sale_totals
+from remanso.functions.sizing import fits_broadcast
 from remanso.functions.times import DAY, HOUR, MICROS_PER_SECOND, MINUTE
 from remanso.operators.integration import Register, enrich
 from remanso.operators.windows import ALLOWED_DELAY_SECONDS, WINDOW_SECONDS, window_totals
@@ -54,14 +55,20 @@ def stream_state_and_department_totals(
     seconds: int = HOUR,
     delay_seconds: int = ALLOWED_DELAY_SECONDS,
     history: DataFrame | None = None,
+    look_ahead: bool = False,
 ) -> Lake:
     """Append window totals by the customer's state and the category's department.
 
     A stream cannot be scanned for hot keys. If the customer register is too large to broadcast, all
-    keys are salted, unless stored sales in `history` show which ones need it.
+    keys are salted, which shuffles many copies of the register in every batch, unless stored sales in
+    `history` show which ones need it. Without those, `look_ahead` finds them in the sales that are waiting.
+    That reads their customer ids twice, so the source must allow two readers and must not clean up its files.
     """
     registers = [Register(customers, "cliente_id", ["uf"]), Register(categories, "categoria", ["departamento"])]
-    enriched = enrich(sales, registers, keys_like=history)
+    if look_ahead and history is None and not fits_broadcast(customers.select("cliente_id", "uf")):
+        enriched = run.look_ahead(sales.select("cliente_id"), lambda ids: enrich(sales, registers, keys_like=ids))
+    else:
+        enriched = enrich(sales, registers, keys_like=history)
     return stream_window_totals(enriched, path, run, seconds, delay_seconds, keys=("uf", "departamento"))
 
 

@@ -107,6 +107,18 @@ def data_files(folder):
     return {str(path): time for path, time in files.items() if not path.parts[0].startswith(("_", "."))}
 
 
+@contextmanager
+def shuffle_writes(spark):
+    """The `rows` and `bytes` that the jobs of a block wrote to shuffles, filled in when the block ends."""
+    context, written = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield written
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        written.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 class Stopped(Exception):
     """Stands for the sudden end of a job."""
 

@@ -16,13 +16,29 @@ from remanso.operators.windows import window_totals
 from remanso.plans.inspection import daily_check
 from remanso.plans.maintenance import compact, erase_ids
 from remanso.plans.merging import BUCKETS
+from remanso.queries.streams import STREAM_ENRICHED_WINDOW_SALES_SQL, stream_enriched_window_sales
 from remanso.sources.lake import Lake, with_day
+from remanso.sources.retail import CUSTOMERS, EVENTS
 from remanso.sources.streams import parquet_stream
+from remanso.sources.workspace import materialize
 from remanso.streaming import cancellations, file_loads, landing, tables, windows
 from remanso.streaming.datalake import DataLakeJob, Upkeep
 from remanso.streaming.dead_letters import DeadLetters
 from remanso.streaming.runs import StreamRun
-from tests.support import DAY, assert_rows, at, data_files, day, event, events, frame, interrupted, rows_of
+from tests.support import (
+    DAY,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_files,
+    day,
+    event,
+    events,
+    frame,
+    interrupted,
+    rows_of,
+    shuffle_writes,
+)
 
 
 class Feed:
@@ -238,6 +254,56 @@ def test_a_stream_without_history_is_salted_and_keeps_each_sale_once(spark, feed
     assert_rows(lake.read().select("uf", "departamento", "qtd_eventos"), [("SP", "Lazer", 50), (None, "Lazer", 1)])
 
 
+def test_enriched_totals_do_not_shuffle_copies_of_the_whole_register(spark, retail_dir, large_tables):
+    with shuffle_writes(spark) as written:
+        totals = stream_enriched_window_sales(spark, retail_dir)
+    assert_matches_sql(totals, retail_dir, STREAM_ENRICHED_WINDOW_SALES_SQL)
+    sales, customers = (table.read(spark, retail_dir).count() for table in (EVENTS, CUSTOMERS))
+    # A sale passes two joins and the aggregation. The register is joined in the batch of sales and in the closing one.
+    assert written["rows"] < 3 * sales + totals.count() + 3 * customers
+
+
+@pytest.mark.parametrize("look_ahead", [False, True])
+def test_enriched_totals_count_odd_sales_once_across_a_stop(spark, feed, path, run, large_tables, look_ahead):
+    register = [(10, "SP"), (11, "RJ"), (11, None), (None, "MG")]
+    customers = frame(spark, "cliente_id long, uf string", register)
+    categories = frame(spark, schemas.CATEGORY, [("Livros", "Lazer")])
+
+    def total(*sales):
+        stream = feed.deliver(*sales)
+        return windows.stream_state_and_department_totals(
+            stream, customers, categories, path, run, look_ahead=look_ahead
+        )
+
+    total()
+    total(*[event()] * 50, event(cliente_id=11), event(cliente_id=None), event(categoria=None), event(sold=None))
+    stop_before_the_last_commit(run)
+    total(event(cliente_id=99), event(sold=DAY))
+    lake = total(event(), event(sold=2 * DAY))
+    first_hour = [("SP", "Lazer", 50), ("RJ", "Lazer", 1), (None, "Lazer", 3), ("SP", None, 1)]
+    expected = [(at(0), *row) for row in first_hour] + [(at(DAY), "SP", "Lazer", 1)]
+    assert_rows(lake.read().select("window_start", "uf", "departamento", "qtd_eventos"), expected)
+
+
+def test_looking_ahead_shows_only_what_a_run_is_about_to_take(spark, feed, path, run):
+    def waiting_for(run):
+        one_file_at_a_time = parquet_stream(spark, feed.path, feed.schema, max_files_per_batch=1).select("evento_id")
+        return run.look_ahead(one_file_at_a_time, lambda rows: rows if rows.isStreaming else materialize(rows))
+
+    assert waiting_for(run).isStreaming
+    feed.deliver(event(1))
+    sales = feed.deliver(event(2))
+    assert waiting_for(StreamRun(run.checkpoint, every_seconds=1)).isStreaming
+    assert_rows(waiting_for(run), [(1,), (2,)])
+    windows.stream_window_totals(sales, path, run)
+    sales = feed.deliver(event(3))
+    assert_rows(waiting_for(run), [(3,)])
+    windows.stream_window_totals(sales, path, run)
+    stop_before_the_last_commit(run)
+    feed.deliver(event(4))
+    assert waiting_for(run).isStreaming
+
+
 def test_a_replayed_delivery_is_not_counted_twice(feed, path, run):
     tables.stream_product_totals(feed.deliver(event(sold=5), event(produto_id=None, sold=None)), path, run)
     stop_before_the_last_commit(run)
