Keep token ids out of the shuffle in mixture_packing

Symptom: mixture_packing wrote and read 532 MB of shuffle for 0.51 GB of documents.
Evidence: Nearly all of it was one exchange, which carried every document's token ids into a running total that needs only their number.
Fix: Documents are ordered without their ids, and their places are joined back to the stored ids, which are now bucketed by the task that wrote them and cut where they lie; the table is listed in the default database for a moment.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 290 -> 292 s, shuffle 0.63 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 1503 -> 1432 s, shuffle 6.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 10.58 -> 10.63 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 136 -> 36 MB; with hot keys, at 0.6 GB of input CPU 184 -> 250 s, shuffle 0.39 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remanso.functions.sizing import spread_for_parsing
 from remanso.session import session_settings
-from remanso.sources.workspace import materialize, temporary_tables
+from remanso.sources.workspace import materialize, materialize_in_buckets, temporary_tables
 
 DOCUMENT_KEY = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
 # Once rows are written, nothing needs the shuffle files that led to them.
@@ -51,6 +51,12 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `stored`, for rows that are to be joined on `key` without being shuffled."""
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        return materialize_in_buckets(rows, key, buckets)
+
+
 def stores_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step store its result and then discard the tables that it stored on the way."""
 

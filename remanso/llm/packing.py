@@ -1,23 +1,26 @@
 """Packing documents into training sequences that each hold the sources in target proportions."""
 
 from collections.abc import Mapping
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remanso.llm.corpus import stored, texts
+from remanso.llm.corpus import stored, stored_in_buckets, texts
 from remanso.llm.encoding import END_ID, TokenEncoder
-from remanso.llm.ragged import Ragged, offsets_of, run_starts
+from remanso.llm.ragged import Ragged, offsets_of
 from remanso.llm.round_robin import RoundRobin
 from remanso.llm.tasks import map_chunks
 from remanso.operators.ordering import with_preceding
-from remanso.session import shuffle_width
+from remanso.session import session_settings, shuffle_width
 
 MOST_QUEUES = 256
 _SLICES_PER_PARTITION = 4
+_STARTS_PER_LIST = 16_384
+# Rows without ids take several times their shuffled size to sort, so fewer bytes of them are gathered in a task.
+_PLACING_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
 _ID_TYPE = np.dtype("<u4")
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
@@ -53,14 +56,16 @@ def pack_mixture(
     chosen = [*(weights or {}).values(), *([] if other_weight is None else [other_weight])]
     if window < 1 or run < 1 or any(weight <= 0 for weight in chosen):
         raise ValueError("the window, the run and all weights must be positive")
-    encoded = stored(_encode(docs, tokenizer_path, end_id, seed))
+    spark = docs.sparkSession
+    buckets = min(shuffle_width(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    encoded = stored_in_buckets(_numbered(_encode(docs, tokenizer_path, end_id, seed)), "file", buckets)
     names = sorted(weights) if weights else _largest_sources(encoded)
     queued = encoded.withColumn("queue", _queue_number(names))
     totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     sizes = [totals.get(queue, 0) for queue in range(len(names) + 1)]
     targets = [*map(weights.get, names), other_weight or min(chosen)] if weights else [max(size, 1) for size in sizes]
     schedule = RoundRobin.of(sizes, targets, window, run)
-    return map_chunks(_with_queue_starts(queued, sizes), lambda chunk: _cut(chunk, schedule), _PIECES, sized_by="ids")
+    return map_chunks(_placed(queued, sizes, buckets), lambda chunk: _cut(chunk, schedule), _PIECES, sized_by="ids")
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -94,6 +99,11 @@ def _encode(docs: DataFrame, tokenizer_path: str, end_id: int, seed: int) -> Dat
     return map_chunks(rows, encode, "doc_id long, source string, ticket long, doc_tokens long, ids binary", "text")
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add the `file` that each row's task writes, and a `number` that is consecutive within that file."""
+    return rows.withColumns({"file": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+
+
 def _largest_sources(encoded: DataFrame) -> list[str]:
     sizes = encoded.where(F.isnotnull("source")).groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     return sorted(row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MOST_QUEUES - 1))
@@ -106,6 +116,25 @@ def _queue_number(names: list[str]) -> Column:
     return F.coalesce(F.try_element_at(numbers, F.col("source")), F.lit(len(names)))
 
 
+def _placed(queued: DataFrame, sizes: list[int], buckets: int) -> DataFrame:
+    """The stored documents with their `queue_start`. They are ordered without their ids, which are never shuffled."""
+    with session_settings(queued.sparkSession, _PLACING_SETTINGS):
+        places = stored(_with_queue_starts(queued.drop("ids"), sizes).select("file", "number", "queue_start"))
+    # Spark uses buckets only in a join on their key alone, so a file gets its starts as lists in the order of its rows.
+    in_order = F.sort_array(F.collect_list(F.struct("number", "queue_start")))
+    lists = (
+        places.repartition(buckets, "file")
+        .groupBy("file", F.expr(f"number DIV {_STARTS_PER_LIST}"))
+        .agg(F.min("number").alias("first"), in_order["queue_start"].alias("starts"))
+    )
+    start = F.get("starts", (F.col("number") - F.col("first")).cast("int"))
+    return (
+        queued.join(lists.hint("shuffle_hash"), "file")
+        .where(start.isNotNull())
+        .select("doc_id", "source", "doc_tokens", "ids", "queue", start.alias("queue_start"))
+    )
+
+
 def _with_queue_starts(queued: DataFrame, sizes: list[int]) -> DataFrame:
     """Add the tokens that are ahead of each document in its queue. A large queue is summed in many slices."""
     slices = _SLICES_PER_PARTITION * shuffle_width(queued.sparkSession)
@@ -119,17 +148,10 @@ def _with_queue_starts(queued: DataFrame, sizes: list[int]) -> DataFrame:
 def _cut(docs: pa.RecordBatch, schedule: RoundRobin) -> list:
     """The pieces of documents that know their places in their queues."""
     queues, starts, sizes = (docs[name].to_numpy() for name in ("queue", "queue_start", "doc_tokens"))
-    found = []
-    # Documents that follow each other in a queue are cut together.
-    for first, end in pairwise([*run_starts(queues, starts - offsets_of(sizes)[:-1]), len(docs)]):
-        low, high = starts[first], starts[end - 1] + sizes[end - 1]
-        windows, turn_starts, turn_offsets = schedule.turns(queues[first], low, high)
-        cuts = np.union1d(starts[first:end], turn_starts[(turn_starts > low) & (turn_starts < high)])
-        doc = first + np.searchsorted(starts[first:end], cuts, "right") - 1
-        turn = np.searchsorted(turn_starts, cuts, "right") - 1
-        offsets = turn_offsets[turn] + cuts - turn_starts[turn]
-        found.append(np.stack([doc, cuts - starts[doc], np.diff(cuts, append=high), windows[turn], offsets]))
-    doc, start, length, sequence, offset = np.concatenate(found, axis=1)
+    sequence, cuts, offset = schedule.turns(queues, starts, starts + sizes)
+    bounds = offsets_of(sizes)
+    doc = np.searchsorted(bounds, cuts, "right") - 1
+    start, length = cuts - bounds[doc], np.diff(cuts, append=bounds[-1])
     ids = Ragged.of_lengths(_widened(Ragged.of_bytes(docs["ids"]), sizes), length).to_binaries()
     return [docs["doc_id"].take(doc), docs["source"].take(doc), sizes[doc], start, length, sequence, offset, ids]
 

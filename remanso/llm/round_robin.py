@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from remanso.llm.ragged import spans
+from remanso.llm.ragged import Ragged, offsets_of, run_starts, spans
 
 # Deficits are whole numbers in units of this fraction of a run, so no rounding error builds up.
 _RUN_COST_BITS = 20
@@ -40,25 +40,37 @@ class RoundRobin:
         granted = np.minimum(rounds.reshape(len(rounds), -1), self._last_rounds()) * self.quanta
         return np.minimum((granted >> _RUN_COST_BITS) * self.run, self.sizes)
 
-    def turns(self, queue: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows that hold tokens `start` to `end` of a queue, and where its turn begins in queue and window.
+    def turns(
+        self, queues: np.ndarray | int, starts: np.ndarray | int, ends: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut stretches of tokens, each from a start to an end in its queue, into their turns in the windows.
 
+        Returns each turn's window, where it begins in the stretches laid end to end, and where in the window.
         Within a window, the tokens of each queue lie together, in the order of the queues.
         """
-        runs = np.arange(start // self.run, -(-end // self.run))
-        rounds = self._round_of(runs + 1, self.quanta[queue])
-        positions = self.sent_after(rounds[:, None] - (np.arange(len(self.sizes)) >= queue)).sum(axis=1)
+        queues, starts, ends = np.atleast_1d(queues, starts, ends)
+        is_ahead = np.arange(len(self.sizes)) < queues[:, None]
+        counts = -(-ends // self.run) - starts // self.run
+        runs = Ragged.of_lengths(spans(starts // self.run, counts), counts)
+        rounds = self._round_of(runs.values + 1, self.quanta[queues[runs.rows]])
+        positions = self.sent_after(rounds[:, None] - 1 + is_ahead[runs.rows]).sum(axis=1)
         first, last = positions // self.window, (positions + self.run - 1) // self.window
-        windows = np.unique(spans(first, last - first + 1))
+        stretches, windows = np.repeat(runs.rows, last - first + 1), spans(first, last - first + 1)
+        distinct = run_starts(stretches, windows)
+        stretches, windows = stretches[distinct], windows[distinct]
+
         edges = np.union1d(windows, windows + 1)
-        # The queue's own runs on both sides of a window's edge tell in which rounds to look for it.
-        landmarks = np.concatenate([[0], rounds - 1, [self._last_rounds().max()]])
-        passed = np.searchsorted(positions, edges * self.window, "right")
+        # The known runs on both sides of a window's edge tell in which rounds to look for it.
+        landmarks = np.concatenate([[0], np.sort(rounds) - 1, [self._last_rounds().max()]])
+        passed = np.searchsorted(np.sort(positions), edges * self.window, "right")
         sent = self._sent_before(edges * self.window, landmarks[passed], landmarks[passed + 1])
-        row = np.searchsorted(edges, windows)
-        shares = sent[row + 1] - sent[row]
-        used = shares[:, queue] > 0
-        return windows[used], sent[row[used], queue], shares[used, :queue].sum(axis=1)
+
+        row, queue = np.searchsorted(edges, windows), queues[stretches]
+        low, high = np.maximum(sent[row, queue], starts[stretches]), np.minimum(sent[row + 1, queue], ends[stretches])
+        in_stretches = offsets_of(ends - starts)[stretches] + low - starts[stretches]
+        in_window = ((sent[row + 1] - sent[row]) * is_ahead[stretches]).sum(axis=1) + low - sent[row, queue]
+        used = low < high
+        return windows[used], in_stretches[used], in_window[used]
 
     def _last_rounds(self) -> np.ndarray:
         return self._round_of(-(-self.sizes // self.run), self.quanta)

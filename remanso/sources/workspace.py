@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remanso.session import session_settings
 from remanso.sources.files import FileStore
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -90,6 +91,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return workspace.store(rows, "rows")
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `materialize`, in files that a join on `key` reads where they lie, without a shuffle.
+
+    Every task writes a file for each bucket that it has rows of, so a task should hold few keys. Spark
+    learns of buckets only from a catalog, so the table is listed in the default database until it is opened.
+    """
+    spark, workspace = rows.sparkSession, Workspace(rows.sparkSession, "table")
+    workspace.discard_at_exit()
+    if (scope := _scoped_workspaces.get()) is not None:
+        scope.append(workspace)
+    name = f"spark_catalog.default.{workspace.name.replace('-', '_')}"
+    # With room for several open files, a task does not sort its rows by bucket before it writes them.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=workspace.path("rows"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Discard the tables that `materialize` makes within the block when the block ends."""

@@ -1,20 +1,25 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from remanso.llm import packing
+from remanso.llm.corpus import whole_text
 from remanso.llm.encoding import tokenizer_file
 from remanso.llm.packing import assemble_sequences, pack_mixture
 from remanso.llm.queries import BYTE_TOKENIZER, mixture_packing, read_table
+from remanso.llm.ragged import spans
 from remanso.llm.round_robin import RUN_COST, RoundRobin
 from remanso.session import session_settings
+from remanso.sources.workspace import shared_folder, temporary_tables
 from tests.llm.support import DOCUMENT, ODD_ROWS, library_ids, odd_corpus, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffle_writes
 
 
 def pack(docs, **options):
@@ -53,6 +58,31 @@ def test_any_window_gets_what_a_sequential_scheduler_gives_it(queues, window, ru
         assert list(zip(*schedule.turns(queue, 0, queues[queue][0]))) == expected
 
 
+def sequential_places(schedule):
+    """For each queue, the place in the whole output of each of its tokens."""
+    order, places = sequential_order(schedule), defaultdict(list)
+    for start in range(0, len(order), schedule.window):
+        for place, queue in enumerate(sorted(order[start : start + schedule.window]), start):
+            places[queue].append(place)
+    return places
+
+
+@settings(max_examples=150, deadline=None)
+@given(
+    queues=st.lists(st.tuples(st.integers(1, 200), st.integers(1, 30)), min_size=1, max_size=5),
+    window=st.integers(1, 50),
+    run=st.integers(1, 60),
+    chance=st.randoms(),
+)
+def test_scattered_stretches_of_several_queues_are_cut_together(queues, window, run, chance):
+    schedule = RoundRobin.of(*zip(*queues), window, run)
+    places, chosen = sequential_places(schedule), chance.choices(range(len(queues)), k=6)
+    stretches = [(queue, *sorted(chance.sample(range(queues[queue][0] + 1), 2))) for queue in chosen]
+    expected = [place for queue, start, end in stretches for place in places[queue][start:end]]
+    windows, cuts, offsets = schedule.turns(*np.transpose(stretches))
+    assert spans(windows * window + offsets, np.diff(cuts, append=len(expected))).tolist() == expected
+
+
 def grouped(pieces, key, order):
     groups = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece[order]):
@@ -81,6 +111,45 @@ def test_every_id_of_every_row_is_packed_once(spark, rows):
     )
 
 
+def test_odd_rows_take_the_places_that_their_tickets_give_them(spark, large_tables, monkeypatch):
+    monkeypatch.setattr(packing, "_STARTS_PER_LIST", 3)
+    docs = odd_corpus(spark).coalesce(2)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", whole_text()), 1)
+    queues = {source: [] for source in ("books", "code", "web", None)}
+    for row in docs.orderBy(ticket).collect():
+        queues[row.source] += [(row.doc_id, token) for token in [*library_ids(BYTE_TOKENIZER, row.text), 1]]
+    sizes = [len(tokens) for tokens in queues.values()]
+    places = sequential_places(RoundRobin.of(sizes, sizes, 2048, 32))
+    expected = {place: token for queue, held in enumerate(queues.values()) for place, token in zip(places[queue], held)}
+    assert expected == {
+        place: (piece.doc_id, token)
+        for piece in pack(docs).collect()
+        for place, token in enumerate(np.frombuffer(piece.ids, "<u4"), 2048 * piece.sequence_id + piece.offset)
+    }
+
+
+def test_the_ids_are_neither_shuffled_nor_broadcast(spark, monkeypatch):
+    # A large corpus is not dealt over the cores before it is encoded.
+    monkeypatch.setattr("remanso.llm.corpus.spread_for_parsing", lambda rows: rows)
+    docs = frame(spark, DOCUMENT, [(seed, prose(seed, 2_000), "en", "ab"[seed % 2]) for seed in range(100)])
+    with shuffle_writes(spark) as written:
+        pieces = pack(docs)
+        tokens = sum(piece.length for piece in pieces.collect())
+    assert written["bytes"] < tokens / 5
+    assert "Broadcast" not in pieces._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packing_leaves_no_catalog_entry_and_frees_its_tables(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("table-*"))
+
+    listed, earlier = spark.catalog.listTables("default"), tables()
+    with temporary_tables():
+        pieces = pack(odd_corpus(spark))
+        assert spark.catalog.listTables("default") == listed and not pieces.isEmpty()
+    assert tables() == earlier
+
+
 @pytest.fixture(scope="module")
 def three_sources(spark):
     return frame(spark, DOCUMENT, [(seed, prose(seed, 20 + seed), "en", "abc"[seed % 3]) for seed in range(240)])
