@@ -17,6 +17,7 @@ from remanso.llm.optimizer import Adam
 from remanso.llm.ragged import Ragged
 from remanso.llm.tasks import chunked_udf
 from remanso.llm.words import Vocabulary, plain_words
+from remanso.session import session_settings
 from remanso.sources.workspace import temporary_tables
 
 
@@ -44,9 +45,10 @@ def train_toxicity_model(
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
     distinct_words = chunked_udf(lambda chunk: plain_words(chunk).distinct().to_signed_lists(), "array<long>")
-    sample = _sample(toxic, sample_size, is_toxic=True).union(_sample(unlabelled, sample_size, is_toxic=False))
     with temporary_tables():
-        examples = stored(sample.select("is_toxic", distinct_words("text").alias("words")))
+        with session_settings(toxic.sparkSession, _sampling_settings(sample_size)):
+            sample = _sample(toxic, sample_size, is_toxic=True).union(_sample(unlabelled, sample_size, is_toxic=False))
+            examples = stored(sample.select("is_toxic", distinct_words("text").alias("words")))
         sizes = dict(examples.groupBy("is_toxic").count().collect())
         if len(sizes) < 2:
             return ToxicityModel(Vocabulary.of([]), np.zeros(0), _log_odds(prior))
@@ -95,6 +97,23 @@ def fit_non_negative_pu(
     return weights, float(bias)
 
 
+def _sampling_settings(size: int) -> dict[str, str]:
+    """Where a join with labels picks the examples, have a Bloom filter drop the other texts before its shuffle.
+
+    By default, Spark adds one only above 10 GB of texts and below 10 MB of labels. The filter need not grow
+    with the labels: once they are enough to fill it, the draw itself lets few texts through.
+    """
+    bloom_filter = "spark.sql.optimizer.runtime.bloomFilter"
+    return {
+        f"{bloom_filter}.applicationSideScanSizeThreshold": "0",
+        f"{bloom_filter}.creationSideThreshold": "1g",
+        f"{bloom_filter}.expectedNumItems": str(20 * max(size, 1)),
+        f"{bloom_filter}.numBits": str(100 * max(size, 1)),
+        # The texts that are left are few yet slow to parse, so they stay spread over the tasks.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def _sample(docs: DataFrame, size: int, is_toxic: bool) -> DataFrame:
     return texts(docs.where(drawn(size / max(docs.count(), 1)))).withColumn("is_toxic", F.lit(is_toxic))
 

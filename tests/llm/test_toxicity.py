@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from remanso.llm.queries import held_out, read_table, toxicity_scores
 from remanso.llm.ragged import Ragged
 from remanso.llm.toxicity import fit_non_negative_pu, score_toxicity, train_toxicity_model
+from remanso.session import session_settings
 from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
-from tests.support import assert_rows, rows_of
+from tests.support import NO_BROADCASTS, assert_rows, frame, rows_of, shuffle_writes
 
 
 def text(seed, is_toxic):
@@ -55,6 +56,33 @@ def test_without_examples_the_score_is_the_prior(spark):
     assert_rows(score_toxicity(odd_corpus(spark, []), model), [])
 
 
+def write_corpus(spark, folder, docs, labels):
+    frame(spark, "doc_id long, text string", docs).write.parquet(f"{folder}/documents.parquet")
+    frame(spark, "doc_id long, toxic int", labels).coalesce(1).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+def test_texts_that_are_not_confirmed_toxic_stay_out_of_the_shuffle(spark, tmp_path, large_tables, monkeypatch):
+    # A large corpus is not dealt over the cores before it is parsed.
+    monkeypatch.setattr("remanso.llm.corpus.spread_for_parsing", lambda rows: rows)
+    docs = [(seed, prose(seed, 1_000, vocabulary=100)) for seed in range(1_000)]
+    folder = write_corpus(spark, tmp_path, docs, [(seed, int(seed % 50 == 0)) for seed in range(1_000)])
+    with shuffle_writes(spark) as written:
+        assert len(toxicity_scores(spark, folder).collect()) == len(docs)
+    assert written["bytes"] < sum(len(words) for _, words in docs) / 10
+
+
+def test_odd_rows_and_labels_score_the_same_however_they_are_joined(spark, tmp_path):
+    docs = [row[:2] for row in ODD_ROWS] + [(seed, text(seed, seed % 5 == 0)) for seed in range(100, 600)]
+    odd_labels = [(None, 1), (1, 1), (2, 1), (3, None), (8, 1), (8, 1), (9, 1), (9, 0), (77, 1), (-(2**63), 1)]
+    folder = write_corpus(spark, tmp_path, docs, odd_labels + [(seed, int(seed % 5 == 0)) for seed in range(100, 600)])
+    with session_settings(spark, NO_BROADCASTS):
+        shuffled = toxicity_scores(spark, folder).orderBy("doc_id", "score").collect()
+    broadcast = toxicity_scores(spark, folder).orderBy("doc_id", "score").collect()
+    assert len(shuffled) == len(docs) and {row.predicted for row in shuffled} == {0, 1}
+    assert [row.score for row in shuffled] == pytest.approx([row.score for row in broadcast])
+
+
 def test_held_out_documents_are_classified(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scored = toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
